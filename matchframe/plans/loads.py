@@ -4,6 +4,8 @@ A load writes only the rows that it changes, takes effect whole or not at all, a
 table when it is repeated.
 """
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,19 +23,28 @@ from matchframe.sources.workspace import materialize
 ORIGIN_KEY = ("origin", "origin_id")
 
 
+class StoredFromHistory(Protocol):
+    """A job's stored table, which starts from a match history and is then kept up to date."""
+
+    table: StoredTable
+
+    def store(self, history: DataFrame) -> None:
+        """Start the table from ``history``."""
+
+
 class MatchesByFile:
     """A stored match table in which a redelivered file replaces all of its earlier rows."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.matches = StoredTable(spark, filesystem.join(folder, "matches"), FILE_KEY)
+        self.table = StoredTable(spark, filesystem.join(folder, "matches"), FILE_KEY)
 
     def store(self, history: DataFrame) -> None:
         """Start the table from ``history``."""
-        self.matches.write(_from_history(history))
+        self.table.write(_from_history(history))
 
     def load(self, staged: DataFrame) -> None:
         """Replace every file that occurs in ``staged``, even if none of its rows is usable."""
-        self.matches.replace(_from_batch(staged), removed=staged.select(*FILE_KEY).distinct())
+        self.table.replace(_from_batch(staged), removed=staged.select(*FILE_KEY).distinct())
 
 
 class CurrentMatches:
@@ -44,7 +55,7 @@ class CurrentMatches:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.matches = StoredTable(spark, filesystem.join(folder, "matches"), MATCH_KEY)
+        self.table = StoredTable(spark, filesystem.join(folder, "matches"), MATCH_KEY)
         self.quarantine = StoredTable(spark, filesystem.join(folder, "quarantine"), ORIGIN_KEY)
 
     def store(self, history: DataFrame) -> None:
@@ -55,14 +66,14 @@ class CurrentMatches:
             self.spark,
             [
                 lambda: self.quarantine.write(rows.where(~has_both_teams())),
-                lambda: self.matches.write(kept),
+                lambda: self.table.write(kept),
             ],
         )
 
     def upsert(self, staged: DataFrame) -> None:
         """Merge a batch in; a match takes all values, nulls too, of its largest ``row_id``."""
         rows = materialize(_from_batch(staged), "cleaned-batch")
-        known = self.matches.read().join(rows.select(*MATCH_KEY).distinct(), [*MATCH_KEY], "left_semi")
+        known = self.table.read().join(rows.select(*MATCH_KEY).distinct(), [*MATCH_KEY], "left_semi")
         stored = known.select(*MATCH_KEY, F.struct(*ORIGIN_KEY, "change_kind").alias("stored"))
         is_repeat = (F.col("stored.origin") == F.col("origin")) & (
             F.col("stored.origin_id") == F.col("origin_id")
@@ -77,7 +88,7 @@ class CurrentMatches:
             self.spark,
             [
                 lambda: self.quarantine.replace(rows.where(~has_both_teams())),
-                lambda: self.matches.replace(merged.withColumn("change_kind", change_kind)),
+                lambda: self.table.replace(merged.withColumn("change_kind", change_kind)),
             ],
         )
 

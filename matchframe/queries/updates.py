@@ -17,10 +17,10 @@ _VALUES_SQL = ", ".join(_MATCH_VALUES)
 
 def replace_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored matches after each staged file has replaced its earlier rows."""
-    table = MatchesByFile(spark, new_output_folder(spark, "matches-by-file"))
-    table.store(read_history(spark, data_dir))
-    table.load(read_table(spark, data_dir, "staged_rows"))
-    return table.matches.read().select(*ORIGIN_KEY, *FILE_KEY, *_MATCH_VALUES)
+    job = MatchesByFile(spark, new_output_folder(spark, "matches-by-file"))
+    job.store(read_history(spark, data_dir))
+    job.load(read_table(spark, data_dir, "staged_rows"))
+    return job.table.read().select(*ORIGIN_KEY, *FILE_KEY, *_MATCH_VALUES)
 
 
 REPLACE_REDELIVERED_FILES_SQL = f"""
@@ -33,10 +33,10 @@ SELECT 'staged', row_id, league_name, source_file, {_VALUES_SQL} FROM ({CLEAN_ST
 
 def upsert_staged_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per match after the staged rows have been merged in."""
-    table = CurrentMatches(spark, new_output_folder(spark, "current-matches"))
-    table.store(read_history(spark, data_dir))
-    table.upsert(read_table(spark, data_dir, "staged_rows"))
-    return table.matches.read().select(*FEED_COLUMNS, "source_file", "change_kind")
+    job = CurrentMatches(spark, new_output_folder(spark, "current-matches"))
+    job.store(read_history(spark, data_dir))
+    job.upsert(read_table(spark, data_dir, "staged_rows"))
+    return job.table.read().select(*FEED_COLUMNS, "source_file", "change_kind")
 
 
 UPSERT_STAGED_MATCHES_SQL = f"""
@@ -56,10 +56,10 @@ QUALIFY row_number() OVER (listings ORDER BY is_staged DESC, row_id DESC) = 1
 
 def merge_result_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored matches after the feed's late results, corrections and annulments."""
-    table = CorrectedMatches(spark, new_output_folder(spark, "corrected-matches"))
-    table.store(read_history(spark, data_dir))
-    table.merge(read_table(spark, data_dir, "result_feed"))
-    return table.matches.read().select("match_id", *FEED_COLUMNS, "change_kind")
+    job = CorrectedMatches(spark, new_output_folder(spark, "corrected-matches"))
+    job.store(read_history(spark, data_dir))
+    job.merge(read_table(spark, data_dir, "result_feed"))
+    return job.table.read().select("match_id", *FEED_COLUMNS, "change_kind")
 
 
 STANDING_MESSAGES_SQL = """
@@ -81,10 +81,10 @@ FROM ({STANDING_MESSAGES_SQL})
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored yearly reports after the league-years that the feed touches are rewritten."""
     history = read_history(spark, data_dir)
-    table = YearlyReports(spark, new_output_folder(spark, "yearly-reports"))
-    table.store(history)
-    table.refresh(history, read_table(spark, data_dir, "result_feed"))
-    return table.report.read()
+    job = YearlyReports(spark, new_output_folder(spark, "yearly-reports"))
+    job.store(history)
+    job.refresh(history, read_table(spark, data_dir, "result_feed"))
+    return job.table.read()
 
 
 def yearly_report_sql(matches: str) -> str:
@@ -114,9 +114,9 @@ LEFT JOIN touched USING (league_name, season_year)
 def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows by which the feed changes the stored feature table."""
     history = read_history(spark, data_dir)
-    table = StoredFeatures(spark, new_output_folder(spark, "stored-features"))
-    table.store(history)
-    return table.refresh(history, read_table(spark, data_dir, "result_feed"))
+    job = StoredFeatures(spark, new_output_folder(spark, "stored-features"))
+    job.store(history)
+    return job.refresh(history, read_table(spark, data_dir, "result_feed"))
 
 
 REFRESH_FEATURE_TABLE_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.sources import filesystem
-from matchframe.sources.tables import small_table
+from matchframe.sources.tables import STREAM_OPTIONS, small_table
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "ignoreCorruptFiles": True}
@@ -33,7 +33,7 @@ def stream_season_folders(spark: SparkSession, root: str) -> DataFrame:
     """The CSV files under ``root`` as they arrive, however old their modification time."""
     filesystem.require(spark, root, "Season file folder")
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    scan = reader.options(**_OPTIONS, maxFileAge="36500d").load(str(root))
+    scan = reader.options(**_OPTIONS, **STREAM_OPTIONS).load(str(root))
     return scan.select(*_file_columns(_prefix(spark, root)))
 
 

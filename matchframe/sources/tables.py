@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 from matchframe.schema import TABLE_SCHEMAS
 from matchframe.sources import filesystem
 
+# A backlog is taken in as batches of bounded size, each committed on its own. No file is too old
+# to be read; by default one dated a week before the newest would be passed over.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder; it may be one Parquet file or a folder of them."""
@@ -22,11 +26,15 @@ def history_path(data_dir: str) -> str:
     return table_path(data_dir, "match_history")
 
 
+def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
+    """The Parquet table at ``path``; fail with a message that names ``what`` if it is missing."""
+    filesystem.require(spark, path, what)
+    return spark.read.parquet(str(path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder."""
-    path = table_path(data_dir, name)
-    filesystem.require(spark, path, f"Table {name}")
-    return spark.read.parquet(path)
+    return read_parquet(spark, table_path(data_dir, name), f"Table {name}")
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,20 +48,18 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A table of the data folder as a stream of its Parquet files, under its declared schema."""
-    path = table_path(data_dir, name)
+def stream_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at ``path`` as a stream, under the declared schema of the table ``name``."""
     filesystem.require(spark, path, f"Table {name}")
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-        path = filesystem.join(filesystem.escape_glob(data_dir), f"{{{name}}}.parquet")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default the source passes over a file that is dated a week before the newest it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+        path = f"{filesystem.escape_glob(str(path)[:-1])}[{str(path)[-1]}]"
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(str(path))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder as a stream."""
+    return stream_parquet(spark, table_path(data_dir, name), name)
 
 
 def small_table(

@@ -24,6 +24,17 @@ def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> St
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended; if one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in running:
+            stream.stop()
+
+
 def append_rows(rows: DataFrame, output_dir: str, interval: str | None) -> StreamingQuery:
     """Append a stream to a Parquet table through Spark's file sink."""
     writer = rows.writeStream.format("parquet").option("path", filesystem.join(output_dir, TABLE))
