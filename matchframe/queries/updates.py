@@ -59,7 +59,7 @@ def merge_result_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     job = CorrectedMatches(spark, new_output_folder(spark, "corrected-matches"))
     job.store(read_history(spark, data_dir))
     job.merge(read_table(spark, data_dir, "result_feed"))
-    return job.table.read().select("match_id", *FEED_COLUMNS, "change_kind")
+    return job.read().select("match_id", *FEED_COLUMNS, "change_kind")
 
 
 STANDING_MESSAGES_SQL = """

@@ -16,8 +16,15 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A bare empty field always reads as null. Naming another marker stops "" from doing so too.
-_UNUSED_NULL_MARKER = "\x00null\x00"
+_READ_OPTIONS = {
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    # A bare empty field always reads as null. Naming an unused marker stops "" from doing so too.
+    "nullValue": "\x00null\x00",
+    # The default is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 # Part files are numbered with five digits, so more of them would not sort by name.
 _MAX_ORDERED_FILES = 100_000
 
@@ -45,21 +52,18 @@ def holds_csv(spark: SparkSession, path: str) -> bool:
 
 
 def read_csv(spark: SparkSession, path: str, what: str, schema: str | None = None) -> DataFrame:
-    """Read a CSV table, as text if no schema is given.
+    """Read a CSV table; without a schema it is read as text, and its lines may end in CRLF.
 
     It is an error if the table is missing, or if a header or a value disagrees with the schema.
     """
     filesystem.require(spark, path, what)
     if not holds_csv(spark, path):
         raise FileNotFoundError(f"{what} not found at {path}: there is no CSV file")
-    return spark.read.options(**_DIALECT).csv(
-        str(path),
-        schema=schema,
-        multiLine=True,
-        nullValue=_UNUSED_NULL_MARKER,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
+    reader = spark.read.options(**_DIALECT, **_READ_OPTIONS)
+    rows = reader.csv(str(path), schema=schema)
+    if rows.columns[-1].endswith("\r"):
+        return reader.csv(str(path), lineSep="\r\n")
+    return rows
 
 
 def with_row_position(rows: DataFrame, name: str = "row_position") -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.schema import COLUMN_TYPES, LINE_KEY, LINEAGE_FIELDS, MATCH_FIELDS
-from matchframe.sources import filesystem
 from matchframe.sources.csv_tables import holds_csv, read_csv, with_row_position, write_csv
+from matchframe.sources.tables import read_parquet
 
 REQUIRED_COLUMNS = ("match_date", "ftr")
 
@@ -32,9 +32,8 @@ def load_matches(
     A table cleaned from season files has no ``match_id``. It gets one that orders the matches of a
     day by league, file and line, or by their place in the CSV if the lines were not recorded.
     """
-    filesystem.require(spark, path, _WHAT)
     if not holds_csv(spark, path):
-        return _identified(_checked(spark.read.parquet(str(path)), path, required))
+        return _identified(_checked(read_parquet(spark, path, _WHAT), path, required))
     text = read_csv(spark, path, _WHAT)
     if not {"match_id", "line_no"} & set(text.columns):
         text = with_row_position(text, "match_id")

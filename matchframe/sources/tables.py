@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,7 +30,12 @@ def history_path(data_dir: str) -> str:
 def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
     """The Parquet table at ``path``; fail with a message that names ``what`` if it is missing."""
     filesystem.require(spark, path, what)
-    return spark.read.parquet(str(path))
+    try:
+        return spark.read.parquet(str(path))
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise FileNotFoundError(f"{what} not found at {path}: the folder is empty") from error
+        raise
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -152,3 +152,8 @@ def connected_teams(matches: list[dict]) -> list[tuple]:
             joined = groups.get(host, {host}) | groups.get(visitor, {visitor})
             groups.update(dict.fromkeys(joined, joined))
     return [(team, min(group), len(group)) for team, group in groups.items()]
+
+
+def mean_recall(outcomes: list[tuple[str, str]]) -> float:
+    """The mean over H and A of the share of those results that were predicted."""
+    return mean(mean(pred == label for ftr, pred in outcomes if ftr == label) for label in "HA")

@@ -1,5 +1,6 @@
 """Comparing tables, with each other and with DuckDB."""
 
+import csv
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -17,6 +18,15 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in arrow.columns], strict=True))
 
 
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of a CSV table, read without Spark from its files in name order."""
+    rows = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            rows.extend(csv.DictReader(file))
+    return rows
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:

@@ -2,13 +2,18 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from matchframe.operators.blocks import BLOCK_ROWS_SETTING
+from matchframe.queries.features import FEATURE_TABLE_SQL
 from matchframe.session import start_session
+from matchframe.sources.commits import CommitFolder
 from tests import samples
+from tests.comparison import run_sql
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +41,12 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium_features(medium_data: str) -> list[dict]:
+    """Their feature table, as DuckDB computes it."""
+    return run_sql(medium_data, FEATURE_TABLE_SQL).to_pylist()
+
+
 @pytest.fixture(scope="session")
 def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder full of nulls, odd names, ties, repeats and hot keys."""
@@ -62,6 +73,27 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def stop_before_commit() -> Callable[[str], AbstractContextManager]:
+    """Within the returned context, a job dies just before it commits to the named folder."""
+
+    @contextmanager
+    def stopping(folder_name: str) -> Iterator[None]:
+        publish = CommitFolder.publish
+
+        def publish_or_stop(folder: CommitFolder, *args, **kwargs) -> None:
+            if os.path.basename(folder.root) == folder_name:
+                raise InterruptedError("stopped before the commit")
+            publish(folder, *args, **kwargs)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(CommitFolder, "publish", publish_or_stop)
+            with pytest.raises((InterruptedError, StreamingQueryException), match="stopped before"):
+                yield
+
+    return stopping
+
+
 @pytest.fixture
 def small_blocks(configure: Callable[[dict[str, str]], None]) -> None:
     """Treat a key with more than a few dozen rows as hot."""
