@@ -1,14 +1,43 @@
-"""Ratios, exact rounding and number labels."""
+"""Ratios, means over sliding frames, exact rounding and number labels."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The low bits of a tally count its values, so it may hold up to 1,023 of them.
+_COUNT_BITS = 10
+
 
 def ratio_or_zero(part: Column, whole: Column) -> Column:
     """``part / whole``, and 0 where the divisor is 0 or either is null."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def tally(value: Column) -> Column:
+    """Aggregate: the sum and the number of a few non-null whole numbers, packed into one long.
+
+    A sliding window adds up its whole frame again for every row, and this one sum costs it half as
+    much as an average and a count.
+    """
+    packed = F.shiftleft(value.cast("bigint"), _COUNT_BITS).bitwiseOR(1)
+    return F.sum(F.coalesce(packed, F.lit(0)))
+
+
+def tally_count(name: str) -> Column:
+    """How many values the :func:`tally` in the named column holds."""
+    return F.expr(f"{name} & {2**_COUNT_BITS - 1}")
+
+
+def tally_sum(name: str) -> Column:
+    """The sum of the values of the :func:`tally` in the named column."""
+    return F.shiftright(name, _COUNT_BITS)
+
+
+def tally_mean(name: str, min_values: int) -> Column:
+    """The mean of the :func:`tally` in the named column, null with fewer than ``min_values``."""
+    count = tally_count(name)
+    return F.when(count >= min_values, tally_sum(name) / count)
+
+
 def rounded_percentage(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` of two counts, rounded half up to two decimals.
 

@@ -31,11 +31,11 @@ class Side:
 
     def won(self) -> Column:
         """Whether the side won; false for an unknown result."""
-        return F.col("ftr").eqNullSafe(self.winning_result)
+        return F.expr(f"ftr <=> '{self.winning_result}'")
 
     def lost(self) -> Column:
         """Whether the side lost; false for an unknown result."""
-        return F.col("ftr").eqNullSafe(self.losing_result)
+        return F.expr(f"ftr <=> '{self.losing_result}'")
 
     def form_points(self) -> Column:
         """Points earned, null for an unknown result so that it does not lower a team's form."""
@@ -67,7 +67,7 @@ def per_side(values: Callable[[Side], Mapping[str, Column]] = lambda side: {}) -
 
 def is_draw() -> Column:
     """Whether the match was drawn; false for an unknown result."""
-    return F.col("ftr").eqNullSafe(DRAW)
+    return F.expr(f"ftr <=> '{DRAW}'")
 
 
 def has_result() -> Column:
@@ -82,7 +82,7 @@ def is_decisive() -> Column:
 
 def has_both_teams() -> Column:
     """Whether both teams are named, even if alike."""
-    return F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
+    return F.expr("home_team is not null and away_team is not null")
 
 
 def has_two_teams() -> Column:

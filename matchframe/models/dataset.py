@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.results import HOME, is_decisive
 from matchframe.operators.features import MATCH_FACTS, FeatureTable
+from matchframe.sources.tables import small_table
 from matchframe.sources.workspace import materialize
 
 # The first day of the held-out years.
@@ -114,20 +115,21 @@ def encoded(table: FeatureTable, test_start: dt.date = TEST_START) -> DataFrame:
 def feature_drift(table: FeatureTable, test_start: dt.date = TEST_START) -> DataFrame:
     """How far each feature's mean has moved in the test years, in training standard deviations."""
     values = table.rows.where(is_decisive()).select(
-        is_before(test_start).alias("is_training"), F.posexplode(F.array(*table.names))
+        is_before(test_start).alias("is_training"),
+        F.posexplode(F.array(*table.names)).alias("place", "value"),
+    )
+    train = F.when(F.col("is_training"), F.col("value"))
+    test = F.when(~F.col("is_training"), F.col("value"))
+    spreads = values.groupBy("place").agg(
+        F.avg(train).alias("train_mean"),
+        F.avg(test).alias("test_mean"),
+        F.stddev_pop(train).alias("train_std"),
+        F.stddev_pop(test).alias("test_std"),
     )
-    train = F.when(F.col("is_training"), F.col("col"))
-    test = F.when(~F.col("is_training"), F.col("col"))
     shift = (F.col("test_mean") - F.col("train_mean")) / F.col("train_std")
     return (
-        values.groupBy("pos")
-        .agg(
-            F.avg(train).alias("train_mean"),
-            F.avg(test).alias("test_mean"),
-            F.stddev_pop(train).alias("train_std"),
-            F.stddev_pop(test).alias("test_std"),
-        )
-        .select(F.lit(list(table.names))[F.col("pos")].alias("feature"), "*")
+        small_table(values.sparkSession, "place int, feature string", enumerate(table.names))
+        .join(spreads, "place", "left")
         .withColumn("mean_shift", F.when(F.col("train_std") >= MIN_SPREAD, shift))
-        .drop("pos")
+        .drop("place")
     )

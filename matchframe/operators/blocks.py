@@ -129,18 +129,14 @@ class KeyBlocks:
 
 
 def plan_blocks(
-    rows: DataFrame,
-    *key_sets: Sequence[str],
-    order: Sequence[str] = MATCH_ORDER,
-    min_block_rows: int | None = None,
+    rows: DataFrame, *key_sets: Sequence[str], order: Sequence[str] = MATCH_ORDER
 ) -> list[KeyBlocks]:
     """Find the hot keys of ``rows`` and cut their histories, for several choices of key at once.
 
     ``order`` must tell any two rows of a key apart.
     """
     settings = rows.sparkSession.conf
-    if min_block_rows is None:
-        min_block_rows = int(settings.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    min_block_rows = int(settings.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     most_blocks = BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     row_count = rows.count()
     block_rows = max(min_block_rows, row_count // most_blocks, SAMPLES_PER_BLOCK)

@@ -6,12 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.functions.parsing import (
-    MISSING_TOKENS,
-    evaluated_once,
-    parse_count,
-    parse_date,
-)
+from matchframe.functions.parsing import MISSING_TOKENS, evaluated_once, parse_count, parse_date
 from matchframe.schema import LINEAGE_COLUMNS, MATCH_COLUMNS, MATCH_FIELDS
 
 
@@ -31,17 +26,14 @@ STUDY_PERIOD = Period(dt.date(2005, 1, 1), dt.date(2025, 12, 31))
 # A record without a value in any of these is not a match.
 ESSENTIAL_COLUMNS = ("home_team", "away_team", "fthg", "ftag")
 CLEANED_COLUMNS = (*MATCH_COLUMNS, *LINEAGE_COLUMNS)
+COUNT_COLUMNS = tuple(field.name for field in MATCH_FIELDS if field.type == "int")
+TEXT_COLUMNS = tuple(field.name for field in MATCH_FIELDS if field.type == "string")
 
 REMOVAL_RULES = ("no_date", "out_of_range", "blank_match")
 KEPT = "rows_kept"
 VERDICTS = (*REMOVAL_RULES, KEPT)
 
 
-def with_missing_as_null(records: DataFrame) -> DataFrame:
-    """Turn every spelling of a missing value in the text match columns into null."""
-    return records.replace(list(MISSING_TOKENS), None, subset=list(MATCH_COLUMNS))
-
-
 def normalize_dates(records: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
     """Parse ``match_date``, keeping its text in ``raw_date``, and flag it ``in_range`` or not."""
     dated = records.withColumnRenamed("match_date", "raw_date")
@@ -50,23 +42,31 @@ def normalize_dates(records: DataFrame, period: Period = STUDY_PERIOD) -> DataFr
     )
 
 
+def typed(records: DataFrame) -> DataFrame:
+    """Give the match columns of text records their types; what does not parse becomes null."""
+    # Parsed as one array, the counts keep the generated code small enough for the JVM to compile.
+    counts = F.transform(F.array(*COUNT_COLUMNS), parse_count)
+    parsed = F.struct(parse_date(F.col("match_date")).alias("day"), counts.alias("counts"))
+    columns = {name: F.expr(f"_parsed.counts[{i}]") for i, name in enumerate(COUNT_COLUMNS)}
+    return (
+        records.withColumn("_parsed", evaluated_once(parsed))
+        .withColumns({"match_date": F.col("_parsed.day"), **columns})
+        .drop("_parsed")
+        .replace(list(MISSING_TOKENS), None, subset=list(TEXT_COLUMNS))
+    )
+
+
 def judge(records: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
-    """Give the match columns their types, and each record the first of :data:`VERDICTS` to apply."""
-    counts = {f.name: parse_count(F.col(f.name)) for f in MATCH_FIELDS if f.type == "int"}
+    """The :func:`typed` records, each with the first of :data:`VERDICTS` that applies to it."""
     day = F.col("match_date")
-    any_essential = F.coalesce(*[F.col(name).cast("string") for name in ESSENTIAL_COLUMNS])
+    is_blank = F.expr(" and ".join(f"{name} is null" for name in ESSENTIAL_COLUMNS))
     verdict = (
         F.when(day.isNull(), "no_date")
         .when(~period.includes(day), "out_of_range")
-        .when(any_essential.isNull(), "blank_match")
+        .when(is_blank, "blank_match")
         .otherwise(KEPT)
     )
-    return (
-        records.withColumn("match_date", evaluated_once(parse_date(day)))
-        .withColumns(counts)
-        .transform(with_missing_as_null)
-        .withColumn("verdict", verdict)
-    )
+    return typed(records).withColumn("verdict", verdict)
 
 
 def kept(judged: DataFrame) -> DataFrame:

@@ -72,10 +72,10 @@ def differences(shots: bool) -> dict[str, Column]:
     """The home-minus-away features of a row that has both sides' form and their record."""
     measures = FORM_DIFFERENCES | (SHOTS_DIFFERENCES if shots else {})
     columns = {
-        name: F.col(HOME.column(measure)) - F.col(AWAY.column(measure))
+        name: F.expr(f"{HOME.column(measure)} - {AWAY.column(measure)}")
         for name, measure in measures.items()
     }
-    return {**columns, "diff_h2h": F.col("h2h_home_wins") - F.col("h2h_away_wins")}
+    return {**columns, "diff_h2h": F.expr("h2h_home_wins - h2h_away_wins")}
 
 
 def team_snapshots(form_rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from matchframe.functions.numbers import tally, tally_mean
 from matchframe.functions.results import SIDES, Side, has_both_teams, has_result, named, per_side
 from matchframe.operators.blocks import KeyBlocks, plan_blocks
 from matchframe.operators.keyed import latest
@@ -74,11 +75,6 @@ def match_values(side: Side) -> dict[str, Column]:
     }
 
 
-def mean_over(value: Column, frame: WindowSpec, span: Span) -> Column:
-    """The mean of ``value`` in a window frame, null with fewer values than the span needs."""
-    return F.when(F.count(value).over(frame) >= span.min_values, F.avg(value).over(frame))
-
-
 def with_form(matches: DataFrame) -> DataFrame:
     """The matches that name both teams, each with both sides' form going into it.
 
@@ -94,18 +90,20 @@ def with_form(matches: DataFrame) -> DataFrame:
 
 def with_side_form(matches: DataFrame, side: Side, blocks: KeyBlocks) -> DataFrame:
     """Add one side's form columns, in a single shuffle by that side's team."""
-    averages = SHORT_FORM | LONG_FORM | (SHOTS_FORM if has_shots(matches) else {})
-    values = match_values(side)
+    measures = SHORT_FORM | LONG_FORM | (SHOTS_FORM if has_shots(matches) else {})
+    averages = {side.column(name): average for name, average in measures.items()}
+    tallies = {name: tally(value) for name, value in match_values(side).items()}
 
-    def columns(history: WindowSpec) -> Mapping[str, Column]:
+    def preceding_tallies(history: WindowSpec) -> Mapping[str, Column]:
         return {
-            side.column(name): mean_over(values[value], history.rowsBetween(-span.matches, -1), span)
+            name: tallies[value].over(history.rowsBetween(-span.matches, -1))
             for name, (value, span) in averages.items()
         }
 
-    momentum = F.col(side.column("avg_pts")) - F.col(side.column("avg_pts_long"))
-    return blocks.trailing(matches, LONG.matches, columns).withColumn(
-        side.column("momentum"), momentum
+    means = {name: tally_mean(name, span.min_values) for name, (_, span) in averages.items()}
+    momentum = means[side.column("avg_pts")] - means[side.column("avg_pts_long")]
+    return blocks.trailing(matches, LONG.matches, preceding_tallies).withColumns(
+        {**means, side.column("momentum"): momentum}
     )
 
 

@@ -1,8 +1,8 @@
 """Joins and per-key selection that stay balanced when one key holds much of a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.schema import MATCH_ORDER
@@ -38,23 +38,13 @@ def latest(
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = MATCH_ORDER
 ) -> DataFrame:
-    """The last row of each key, chosen within each partition first."""
-    return _one_per_key(rows, keys, F.max_by, order)
+    """The last row of each key, chosen like those of :func:`latest`."""
+    return latest(rows, keys, 1, order).drop(RECENCY)
 
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = MATCH_ORDER
 ) -> DataFrame:
-    """The first row of each key, chosen within each partition first."""
-    return _one_per_key(rows, keys, F.min_by, order)
-
-
-def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    choose: Callable[[Column, Column], Column],
-    order: Sequence[str],
-) -> DataFrame:
-    values = F.struct(*[name for name in rows.columns if name not in keys])
-    chosen = rows.groupBy(*keys).agg(choose(values, F.struct(*order)).alias("_chosen"))
-    return chosen.select(*keys, "_chosen.*").select(*rows.columns)
+    """The first row of each key, chosen like those of :func:`latest`."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

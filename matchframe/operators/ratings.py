@@ -4,9 +4,12 @@ The functions handed to executors are defined where they are used, so that they
 task and the executors need no copy of this package.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.results import (
@@ -29,21 +32,27 @@ ELO_START, ELO_STEP, ELO_SCALE = 1500.0, 20.0, 400.0
 STRENGTH_ITERATIONS = 20
 ATTACK_DEFENCE_ITERATIONS = 10
 
-# How many rows of one league, or league-year, a task takes on in memory.
-ROWS_PER_TASK = 1_000_000
+# The most matches of one league-year that a task takes on in memory.
+MATCHES_PER_TASK = 250_000
+
+_ELO_SCHEMA = "league_name string, team string, played bigint, rating double, peak_rating double"
+_ATTACK_DEFENCE_SCHEMA = (
+    "league_name string, season_year bigint, team string, played bigint, "
+    "attack double, defence double"
+)
 
 
-def elo_ratings(matches: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def elo_ratings(matches: DataFrame) -> DataFrame:
     """Each team's final and highest Elo rating, from replaying its league's results in order.
 
     Leagues are replayed side by side. Within a league every match depends on those before it, so a
     long league is replayed one block after another, each starting from the stored ratings that the
-    last one left. No task holds more than a block, and a failure repeats only that block.
+    last one left. No task gets more than a block of a league, and a failure repeats only that.
     """
     results = matches.where(has_two_teams() & has_result()).select(
         "league_name", *MATCH_ORDER, "home_team", "away_team", _score(HOME).alias("score")
     )
-    (blocks,) = plan_blocks(results, ["league_name"], min_block_rows=rows_per_task)
+    (blocks,) = plan_blocks(results, ["league_name"])
     if blocks.cuts is None:
         return _replay(results, ratings=None)
 
@@ -88,33 +97,24 @@ def team_strengths(matches: DataFrame, iterations: int = STRENGTH_ITERATIONS) ->
 def attack_defence_ratings(
     matches: DataFrame,
     iterations: int = ATTACK_DEFENCE_ITERATIONS,
-    rows_per_task: int = ROWS_PER_TASK,
+    matches_per_task: int = MATCHES_PER_TASK,
 ) -> DataFrame:
     """Per league and year, how many times the expected goals a team scores and concedes.
 
     The expectation allows for the venue and for each opponent's own rating, so attack and defence
-    are refined in turn. Matches are first reduced to one row per host and visitor. A league-year
-    with up to ``rows_per_task`` of those is solved within a task, and a larger one by joins.
+    are refined in turn. A league-year of up to ``matches_per_task`` matches is solved within one
+    task, at the cost of a single shuffle. A larger one is solved by joins across all tasks.
     """
-    pairings = materialize(
-        matches.where(has_two_teams() & (F.col("fthg") >= 0) & (F.col("ftag") >= 0))
-        .groupBy("league_name", season_year(), "home_team", "away_team")
-        .agg(F.count("*").alias("played"), F.sum("fthg").alias("fthg"), F.sum("ftag").alias("ftag")),
-        "pairings",
-    )
-    large_seasons = (
-        pairings.groupBy(*LEAGUE_YEAR_KEY)
-        .agg(
-            F.count("*").alias("pairings"),
-            *[(F.sum(s.goals_for) / F.sum("played")).alias(f"mean_{s.goals_for}") for s in SIDES],
-        )
-        .where(F.col("pairings") > rows_per_task)
+    games = matches.where(has_two_teams() & (F.col("fthg") >= 0) & (F.col("ftag") >= 0)).select(
+        "league_name", season_year(), "home_team", "away_team", "fthg", "ftag"
     )
+    means = [F.avg(side.goals_for).alias(f"mean_{side.goals_for}") for side in SIDES]
+    seasons = games.groupBy(*LEAGUE_YEAR_KEY).agg(F.count("*").alias("matches"), *means)
+    large_seasons = materialize(seasons.where(F.col("matches") > matches_per_task), "large-seasons")
     if large_seasons.isEmpty():
-        return _rate_within_tasks(pairings, iterations)
-    large_seasons = materialize(large_seasons, "large-seasons")
-    small = lookup(pairings, large_seasons, LEAGUE_YEAR_KEY, "left_anti")
-    large = lookup(pairings, large_seasons, LEAGUE_YEAR_KEY, "inner")
+        return _rate_within_tasks(games, iterations)
+    small = lookup(games, large_seasons, LEAGUE_YEAR_KEY, "left_anti")
+    large = lookup(games, large_seasons, LEAGUE_YEAR_KEY, "inner")
     return _rate_within_tasks(small, iterations).unionByName(_rate_by_joins(large, iterations))
 
 
@@ -133,38 +133,26 @@ def _replay(results: DataFrame, ratings: DataFrame | None) -> DataFrame:
             known = ratings.select(*team_key, "rating").toDF("league_name", side.team, before)
             results = lookup(results, known, ["league_name", side.team]).fillna({before: ELO_START})
 
-    def replay_league(games: pd.DataFrame) -> pd.DataFrame:
-        games = games.sort_values("turn")
-        seats, teams = pd.factorize(pd.concat([games["home_team"], games["away_team"]]))
-        start = np.empty(len(teams))
-        start[seats] = np.concatenate([games["home_rating"], games["away_rating"]])
-        rating, peak = start.tolist(), [-np.inf] * len(teams)
-        for host, visitor, score in zip(*seats.reshape(2, -1).tolist(), games["score"], strict=True):
-            expected = 1 / (1 + 10 ** ((rating[visitor] - rating[host]) / ELO_SCALE))
-            gain = ELO_STEP * (score - expected)
-            rating[host] += gain
-            rating[visitor] -= gain
-            peak[host] = max(peak[host], rating[host])
-            peak[visitor] = max(peak[visitor], rating[visitor])
-        return pd.DataFrame(
-            {
-                "league_name": games["league_name"].iloc[0],
-                "team": teams,
-                "played": np.bincount(seats),
-                "rating": rating,
-                "peak_rating": peak,
-            }
-        )
+    def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Per league and team: matches played, rating and highest rating.
+        teams: dict[tuple[str, str], list] = {}
+        for batch in batches:
+            columns = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
+            for league, home, away, home_start, away_start, score in zip(*columns, strict=True):
+                host = teams.setdefault((league, home), [0, home_start, -math.inf])
+                visitor = teams.setdefault((league, away), [0, away_start, -math.inf])
+                gain = ELO_STEP * (score - 1 / (1 + 10 ** ((visitor[1] - host[1]) / ELO_SCALE)))
+                for team, rating in ((host, host[1] + gain), (visitor, visitor[1] - gain)):
+                    team[:] = team[0] + 1, rating, max(team[2], rating)
+        if teams:
+            columns = zip(*[(*key, *state) for key, state in teams.items()], strict=True)
+            yield pa.record_batch(list(columns), [*team_key, "played", "rating", "peak_rating"])
 
-    turn = F.row_number().over(Window.partitionBy("league_name").orderBy(*MATCH_ORDER))
     replayed = (
-        results.withColumn("turn", turn)
-        .drop(*MATCH_ORDER)
-        .groupBy("league_name")
-        .applyInPandas(
-            replay_league,
-            "league_name string, team string, played bigint, rating double, peak_rating double",
-        )
+        results.repartition("league_name")
+        .sortWithinPartitions(*MATCH_ORDER)
+        .select("league_name", "home_team", "away_team", "home_rating", "away_rating", "score")
+        .mapInArrow(play, _ELO_SCHEMA)
     )
     if ratings is None:
         return replayed
@@ -180,50 +168,53 @@ def _replay(results: DataFrame, ratings: DataFrame | None) -> DataFrame:
     )
 
 
-def _rate_within_tasks(pairings: DataFrame, iterations: int) -> DataFrame:
-    def rate_season(key: tuple, games: pd.DataFrame) -> pd.DataFrame:
-        def both(first: str, second: str) -> np.ndarray:
-            return np.concatenate([games[first].to_numpy(), games[second].to_numpy()])
+def _rate_within_tasks(matches: DataFrame, iterations: int) -> DataFrame:
+    def rate_season(key: tuple[pa.Scalar, ...], games: pa.Table) -> pa.Table:
+        def both(of_host: str, of_visitor: str) -> np.ndarray:
+            return np.concatenate([games[of_host].to_numpy(), games[of_visitor].to_numpy()])
 
-        team, names = pd.factorize(both("home_team", "away_team"))
-        opponent, played = np.roll(team, len(games)), both("played", "played")
-        means = both("fthg", "ftag").reshape(2, -1).sum(axis=1) / games["played"].sum()
-        usual_for = played * np.repeat(means, len(games))
-        usual_against = np.roll(usual_for, len(games))
+        names = pa.concat_arrays(games["home_team"].chunks + games["away_team"].chunks)
+        numbered = names.dictionary_encode()
+        team, team_count = numbered.indices.to_numpy(), len(numbered.dictionary)
+        usual_for = np.repeat(both("fthg", "ftag").reshape(2, -1).mean(axis=1), len(games))
+        opponent, usual_against = np.roll(team, len(games)), np.roll(usual_for, len(games))
         scored = np.bincount(team, both("fthg", "ftag"))
         conceded = np.bincount(team, both("ftag", "fthg"))
-        attack = defence = np.ones(len(names))
+        attack = defence = np.ones(team_count)
         for _ in range(iterations):
             attack = (1 + scored) / (1 + np.bincount(team, usual_for * defence[opponent]))
             defence = (1 + conceded) / (1 + np.bincount(team, usual_against * attack[opponent]))
-        return pd.DataFrame(
+        return pa.table(
             {
-                **dict(zip(LEAGUE_YEAR_KEY, key, strict=True)),
-                "team": names,
-                "played": np.bincount(team, played).astype("int64"),
+                "league_name": pa.repeat(key[0], team_count),
+                "season_year": pa.repeat(key[1], team_count),
+                "team": numbered.dictionary,
+                "played": np.bincount(team),
                 "attack": attack,
                 "defence": defence,
             }
         )
 
-    return pairings.groupBy(*LEAGUE_YEAR_KEY).applyInPandas(
-        rate_season,
-        "league_name string, season_year bigint, team string, played bigint, "
-        "attack double, defence double",
-    )
+    return matches.groupBy(*LEAGUE_YEAR_KEY).applyInArrow(rate_season, _ATTACK_DEFENCE_SCHEMA)
 
 
-def _rate_by_joins(pairings: DataFrame, iterations: int) -> DataFrame:
+def _rate_by_joins(games: DataFrame, iterations: int) -> DataFrame:
     def goals(side: Side) -> dict[str, Column]:
         return {
-            "opponent": F.col(side.opponent),
+            "played": F.lit(1),
             "scored": F.col(side.goals_for),
             "conceded": F.col(side.goals_against),
-            "usual_scored": F.col("played") * F.col(f"mean_{side.goals_for}"),
-            "usual_conceded": F.col("played") * F.col(f"mean_{side.goals_against}"),
+            "usual_scored": F.col(f"mean_{side.goals_for}"),
+            "usual_conceded": F.col(f"mean_{side.goals_against}"),
         }
 
-    sides = materialize(pairings.select(*LEAGUE_YEAR_KEY, "played", per_side(goals)), "sides")
+    appearances = per_side(lambda side: {"opponent": F.col(side.opponent), **goals(side)})
+    sides = materialize(
+        games.select(*LEAGUE_YEAR_KEY, appearances)
+        .groupBy(*LEAGUE_YEAR_KEY, "team", "opponent")
+        .agg(*[F.sum(name).alias(name) for name in goals(HOME)]),
+        "season-pairs",
+    )
     team_key, opponent_key = [*LEAGUE_YEAR_KEY, "team"], [*LEAGUE_YEAR_KEY, "opponent"]
 
     def refine(measure: str, opposing: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.parsing import evaluated_once, split_fields, text_or_null
-from matchframe.operators.cleaning import STUDY_PERIOD, Period, judge, kept, with_missing_as_null
-from matchframe.schema import LINE_KEY, MATCH_COLUMNS, MATCH_FIELDS
+from matchframe.operators.cleaning import STUDY_PERIOD, Period, judge, kept
+from matchframe.schema import MATCH_COLUMNS, MATCH_HEADERS, RECORD_COLUMNS
 from matchframe.sources.workspace import materialize
 
 # Files are parsed in pieces of this many lines, so that a large archive is shared between tasks.
@@ -69,24 +69,23 @@ def is_too_wide() -> Column:
 
 
 def with_match_fields(lines: DataFrame) -> DataFrame:
-    """Add the match columns to :func:`data_lines` as raw text, each found by its header name."""
-    picks = {
-        name: F.expr(f"try_element_at(fields, places[{index}])")
-        for index, name in enumerate(MATCH_COLUMNS)
-    }
-    return lines.withColumns(picks)
+    """Add the match columns to :func:`data_lines` as text, each found by its header name."""
+    values = F.transform("places", lambda place: text_or_null(F.try_element_at("fields", place)))
+    columns = {name: F.expr(f"_values[{index}]") for index, name in enumerate(MATCH_COLUMNS)}
+    return lines.withColumn("_values", values).withColumns(columns).drop("_values")
 
 
 def text_records(files: DataFrame, leagues: DataFrame) -> DataFrame:
     """Every record of the season files as text, aligned by header name, with its lineage."""
-    records = with_match_fields(data_lines(files, leagues).where(is_record()))
-    return with_missing_as_null(records.select(*LINE_KEY, *MATCH_COLUMNS))
+    records = data_lines(files, leagues).where(is_record())
+    return with_match_fields(records).select(*RECORD_COLUMNS)
 
 
-def cleaned_records(files: DataFrame, leagues: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
+def cleaned_records(
+    files: DataFrame, leagues: DataFrame, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """The typed matches of a table or a stream of season files, with their lineage."""
-    records = with_match_fields(data_lines(files, leagues).where(is_record()))
-    return kept(judge(records, period)).select(*LINE_KEY, *MATCH_COLUMNS)
+    return kept(judge(text_records(files, leagues), period))
 
 
 def file_status() -> Column:
@@ -135,34 +134,37 @@ def malformed_lines(files: DataFrame, leagues: DataFrame) -> DataFrame:
 
 def header_union(files: DataFrame, leagues: DataFrame) -> DataFrame:
     """Every column name of the loaded files: how widely it occurs and how well it is filled."""
-    cells = (
+
+    def is_filled(_: Column, place: Column) -> Column:
+        return text_or_null(F.get("fields", place)).isNotNull()
+
+    # A file's records mostly fill the same columns, so they are counted before names are listed.
+    patterns = materialize(
         data_lines(files, leagues)
         .where(is_record())
-        .select("league_name", "file_path", "fields", F.posexplode_outer("header").alias("place", "column_name"))
+        .groupBy("league_name", "file_path", "header", F.filter("header", is_filled).alias("filled"))
+        .agg(F.count("*").alias("records")),
+        "fill-patterns",
     )
-    value = text_or_null(F.get("fields", F.col("place")))
-    per_file = cells.groupBy("column_name", "league_name", "file_path").agg(
-        F.count(value).alias("filled_rows"),
-        # Every record has a first cell, so these counts add up to the number of records.
-        F.count_if(F.col("place") == 0).alias("first_cells"),
+    spread = (
+        patterns.select("league_name", "file_path", "header")
+        .distinct()
+        .select("league_name", F.explode("header").alias("column_name"))
+        .where(F.col("column_name") != "")
+        .groupBy("column_name")
+        .agg(F.count("*").alias("file_count"), F.count_distinct("league_name").alias("league_count"))
     )
-    per_name = materialize(
-        per_file.groupBy("column_name").agg(
-            F.count("*").alias("file_count"),
-            F.count_distinct("league_name").alias("league_count"),
-            F.sum("filled_rows").alias("filled_rows"),
-            F.sum("first_cells").alias("first_cells"),
-        ),
-        "header-names",
+    fill = (
+        patterns.select(F.explode("filled").alias("column_name"), "records")
+        .groupBy("column_name")
+        .agg(F.sum("records").alias("filled_rows"))
     )
-    record_count = per_name.select(F.sum("first_cells")).scalar()
-    return per_name.where(F.col("column_name") != "").select(
-        "column_name",
-        "file_count",
-        "league_count",
-        "filled_rows",
-        (record_count - F.col("filled_rows")).alias("missing_rows"),
-        F.col("column_name").isin(*[field.header for field in MATCH_FIELDS]).alias("is_known"),
+    record_count = patterns.select(F.sum("records")).scalar()
+    return (
+        spread.join(fill, "column_name", "left")
+        .fillna({"filled_rows": 0})
+        .withColumn("missing_rows", record_count - F.col("filled_rows"))
+        .withColumn("is_known", F.col("column_name").isin(*MATCH_HEADERS))
     )
 
 
@@ -191,15 +193,15 @@ def _with_header(decoded: DataFrame) -> DataFrame:
         position = F.array_position(names, name).cast("int")
         return F.when(position > 0, position)
 
-    known_headers = F.split(F.lit(",".join(field.header for field in MATCH_FIELDS)), ",")
+    lines = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n")
     return (
-        decoded.withColumns({"lines": F.split("text", r"\r?\n"), "header_line_no": blank_lines + 1})
+        decoded.withColumns({"lines": lines, "header_line_no": blank_lines + 1})
         .withColumn("names", F.when(header_line.rlike(_NOT_BLANK), split_fields(header_line)))
         .withColumns(
             {
                 "header": F.transform(names, unless_repeated),
                 "header_width": F.coalesce(F.array_size(names), F.lit(0)),
-                "places": F.transform(known_headers, place),
+                "places": F.transform(F.lit(list(MATCH_HEADERS)), place),
             }
         )
     )

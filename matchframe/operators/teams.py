@@ -19,6 +19,7 @@ from matchframe.operators.blocks import plan_blocks
 from matchframe.operators.keyed import lookup
 from matchframe.operators.reports import MIN_GAMES, home_adv
 from matchframe.schema import FILE_KEY, LEAGUE_YEAR_KEY, MATCH_ORDER
+from matchframe.sources.workspace import materialize
 
 # The host's and the visitor's column for each statistic.
 STATISTICS = {
@@ -30,6 +31,9 @@ STATISTICS = {
     "red": ("hr", "ar"),
 }
 
+# Any two calendar days are fewer than 2**22 apart.
+_DAY_BITS = 22
+
 
 def season_standings(matches: DataFrame) -> DataFrame:
     """The final table of every season file; teams level on all three criteria share a rank."""
@@ -46,7 +50,7 @@ def season_standings(matches: DataFrame) -> DataFrame:
             "points": side.report_points(),
         }
 
-    table = (
+    table = materialize(
         played.select(*FILE_KEY, per_side(outcome))
         .groupBy(*FILE_KEY, "team")
         .agg(
@@ -55,7 +59,8 @@ def season_standings(matches: DataFrame) -> DataFrame:
             F.count_if(~F.col("won") & ~F.col("lost")).alias("drawn"),
             F.count_if("lost").alias("lost"),
             *[F.sum(name).alias(name) for name in ("goals_for", "goals_against", "points")],
-        )
+        ),
+        "standings",
     )
     # Ranking the distinct records, not the teams, keeps the window small for a file of any size.
     record = [*FILE_KEY, "points", "goals_for", "goals_against"]
@@ -82,29 +87,28 @@ def team_streaks(matches: DataFrame) -> DataFrame:
     extends = {"wins": F.col("won"), "unbeaten": ~F.col("lost"), "losses": F.col("lost")}
     (blocks,) = plan_blocks(results, ["team"])
     numbered = blocks.running_counts({kind: ~extended for kind, extended in extends.items()})
-    memberships = [
-        F.struct(*named({"kind": F.lit(kind), "run": F.col(kind), "extends": extended}))
-        for kind, extended in extends.items()
-    ]
+    memberships = [F.when(extended, F.col(kind)) for kind, extended in extends.items()]
     runs = (
-        numbered.select("team", "match_date", F.inline(F.array(*memberships)))
+        numbered.select("team", "match_date", F.posexplode(F.array(*memberships)).alias("kind", "run"))
+        .where(F.col("run").isNotNull())
         .groupBy("team", "kind", "run")
-        .agg(
-            F.count("*").alias("matches"),
-            F.count_if("extends").alias("length"),
-            F.min(F.when(F.col("extends"), F.col("match_date"))).alias("start"),
-        )
+        .agg(F.count("*").alias("length"), F.min("match_date").alias("start"))
     )
 
     def of_kind(kind: str, value: Column) -> Column:
-        return F.when(F.col("kind") == kind, value)
+        return F.when(F.col("kind") == list(extends).index(kind), value)
 
     length, run = F.col("length"), F.col("run")
+    total = {kind: F.sum(of_kind(kind, length).otherwise(0)) for kind in extends}
+    played = total["unbeaten"] + total["losses"]
+    longer_then_earlier = F.shiftleft(length, _DAY_BITS) - F.unix_date("start")
+    last_run_goes_on = F.max(of_kind("wins", run)) == played - total["wins"]
+    current_wins = F.when(last_run_goes_on, F.max_by(length, of_kind("wins", run))).otherwise(0)
     return runs.groupBy("team").agg(
-        F.sum(of_kind("wins", F.col("matches"))).alias("played"),
-        *[F.max(of_kind(kind, length)).alias(f"longest_{kind}") for kind in extends],
-        F.max_by("start", of_kind("wins", F.struct(length, -run))).alias("longest_wins_start"),
-        F.max_by(length, of_kind("wins", run)).alias("current_wins"),
+        played.alias("played"),
+        *[F.max(of_kind(kind, length).otherwise(0)).alias(f"longest_{kind}") for kind in extends],
+        F.max_by("start", of_kind("wins", longer_then_earlier)).alias("longest_wins_start"),
+        current_wins.alias("current_wins"),
     )
 
 

@@ -7,10 +7,10 @@ from matchframe.plans import end_to_end, publish
 from matchframe.plans.preprocess import NoSeasonFilesError, preprocess, write_without_empty_columns
 from matchframe.plans.quarantine import quarantine_malformed_lines
 from matchframe.schema import (
-    CLEANED_RECORD_COLUMNS,
     CLEANED_RECORD_SCHEMA,
     LINE_KEY,
     MATCH_FIELDS,
+    RECORD_COLUMNS,
     MatchField,
     declare,
 )
@@ -27,7 +27,7 @@ def preprocess_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     except NoSeasonFilesError:
         return small_table(spark, CLEANED_RECORD_SCHEMA)
     matches = load_matches(spark, summary.matches_path, required=LINE_KEY)
-    return with_all_columns(matches).select(*CLEANED_RECORD_COLUMNS)
+    return with_all_columns(matches).select(*RECORD_COLUMNS)
 
 
 def files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:

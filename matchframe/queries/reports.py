@@ -147,7 +147,7 @@ FROM (
     SELECT league_name, season_year, count(*) AS matches,
            count(*) FILTER (ftr = 'H') AS home_wins, count(*) FILTER (ftr = 'A') AS away_wins
     FROM (SELECT *, year(match_date) AS season_year FROM match_history)
-    GROUP BY CUBE (league_name, season_year)
+    GROUP BY CUBE (league_name, season_year) HAVING count(*) > 0
 )
 """
 

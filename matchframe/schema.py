@@ -43,6 +43,7 @@ MATCH_FIELDS = (
     MatchField("AR", "ar", "int"),
 )
 MATCH_COLUMNS = tuple(field.name for field in MATCH_FIELDS)
+MATCH_HEADERS = tuple(field.header for field in MATCH_FIELDS)
 
 # Where a match came from.
 LINEAGE_FIELDS = (
@@ -74,16 +75,28 @@ def declare(*columns: str) -> str:
     return ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns)
 
 
-CLEANED_RECORD_COLUMNS = (*LINE_KEY, *MATCH_COLUMNS)
-CLEANED_RECORD_SCHEMA = declare(*CLEANED_RECORD_COLUMNS)
+# A record of a season file: where it stood, and its match columns.
+RECORD_COLUMNS = (*LINE_KEY, *MATCH_COLUMNS)
+CLEANED_RECORD_SCHEMA = declare(*RECORD_COLUMNS)
+
+# What a staged row holds beyond the match columns: kick-off time, booking points and mean odds.
+STAGED_EXTRAS = ("kick_off", "hbp", "abp", "avg_h", "avg_d", "avg_a")
 
 TABLE_SCHEMAS = {
     "leagues": "league_name string, folder string",
     "season_files": "file_path string, modified_at timestamp_ntz, file_bytes binary",
+    "staged_rows": (
+        "row_id bigint, "
+        + ", ".join(f"{name} string" for name in (*FILE_KEY, *MATCH_COLUMNS, *STAGED_EXTRAS))
+    ),
     "match_history": declare("match_id", *MATCH_COLUMNS, *LINEAGE_COLUMNS),
     "result_feed": (
         "message_id bigint, match_id bigint, published_at timestamp_ntz, is_void boolean, "
         + declare(*FEED_COLUMNS)
     ),
+    "match_odds": (
+        "match_id bigint, bookmaker string, is_closing boolean, "
+        "home_odds double, draw_odds double, away_odds double"
+    ),
     "fixtures": "fixture_id bigint, home_team string, away_team string, requested_at timestamp_ntz",
 }

@@ -39,8 +39,10 @@ def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder."""
-    return read_parquet(spark, table_path(data_dir, name), f"Table {name}")
+    """A table of the data folder, under its declared schema."""
+    path = table_path(data_dir, name)
+    filesystem.require(spark, path, f"Table {name}")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,14 +14,6 @@ from pyspark.sql.types import StructType
 
 from matchframe.schema import FEED_COLUMNS, MATCH_COLUMNS, MATCH_FIELDS, TABLE_SCHEMAS
 
-SCHEMAS = {
-    **TABLE_SCHEMAS,
-    "staged_rows": "row_id bigint, league_name string, source_file string, "
-    + ", ".join(f"{name} string" for name in (*MATCH_COLUMNS, "kick_off")),
-    "match_odds": "match_id bigint, bookmaker string, is_closing boolean, "
-    "home_odds double, draw_odds double, away_odds double",
-}
-
 LEAGUES = [
     {"league_name": "North", "folder": "north"},
     {"league_name": "Süd, \"A\"", "folder": "south"},
@@ -86,12 +78,12 @@ def season_text(matches: Iterable[dict], shots: bool = True) -> str:
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """The rows under the schema of the input table ``name``; values not given are null."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name])))
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """The rows as a DataFrame of the input table ``name``."""
-    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
 
 
 def history(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:

@@ -6,6 +6,7 @@ from statistics import mean
 import pytest
 
 from matchframe.operators import connections, ratings
+from matchframe.operators.blocks import BLOCK_ROWS_SETTING
 from matchframe.queries import teams
 from tests import brute_force, samples
 from tests.comparison import assert_same_rows
@@ -29,16 +30,17 @@ def test_a_first_defeat_is_also_the_losers_peak(spark):
     )
 
 
-def test_a_long_league_is_replayed_block_by_block(spark):
+def test_a_long_league_is_replayed_block_by_block(spark, configure):
+    configure({BLOCK_ROWS_SETTING: "150"})
     rows = samples.awkward_matches()
-    rated = ratings.elo_ratings(samples.history(spark, rows), rows_per_task=150).collect()
+    rated = ratings.elo_ratings(samples.history(spark, rows)).collect()
     assert_same_rows(rated, brute_force.elo_ratings(rows))
     assert mean(row["rating"] for row in rated) == pytest.approx(1500)
 
 
 def test_large_seasons_are_rated_by_joins_with_the_same_result(spark):
     rows = [*samples.awkward_matches(), match(10**7, "2020-01-01", "Ash", "Elm", fthg=-1)]
-    rated = ratings.attack_defence_ratings(samples.history(spark, rows), rows_per_task=50)
+    rated = ratings.attack_defence_ratings(samples.history(spark, rows), matches_per_task=80)
     assert_same_rows(rated, brute_force.attack_defence_ratings(rows))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.operators import season_files
-from matchframe.operators.blocks import BLOCK, BLOCKS_PER_PARTITION, plan_blocks
+from matchframe.operators.blocks import BLOCK, BLOCK_ROWS_SETTING, BLOCKS_PER_PARTITION, plan_blocks
 from matchframe.operators.keyed import lookup
 from matchframe.queries.catalog import all_queries
 from tests import samples
@@ -34,21 +34,24 @@ def lopsided(spark) -> DataFrame:
     )
 
 
-def test_a_hot_history_is_cut_into_even_blocks_even_within_one_day(lopsided):
-    (blocks,) = plan_blocks(lopsided, ["team"], min_block_rows=3_000)
+def test_a_hot_history_is_cut_into_even_blocks_even_within_one_day(lopsided, configure):
+    configure({BLOCK_ROWS_SETTING: "3000"})
+    (blocks,) = plan_blocks(lopsided, ["team"])
     sizes = blocks.numbered(lopsided).groupBy("team", BLOCK).count().collect()
     assert sum(size["count"] for size in sizes) == 90_000
     assert max(size["count"] for size in sizes) < 6_000
     assert {size["team"] for size in sizes if size[BLOCK] > 0} == {"Hot"}
 
 
-def test_the_number_of_cuts_is_bounded_by_the_partitions_not_the_rows(lopsided):
-    (blocks,) = plan_blocks(lopsided, ["match_date"], min_block_rows=1)
+def test_the_number_of_cuts_is_bounded_by_the_partitions_not_the_rows(lopsided, configure):
+    configure({BLOCK_ROWS_SETTING: "1"})
+    (blocks,) = plan_blocks(lopsided, ["match_date"])
     assert 0 < blocks.last_block <= 1.25 * BLOCKS_PER_PARTITION * 8
 
 
-def test_nothing_is_cut_where_no_key_is_hot(lopsided):
-    (blocks,) = plan_blocks(lopsided.where("team <> 'Hot'"), ["team"], min_block_rows=3_000)
+def test_nothing_is_cut_where_no_key_is_hot(lopsided, configure):
+    configure({BLOCK_ROWS_SETTING: "3000"})
+    (blocks,) = plan_blocks(lopsided.where("team <> 'Hot'"), ["team"])
     assert blocks.cuts is None
 
 
