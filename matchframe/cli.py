@@ -217,7 +217,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("matchframe").setLevel(logging.INFO)
     try:
         args.run(start_session(), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
         log.error("%s", error)
         return 1
     return 0

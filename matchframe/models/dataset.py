@@ -39,8 +39,9 @@ class Encoding:
 
     def values(self) -> Column:
         """The input as an array; an unknown or null league has all indicators 0."""
+        league = F.col("league_name")
         indicators = F.transform(
-            self._known_leagues(), lambda known: known.eqNullSafe(F.col("league_name")).cast("double")
+            self._known_leagues(), lambda known: known.eqNullSafe(league).cast("double")
         )
         return F.concat(F.array(*self.features), indicators)
 
@@ -76,7 +77,8 @@ def class_weight(rows_per_result: Mapping[str, int]) -> Column:
     """A weight that gives every result the same total and leaves the overall total unchanged."""
     total, weight = sum(rows_per_result.values()), F.lit(None).cast("double")
     for result, rows in rows_per_result.items():
-        weight = F.when(F.col("ftr") == result, total / (len(rows_per_result) * rows)).otherwise(weight)
+        balanced = total / (len(rows_per_result) * rows)
+        weight = F.when(F.col("ftr") == result, balanced).otherwise(weight)
     return weight
 
 

@@ -14,7 +14,9 @@ from matchframe.operators.features import ALL_FEATURES, SHOTS_DIFFERENCES
 from matchframe.operators.fixtures import SCORED, Snapshots, with_features
 from matchframe.operators.form import FORM_MEASURES, SHOTS_FORM
 from matchframe.operators.head_to_head import H2H_COLUMNS
+from matchframe.operators.keyed import lookup
 from matchframe.schema import MATCH_ORDER
+from matchframe.session import shuffle_partitions
 from matchframe.sources.tables import small_table
 
 FEATURE_GROUPS = ("form", "momentum", "shots", "head_to_head")
@@ -55,28 +57,33 @@ def feature_importance(classifier: MatchClassifier, held_out: DataFrame) -> Data
     return small_table(spark, _IMPORTANCE_SCHEMA, rows)
 
 
-def explain_scores(fixtures: DataFrame, bundle: ModelBundle, records: DataFrame | None) -> DataFrame:
+def explain_scores(
+    fixtures: DataFrame, bundle: ModelBundle, records: DataFrame | None
+) -> DataFrame:
     """Split each scorable fixture's ``p_home`` into a baseline and a part for each feature group.
 
     The baseline is the chance of an average host against an average visitor that it has never met.
     The parts are exact Shapley values: the fixture is scored with every subset of the four groups
     at its own values and the rest at the baseline's. With the baseline they add up to ``p_home``.
+    A pairing is explained once, however often it is requested.
     """
-    features, baseline = bundle.classifier.encoding.features, _average_fixture(bundle.snapshots)
-    subsets = range(2 ** len(FEATURE_GROUPS))
-    blended = {
-        name: F.expr(
-            f"if(getbit(subset, {FEATURE_GROUPS.index(GROUP_OF[name])}) = 1, "
-            f"{name}, double('{baseline[name]!r}'))"
-        )
-        for name in features
-    }
-    variants = (
-        model_input(fixtures, bundle, records)
-        .where(F.col("status") == SCORED)
-        .withColumn("subset", F.explode(F.lit(list(subsets))))
-        .withColumns(blended)
+    pairing = {"host": F.lower("home_team"), "visitor": F.lower("away_team")}
+    requests = fixtures.select("fixture_id", "home_team", "away_team").withColumns(pairing)
+    pairings = requests.select(*pairing).distinct().toDF("home_team", "away_team")
+    scorable = model_input(pairings, bundle, records).where(F.col("status") == SCORED)
+    parts = _shapley_parts(scorable, bundle).withColumnsRenamed(
+        {"home_team": "host", "away_team": "visitor"}
     )
+    return lookup(requests, parts, list(pairing), "inner").drop(*pairing)
+
+
+def _shapley_parts(pairings: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """A subset of the groups is a number with one bit for each."""
+    baseline, subsets = _average_fixture(bundle.snapshots), range(2 ** len(FEATURE_GROUPS))
+
+    def blended(name: str) -> Column:
+        is_own = F.getbit("subset", F.lit(FEATURE_GROUPS.index(GROUP_OF[name]))) == 1
+        return F.when(is_own, F.col(name)).otherwise(baseline[name])
 
     def chance_with(subset: int) -> Column:
         return F.max(F.when(F.col("subset") == subset, F.col("p_home")))
@@ -85,9 +92,14 @@ def explain_scores(fixtures: DataFrame, bundle: ModelBundle, records: DataFrame
         weights = F.lit([_shapley_weight(group, subset) for subset in subsets])
         return F.sum(weights[F.col("subset")] * F.col("p_home"))
 
+    variants = (
+        pairings.repartition(shuffle_partitions(pairings.sparkSession), "home_team", "away_team")
+        .withColumn("subset", F.explode(F.lit(list(subsets))))
+        .withColumns({name: blended(name) for name in bundle.classifier.encoding.features})
+    )
     return (
         bundle.classifier.with_probabilities(variants)
-        .groupBy("fixture_id", "home_team", "away_team")
+        .groupBy("home_team", "away_team")
         .agg(
             chance_with(subsets[-1]).alias("p_home"),
             chance_with(0).alias("baseline"),
@@ -104,18 +116,17 @@ def _loss_increases(classifier: MatchClassifier, held_out: DataFrame) -> dict[st
         return {}
     draw = F.xxhash64("match_id")
     shuffled, values = Window.partitionBy("group").orderBy(draw), F.struct(*inputs)
-    partitions = int(held_out.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    neighbour = F.coalesce(F.lead(values).over(shuffled), F.first(values).over(shuffled))
+    swaps = {name: F.expr(f"if(swapped = '{name}', other.{name}, {name})") for name in inputs}
     variants = (
         held_out.withColumn("group", F.pmod(draw, F.lit(groups)))
-        .repartition(min(groups, partitions), "group")
-        .withColumn("other", F.coalesce(F.lead(values).over(shuffled), F.first(values).over(shuffled)))
-        .withColumn("swapped", F.explode(F.sequence(F.lit(-1), F.lit(len(inputs) - 1))))
-        .withColumns(
-            {name: F.expr(f"if(swapped = {i}, other.{name}, {name})") for i, name in enumerate(inputs)}
-        )
+        .repartition(min(groups, shuffle_partitions(held_out.sparkSession)), "group")
+        .withColumn("other", neighbour)
+        .withColumn("swapped", F.explode(F.lit(["nothing", *inputs])))
+        .withColumns(swaps)
     )
     losses = dict(classifier.predict(variants).groupBy("swapped").agg(log_loss()).collect())
-    return {name: losses[index] - losses[-1] for index, name in enumerate(inputs)}
+    return {name: losses[name] - losses["nothing"] for name in inputs}
 
 
 def _average_fixture(snapshots: Snapshots) -> dict[str, float]:

@@ -1,4 +1,4 @@
-"""Ordered windows over keys whose history may be too long for one task.
+"""Windows in the order of play over keys whose history may be too long for one task.
 
 A window sorts all rows of a key in one task. Here the history of a hot key is cut into consecutive
 blocks that are sorted in different tasks, and each block is handed what it needs from the earlier
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators.keyed import RECENCY, latest, lookup
 from matchframe.schema import MATCH_ORDER
+from matchframe.session import shuffle_partitions
 from matchframe.sources.workspace import materialize
 
 BLOCK = "_block"
@@ -43,7 +44,6 @@ class KeyBlocks:
 
     source: DataFrame
     keys: Sequence[str]
-    order: Sequence[str]
     cuts: DataFrame | None = None
     last_block: int = 0
 
@@ -54,7 +54,8 @@ class KeyBlocks:
     def cold_and_hot(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of keys that fit one block, and the rows of the others."""
         located, is_hot = self._located(rows), F.col(_LAST_BLOCK) > 0
-        return located.where(~is_hot).select(rows.columns), located.where(is_hot).select(rows.columns)
+        cold, hot = located.where(~is_hot), located.where(is_hot)
+        return cold.drop(BLOCK, _LAST_BLOCK), hot.drop(BLOCK, _LAST_BLOCK)
 
     def trailing(
         self, rows: DataFrame, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
@@ -69,7 +70,7 @@ class KeyBlocks:
         if self.cuts is None:
             return rows.withColumns(dict(columns(self._window())))
         followed = self._located(self.source).where(F.col(BLOCK) < F.col(_LAST_BLOCK))
-        carried = latest(followed, [*self.keys, BLOCK], depth, self.order).withColumns(
+        carried = latest(followed, [*self.keys, BLOCK], depth).withColumns(
             {BLOCK: F.col(BLOCK) + 1, _CARRIED: F.lit(True)}
         )
         return (
@@ -111,7 +112,7 @@ class KeyBlocks:
         return offset_rows.withColumns(totals).drop(BLOCK, "_earlier")
 
     def _window(self, *more_keys: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *more_keys).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, *more_keys).orderBy(*MATCH_ORDER)
 
     def _located(self, rows: DataFrame) -> DataFrame:
         """Add each row's block, found by a binary search of its key's cuts, and the key's last."""
@@ -122,43 +123,41 @@ class KeyBlocks:
         located = located.withColumn(BLOCK, F.lit(0))
         for power in reversed(range(self.last_block.bit_length())):
             later = F.col(BLOCK) + 2**power
-            has_started = F.try_element_at("_starts", later) <= F.struct(*self.order)
+            has_started = F.try_element_at("_starts", later) <= F.struct(*MATCH_ORDER)
             located = located.withColumn(BLOCK, F.when(has_started, later).otherwise(F.col(BLOCK)))
         last_block = F.coalesce(F.array_size("_starts"), F.lit(0))
         return located.withColumn(_LAST_BLOCK, last_block).drop("_key", "_starts")
 
 
-def plan_blocks(
-    rows: DataFrame, *key_sets: Sequence[str], order: Sequence[str] = MATCH_ORDER
-) -> list[KeyBlocks]:
+def plan_blocks(rows: DataFrame, match_count: int, *key_sets: Sequence[str]) -> list[KeyBlocks]:
     """Find the hot keys of ``rows`` and cut their histories, for several choices of key at once.
 
-    ``order`` must tell any two rows of a key apart.
+    ``match_count`` is the size of the table that the rows come from, which no key's history
+    exceeds. Parquet knows it without a scan.
     """
-    settings = rows.sparkSession.conf
-    min_block_rows = int(settings.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    most_blocks = BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    row_count = rows.count()
-    block_rows = max(min_block_rows, row_count // most_blocks, SAMPLES_PER_BLOCK)
-    plans = [KeyBlocks(rows, keys, order) for keys in key_sets]
-    if row_count <= block_rows:
+    spark = rows.sparkSession
+    min_block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    most_blocks = BLOCKS_PER_PARTITION * shuffle_partitions(spark)
+    block_rows = max(min_block_rows, match_count // most_blocks, SAMPLES_PER_BLOCK)
+    plans = [KeyBlocks(rows, keys) for keys in key_sets]
+    if match_count <= block_rows:
         return plans
 
     sample = rows.sample(fraction=SAMPLES_PER_BLOCK / block_rows, seed=0)
-    cuts = materialize(_cuts(sample, key_sets, order), "block-cuts")
+    cuts = materialize(_cuts(sample, key_sets), "block-cuts")
     for index, last_block in cuts.groupBy("key_set").agg(F.max(F.size("_starts"))).collect():
         own_cuts = cuts.where(F.col("key_set") == index).drop("key_set")
-        plans[index] = KeyBlocks(rows, key_sets[index], order, own_cuts, last_block)
+        plans[index] = KeyBlocks(rows, key_sets[index], own_cuts, last_block)
     return plans
 
 
-def _cuts(sample: DataFrame, key_sets: Sequence[Sequence[str]], order: Sequence[str]) -> DataFrame:
+def _cuts(sample: DataFrame, key_sets: Sequence[Sequence[str]]) -> DataFrame:
     in_order = Window.partitionBy("key_set", "_key").orderBy("position")
     before = F.col("sampled_before")
     return (
         sample.select(
             F.posexplode(F.array(*map(_key, key_sets))).alias("key_set", "_key"),
-            F.struct(*order).alias("position"),
+            F.struct(*MATCH_ORDER).alias("position"),
         )
         .withColumn("sampled_before", F.row_number().over(in_order) - 1)
         .where((before > 0) & (before % SAMPLES_PER_BLOCK == 0))

@@ -20,8 +20,8 @@ def ftr_distribution(ftr_dist: DataFrame) -> DataFrame:
         F.max(F.when(F.col("ftr") == result, F.col("pct")).otherwise(0.0)).alias(name)
         for result, name in RESULT_NAMES.items()
     ]
-    bars = ftr_dist.groupBy("league_name").agg(*shares).unpivot("league_name", None, "series", "pct")
-    pct = F.col("pct")
+    side_by_side = ftr_dist.groupBy("league_name").agg(*shares)
+    bars, pct = side_by_side.unpivot("league_name", None, "series", "pct"), F.col("pct")
     return _points(bars, series=F.col("series"), value=pct, label=F.when(pct > 0, _percent(pct)))
 
 

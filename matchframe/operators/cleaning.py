@@ -85,9 +85,10 @@ def verdict_counts() -> list[Column]:
     ``filled_columns`` has one bit for each of :data:`CLEANED_COLUMNS`, so it can be rolled up.
     """
     bits = " | ".join(f"if({c} is null, 0L, {1 << bit}L)" for bit, c in enumerate(CLEANED_COLUMNS))
+    filled = F.when(F.col("verdict") == KEPT, F.expr(bits)).otherwise(0)
     return [
         *[F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS],
-        F.bit_or(F.when(F.col("verdict") == KEPT, F.expr(bits)).otherwise(0)).alias("filled_columns"),
+        F.bit_or(filled).alias("filled_columns"),
     ]
 
 
@@ -107,7 +108,8 @@ def unfilled_columns(filled_columns: int) -> list[str]:
 def cleaning_audit(records: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
     """Rows removed by each rule and rows and columns kept, per league and, under null, overall."""
     per_league = judge(records, period).groupBy("league_name").agg(*verdict_counts())
-    return per_league.unionByName(per_league.agg(*summed_counts()), allowMissingColumns=True).select(
+    overall = per_league.agg(*summed_counts())
+    return per_league.unionByName(overall, allowMissingColumns=True).select(
         "league_name",
         sum(map(F.col, VERDICTS)).alias("rows_in"),
         *VERDICTS,
@@ -117,7 +119,8 @@ def cleaning_audit(records: DataFrame, period: Period = STUDY_PERIOD) -> DataFra
 
 def column_fill(matches: DataFrame) -> DataFrame:
     """For each of :data:`CLEANED_COLUMNS`, the rows with and without a value, in a single pass."""
-    counts = matches.selectExpr("count(*) as _rows", *[f"count({c}) as {c}" for c in CLEANED_COLUMNS])
+    filled = [F.count(name).alias(name) for name in CLEANED_COLUMNS]
+    counts = matches.agg(F.count("*").alias("_rows"), *filled)
     return counts.unpivot("_rows", list(CLEANED_COLUMNS), "column_name", "filled_rows").select(
         "column_name",
         "filled_rows",

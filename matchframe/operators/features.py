@@ -48,16 +48,16 @@ class FeatureTable:
         return self.rows.select(*MATCH_FACTS, *self.names)
 
 
-def build_features(matches: DataFrame, use_shots: bool = True) -> FeatureTable:
+def build_features(matches: DataFrame) -> FeatureTable:
     """Compute the features of every match with enough history, from earlier matches only.
 
-    There are 26 features, or 24 if the table has no shots on target or ``use_shots`` is off.
-    Matches that lack one are left out but still serve as history. The rows are shuffled three
-    times: by pair, host and visitor.
+    There are 26 features, or 24 for a table without shots on target. Matches that lack one are left
+    out but still serve as history. The rows are shuffled three times: by pair, host and visitor.
     """
-    shots = use_shots and has_shots(matches)
-    paired = with_pair(matches if shots else matches.drop(HOME.on_target_for, AWAY.on_target_for))
-    by_pair, by_host, by_visitor = plan_blocks(paired, PAIR_KEY, [HOME.team], [AWAY.team])
+    shots, paired = has_shots(matches), with_pair(matches)
+    by_pair, by_host, by_visitor = plan_blocks(
+        paired, matches.count(), PAIR_KEY, [HOME.team], [AWAY.team]
+    )
     rows = (
         with_h2h(paired, by_pair)
         .transform(with_side_form, HOME, by_host)
@@ -91,7 +91,8 @@ def team_snapshots(form_rows: DataFrame) -> DataFrame:
 
 
 def _measures(form_rows: DataFrame) -> list[str]:
-    return [name for name in (*FORM_MEASURES, *SHOTS_FORM) if HOME.column(name) in form_rows.columns]
+    possible = (*FORM_MEASURES, *SHOTS_FORM)
+    return [name for name in possible if HOME.column(name) in form_rows.columns]
 
 
 def _with_full_form(form_rows: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def with_form(matches: DataFrame) -> DataFrame:
     averages are added when the table has their columns.
     """
     rows = matches.where(has_both_teams())
-    plans = plan_blocks(rows, *[[side.team] for side in SIDES])
+    plans = plan_blocks(rows, matches.count(), *[[side.team] for side in SIDES])
     for side, blocks in zip(SIDES, plans, strict=True):
         rows = with_side_form(rows, side, blocks)
     return rows
@@ -133,7 +133,10 @@ def current_form(matches: DataFrame, earlier: DataFrame | None = None) -> DataFr
         state = (
             state.unionByName(involved)
             .groupBy(*FORM_KEY)
-            .agg(F.sum("played").alias("played"), F.flatten(F.collect_list("recent")).alias("recent"))
+            .agg(
+                F.sum("played").alias("played"),
+                F.flatten(F.collect_list("recent")).alias("recent"),
+            )
         )
     newest_first = F.slice(F.sort_array("recent", asc=False), 1, LONG.matches)
     return (

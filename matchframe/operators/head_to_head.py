@@ -28,7 +28,7 @@ def with_pair(matches: DataFrame) -> DataFrame:
 def h2h_history(matches: DataFrame, meetings: int = RECENT_MEETINGS) -> DataFrame:
     """For every match with both teams, the record of their last meetings on earlier dates."""
     paired = with_pair(matches)
-    (blocks,) = plan_blocks(paired, PAIR_KEY)
+    (blocks,) = plan_blocks(paired, matches.count(), PAIR_KEY)
     return with_h2h(paired, blocks, meetings).select("match_id", *H2H_COLUMNS)
 
 
@@ -45,7 +45,8 @@ def with_h2h(paired: DataFrame, blocks: KeyBlocks, meetings: int = RECENT_MEETIN
         cold, hot = blocks.cold_and_hot(paired)
         day = [*PAIR_KEY, "match_date"]
         daily = _tally_earlier_days(latest(hot, day, meetings), meetings).select(*day, *_TALLY)
-        tallied = _tally_earlier_days(cold, meetings).unionByName(lookup(hot, daily.distinct(), day))
+        looked_up = lookup(hot, daily.distinct(), day)
+        tallied = _tally_earlier_days(cold, meetings).unionByName(looked_up)
     return _as_seen_by(HOME.team, tallied)
 
 
@@ -92,7 +93,8 @@ def current_records(
     """
     candidates = _meetings(with_pair(matches.where(has_two_teams())))
     if earlier is not None:
-        involved = earlier.join(candidates.select(*PAIR_KEY).distinct(), list(PAIR_KEY), "left_semi")
+        pairs = candidates.select(*PAIR_KEY).distinct()
+        involved = earlier.join(pairs, list(PAIR_KEY), "left_semi")
         candidates = candidates.unionByName(involved.select(*PAIR_KEY, F.inline("recent")))
     return (
         latest(candidates, PAIR_KEY, meetings)

@@ -7,7 +7,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.functions.results import RESULTS, has_both_teams, has_result, implied_result, per_side
+from matchframe.functions.results import (
+    RESULTS,
+    has_both_teams,
+    has_result,
+    implied_result,
+    per_side,
+)
 from matchframe.operators.keyed import lookup
 from matchframe.schema import MATCH_KEY
 from matchframe.sources.workspace import materialize
@@ -44,7 +50,7 @@ def consistency_rules() -> dict[str, Column]:
         "result_mismatch": _contradicts(F.col("ftr"), fthg, ftag),
         "half_time_mismatch": _contradicts(F.col("htr"), hthg, htag),
         "half_time_exceeds": (hthg > fthg) | (htag > ftag),
-        "shots_mismatch": (F.col("hst") > F.col("home_shots")) | (F.col("ast") > F.col("away_shots")),
+        "shots_mismatch": F.expr("hst > home_shots or ast > away_shots"),
     }
 
 
@@ -52,7 +58,8 @@ def inconsistent_matches(matches: DataFrame) -> DataFrame:
     """The matches that break any of :func:`consistency_rules`, with those in ``broken_rules``."""
     rules = consistency_rules()
     names = F.array(*[F.when(broken, name) for name, broken in rules.items()])
-    return matches.where(reduce(or_, rules.values())).withColumn("broken_rules", F.array_compact(names))
+    offending = matches.where(reduce(or_, rules.values()))
+    return offending.withColumn("broken_rules", F.array_compact(names))
 
 
 def team_name_variants(matches: DataFrame) -> DataFrame:

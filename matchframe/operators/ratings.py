@@ -6,6 +6,7 @@ task and the executors need no copy of this package.
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from matchframe.functions.results import (
 from matchframe.operators.blocks import BLOCK, plan_blocks
 from matchframe.operators.keyed import lookup
 from matchframe.schema import LEAGUE_YEAR_KEY, MATCH_ORDER
-from matchframe.sources.workspace import materialize
+from matchframe.sources.workspace import iterate, materialize
 
 # Elo: the rating of a new team, the most that one match moves it, and the lead worth odds of 10:1.
 ELO_START, ELO_STEP, ELO_SCALE = 1500.0, 20.0, 400.0
@@ -52,15 +53,13 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
     results = matches.where(has_two_teams() & has_result()).select(
         "league_name", *MATCH_ORDER, "home_team", "away_team", _score(HOME).alias("score")
     )
-    (blocks,) = plan_blocks(results, ["league_name"])
+    (blocks,) = plan_blocks(results, matches.count(), ["league_name"])
     if blocks.cuts is None:
-        return _replay(results, ratings=None)
+        return _replay(results)
 
     numbered = materialize(blocks.numbered(results), "elo-blocks", partition_by=[BLOCK])
-    ratings = None
-    for block in range(blocks.last_block + 1):
-        ratings = materialize(_replay(numbered.where(F.col(BLOCK) == block), ratings), "elo")
-    return ratings
+    first, *later = (numbered.where(F.col(BLOCK) == n) for n in range(blocks.last_block + 1))
+    return iterate(_replay(first), [partial(_replay, block) for block in later], "elo-ratings")
 
 
 def team_strengths(matches: DataFrame, iterations: int = STRENGTH_ITERATIONS) -> DataFrame:
@@ -82,16 +81,19 @@ def team_strengths(matches: DataFrame, iterations: int = STRENGTH_ITERATIONS) ->
         F.sum("score").alias("score"),
         ((F.sum("score") + 1) / (2 / (F.max("own") + 1) + exposure)).alias("strength"),
     ]
-    teams = pairs.withColumns({"own": F.lit(1.0), "other": F.lit(1.0)}).groupBy("team").agg(*totals)
-    for _ in range(iterations - 1):
-        strengths = materialize(teams.select("team", "strength"), "strengths")
-        teams = (
+
+    def improve(teams: DataFrame) -> DataFrame:
+        strengths = teams.select("team", "strength")
+        return (
             pairs.join(strengths.toDF("team", "own"), "team", "left")
             .join(strengths.toDF("opponent", "other"), "opponent", "left")
             .groupBy("team")
             .agg(*totals)
         )
-    return teams
+
+    all_equal = pairs.withColumns({"own": F.lit(1.0), "other": F.lit(1.0)})
+    first = all_equal.groupBy("team").agg(*totals)
+    return iterate(first, [improve] * (iterations - 1), "strengths")
 
 
 def attack_defence_ratings(
@@ -122,7 +124,7 @@ def _score(side: Side) -> Column:
     return F.when(side.won(), 1.0).when(is_draw(), 0.5).otherwise(0.0)
 
 
-def _replay(results: DataFrame, ratings: DataFrame | None) -> DataFrame:
+def _replay(results: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
     """The ratings after playing ``results`` on from ``ratings``, or from the start."""
     team_key = ["league_name", "team"]
     for side in SIDES:

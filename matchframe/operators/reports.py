@@ -33,12 +33,14 @@ def condensed(matches: DataFrame) -> DataFrame:
     on this small table as on the matches, so one scan can serve all four.
     """
     year = F.trunc("match_date", "year").alias("match_date")
-    return matches.groupBy("league_name", year, "fthg", "ftag", "ftr").agg(F.count("*").alias(_COPIES))
+    alike = matches.groupBy("league_name", year, "fthg", "ftag", "ftr")
+    return alike.agg(F.count("*").alias(_COPIES))
 
 
 def total_matches(matches: DataFrame) -> DataFrame:
     """Matches per league and calendar year."""
-    return matches.groupBy("league_name", season_year()).agg(F.sum(_copies(matches)).alias("matches"))
+    counted = F.sum(_copies(matches)).alias("matches")
+    return matches.groupBy("league_name", season_year()).agg(counted)
 
 
 def ftr_dist(matches: DataFrame) -> DataFrame:
@@ -121,7 +123,9 @@ def best_first() -> list[Column]:
     ]
 
 
-def top_winrate(matches: DataFrame, teams: int = TOP_TEAMS, min_games: int = MIN_GAMES) -> DataFrame:
+def top_winrate(
+    matches: DataFrame, teams: int = TOP_TEAMS, min_games: int = MIN_GAMES
+) -> DataFrame:
     """The teams with the best win percentage across all leagues, numbered from 1."""
     best = team_win_rates(matches, min_games).orderBy(*best_first()).limit(teams)
     return best.withColumn("ranking", F.row_number().over(Window.orderBy(*best_first())))

@@ -95,7 +95,10 @@ def file_status() -> Column:
 
 def line_counts() -> list[Column]:
     """Aggregates of :func:`data_lines`: how many were loaded and how many dropped."""
-    return [F.count_if(is_record()).alias("rows_read"), F.count_if(is_too_wide()).alias("rows_too_wide")]
+    return [
+        F.count_if(is_record()).alias("rows_read"),
+        F.count_if(is_too_wide()).alias("rows_too_wide"),
+    ]
 
 
 def file_row_counts(files: DataFrame, leagues: DataFrame) -> DataFrame:
@@ -142,7 +145,8 @@ def header_union(files: DataFrame, leagues: DataFrame) -> DataFrame:
     patterns = materialize(
         data_lines(files, leagues)
         .where(is_record())
-        .groupBy("league_name", "file_path", "header", F.filter("header", is_filled).alias("filled"))
+        .withColumn("filled", F.filter("header", is_filled))
+        .groupBy("league_name", "file_path", "header", "filled")
         .agg(F.count("*").alias("records")),
         "fill-patterns",
     )
@@ -152,7 +156,10 @@ def header_union(files: DataFrame, leagues: DataFrame) -> DataFrame:
         .select("league_name", F.explode("header").alias("column_name"))
         .where(F.col("column_name") != "")
         .groupBy("column_name")
-        .agg(F.count("*").alias("file_count"), F.count_distinct("league_name").alias("league_count"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count_distinct("league_name").alias("league_count"),
+        )
     )
     fill = (
         patterns.select(F.explode("filled").alias("column_name"), "records")

@@ -18,9 +18,11 @@ DISTINCT_PRECISION = 14
 # A quantile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 1_000
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
-# With this many counters, a pairing's count is too high by at most 0.035% of all requests.
-FREQUENT_COUNTERS = 10_000
+# The share of all requests from which a pairing counts as frequent.
 FREQUENT_SHARE = 0.0015
+# With this many counters per pairing that could be frequent, a count is too high by less than a
+# quarter of the frequent share.
+COUNTERS_PER_PAIRING = 15
 
 
 def approx_distinct_keys(matches: DataFrame) -> DataFrame:
@@ -75,10 +77,9 @@ def approx_statistic_quantiles(matches: DataFrame) -> DataFrame:
 def approx_frequent_fixtures(fixtures: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     """The lower-cased pairings that make up at least about ``share`` of all requests."""
     pairing = F.to_json(F.array(F.lower("home_team"), F.lower("away_team")))
-    # Fewer than 1 / share pairings can reach the share; twice as many leaves room for overestimates.
-    most_requested = F.call_function(
-        "approx_top_k", pairing, F.lit(int(2 / share)), F.lit(max(FREQUENT_COUNTERS, int(15 / share)))
-    )
+    # At most 1 / share pairings can reach the share; twice that leaves room for overestimates.
+    wanted, counters = int(2 / share), int(COUNTERS_PER_PAIRING / share)
+    most_requested = F.call_function("approx_top_k", pairing, F.lit(wanted), F.lit(counters))
     names = F.from_json("item", "array<string>")
     return (
         fixtures.where(has_both_teams())

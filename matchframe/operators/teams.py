@@ -11,7 +11,6 @@ from matchframe.functions.results import (
     has_both_teams,
     has_result,
     has_two_teams,
-    named,
     per_side,
     season_year,
 )
@@ -85,11 +84,11 @@ def team_streaks(matches: DataFrame) -> DataFrame:
         *MATCH_ORDER, per_side(lambda side: {"won": side.won(), "lost": side.lost()})
     )
     extends = {"wins": F.col("won"), "unbeaten": ~F.col("lost"), "losses": F.col("lost")}
-    (blocks,) = plan_blocks(results, ["team"])
+    (blocks,) = plan_blocks(results, matches.count(), ["team"])
     numbered = blocks.running_counts({kind: ~extended for kind, extended in extends.items()})
-    memberships = [F.when(extended, F.col(kind)) for kind, extended in extends.items()]
+    memberships = F.array(*[F.when(extended, F.col(kind)) for kind, extended in extends.items()])
     runs = (
-        numbered.select("team", "match_date", F.posexplode(F.array(*memberships)).alias("kind", "run"))
+        numbered.select("team", "match_date", F.posexplode(memberships).alias("kind", "run"))
         .where(F.col("run").isNotNull())
         .groupBy("team", "kind", "run")
         .agg(F.count("*").alias("length"), F.min("match_date").alias("start"))
@@ -114,11 +113,11 @@ def team_streaks(matches: DataFrame) -> DataFrame:
 
 def team_home_advantage(matches: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
     """How many more points a team takes at home than away, beside the same for its league."""
-    appearances = matches.select("league_name", per_side(lambda side: {"points": side.report_points()}))
     at_venue = {side: F.when(F.col("venue") == side.venue, F.col("points")) for side in SIDES}
     home_played, away_played = F.col(HOME.column("played")), F.col(AWAY.column("played"))
     teams = (
-        appearances.where(F.col("team").isNotNull())
+        matches.select("league_name", per_side(lambda side: {"points": side.report_points()}))
+        .where(F.col("team").isNotNull())
         .groupBy("league_name", "team")
         .agg(
             *[F.count(points).alias(side.column("played")) for side, points in at_venue.items()],

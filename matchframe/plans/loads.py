@@ -17,9 +17,9 @@ from matchframe.session import run_together
 from matchframe.sources import filesystem
 from matchframe.sources.matches import with_all_columns
 from matchframe.sources.stored_table import StoredTable
-from matchframe.sources.workspace import materialize
+from matchframe.sources.workspace import materialized
 
-# Which table a row came from, and its match_id or row_id there.
+# Which table a row came from, and its match_id, line_no or row_id there.
 ORIGIN_KEY = ("origin", "origin_id")
 
 
@@ -56,7 +56,9 @@ class CurrentMatches:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.table = StoredTable(spark, filesystem.join(folder, "matches"), MATCH_KEY)
-        self.quarantine = StoredTable(spark, filesystem.join(folder, "quarantine"), ORIGIN_KEY)
+        self.quarantine = StoredTable(
+            spark, filesystem.join(folder, "quarantine"), (*FILE_KEY, *ORIGIN_KEY)
+        )
 
     def store(self, history: DataFrame) -> None:
         """Start from ``history``; of repeated listings the largest ``match_id`` is kept."""
@@ -72,29 +74,32 @@ class CurrentMatches:
 
     def upsert(self, staged: DataFrame) -> None:
         """Merge a batch in; a match takes all values, nulls too, of its largest ``row_id``."""
-        rows = materialize(_from_batch(staged), "cleaned-batch")
-        known = self.table.read().join(rows.select(*MATCH_KEY).distinct(), [*MATCH_KEY], "left_semi")
-        stored = known.select(*MATCH_KEY, F.struct(*ORIGIN_KEY, "change_kind").alias("stored"))
-        is_repeat = (F.col("stored.origin") == F.col("origin")) & (
-            F.col("stored.origin_id") == F.col("origin_id")
-        )
+        with materialized(_from_batch(staged), "cleaned-batch") as rows:
+            run_together(
+                self.spark,
+                [
+                    lambda: self.quarantine.replace(rows.where(~has_both_teams())),
+                    lambda: self.table.replace(self._merged(rows)),
+                ],
+            )
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        listed = rows.select(*MATCH_KEY).distinct()
+        known = self.table.read().join(listed, list(MATCH_KEY), "left_semi")
+        origin = F.struct(*ORIGIN_KEY)
+        stored = known.select(*MATCH_KEY, origin.alias("stored_origin"), "change_kind")
         change_kind = (
-            F.when(F.col("stored").isNull(), "inserted")
-            .when(is_repeat, F.col("stored.change_kind"))
+            F.when(F.col("stored_origin").isNull(), "inserted")
+            .when(F.col("stored_origin") == origin, F.col("change_kind"))
             .otherwise("updated")
         )
-        merged = _last_listings(rows).join(stored, [*MATCH_KEY], "left")
-        run_together(
-            self.spark,
-            [
-                lambda: self.quarantine.replace(rows.where(~has_both_teams())),
-                lambda: self.table.replace(merged.withColumn("change_kind", change_kind)),
-            ],
-        )
+        merged = _last_listings(rows).join(stored, list(MATCH_KEY), "left")
+        return merged.withColumn("change_kind", change_kind)
 
 
 def _from_history(history: DataFrame) -> DataFrame:
-    return _with_origin(with_all_columns(history), "history", "match_id")
+    id_column = "line_no" if "line_no" in history.columns else "match_id"
+    return _with_origin(with_all_columns(history), "history", id_column)
 
 
 def _from_batch(staged: DataFrame) -> DataFrame:

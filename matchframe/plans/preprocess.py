@@ -16,8 +16,8 @@ from matchframe.session import run_together
 from matchframe.sources import filesystem
 from matchframe.sources.csv_tables import write_csv
 from matchframe.sources.matches import export_matches
-from matchframe.sources.tables import small_table
-from matchframe.sources.workspace import materialize
+from matchframe.sources.tables import small_table, write_table
+from matchframe.sources.workspace import materialized
 
 log = logging.getLogger(__name__)
 
@@ -55,28 +55,30 @@ def preprocess(
     and :class:`NoSeasonFilesError` is raised. The files are read and parsed once.
     """
     spark = files.sparkSession
-    lines = materialize(_judged_lines(files, leagues, period), "judged-lines")
-    per_file = lines.groupBy(*FILE_FACTS).agg(*season_files.line_counts(), *cleaning.verdict_counts())
-    per_file = materialize(per_file.withColumn("status", season_files.file_status()), "file-counts")
-    per_league = _league_counts(per_file, leagues)
-    league_rows = per_league.collect()
-    summary = _summarize(league_rows, filesystem.join(output_dir, MATCHES))
-    _log(summary)
-    if summary.files_loaded == 0:
-        raise NoSeasonFilesError("No season file could be loaded, so nothing was written")
-
-    columns = [name for name in cleaning.CLEANED_COLUMNS if name not in summary.columns_removed]
-    matches = cleaning.kept(lines).select(*columns, "line_no")
-    reports = {
-        FILE_REPORT: (per_file, "file_path"),
-        LEAGUE_REPORT: (small_table(spark, per_league.schema, league_rows), "league_name"),
-        RULE_REPORT: (_rule_report(spark, summary), "step"),
-    }
-    writes = [
-        partial(write_csv, rows.drop("filled_columns"), filesystem.join(output_dir, name), [order])
-        for name, (rows, order) in reports.items()
-    ]
-    run_together(spark, [partial(export_matches, matches, summary.matches_path), *writes])
+    with (
+        materialized(_judged_lines(files, leagues, period), "judged-lines") as lines,
+        materialized(_file_counts(lines), "file-counts") as per_file,
+    ):
+        per_league = _league_counts(per_file, leagues)
+        league_rows = per_league.collect()
+        summary = _summarize(league_rows, filesystem.join(output_dir, MATCHES))
+        _log(summary)
+        if summary.files_loaded == 0:
+            raise NoSeasonFilesError("No season file could be loaded, so nothing was written")
+
+        def write_report(name: str, rows: DataFrame, order: str) -> None:
+            write_csv(rows.drop("filled_columns"), filesystem.join(output_dir, name), [order])
+
+        columns = [name for name in cleaning.CLEANED_COLUMNS if name not in summary.columns_removed]
+        matches = cleaning.kept(lines).select(*columns, "line_no")
+        league_report = small_table(spark, per_league.schema, league_rows)
+        writes = [
+            partial(export_matches, matches, summary.matches_path),
+            partial(write_report, FILE_REPORT, per_file, "file_path"),
+            partial(write_report, LEAGUE_REPORT, league_report, "league_name"),
+            partial(write_report, RULE_REPORT, _rule_report(spark, summary), "step"),
+        ]
+        run_together(spark, writes)
     return summary
 
 
@@ -87,11 +89,11 @@ def write_without_empty_columns(
 
     Returns how well each column is filled, and whether it was dropped.
     """
-    matches = materialize(cleaning.clean_staged_rows(staged, period), "cleaned-batch")
-    fill = cleaning.column_fill(matches)
-    columns = fill.collect()
-    dropped = [column["column_name"] for column in columns if column["is_dropped"]]
-    matches.drop(*dropped).write.parquet(filesystem.join(output_dir, MATCHES), mode="overwrite")
+    with materialized(cleaning.clean_staged_rows(staged, period), "cleaned-batch") as matches:
+        fill = cleaning.column_fill(matches)
+        columns = fill.collect()
+        dropped = [column["column_name"] for column in columns if column["is_dropped"]]
+        write_table(matches.drop(*dropped), filesystem.join(output_dir, MATCHES))
     return small_table(staged.sparkSession, fill.schema, columns)
 
 
@@ -104,6 +106,14 @@ def _judged_lines(files: DataFrame, leagues: DataFrame, period: Period) -> DataF
     )
 
 
+def _file_counts(lines: DataFrame) -> DataFrame:
+    return (
+        lines.groupBy(*FILE_FACTS)
+        .agg(*season_files.line_counts(), *cleaning.verdict_counts())
+        .withColumn("status", season_files.file_status())
+    )
+
+
 def _league_counts(per_file: DataFrame, leagues: DataFrame) -> DataFrame:
     """One row for each configured league, also if none of its files was found."""
     counts = per_file.groupBy("league_name").agg(

@@ -12,7 +12,7 @@ from matchframe.session import run_together
 from matchframe.sources import filesystem
 from matchframe.sources.csv_tables import read_csv, write_csv
 from matchframe.sources.matches import load_matches, with_all_columns
-from matchframe.sources.workspace import materialize
+from matchframe.sources.workspace import materialized
 
 MATCHES_VIEW = "matches"
 MEASURES_SCHEMA = "report string, league_name string, item string, measure string, value double"
@@ -74,7 +74,8 @@ def _by_rising_value() -> list[Column | str]:
 
 
 def _by_result() -> list[Column | str]:
-    return ["league_name", F.array_position(F.lit([*charts.RESULT_NAMES.values()]), F.col("series"))]
+    names = F.lit(list(charts.RESULT_NAMES.values()))
+    return ["league_name", F.array_position(names, F.col("series"))]
 
 
 CHARTS = {
@@ -88,7 +89,8 @@ CHARTS = {
 
 def register_matches(spark: SparkSession, matches_path: str) -> DataFrame:
     """Load the cleaned table, with all match columns, and offer it to SQL as ``matches``."""
-    matches = with_all_columns(load_matches(spark, matches_path, required=["match_date", "league_name"]))
+    loaded = load_matches(spark, matches_path, required=["match_date", "league_name"])
+    matches = with_all_columns(loaded)
     matches.createOrReplaceTempView(MATCHES_VIEW)
     return matches
 
@@ -104,14 +106,14 @@ def publish_reports(spark: SparkSession, matches_path: str, report_dir: str) ->
         write_csv(rows, filesystem.join(report_dir, name), REPORTS[name].order())
 
     def publish_league_figures() -> None:
-        counts = materialize(reports.condensed(matches), "match-counts")
-        figures = {
-            "total_matches": reports.total_matches(counts),
-            "ftr_dist": reports.ftr_dist(counts),
-            "avg_goals": reports.avg_goals(counts),
-            "home_adv": reports.home_adv(counts),
-        }
-        run_together(spark, [partial(publish, name, rows) for name, rows in figures.items()])
+        with materialized(reports.condensed(matches), "match-counts") as counts:
+            figures = {
+                "total_matches": reports.total_matches(counts),
+                "ftr_dist": reports.ftr_dist(counts),
+                "avg_goals": reports.avg_goals(counts),
+                "home_adv": reports.home_adv(counts),
+            }
+            run_together(spark, [partial(publish, name, rows) for name, rows in figures.items()])
 
     top_teams = reports.top_winrate(matches).drop("ranking")
     run_together(spark, [publish_league_figures, partial(publish, "top_winrate", top_teams)])
@@ -119,7 +121,8 @@ def publish_reports(spark: SparkSession, matches_path: str, report_dir: str) ->
 
 def read_report(spark: SparkSession, report_dir: str, name: str) -> DataFrame:
     """A published report under its schema; fail if it is missing."""
-    return read_csv(spark, filesystem.join(report_dir, name), f"Report {name}", REPORTS[name].schema)
+    path = filesystem.join(report_dir, name)
+    return read_csv(spark, path, f"Report {name}", REPORTS[name].schema)
 
 
 def read_reports(spark: SparkSession, report_dir: str) -> DataFrame:
@@ -142,7 +145,8 @@ def publish_charts(spark: SparkSession, report_dir: str, chart_dir: str) -> None
     saved = {name: read_report(spark, report_dir, name) for name in sources}
 
     def publish(name: str, chart: Chart) -> None:
-        write_csv(chart.points(saved[chart.report]), filesystem.join(chart_dir, name), chart.order())
+        points = chart.points(saved[chart.report])
+        write_csv(points, filesystem.join(chart_dir, name), chart.order())
 
     run_together(spark, [partial(publish, name, chart) for name, chart in CHARTS.items()])
 
@@ -151,7 +155,8 @@ def read_charts(spark: SparkSession, chart_dir: str) -> DataFrame:
     """All published chart tables as one, with each point's ``chart``."""
 
     def points(name: str) -> DataFrame:
-        rows = read_csv(spark, filesystem.join(chart_dir, name), f"Chart {name}", charts.CHART_SCHEMA)
+        path = filesystem.join(chart_dir, name)
+        rows = read_csv(spark, path, f"Chart {name}", charts.CHART_SCHEMA)
         return rows.select(F.lit(name).alias("chart"), "*")
 
     return reduce(DataFrame.unionByName, map(points, CHARTS))

@@ -13,7 +13,8 @@ INCONSISTENT_MATCHES = "inconsistent_matches"
 
 def quarantine_malformed_lines(files: DataFrame, leagues: DataFrame, output_dir: str) -> DataFrame:
     """Write, and return, the lines whose field count disagrees with their file's header."""
-    return write_table(malformed_lines(files, leagues), filesystem.join(output_dir, MALFORMED_LINES))
+    path = filesystem.join(output_dir, MALFORMED_LINES)
+    return write_table(malformed_lines(files, leagues), path)
 
 
 def quarantine_inconsistent_matches(matches: DataFrame, output_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from matchframe.sources.tables import write_table
 PAIRINGS = "pairings"
 
 
-def score_fixtures(bundle_path: str, fixtures: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def score_fixtures(
+    bundle_path: str, fixtures: DataFrame, history: DataFrame | None = None
+) -> DataFrame:
     """Answer every fixture with its chances, or with the reason why it cannot be scored.
 
     Without a ``history`` of matches, all head-to-head values are 0.

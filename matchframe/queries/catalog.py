@@ -42,11 +42,12 @@ def all_queries() -> dict[str, Query]:
         name: function
         for module in MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_") and _is_query(function)
+        if function.__module__ == module.__name__ and _is_query(function)
     }
 
 
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
     takes_folder = list(signature.parameters) == ["spark", "data_dir"]
-    return takes_folder and signature.return_annotation is DataFrame
+    is_public = not function.__name__.startswith("_")
+    return is_public and takes_folder and signature.return_annotation is DataFrame

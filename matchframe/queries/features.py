@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.models import dataset
-from matchframe.models.bundle import load_snapshots, save_snapshots
+from matchframe.models.bundle import save_snapshots
 from matchframe.operators import head_to_head
 from matchframe.operators.features import ALL_FEATURES, BASE_FEATURES, build_features
 from matchframe.operators.fixtures import Snapshots
@@ -13,7 +13,7 @@ from matchframe.sources.workspace import new_output_folder
 
 
 def _side_form_sql(venue: str, goals: str, conceded: str, shots: str, faced: str, win: str) -> str:
-    points = f"CASE WHEN ftr = '{win}' THEN 3 WHEN ftr = 'D' THEN 1 WHEN ftr IN ('H', 'A') THEN 0 END"
+    points = f"CASE ftr WHEN '{win}' THEN 3 WHEN 'D' THEN 1 WHEN 'H' THEN 0 WHEN 'A' THEN 0 END"
 
     def mean(name: str, value: str, last: int = 5, needed: int = 3) -> str:
         frame = (
@@ -76,7 +76,7 @@ FROM ({_FORM_SQL})
 
 
 def shots_on_target_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sides' shots on target for and against over their previous five matches at that venue."""
+    """Both sides' shots on target, for and against, in their last five matches at that venue."""
     return with_form(read_history(spark, data_dir)).select("match_id", *side_columns(SHOTS_FORM))
 
 
@@ -145,7 +145,7 @@ SELECT match_id, match_date, league_name, ftr, {", ".join(ALL_FEATURES)} FROM ({
 
 def feature_table_without_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 features that need no shots on target, which more matches have."""
-    return build_features(read_history(spark, data_dir), use_shots=False).published()
+    return build_features(read_history(spark, data_dir).drop("hst", "ast")).published()
 
 
 FEATURE_TABLE_WITHOUT_SHOTS_SQL = f"""
@@ -157,8 +157,7 @@ FROM ({_ALL_VALUES_SQL}) WHERE {" + ".join(BASE_FEATURES)} IS NOT NULL
 def team_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each team's latest home form and latest away form as two tables, and return both."""
     folder = new_output_folder(spark, "snapshots")
-    save_snapshots(spark, Snapshots.take(read_history(spark, data_dir)), folder)
-    saved = load_snapshots(spark, folder)
+    saved = save_snapshots(spark, Snapshots.take(read_history(spark, data_dir)), folder)
     return saved.home.unionByName(saved.away)
 
 

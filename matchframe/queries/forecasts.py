@@ -17,7 +17,8 @@ WHERE isfinite(home_odds) AND isfinite(away_odds) AND home_odds > 1 AND away_odd
 def _class_scores_sql(keys: str) -> str:
     return f"""
     SELECT {keys}, label, correct / greatest(predicted, 1) AS "precision",
-           correct / greatest(support, 1) AS recall, 2 * correct / (predicted + support) AS f1, support
+           correct / greatest(support, 1) AS recall,
+           2 * correct / (predicted + support) AS f1, support
     FROM (
         SELECT {keys}, label, count(*) FILTER (ftr = label) AS support,
                count(*) FILTER (pred = label) AS predicted, count(*) FILTER (pred = ftr) AS correct
@@ -33,8 +34,8 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FORECAST_METRICS_SQL = f"""
-SELECT bookmaker, is_closing, count(*) AS forecasts, avg(if(pred = ftr, 1, 0)) AS accuracy, macro_f1,
-       avg(-ln(greatest(if(ftr = 'H', p, 1 - p), 1e-15))) AS log_loss
+SELECT bookmaker, is_closing, count(*) AS forecasts, avg(if(pred = ftr, 1, 0)) AS accuracy,
+       macro_f1, avg(-ln(greatest(if(ftr = 'H', p, 1 - p), 1e-15))) AS log_loss
 FROM ({_FORECASTS_SQL})
 JOIN (
     SELECT bookmaker, is_closing, avg(f1) AS macro_f1
@@ -77,4 +78,5 @@ FROM ({_FORECASTS_SQL}) GROUP BY ALL
 
 
 def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.forecasts(read_table(spark, data_dir, "match_odds"), read_history(spark, data_dir))
+    odds = read_table(spark, data_dir, "match_odds")
+    return market.forecasts(odds, read_history(spark, data_dir))

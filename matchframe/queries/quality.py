@@ -39,7 +39,8 @@ SELECT * FROM (
         if(fthg IS NULL OR ftag IS NULL, 'missing_score', NULL),
         if(ftr IN ('H', 'D', 'A'), NULL, 'unknown_result'),
         if(list_position(['A', 'D', 'H'], ftr) - 2 <> sign(fthg - ftag), 'result_mismatch', NULL),
-        if(list_position(['A', 'D', 'H'], htr) - 2 <> sign(hthg - htag), 'half_time_mismatch', NULL),
+        if(list_position(['A', 'D', 'H'], htr) - 2 <> sign(hthg - htag),
+           'half_time_mismatch', NULL),
         if(hthg > fthg OR htag > ftag, 'half_time_exceeds', NULL),
         if(hst > home_shots OR ast > away_shots, 'shots_mismatch', NULL)
     ]) AS rule_name, league_name, source_file

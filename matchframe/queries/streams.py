@@ -42,7 +42,8 @@ def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recent_mean_sql(value: str, last: int, needed: int) -> str:
-    return f"if(count({value}) FILTER (n <= {last}) >= {needed}, avg({value}) FILTER (n <= {last}), NULL)"
+    recent = f"({value}) FILTER (n <= {last})"
+    return f"if(count{recent} >= {needed}, avg{recent}, NULL)"
 
 
 STREAM_TEAM_FORM_SQL = f"""
@@ -72,7 +73,8 @@ def stream_h2h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_H2H_SQL = f"""
-SELECT team_a, team_b, count(*)::INT AS meetings, (count(*) FILTER (winner = team_a))::INT AS wins_a,
+SELECT team_a, team_b, count(*)::INT AS meetings,
+       (count(*) FILTER (winner = team_a))::INT AS wins_a,
        (count(*) FILTER (winner = team_b))::INT AS wins_b, (count(*) - count(winner))::INT AS draws,
        first(match_id ORDER BY n) AS last_match_id, max(match_date) AS last_date
 FROM (
@@ -109,5 +111,6 @@ def stream_score_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a bundle; return the stored answers once every request has arrived."""
     bundle, folder = trained_bundle(spark, data_dir), new_output_folder(spark, "answers")
     requests = stream_table(spark, data_dir, "fixtures")
-    scoring.start_scoring(requests, bundle, read_history(spark, data_dir), folder).awaitTermination()
+    history = read_history(spark, data_dir)
+    scoring.start_scoring(requests, bundle, history, folder).awaitTermination()
     return scoring.read_answers(spark, folder)

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchframe.session import shuffle_partitions
 from matchframe.sources import filesystem
-from matchframe.sources.tables import small_table
+from matchframe.sources.tables import claim, small_table
 
 _DIALECT = {
     "header": True,
@@ -37,7 +38,8 @@ def write_csv(
     Every file has a header. A null is an empty field and an empty string is ``""``. Adaptive
     execution sizes the files, so a small table is a single one.
     """
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_FILES:
+    claim(rows.sparkSession, path)
+    if shuffle_partitions(rows.sparkSession) > _MAX_ORDERED_FILES:
         ordered = rows.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
     else:
         ordered = rows.orderBy(*order)
@@ -56,9 +58,8 @@ def read_csv(spark: SparkSession, path: str, what: str, schema: str | None = Non
 
     It is an error if the table is missing, or if a header or a value disagrees with the schema.
     """
-    filesystem.require(spark, path, what)
     if not holds_csv(spark, path):
-        raise FileNotFoundError(f"{what} not found at {path}: there is no CSV file")
+        raise FileNotFoundError(f"{what} not found at {path}")
     reader = spark.read.options(**_DIALECT, **_READ_OPTIONS)
     rows = reader.csv(str(path), schema=schema)
     if rows.columns[-1].endswith("\r"):
@@ -69,17 +70,19 @@ def read_csv(spark: SparkSession, path: str, what: str, schema: str | None = Non
 def with_row_position(rows: DataFrame, name: str = "row_position") -> DataFrame:
     """Number the rows of a table from :func:`read_csv` from 1, as they lie in its files.
 
-    One task reads each file from top to bottom, so a row's place in its file is known without a
-    shuffle. Only one count per file is collected, as many as Spark's own file listing holds.
+    One task reads each file from top to bottom, which gives the order within it. Only one count per
+    file is collected, as many as Spark's own file listing holds.
     """
-    placed = rows.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_serial": F.monotonically_increasing_id()}
+    file = F.col("_metadata.file_path").alias("_file")
+    offsets, rows_before = [], 0
+    for path, row_count in sorted(rows.groupBy(file).count().collect()):
+        offsets.append((path, rows_before))
+        rows_before += row_count
+    top_to_bottom = Window.partitionBy("_rows_before").orderBy("_serial")
+    position = F.col("_rows_before") + F.row_number().over(top_to_bottom)
+    return (
+        rows.select("*", file, F.monotonically_increasing_id().alias("_serial"))
+        .join(small_table(rows.sparkSession, "_file string, _rows_before bigint", offsets), "_file")
+        .select(position.alias(name), "*")
+        .drop("_file", "_serial", "_rows_before")
     )
-    files = placed.groupBy("_file").agg(F.min("_serial"), F.count("*")).collect()
-    shifts, next_position = [], 1
-    for file, first_serial, row_count in sorted(files):
-        shifts.append((file, next_position - first_serial))
-        next_position += row_count
-    shift_table = small_table(rows.sparkSession, "_file string, _shift bigint", shifts)
-    position = (F.col("_serial") + F.col("_shift")).alias(name)
-    return placed.join(shift_table, "_file").select(position, *[rows[c] for c in rows.columns])

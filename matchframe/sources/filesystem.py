@@ -73,13 +73,19 @@ def create_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None
         raise FileExistsError(f"{path} was written by another job")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a folder with a new name in ``parent``; it is removed when the application ends."""
-    path = join(parent, f"{label}-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder made here under a new name. It lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = join(parent, f"{label}-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and what was written into it."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

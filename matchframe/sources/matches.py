@@ -12,6 +12,7 @@ from matchframe.sources.tables import read_parquet
 REQUIRED_COLUMNS = ("match_date", "ftr")
 
 _NAMES_BY_HEADER = {field.header: field.name for field in MATCH_FIELDS + LINEAGE_FIELDS}
+_PLACE_IN_PARQUET = ("_metadata.file_path", "_metadata.row_index")
 _WHAT = "Cleaned match table"
 
 
@@ -30,7 +31,7 @@ def load_matches(
     """Read a cleaned match table from Parquet or CSV; fail if it or a required column is missing.
 
     A table cleaned from season files has no ``match_id``. It gets one that orders the matches of a
-    day by league, file and line, or by their place in the CSV if the lines were not recorded.
+    day by league, file and line, or by their place in the table if lines were not recorded.
     """
     if not holds_csv(spark, path):
         return _identified(_checked(read_parquet(spark, path, _WHAT), path, required))
@@ -70,6 +71,7 @@ def _checked(matches: DataFrame, path: str, required: Sequence[str]) -> DataFram
 
 
 def _identified(matches: DataFrame) -> DataFrame:
-    if "match_id" in matches.columns or "line_no" not in matches.columns:
+    if "match_id" in matches.columns:
         return matches
-    return matches.withColumn("match_id", F.struct(*LINE_KEY))
+    place = LINE_KEY if "line_no" in matches.columns else _PLACE_IN_PARQUET
+    return matches.withColumn("match_id", F.struct(*place))

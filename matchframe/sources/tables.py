@@ -1,5 +1,6 @@
 """The Parquet input tables, as batches and as streams."""
 
+import posixpath
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -50,14 +51,30 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "match_history")
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Reserve ``path`` for an output table that reruns replace; fail if anything else lies there.
+
+    A hidden file beside the table records the claim, so a job never writes over a folder that is
+    not the output of an earlier run.
+    """
+    folder, name = posixpath.split(str(path).rstrip("/"))
+    marker = posixpath.join(folder, f".{name}.output")
+    if filesystem.exists(spark, marker):
+        return
+    if filesystem.exists(spark, path):
+        raise FileExistsError(f"{path} exists and is not the output of an earlier run")
+    filesystem.create_json(spark, marker, {"table": name})
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows``, and read it back."""
+    claim(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def stream_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet files at ``path`` as a stream, under the declared schema of the table ``name``."""
+    """The Parquet files at ``path`` as a stream, under the declared schema of table ``name``."""
     filesystem.require(spark, path, f"Table {name}")
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.

@@ -2,12 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.sources import filesystem
+from matchframe.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,11 +42,34 @@ def materialize(rows: DataFrame, label: str, partition_by: list[str] | None = No
     true size of the rows, so it broadcasts them only when they are small. The copy lasts until the
     application ends.
     """
-    spark = rows.sparkSession
-    folder = filesystem.create_temporary_folder(spark, shared_folder(spark), label)
-    path = filesystem.join(folder, "rows")
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, _new_folder(rows, label), partition_by)
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a copy that is needed only inside the ``with`` block."""
+    folder = _new_folder(rows, label)
+    try:
+        yield _write(rows, folder)
+    finally:
+        folder.remove()
+
+
+def iterate(
+    start: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]], label: str
+) -> DataFrame:
+    """Apply the steps in turn, each to a written copy of the result before it.
+
+    A copy is removed as soon as the next one is written, so there are never more than two.
+    """
+    rows, used = start, None
+    for step in steps:
+        folder = _new_folder(rows, label)
+        rows = step(_write(rows, folder))
+        if used is not None:
+            used.remove()
+        used = folder
+    return rows
 
 
 @contextmanager
@@ -56,3 +80,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_folder(rows: DataFrame, label: str) -> TemporaryFolder:
+    return TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession), label)
+
+
+def _write(
+    rows: DataFrame, folder: TemporaryFolder, partition_by: list[str] | None = None
+) -> DataFrame:
+    path = filesystem.join(folder.path, "rows")
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

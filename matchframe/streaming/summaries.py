@@ -25,9 +25,11 @@ def start_league_reports(
     def store(changed: DataFrame, batch_id: int) -> None:
         # The rows are totals, so a replayed batch may be written again, and must be for Spark to
         # rebuild its aggregation state.
-        sinks.current_table(changed.sparkSession, output_dir, LEAGUE_YEAR_KEY).upsert(changed, batch_id)
+        table = sinks.current_table(changed.sparkSession, output_dir, LEAGUE_YEAR_KEY)
+        table.upsert(changed, batch_id)
 
-    return sinks.start(report.writeStream.outputMode("update").foreachBatch(store), output_dir, interval)
+    writer = report.writeStream.outputMode("update").foreachBatch(store)
+    return sinks.start(writer, output_dir, interval)
 
 
 def read_league_reports(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -35,7 +37,9 @@ def read_league_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     return sinks.current_table(spark, output_dir, LEAGUE_YEAR_KEY).read()
 
 
-def start_team_form(matches: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_team_form(
+    matches: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep every team's home and away form current."""
     results = matches.select(*_MEETING_COLUMNS, "fthg", "ftag")
     return sinks.fold_batches(results, current_form, FORM_KEY, output_dir, interval)

@@ -16,7 +16,9 @@ MESSAGES = "messages"
 TEAM_KEY = ("league_name", "team")
 
 
-def start_win_rates(feed: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_win_rates(
+    feed: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each match's message in force, and the win rates that those messages give, current."""
     writer = feed.writeStream.foreachBatch(
         lambda batch, batch_id: apply_messages(batch, batch_id, output_dir)
@@ -41,7 +43,8 @@ def apply_messages(batch: DataFrame, batch_id: int, output_dir: str) -> None:
     stop between the two writes, the replayed batch skips the rates and completes the messages.
     """
     spark = batch.sparkSession
-    rates, messages = sinks.current_table(spark, output_dir, TEAM_KEY), message_table(spark, output_dir)
+    rates = sinks.current_table(spark, output_dir, TEAM_KEY)
+    messages = message_table(spark, output_dir)
     if messages.has_batch(batch_id):
         return
     earlier = batch.where(F.lit(False))

@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = start_session("local[*]", settings)

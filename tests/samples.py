@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matchframe.schema import FEED_COLUMNS, MATCH_COLUMNS, MATCH_FIELDS, TABLE_SCHEMAS
+from matchframe.schema import FEED_COLUMNS, MATCH_FIELDS, TABLE_SCHEMAS
 
 LEAGUES = [
     {"league_name": "North", "folder": "north"},
-    {"league_name": "Süd, \"A\"", "folder": "south"},
+    {"league_name": 'Süd, "A"', "folder": "south"},
     {"league_name": "Absent", "folder": "absent"},
 ]
 PLAIN_TEAMS = ["Ash", "Birch", "Cedar", "Elm", "Fir", "Oak"]
@@ -78,7 +78,8 @@ def season_text(matches: Iterable[dict], shots: bool = True) -> str:
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """The rows under the schema of the input table ``name``; values not given are null."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name])))
+    schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
@@ -111,8 +112,9 @@ def plain_matches(count: int, seed: int = 0) -> list[dict]:
         home, away = rng.sample(PLAIN_TEAMS, 2)
         fthg, ftag = (rng.randint(0, 1 + PLAIN_TEAMS.index(team)) for team in (home, away))
         day = dt.date(2018, 1, 1) + dt.timedelta(days=match_id * 2100 // count)
-        shots = {"hst": fthg + rng.randint(0, 3), "ast": ftag + rng.randint(0, 3)}
-        rows.append(match(match_id, str(day), home, away, fthg=fthg, ftag=ftag, division="N1", **shots))
+        hst, ast = (goals + rng.randint(0, 3) for goals in (fthg, ftag))
+        values = {"division": "N1", "fthg": fthg, "ftag": ftag, "hst": hst, "ast": ast}
+        rows.append(match(match_id, str(day), home, away, **values))
     return rows
 
 
@@ -138,7 +140,7 @@ def awkward_matches(count: int = 1_500, seed: int = 0) -> list[dict]:
             "division": rng.choice(["D1", "D2", None]),
             "referee": rng.choice(["A Whistle", "Card, B.", " #", "", "null", '"\r\n"', None]),
             "source_file": rng.choice([f"{day.year}.csv", "copy (1).csv"]),
-            "league_name": rng.choice(["North", "North", "north", "Süd, \"A\"", *late_league]),
+            "league_name": rng.choice(["North", "North", "north", 'Süd, "A"', *late_league]),
         }
         rows.append(match(match_id, str(day), *teams, **counts, **texts))
     lone = {"fthg": None, "ftag": None, "ftr": None, "league_name": "Lone"}
@@ -150,6 +152,8 @@ def awkward_files() -> list[dict]:
     header = "Div,Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR,Referee"
     sound = f"{header}\nN1,13/08/05,Málaga,Ash,2,1.0,H,NA\n"
     note = '"' + 'halted, ""lights""; ' * 3_000 + '"'
+    reordered = "FTAG,,HomeTeam,Date,HomeTeam,Avg>2.5,\n3,x,Ash,1/1/06,Elm,1.9,"
+    not_read = ["north/a.CSV", "north/a.txt", "north/old/a.csv", "other/a.csv", "north.csv"]
     lines = [
         'N1,1/8/2005,"Elm, Old Town","St. ""Yew""",0,0,D,"A, B"',
         "N1,2005-8-14, Ash ,Birch,1,0,H,Ref,one too many",
@@ -173,7 +177,7 @@ def awkward_files() -> list[dict]:
         season_file("north/archive.csv", season_text(plain_matches(2_500))),
         season_file("south/latin.csv", sound.encode("latin-1")),
         season_file("south/mixed.csv", sound.encode("utf-8-sig") + b"N1,1/1/06,\xe9\x85,Ash\n"),
-        season_file("south/order.csv", "FTAG,,HomeTeam,Date,HomeTeam,Avg>2.5,\n3,x,Ash,1/1/06,Elm,1.9,"),
+        season_file("south/order.csv", reordered),
         season_file("south/aliases.csv", 'Date,"HomeTeam",hometeam,HG,Res\n1/1/06,Ash,Elm,1,H\n'),
         season_file("south/no_date.csv", "HomeTeam,AwayTeam,HO\nAsh,Birch,4\n"),
         season_file("south/error.csv", "<html>\n<p>Not found, sorry</p>\n</html>\n"),
@@ -181,10 +185,7 @@ def awkward_files() -> list[dict]:
         season_file("south/header.csv", header + "\n"),
         season_file("south/blank.csv", "\n\r\n"),
         season_file("south/empty.csv", b""),
-        *[
-            season_file(path, sound)
-            for path in ("north/a.CSV", "north/a.txt", "north/old/a.csv", "other/a.csv", "north.csv")
-        ],
+        *[season_file(path, sound) for path in not_read],
     ]
 
 
@@ -192,11 +193,12 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     """All input tables, built around :func:`awkward_matches`."""
     rng, matches = random.Random(seed), awkward_matches(seed=seed)
     unseen = [{**m, "match_id": 10**6 + i} for i, m in enumerate(awkward_matches(60, seed + 1))]
+    fetched = [m for m in matches + unseen if m["source_file"] < "2021"]
     return {
         "leagues": LEAGUES,
         "season_files": awkward_files(),
         "match_history": matches,
-        "staged_rows": _staged_rows(rng, [m for m in matches + unseen if m["source_file"] < "2021"]),
+        "staged_rows": _staged_rows(rng, fetched),
         "result_feed": _feed(rng, matches[:120] + unseen[:20], matches),
         "match_odds": _odds(rng, matches + unseen),
         "fixtures": _fixtures(rng),

@@ -36,7 +36,7 @@ def lopsided(spark) -> DataFrame:
 
 def test_a_hot_history_is_cut_into_even_blocks_even_within_one_day(lopsided, configure):
     configure({BLOCK_ROWS_SETTING: "3000"})
-    (blocks,) = plan_blocks(lopsided, ["team"])
+    (blocks,) = plan_blocks(lopsided, 90_000, ["team"])
     sizes = blocks.numbered(lopsided).groupBy("team", BLOCK).count().collect()
     assert sum(size["count"] for size in sizes) == 90_000
     assert max(size["count"] for size in sizes) < 6_000
@@ -45,13 +45,13 @@ def test_a_hot_history_is_cut_into_even_blocks_even_within_one_day(lopsided, con
 
 def test_the_number_of_cuts_is_bounded_by_the_partitions_not_the_rows(lopsided, configure):
     configure({BLOCK_ROWS_SETTING: "1"})
-    (blocks,) = plan_blocks(lopsided, ["match_date"])
+    (blocks,) = plan_blocks(lopsided, 90_000, ["match_date"])
     assert 0 < blocks.last_block <= 1.25 * BLOCKS_PER_PARTITION * 8
 
 
 def test_nothing_is_cut_where_no_key_is_hot(lopsided, configure):
     configure({BLOCK_ROWS_SETTING: "3000"})
-    (blocks,) = plan_blocks(lopsided.where("team <> 'Hot'"), ["team"])
+    (blocks,) = plan_blocks(lopsided.where("team <> 'Hot'"), 90_000, ["team"])
     assert blocks.cuts is None
 
 

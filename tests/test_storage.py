@@ -12,8 +12,8 @@ from matchframe.sources.commits import CommitFolder
 from matchframe.sources.csv_tables import read_csv, write_csv
 from matchframe.sources.matches import export_matches, load_export, load_matches
 from matchframe.sources.stored_table import StoredTable
-from matchframe.sources.tables import small_table
-from matchframe.sources.workspace import materialize, shared_folder
+from matchframe.sources.tables import small_table, write_table
+from matchframe.sources.workspace import iterate, materialize, materialized, shared_folder
 from tests import samples
 from tests.comparison import assert_same_rows, csv_rows
 
@@ -40,6 +40,24 @@ def test_an_export_is_chronological_across_its_files(spark, tmp_path, configure)
     assert_same_rows(positions, enumerate(in_order, start=1))
 
 
+def test_row_positions_do_not_depend_on_how_the_files_are_split(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    export_matches(samples.history(spark, samples.plain_matches(200)), tmp_path / "export")
+    numbered = load_export(spark, tmp_path / "export")
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    assert_same_rows(numbered.select("row_position", "match_id"), [(n, n) for n in range(1, 201)])
+
+
+def test_a_folder_that_is_no_earlier_output_is_never_written_over(spark, tmp_path):
+    (tmp_path / "mine").mkdir()
+    (tmp_path / "mine/notes.txt").write_text("keep me")
+    matches = samples.history(spark, samples.plain_matches(5))
+    for write in (export_matches, write_table):
+        with pytest.raises(FileExistsError, match="not the output of an earlier run"):
+            write(matches, str(tmp_path / "mine"))
+    assert (tmp_path / "mine/notes.txt").read_text() == "keep me"
+
+
 @pytest.mark.parametrize("load", [load_matches, load_export])
 def test_a_missing_or_incomplete_match_table_is_refused(spark, tmp_path, load):
     for path in (tmp_path / "nowhere", tmp_path):
@@ -59,6 +77,13 @@ def test_a_cleaned_table_may_use_the_season_file_headers(spark, tmp_path):
     assert_same_rows(loaded, [(1, day, 2, "H", None, "N"), (2, day, 0, "D", 7, "N")])
 
 
+def test_a_parquet_table_without_ids_is_ordered_as_it_lies(spark, tmp_path):
+    matches = samples.history(spark, samples.plain_matches(20)).withColumnRenamed("match_id", "n")
+    matches.write.parquet(str(tmp_path / "matches"))
+    loaded = load_matches(spark, tmp_path / "matches").orderBy("match_id")
+    assert [row["n"] for row in loaded.collect()] == list(range(1, 21))
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *pairs: small_table(spark, "key string, value int", pairs)
@@ -119,6 +144,17 @@ def test_intermediate_tables_lie_in_the_configured_folder(spark, rows):
     assert all(file.startswith(configured) for file in files)
 
 
+def test_scoped_and_iterated_copies_are_removed_once_used(spark, rows):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with materialized(rows(("a", 1)), "scoped") as copy:
+        assert copy.count() == len(list(shared.glob("scoped-*"))) == 1
+    assert not list(shared.glob("scoped-*"))
+
+    doublings = [lambda table: table.withColumn("value", table["value"] * 2)] * 3
+    assert_same_rows(iterate(rows(("a", 1)), doublings, "doubled"), [("a", 8)])
+    assert len(list(shared.glob("doubled-*"))) == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

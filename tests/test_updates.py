@@ -8,6 +8,7 @@ from matchframe.operators.features import build_features
 from matchframe.operators.feed import affected_with_history, current_messages
 from matchframe.plans.corrections import CorrectedMatches, StoredFeatures, YearlyReports
 from matchframe.plans.loads import CurrentMatches, MatchesByFile
+from matchframe.sources.matches import export_matches, load_matches
 from tests import samples
 from tests.comparison import assert_same_rows
 from tests.samples import match, message
@@ -66,6 +67,19 @@ def test_a_redelivered_file_is_replaced_whole_or_not_at_all(
         )
 
 
+def test_a_table_cleaned_from_files_takes_batches_but_no_feed(
+    spark, tmp_path, history, staged, feed
+):
+    export_matches(history.withColumnRenamed("match_id", "line_no"), tmp_path / "cleaned")
+    cleaned = load_matches(spark, tmp_path / "cleaned")
+    job = MatchesByFile(spark, tmp_path)
+    job.store(cleaned)
+    job.load(staged)
+    assert_same_rows(job.table.read().groupBy("origin").count(), [("history", 2), ("staged", 4)])
+    with pytest.raises(ValueError, match="needs a bigint match_id"):
+        YearlyReports(spark, tmp_path).refresh(cleaned, feed())
+
+
 def test_an_upsert_neither_loses_nor_doubles_a_match(
     spark, tmp_path, history, staged, stop_before_commit
 ):
