@@ -1,5 +1,6 @@
 """CSV tables that read back exactly as they were written."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,6 +10,8 @@ from matchframe.session import shuffle_partitions
 from matchframe.sources import filesystem
 from matchframe.sources.tables import claim, small_table
 
+log = logging.getLogger(__name__)
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -44,6 +47,7 @@ def write_csv(
     else:
         ordered = rows.orderBy(*order)
     ordered.select(*columns).write.mode("overwrite").options(**_DIALECT).csv(str(path))
+    log.info("Wrote %s", path)
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:

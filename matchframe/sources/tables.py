@@ -1,5 +1,6 @@
 """The Parquet input tables, as batches and as streams."""
 
+import logging
 import posixpath
 from collections.abc import Iterable, Sequence
 from typing import Any
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from matchframe.schema import TABLE_SCHEMAS
 from matchframe.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 # A backlog is taken in as batches of bounded size, each committed on its own. No file is too old
 # to be read; by default one dated a week before the newest would be passed over.
 STREAM_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
@@ -54,11 +57,11 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim(spark: SparkSession, path: str) -> None:
     """Reserve ``path`` for an output table that reruns replace; fail if anything else lies there.
 
-    A hidden file beside the table records the claim, so a job never writes over a folder that is
-    not the output of an earlier run.
+    A hidden folder beside the table records the claim, so a job never writes over anything but
+    the output of an earlier run.
     """
     folder, name = posixpath.split(str(path).rstrip("/"))
-    marker = posixpath.join(folder, f".{name}.output")
+    marker = posixpath.join(folder, ".outputs", name)
     if filesystem.exists(spark, marker):
         return
     if filesystem.exists(spark, path):
@@ -70,6 +73,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows``, and read it back."""
     claim(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
+    log.info("Wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
