@@ -37,6 +37,10 @@ class Side:
         """Whether the side lost; false for an unknown result."""
         return F.expr(f"ftr <=> '{self.losing_result}'")
 
+    def score(self) -> Column:
+        """1 for a win, one half for a draw and otherwise 0."""
+        return F.when(self.won(), 1.0).when(is_draw(), 0.5).otherwise(0.0)
+
     def form_points(self) -> Column:
         """Points earned, null for an unknown result so that it does not lower a team's form."""
         return F.when(self.won(), WIN_POINTS).when(is_draw(), DRAW_POINTS).when(self.lost(), 0)

@@ -29,6 +29,8 @@ DEFAULT_BLOCK_ROWS = 250_000
 BLOCKS_PER_PARTITION = 4
 # A cut follows every so many sampled rows, so every block but a key's last holds at least as many.
 SAMPLES_PER_BLOCK = 32
+# More cuts than this, some tens of megabytes, are joined by a shuffle instead of being broadcast.
+MAX_BROADCAST_CUTS = 1_000_000
 
 _LAST_BLOCK = "_last_block"
 _CARRIED = "_carried"
@@ -118,8 +120,7 @@ class KeyBlocks:
         """Add each row's block, found by a binary search of its key's cuts, and the key's last."""
         if self.cuts is None:
             return rows.withColumns({BLOCK: F.lit(0), _LAST_BLOCK: F.lit(0)})
-        # The cuts number a few per shuffle partition whatever the size of the table.
-        located = rows.join(F.broadcast(self.cuts), _key(self.keys) == F.col("_key"), "left")
+        located = rows.join(self.cuts, _key(self.keys) == F.col("_key"), "left")
         located = located.withColumn(BLOCK, F.lit(0))
         for power in reversed(range(self.last_block.bit_length())):
             later = F.col(BLOCK) + 2**power
@@ -145,8 +146,11 @@ def plan_blocks(rows: DataFrame, match_count: int, *key_sets: Sequence[str]) ->
 
     sample = rows.sample(fraction=SAMPLES_PER_BLOCK / block_rows, seed=0)
     cuts = materialize(_cuts(sample, key_sets), "block-cuts")
-    for index, last_block in cuts.groupBy("key_set").agg(F.max(F.size("_starts"))).collect():
+    sizes = cuts.groupBy("key_set").agg(F.max(F.size("_starts")), F.sum(F.size("_starts")))
+    for index, last_block, cut_count in sizes.collect():
         own_cuts = cuts.where(F.col("key_set") == index).drop("key_set")
+        if cut_count <= MAX_BROADCAST_CUTS:
+            own_cuts = F.broadcast(own_cuts)
         plans[index] = KeyBlocks(rows, key_sets[index], own_cuts, last_block)
     return plans
 

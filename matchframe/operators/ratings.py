@@ -1,11 +1,5 @@
-"""Team ratings that allow for the strength of opponents.
+"""Team ratings that allow for opponents, found by refining all teams' values together."""
 
-The functions handed to executors are defined where they are used, so that they travel with the
-task and the executors need no copy of this package.
-"""
-
-import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,49 +13,24 @@ from matchframe.functions.results import (
     Side,
     has_result,
     has_two_teams,
-    is_draw,
     per_side,
     season_year,
 )
-from matchframe.operators.blocks import BLOCK, plan_blocks
 from matchframe.operators.keyed import lookup
-from matchframe.schema import LEAGUE_YEAR_KEY, MATCH_ORDER
+from matchframe.schema import LEAGUE_YEAR_KEY
 from matchframe.sources.workspace import iterate, materialize
 
-# Elo: the rating of a new team, the most that one match moves it, and the lead worth odds of 10:1.
-ELO_START, ELO_STEP, ELO_SCALE = 1500.0, 20.0, 400.0
 STRENGTH_ITERATIONS = 20
 ATTACK_DEFENCE_ITERATIONS = 10
-
 # The most matches of one league-year that a task takes on in memory.
 MATCHES_PER_TASK = 250_000
 
-_ELO_SCHEMA = "league_name string, team string, played bigint, rating double, peak_rating double"
 _ATTACK_DEFENCE_SCHEMA = (
     "league_name string, season_year bigint, team string, played bigint, "
     "attack double, defence double"
 )
 
 
-def elo_ratings(matches: DataFrame) -> DataFrame:
-    """Each team's final and highest Elo rating, from replaying its league's results in order.
-
-    Leagues are replayed side by side. Within a league every match depends on those before it, so a
-    long league is replayed one block after another, each starting from the stored ratings that the
-    last one left. No task gets more than a block of a league, and a failure repeats only that.
-    """
-    results = matches.where(has_two_teams() & has_result()).select(
-        "league_name", *MATCH_ORDER, "home_team", "away_team", _score(HOME).alias("score")
-    )
-    (blocks,) = plan_blocks(results, matches.count(), ["league_name"])
-    if blocks.cuts is None:
-        return _replay(results)
-
-    numbered = materialize(blocks.numbered(results), "elo-blocks", partition_by=[BLOCK])
-    first, *later = (numbered.where(F.col(BLOCK) == n) for n in range(blocks.last_block + 1))
-    return iterate(_replay(first), [partial(_replay, block) for block in later], "elo-ratings")
-
-
 def team_strengths(matches: DataFrame, iterations: int = STRENGTH_ITERATIONS) -> DataFrame:
     """Bradley-Terry strengths across all leagues, with a draw as half a win.
 
@@ -70,7 +39,7 @@ def team_strengths(matches: DataFrame, iterations: int = STRENGTH_ITERATIONS) ->
     """
     pairs = materialize(
         matches.where(has_two_teams() & has_result())
-        .select(per_side(lambda side: {"opponent": F.col(side.opponent), "score": _score(side)}))
+        .select(per_side(lambda side: {"opponent": F.col(side.opponent), "score": side.score()}))
         .groupBy("team", "opponent")
         .agg(F.count("*").alias("played"), F.sum("score").alias("score")),
         "strength-pairs",
@@ -120,57 +89,9 @@ def attack_defence_ratings(
     return _rate_within_tasks(small, iterations).unionByName(_rate_by_joins(large, iterations))
 
 
-def _score(side: Side) -> Column:
-    return F.when(side.won(), 1.0).when(is_draw(), 0.5).otherwise(0.0)
-
-
-def _replay(results: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
-    """The ratings after playing ``results`` on from ``ratings``, or from the start."""
-    team_key = ["league_name", "team"]
-    for side in SIDES:
-        before = side.column("rating")
-        if ratings is None:
-            results = results.withColumn(before, F.lit(ELO_START))
-        else:
-            known = ratings.select(*team_key, "rating").toDF("league_name", side.team, before)
-            results = lookup(results, known, ["league_name", side.team]).fillna({before: ELO_START})
-
-    def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Per league and team: matches played, rating and highest rating.
-        teams: dict[tuple[str, str], list] = {}
-        for batch in batches:
-            columns = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
-            for league, home, away, home_start, away_start, score in zip(*columns, strict=True):
-                host = teams.setdefault((league, home), [0, home_start, -math.inf])
-                visitor = teams.setdefault((league, away), [0, away_start, -math.inf])
-                gain = ELO_STEP * (score - 1 / (1 + 10 ** ((visitor[1] - host[1]) / ELO_SCALE)))
-                for team, rating in ((host, host[1] + gain), (visitor, visitor[1] - gain)):
-                    team[:] = team[0] + 1, rating, max(team[2], rating)
-        if teams:
-            columns = zip(*[(*key, *state) for key, state in teams.items()], strict=True)
-            yield pa.record_batch(list(columns), [*team_key, "played", "rating", "peak_rating"])
-
-    replayed = (
-        results.repartition("league_name")
-        .sortWithinPartitions(*MATCH_ORDER)
-        .select("league_name", "home_team", "away_team", "home_rating", "away_rating", "score")
-        .mapInArrow(play, _ELO_SCHEMA)
-    )
-    if ratings is None:
-        return replayed
-    return (
-        ratings.withColumn("is_newer", F.lit(False))
-        .unionByName(replayed.withColumn("is_newer", F.lit(True)))
-        .groupBy(*team_key)
-        .agg(
-            F.sum("played").alias("played"),
-            F.max_by("rating", "is_newer").alias("rating"),
-            F.max("peak_rating").alias("peak_rating"),
-        )
-    )
-
-
 def _rate_within_tasks(matches: DataFrame, iterations: int) -> DataFrame:
+    """The arrays list all hosts, then all visitors, so rolling one by half swaps the sides."""
+
     def rate_season(key: tuple[pa.Scalar, ...], games: pa.Table) -> pa.Table:
         def both(of_host: str, of_visitor: str) -> np.ndarray:
             return np.concatenate([games[of_host].to_numpy(), games[of_visitor].to_numpy()])
@@ -223,13 +144,13 @@ def _rate_by_joins(games: DataFrame, iterations: int) -> DataFrame:
         faced = sides.join(opposing.toDF(*opponent_key, "faced"), opponent_key, "left")
         expected = F.sum(F.col(f"usual_{measure}") * F.col("faced"))
         rating = ((1 + F.sum(measure)) / (1 + expected)).alias("rating")
-        return materialize(faced.groupBy(*team_key).agg(rating), "attack-defence")
+        return faced.groupBy(*team_key).agg(rating)
 
+    attack_given, defence_given = partial(refine, "scored"), partial(refine, "conceded")
     teams = sides.groupBy(*team_key).agg(F.sum("played").alias("played"))
-    attack = defence = teams.select(*team_key, F.lit(1.0))
-    for _ in range(iterations):
-        attack = refine("scored", defence)
-        defence = refine("conceded", attack)
+    first_attack = attack_given(teams.select(*team_key, F.lit(1.0)))
+    steps = [defence_given, attack_given] * (iterations - 1)
+    attack = materialize(iterate(first_attack, steps, "attack-defence"), "attack")
     return teams.join(attack.toDF(*team_key, "attack"), team_key).join(
-        defence.toDF(*team_key, "defence"), team_key
+        defence_given(attack).toDF(*team_key, "defence"), team_key
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.operators import connections, head_to_head, ratings, teams
+from matchframe.operators import connections, elo, head_to_head, ratings, teams
 from matchframe.queries.reports import HOME_ADV_SQL, TEAM_RESULTS_SQL
 from matchframe.sources.tables import read_history
 
@@ -120,7 +120,7 @@ GROUP BY ALL
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's final and highest Elo rating in its league."""
-    return ratings.elo_ratings(read_history(spark, data_dir))
+    return elo.elo_ratings(read_history(spark, data_dir))
 
 
 def team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent actions in it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,7 +39,18 @@ def start_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
+
+
+@contextmanager
+def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the session's shuffle partitions within the block, such as while a stream starts."""
+    configured = shuffle_partitions(spark)
+    spark.conf.set(_PARTITIONS_SETTING, min(configured, limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, configured)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -13,13 +13,15 @@ from pyspark.sql import SparkSession
 
 from matchframe.sources import filesystem
 
+Record = dict[str, Any]
+
 
 @dataclass(frozen=True)
 class Commit:
     """One published state: its place in the sequence and what its writer recorded."""
 
     number: int
-    record: dict[str, Any]
+    record: Record
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class CommitFolder:
         record = filesystem.read_json(self.spark, filesystem.join(commits, name))
         return Commit(int(name.removesuffix(".json")), record)
 
-    def publish(self, record: dict[str, Any], after: Commit | None) -> None:
+    def publish(self, record: Record, after: Commit | None) -> None:
         """Put ``record`` in force; fail if another job has published since ``after``."""
         number = after.number + 1 if after else 1
         filesystem.create_json(self.spark, self.path("commits", f"{number:012d}.json"), record)

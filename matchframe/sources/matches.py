@@ -19,10 +19,13 @@ _WHAT = "Cleaned match table"
 def export_matches(matches: DataFrame, path: str) -> None:
     """Replace the CSV table at ``path`` with the matches in chronological order.
 
-    An empty string is written like a null, as an empty field.
+    An empty string is written like a null, as an empty field. A ``match_id`` that
+    :func:`load_matches` put together orders the rows but is not written.
     """
     within_day = ["match_id"] if "match_id" in matches.columns else list(LINE_KEY)
-    write_csv(matches.replace("", None), path, ["match_date", *within_day])
+    is_composite = dict(matches.dtypes).get("match_id", "").startswith("struct")
+    columns = (matches.drop("match_id") if is_composite else matches).columns
+    write_csv(matches.replace("", None), path, ["match_date", *within_day], columns)
 
 
 def load_matches(

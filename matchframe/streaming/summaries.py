@@ -10,8 +10,12 @@ from matchframe.operators.form import FORM_KEY, current_form
 from matchframe.operators.head_to_head import PAIR_KEY, current_records
 from matchframe.operators.reports import home_advantage_points, yearly_report
 from matchframe.schema import LEAGUE_YEAR_KEY, MATCH_ORDER
+from matchframe.session import at_most_partitions
 from matchframe.streaming import sinks
 
+# Every batch commits one state store per partition, and the state is only a row per league-year.
+REPORT_STATE_PARTITIONS = 8
+
 # Spark does not prune columns through a batch handler, so the streams select theirs first.
 _MEETING_COLUMNS = (*MATCH_ORDER, "home_team", "away_team", "ftr")
 
@@ -29,7 +33,8 @@ def start_league_reports(
         table.upsert(changed, batch_id)
 
     writer = report.writeStream.outputMode("update").foreachBatch(store)
-    return sinks.start(writer, output_dir, interval)
+    with at_most_partitions(matches.sparkSession, REPORT_STATE_PARTITIONS):
+        return sinks.start(writer, output_dir, interval)
 
 
 def read_league_reports(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from matchframe.operators.feed import current_messages, mentioned, standing
 from matchframe.operators.keyed import lookup
 from matchframe.operators.reports import summed_win_counts, win_counts, with_win_rate
+from matchframe.schema import TEAM_KEY
 from matchframe.sources import filesystem
 from matchframe.sources.stored_table import StoredTable
 from matchframe.sources.workspace import cached
 from matchframe.streaming import sinks
 
 MESSAGES = "messages"
-TEAM_KEY = ("league_name", "team")
 
 
 def start_win_rates(

@@ -118,6 +118,18 @@ def plain_matches(count: int, seed: int = 0) -> list[dict]:
     return rows
 
 
+def closed_circle(count: int, number: int) -> list[dict]:
+    """Plain matches whose teams and ids are those of no circle with another number."""
+    return [
+        {
+            **m,
+            "match_id": number * count + m["match_id"],
+            **{team: f"{m[team]} {number}" for team in ("home_team", "away_team")},
+        }
+        for m in plain_matches(count, seed=number)
+    ]
+
+
 def awkward_matches(count: int = 1_500, seed: int = 0) -> list[dict]:
     """Matches with every kind of fault. One pair plays a third of them, many on a single day."""
     rng, rows = random.Random(seed), []

@@ -12,9 +12,10 @@ from matchframe.models.per_league import per_league_predictions
 from matchframe.operators.features import FeatureTable, build_features
 from matchframe.queries import ingest, models, streams
 from matchframe.queries.features import FEATURE_TABLE_SQL
+from matchframe.queries.fixtures import FIXTURE_FEATURES_SQL
 from tests import brute_force, samples
 from tests.brute_force import mean_recall
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, rows_of, run_sql
 
 
 def split(rows: list[dict], results: str) -> tuple[list[dict], dict[int, dict]]:
@@ -114,6 +115,38 @@ def test_predictions_from_files_order_a_day_by_league_file_and_line(spark, mediu
     )
 
 
+def held_out_sql(condition: str) -> str:
+    return f"""
+    SELECT match_id FROM match_history SEMI JOIN ({FEATURE_TABLE_SQL}) USING (match_id)
+    WHERE match_date >= DATE '{TEST_START}' AND {condition}
+    """
+
+
+@pytest.mark.parametrize(
+    ("query", "covered"),
+    [
+        (models.train_match_model, held_out_sql("ftr IN ('H', 'A')")),
+        (models.model_versus_market, held_out_sql("ftr IN ('H', 'A')")),
+        (models.walk_forward_backtest, held_out_sql("ftr IN ('H', 'A')")),
+        (models.per_league_models, held_out_sql("ftr IN ('H', 'A')")),
+        (models.three_way_model, held_out_sql("ftr IN ('H', 'D', 'A')")),
+        (models.goals_model, held_out_sql("fthg >= 0 AND ftag >= 0")),
+        (models.score_fixtures, f"SELECT fixture_id FROM ({FIXTURE_FEATURES_SQL})"),
+        (models.explain_fixture_scores, f"SELECT fixture_id FROM ({FIXTURE_FEATURES_SQL})"),
+    ],
+    ids=lambda value: getattr(value, "__name__", "rows"),
+)
+def test_faulty_rows_and_an_unseen_league_still_get_finite_predictions(
+    spark, awkward_data, query, covered
+):
+    result = query(spark, awkward_data)
+    predicted = [name for name in result.columns if name.startswith(("p_", "expected_"))]
+    rows = result.dropna(subset=predicted).collect()
+    assert rows
+    assert_same_rows([row[:1] for row in rows], rows_of(run_sql(awkward_data, covered)))
+    assert all(0 <= row[name] < math.inf for row in rows for name in predicted)
+
+
 @pytest.fixture(scope="module")
 def home_wins_only(tmp_path_factory, spark) -> str:
     """A data folder whose training years have no away win."""

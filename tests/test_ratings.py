@@ -5,7 +5,7 @@ from statistics import mean
 
 import pytest
 
-from matchframe.operators import connections, ratings
+from matchframe.operators import connections, elo, ratings
 from matchframe.operators.blocks import BLOCK_ROWS_SETTING
 from matchframe.queries import teams
 from tests import brute_force, samples
@@ -24,7 +24,7 @@ def test_query_agrees_with_a_plain_version(spark, request, name, folder):
 
 
 def test_a_first_defeat_is_also_the_losers_peak(spark):
-    rated = ratings.elo_ratings(samples.history(spark, [match(1, "2020-01-01", "Ash", "Birch")]))
+    rated = elo.elo_ratings(samples.history(spark, [match(1, "2020-01-01", "Ash", "Birch")]))
     assert_same_rows(
         rated, [("North", "Ash", 1, 1510.0, 1510.0), ("North", "Birch", 1, 1490.0, 1490.0)]
     )
@@ -33,11 +33,19 @@ def test_a_first_defeat_is_also_the_losers_peak(spark):
 def test_a_long_league_is_replayed_block_by_block(spark, configure):
     configure({BLOCK_ROWS_SETTING: "150"})
     rows = samples.awkward_matches()
-    rated = ratings.elo_ratings(samples.history(spark, rows)).collect()
+    rated = elo.elo_ratings(samples.history(spark, rows)).collect()
     assert_same_rows(rated, brute_force.elo_ratings(rows))
     assert mean(row["rating"] for row in rated) == pytest.approx(1500)
 
 
+def test_a_step_of_several_blocks_is_shared_by_the_groups_that_meet_in_it(spark, configure):
+    configure({BLOCK_ROWS_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [m for number in range(8) for m in samples.closed_circle(120, number)]
+    cup_ties = [match(-n, f"{2017 + n}-06-01", f"Ash {n}", "Oak 0") for n in range(1, 6)]
+    rated = elo.elo_ratings(samples.history(spark, rows + cup_ties), max_steps=3)
+    assert_same_rows(rated, brute_force.elo_ratings(rows + cup_ties))
+
+
 def test_large_seasons_are_rated_by_joins_with_the_same_result(spark):
     rows = [*samples.awkward_matches(), match(10**7, "2020-01-01", "Ash", "Elm", fthg=-1)]
     rated = ratings.attack_defence_ratings(samples.history(spark, rows), matches_per_task=80)

@@ -48,6 +48,15 @@ def test_row_positions_do_not_depend_on_how_the_files_are_split(spark, tmp_path,
     assert_same_rows(numbered.select("row_position", "match_id"), [(n, n) for n in range(1, 201)])
 
 
+def test_a_loaded_table_can_be_exported_again_under_any_name(spark, tmp_path):
+    matches = samples.history(spark, samples.plain_matches(20))
+    first, second = tmp_path / "my exports 100%/a", tmp_path / "my exports 100%/b"
+    export_matches(matches.withColumnRenamed("match_id", "line_no"), first)
+    export_matches(load_matches(spark, first), second)
+    assert csv_rows(first) == csv_rows(second)
+    assert load_export(spark, second).count() == 20
+
+
 def test_a_folder_that_is_no_earlier_output_is_never_written_over(spark, tmp_path):
     (tmp_path / "mine").mkdir()
     (tmp_path / "mine/notes.txt").write_text("keep me")
@@ -122,6 +131,16 @@ def test_piled_up_changes_are_folded_into_a_new_base(table, rows, monkeypatch):
     assert_same_rows(table.read(), [("a", 2), (None, 4), ("c", 5)])
 
 
+def test_few_changed_rows_are_merged_without_rewriting_a_large_base(table, rows, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_CHANGE_SETS", 1)
+    table.write(rows(*[(str(n), n) for n in range(100)]))
+    (base,) = table.folders_in_use()
+    table.replace(rows(("0", -1)), removed=rows(("1", 0)))
+    table.replace(rows(("0", -2)))
+    assert table.folders_in_use()[:-1] == [base]
+    assert_same_rows(table.read(), [("0", -2), *[(str(n), n) for n in range(2, 100)]])
+
+
 def test_a_table_must_exist_and_be_opened_with_its_own_keys(spark, tmp_path, table):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, tmp_path / "other", table.keys).read()

@@ -75,6 +75,16 @@ def test_shuffled_and_replayed_batches_give_the_whole_tables_result(
     assert_matches_sql(read(spark, output), awkward_data, statement)
 
 
+def test_the_report_stream_keeps_few_state_stores(spark, tmp_path, awkward_data, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    matches = stream_table(spark, awkward_data, "match_history")
+    stream = summaries.start_league_reports(matches, tmp_path)
+    stream.awaitTermination()
+    (state,) = stream.recentProgress[0].stateOperators
+    assert state.numStateStoreInstances == summaries.REPORT_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_win_rates_survive_a_stop_between_their_two_tables(
     spark, tmp_path, awkward_data, stop_before_commit
 ):

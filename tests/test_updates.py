@@ -153,12 +153,7 @@ def test_a_refresh_rewrites_only_the_league_years_it_touches(spark, tmp_path, hi
 @pytest.fixture
 def two_circles():
     """Two sets of teams that never meet each other."""
-    first = samples.plain_matches(200)
-    second = [
-        {**m, "match_id": -m["match_id"], **{t: m[t] + " B" for t in ("home_team", "away_team")}}
-        for m in first
-    ]
-    return first + second
+    return samples.closed_circle(200, 0) + samples.closed_circle(200, 1)
 
 
 def test_refreshed_features_equal_a_full_rebuild(spark, tmp_path, feed, two_circles):
@@ -185,5 +180,5 @@ def test_refreshed_features_equal_a_full_rebuild(spark, tmp_path, feed, two_circ
 def test_teams_that_no_correction_reaches_are_not_recomputed(spark, feed, two_circles):
     messages = current_messages(feed(message(1, 1, two_circles[120], fthg=9)))
     recomputed = affected_with_history(samples.history(spark, two_circles), messages).collect()
-    assert min(row["match_id"] for row in recomputed) > 0
+    assert max(row["match_id"] for row in recomputed) <= 200
     assert min(row["match_id"] for row in recomputed if row["is_affected"]) == 121
