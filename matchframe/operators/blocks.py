@@ -1,133 +1,99 @@
 """Windows in the order of play over keys whose history may be too long for one task.
 
 A window sorts all rows of a key in one task. Here the history of a hot key is cut into consecutive
-blocks that are sorted in different tasks, and each block is handed what it needs from the earlier
-ones, so the result is that of the plain window. Other keys have a single block, and where no key
-is hot the plan is the plain window itself.
+blocks that are sorted in different tasks. Other keys have a single block, and where no key is hot
+the plan is the plain window itself.
 
 Like the bounds of a range partitioning, the cuts are read off a sample. They decide only how the
 work is divided, never what it yields.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from matchframe.operators.keyed import RECENCY, latest, lookup
 from matchframe.schema import MATCH_ORDER
 from matchframe.session import shuffle_partitions
 from matchframe.sources.workspace import materialize
 
 BLOCK = "_block"
 
-# A history of up to this many rows is never cut.
+# A history of up to this many rows is not worth cutting.
 BLOCK_ROWS_SETTING = "spark.matchframe.minBlockRows"
 DEFAULT_BLOCK_ROWS = 250_000
 # Blocks grow with the table, so that there are about this many per shuffle partition at most.
 BLOCKS_PER_PARTITION = 4
-# A cut follows every so many sampled rows, so every block but a key's last holds at least as many.
-SAMPLES_PER_BLOCK = 32
+# A block starts at every so many sampled rows of a key.
+SAMPLES_PER_BLOCK = 128
+# A block's lead-in starts this many sampled rows before it, and so holds at least as many rows.
+LEAD_IN = 10
 # More cuts than this, some tens of megabytes, are joined by a shuffle instead of being broadcast.
-MAX_BROADCAST_CUTS = 1_000_000
+MAX_BROADCAST_CUTS = 500_000
 
-_LAST_BLOCK = "_last_block"
-_CARRIED = "_carried"
+_CUT_COLUMNS = ("_key", "_starts", "_lead_ins")
+_IS_COPY = "_is_copy"
 
 
 @dataclass(frozen=True)
 class KeyBlocks:
-    """How the rows of ``source`` divide into blocks, for one choice of ``keys``.
+    """How the rows of a table divide into blocks, for one choice of ``keys``.
 
-    ``cuts`` holds, for each hot key, the sorted positions at which its later blocks start. It is
-    None when no key is hot. ``last_block`` is the highest block number of any key.
+    ``cuts`` holds, for each hot key, the positions at which its later blocks and their lead-ins
+    start. It is None when no key is hot. ``last_block`` is the highest block number of any key.
+    The methods take the rows that the blocks were planned for, with any columns added since.
     """
 
-    source: DataFrame
     keys: Sequence[str]
     cuts: DataFrame | None = None
     last_block: int = 0
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the number of their block, from 0, in the column :data:`BLOCK`."""
-        return self._located(rows).drop(_LAST_BLOCK)
+        if self.cuts is None:
+            return rows.withColumn(BLOCK, F.lit(0))
+        return self._located(rows).drop(*_CUT_COLUMNS)
 
     def cold_and_hot(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of keys that fit one block, and the rows of the others."""
-        located, is_hot = self._located(rows), F.col(_LAST_BLOCK) > 0
-        cold, hot = located.where(~is_hot), located.where(is_hot)
-        return cold.drop(BLOCK, _LAST_BLOCK), hot.drop(BLOCK, _LAST_BLOCK)
+        """The rows of keys that fit one block, and the rows of the others; some key must be hot."""
+        return self._with_cuts(rows, "left_anti"), self._with_cuts(rows, "left_semi")
 
     def trailing(
-        self, rows: DataFrame, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
+        self, rows: DataFrame, depth: int, columns: Callable[[WindowSpec], dict[str, Column]]
     ) -> DataFrame:
         """Add window ``columns`` that look back at most ``depth`` rows of the same key.
 
-        ``rows`` are those of ``source``, possibly with more columns, which the window must not
-        read. Each block is preceded by a copy of the last rows of the one before it.
+        The rows that lead in to a block are copied into it for the window to see, so the result is
+        that of the plain window, still in one shuffle.
         """
-        if depth > SAMPLES_PER_BLOCK:
-            raise ValueError(f"A window may look back {SAMPLES_PER_BLOCK} rows, not {depth}")
+        if depth > LEAD_IN:
+            raise ValueError(f"A window may look back {LEAD_IN} rows, not {depth}")
         if self.cuts is None:
-            return rows.withColumns(dict(columns(self._window())))
-        followed = self._located(self.source).where(F.col(BLOCK) < F.col(_LAST_BLOCK))
-        carried = latest(followed, [*self.keys, BLOCK], depth).withColumns(
-            {BLOCK: F.col(BLOCK) + 1, _CARRIED: F.lit(True)}
-        )
+            return rows.withColumns(columns(Window.partitionBy(*self.keys).orderBy(*MATCH_ORDER)))
+        next_block = F.col(BLOCK) + 1
+        leads_in = (next_block <= F.array_size("_starts")) & _has_reached("_lead_ins", next_block)
+        versions = F.when(leads_in, F.lit([False, True])).otherwise(F.lit([False]))
         return (
-            self.numbered(rows)
-            .unionByName(carried.drop(RECENCY, _LAST_BLOCK), allowMissingColumns=True)
-            .withColumns(dict(columns(self._window(BLOCK))))
-            .where(F.col(_CARRIED).isNull())
-            .drop(BLOCK, _CARRIED)
-        )
-
-    def running_counts(self, conditions: Mapping[str, Column]) -> DataFrame:
-        """``source`` with, for each condition, how many rows of the key have met it so far."""
-
-        def counts(window: WindowSpec) -> dict[str, Column]:
-            so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            return {name: F.count_if(met).over(so_far) for name, met in conditions.items()}
-
-        if self.cuts is None:
-            return self.source.withColumns(counts(self._window()))
-        rows, block_key = self.numbered(self.source), [*self.keys, BLOCK]
-        earlier = (
-            Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        offsets = (
-            self._located(self.source)
-            .where(F.col(_LAST_BLOCK) > 0)
-            .groupBy(*block_key)
-            .agg(*[F.count_if(met).alias(name) for name, met in conditions.items()])
-            .select(
-                *block_key,
-                F.struct(*[F.sum(n).over(earlier).alias(n) for n in conditions]).alias("_earlier"),
-            )
+            self._located(rows)
+            .withColumn(_IS_COPY, F.explode(versions))
+            .withColumn(BLOCK, F.when(F.col(_IS_COPY), next_block).otherwise(F.col(BLOCK)))
+            .withColumns(columns(Window.partitionBy(*self.keys, BLOCK).orderBy(*MATCH_ORDER)))
+            .where(~F.col(_IS_COPY))
+            .drop(BLOCK, _IS_COPY, *_CUT_COLUMNS)
         )
-        totals = {
-            name: within_block + F.coalesce(F.col("_earlier")[name], F.lit(0))
-            for name, within_block in counts(self._window(BLOCK)).items()
-        }
-        offset_rows = lookup(rows, materialize(offsets, "block-offsets"), block_key)
-        return offset_rows.withColumns(totals).drop(BLOCK, "_earlier")
 
-    def _window(self, *more_keys: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *more_keys).orderBy(*MATCH_ORDER)
+    def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.cuts, _key(self.keys) == F.col("_key"), how)
 
     def _located(self, rows: DataFrame) -> DataFrame:
-        """Add each row's block, found by a binary search of its key's cuts, and the key's last."""
-        if self.cuts is None:
-            return rows.withColumns({BLOCK: F.lit(0), _LAST_BLOCK: F.lit(0)})
-        located = rows.join(self.cuts, _key(self.keys) == F.col("_key"), "left")
-        located = located.withColumn(BLOCK, F.lit(0))
+        """Add the cuts of each row's key, and its block as found by a binary search of them."""
+        located = self._with_cuts(rows, "left").withColumn(BLOCK, F.lit(0))
         for power in reversed(range(self.last_block.bit_length())):
             later = F.col(BLOCK) + 2**power
-            has_started = F.try_element_at("_starts", later) <= F.struct(*MATCH_ORDER)
-            located = located.withColumn(BLOCK, F.when(has_started, later).otherwise(F.col(BLOCK)))
-        last_block = F.coalesce(F.array_size("_starts"), F.lit(0))
-        return located.withColumn(_LAST_BLOCK, last_block).drop("_key", "_starts")
+            found = F.when(_has_reached("_starts", later), later).otherwise(F.col(BLOCK))
+            located = located.withColumn(BLOCK, found)
+        return located
 
 
 def plan_blocks(rows: DataFrame, match_count: int, *key_sets: Sequence[str]) -> list[KeyBlocks]:
@@ -139,36 +105,45 @@ def plan_blocks(rows: DataFrame, match_count: int, *key_sets: Sequence[str]) ->
     spark = rows.sparkSession
     min_block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     most_blocks = BLOCKS_PER_PARTITION * shuffle_partitions(spark)
-    block_rows = max(min_block_rows, match_count // most_blocks, SAMPLES_PER_BLOCK)
-    plans = [KeyBlocks(rows, keys) for keys in key_sets]
+    block_rows = max(min_block_rows, match_count // most_blocks, 2 * LEAD_IN)
+    plans = [KeyBlocks(keys) for keys in key_sets]
     if match_count <= block_rows:
         return plans
 
-    sample = rows.sample(fraction=SAMPLES_PER_BLOCK / block_rows, seed=0)
-    cuts = materialize(_cuts(sample, key_sets), "block-cuts")
+    stride = min(SAMPLES_PER_BLOCK, block_rows // 2)
+    sample = rows.sample(fraction=stride / block_rows, seed=0)
+    cuts = materialize(_cuts(sample, key_sets, stride), "block-cuts")
     sizes = cuts.groupBy("key_set").agg(F.max(F.size("_starts")), F.sum(F.size("_starts")))
     for index, last_block, cut_count in sizes.collect():
         own_cuts = cuts.where(F.col("key_set") == index).drop("key_set")
         if cut_count <= MAX_BROADCAST_CUTS:
             own_cuts = F.broadcast(own_cuts)
-        plans[index] = KeyBlocks(rows, key_sets[index], own_cuts, last_block)
+        plans[index] = KeyBlocks(key_sets[index], own_cuts, last_block)
     return plans
 
 
-def _cuts(sample: DataFrame, key_sets: Sequence[Sequence[str]]) -> DataFrame:
+def _cuts(sample: DataFrame, key_sets: Sequence[Sequence[str]], stride: int) -> DataFrame:
+    def positions(rows_before_start: int) -> Column:
+        start = F.col("sampled_before") + rows_before_start
+        is_start = (start > 0) & (start % stride == 0)
+        return F.sort_array(F.collect_list(F.when(is_start, F.col("position"))))
+
     in_order = Window.partitionBy("key_set", "_key").orderBy("position")
-    before = F.col("sampled_before")
     return (
         sample.select(
             F.posexplode(F.array(*map(_key, key_sets))).alias("key_set", "_key"),
             F.struct(*MATCH_ORDER).alias("position"),
         )
         .withColumn("sampled_before", F.row_number().over(in_order) - 1)
-        .where((before > 0) & (before % SAMPLES_PER_BLOCK == 0))
         .groupBy("key_set", "_key")
-        .agg(F.sort_array(F.collect_list("position")).alias("_starts"))
+        .agg(positions(0).alias("_starts"), positions(LEAD_IN).alias("_lead_ins"))
+        .where(F.size("_starts") > 0)
     )
 
 
+def _has_reached(positions: str, block: Column) -> Column:
+    return F.try_element_at(positions, block) <= F.struct(*MATCH_ORDER)
+
+
 def _key(keys: Sequence[str]) -> Column:
     return F.array(*[F.col(name).cast("string") for name in keys])

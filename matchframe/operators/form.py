@@ -5,7 +5,7 @@ form carries across seasons and leagues. A missing value takes up a place among
 but is not averaged.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -94,7 +94,7 @@ def with_side_form(matches: DataFrame, side: Side, blocks: KeyBlocks) -> DataFra
     averages = {side.column(name): average for name, average in measures.items()}
     tallies = {name: tally(value) for name, value in match_values(side).items()}
 
-    def preceding_tallies(history: WindowSpec) -> Mapping[str, Column]:
+    def preceding_tallies(history: WindowSpec) -> dict[str, Column]:
         return {
             name: tallies[value].over(history.rowsBetween(-span.matches, -1))
             for name, (value, span) in averages.items()

@@ -12,10 +12,13 @@ from matchframe.functions.results import AWAY, HOME, has_both_teams, has_two_tea
 from matchframe.operators.blocks import KeyBlocks, plan_blocks
 from matchframe.operators.keyed import latest, lookup
 from matchframe.schema import MATCH_ORDER
+from matchframe.sources.workspace import materialize
 
 RECENT_MEETINGS = 5
 PAIR_KEY = ("team_a", "team_b")
 H2H_COLUMNS = ("h2h_home_wins", "h2h_away_wins", "h2h_draws", "h2h_matches")
+# The most fixtures whose pairs, at eight bytes each, are broadcast.
+MAX_FILTERING_FIXTURES = 1_000_000
 
 _TALLY = ("meetings", "wins_a", "wins_b")
 
@@ -45,7 +48,7 @@ def with_h2h(paired: DataFrame, blocks: KeyBlocks, meetings: int = RECENT_MEETIN
         cold, hot = blocks.cold_and_hot(paired)
         day = [*PAIR_KEY, "match_date"]
         daily = _tally_earlier_days(latest(hot, day, meetings), meetings).select(*day, *_TALLY)
-        looked_up = lookup(hot, daily.distinct(), day)
+        looked_up = lookup(hot, materialize(daily.distinct(), "daily-records"), day)
         tallied = _tally_earlier_days(cold, meetings).unionByName(looked_up)
     return _as_seen_by(HOME.team, tallied)
 
@@ -56,6 +59,19 @@ def recent_records(matches: DataFrame, meetings: int = RECENT_MEETINGS) -> DataF
     return recent.groupBy(*PAIR_KEY).agg(*named(_tally()))
 
 
+def requested_meetings(matches: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Matches that include all meetings of the requested pairs, in whatever case they are spelled.
+
+    Few enough fixtures are broadcast as a filter, which spares shuffling a whole history for them.
+    """
+    if fixtures.count() > MAX_FILTERING_FIXTURES:
+        return matches
+    names = [F.lower(side.team) for side in (HOME, AWAY)]
+    digest = F.xxhash64(F.least(*names), F.greatest(*names))
+    requested = F.broadcast(fixtures.select(digest.alias("_requested")))
+    return matches.join(requested, digest == F.col("_requested"), "left_semi")
+
+
 def with_recent_record(
     fixtures: DataFrame,
     records: DataFrame | None,

@@ -7,6 +7,7 @@ from matchframe.functions.results import AWAY, HOME, RESULTS, has_result, season
 from matchframe.operators.keyed import lookup
 from matchframe.operators.reports import home_advantage_points
 from matchframe.schema import LEAGUE_YEAR_KEY
+from matchframe.sources.workspace import materialize
 
 # Booking points for a yellow and for a red card.
 YELLOW_POINTS, RED_POINTS = 10, 25
@@ -81,14 +82,15 @@ def half_time_transitions(matches: DataFrame) -> DataFrame:
 
 def referee_cards(matches: DataFrame) -> DataFrame:
     """Each referee's mean booking points for hosts and visitors, against the league's mean."""
-    totals = (
+    totals = materialize(
         matches.where("hy is not null and ay is not null and hr is not null and ar is not null")
         .groupBy("league_name", "referee")
         .agg(
             F.count("*").alias("matches"),
             F.sum(_booking_points("hy", "hr")).alias("home_points"),
             F.sum(_booking_points("ay", "ar")).alias("away_points"),
-        )
+        ),
+        "referee-totals",
     )
     points, played = F.col("home_points") + F.col("away_points"), F.col("matches")
     leagues = totals.groupBy("league_name").agg((F.sum(points) / F.sum(played)).alias("usual"))

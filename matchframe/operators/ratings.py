@@ -53,12 +53,9 @@ def team_strengths(matches: DataFrame, iterations: int = STRENGTH_ITERATIONS) ->
 
     def improve(teams: DataFrame) -> DataFrame:
         strengths = teams.select("team", "strength")
-        return (
-            pairs.join(strengths.toDF("team", "own"), "team", "left")
-            .join(strengths.toDF("opponent", "other"), "opponent", "left")
-            .groupBy("team")
-            .agg(*totals)
-        )
+        faced = lookup(pairs, strengths.toDF("opponent", "other"), ["opponent"])
+        # Joining by team last keeps a team's pairs together, to be summed before they are shuffled.
+        return lookup(faced, strengths.toDF("team", "own"), ["team"]).groupBy("team").agg(*totals)
 
     all_equal = pairs.withColumns({"own": F.lit(1.0), "other": F.lit(1.0)})
     first = all_equal.groupBy("team").agg(*totals)

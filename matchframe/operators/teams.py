@@ -1,4 +1,4 @@
-"""Team summaries: standings, streaks, home advantage and match statistics."""
+"""Team summaries: standings, home advantage and match statistics."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,14 +10,12 @@ from matchframe.functions.results import (
     Side,
     has_both_teams,
     has_result,
-    has_two_teams,
     per_side,
     season_year,
 )
-from matchframe.operators.blocks import plan_blocks
 from matchframe.operators.keyed import lookup
 from matchframe.operators.reports import MIN_GAMES, home_adv
-from matchframe.schema import FILE_KEY, LEAGUE_YEAR_KEY, MATCH_ORDER
+from matchframe.schema import FILE_KEY, LEAGUE_YEAR_KEY
 from matchframe.sources.workspace import materialize
 
 # The host's and the visitor's column for each statistic.
@@ -30,9 +28,6 @@ STATISTICS = {
     "red": ("hr", "ar"),
 }
 
-# Any two calendar days are fewer than 2**22 apart.
-_DAY_BITS = 22
-
 
 def season_standings(matches: DataFrame) -> DataFrame:
     """The final table of every season file; teams level on all three criteria share a rank."""
@@ -74,43 +69,6 @@ def season_standings(matches: DataFrame) -> DataFrame:
     return lookup(table, ranks, record)
 
 
-def team_streaks(matches: DataFrame) -> DataFrame:
-    """Each team's longest winning, unbeaten and losing runs, and the winning run that it is on.
-
-    Home and away matches form one sequence. A run is known by how many matches that would end it
-    have gone before, so its length is a plain count.
-    """
-    results = matches.where(has_two_teams() & has_result()).select(
-        *MATCH_ORDER, per_side(lambda side: {"won": side.won(), "lost": side.lost()})
-    )
-    extends = {"wins": F.col("won"), "unbeaten": ~F.col("lost"), "losses": F.col("lost")}
-    (blocks,) = plan_blocks(results, matches.count(), ["team"])
-    numbered = blocks.running_counts({kind: ~extended for kind, extended in extends.items()})
-    memberships = F.array(*[F.when(extended, F.col(kind)) for kind, extended in extends.items()])
-    runs = (
-        numbered.select("team", "match_date", F.posexplode(memberships).alias("kind", "run"))
-        .where(F.col("run").isNotNull())
-        .groupBy("team", "kind", "run")
-        .agg(F.count("*").alias("length"), F.min("match_date").alias("start"))
-    )
-
-    def of_kind(kind: str, value: Column) -> Column:
-        return F.when(F.col("kind") == list(extends).index(kind), value)
-
-    length, run = F.col("length"), F.col("run")
-    total = {kind: F.sum(of_kind(kind, length).otherwise(0)) for kind in extends}
-    played = total["unbeaten"] + total["losses"]
-    longer_then_earlier = F.shiftleft(length, _DAY_BITS) - F.unix_date("start")
-    last_run_goes_on = F.max(of_kind("wins", run)) == played - total["wins"]
-    current_wins = F.when(last_run_goes_on, F.max_by(length, of_kind("wins", run))).otherwise(0)
-    return runs.groupBy("team").agg(
-        played.alias("played"),
-        *[F.max(of_kind(kind, length).otherwise(0)).alias(f"longest_{kind}") for kind in extends],
-        F.max_by("start", of_kind("wins", longer_then_earlier)).alias("longest_wins_start"),
-        current_wins.alias("current_wins"),
-    )
-
-
 def team_home_advantage(matches: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
     """How many more points a team takes at home than away, beside the same for its league."""
     at_venue = {side: F.when(F.col("venue") == side.venue, F.col("points")) for side in SIDES}

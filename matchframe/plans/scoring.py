@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from matchframe.models import explanations, scoring
 from matchframe.models.bundle import load_bundle
-from matchframe.operators.head_to_head import recent_records
+from matchframe.operators.head_to_head import recent_records, requested_meetings
 from matchframe.sources import filesystem
 from matchframe.sources.tables import write_table
 
@@ -19,7 +19,7 @@ def score_fixtures(
     Without a ``history`` of matches, all head-to-head values are 0.
     """
     bundle = load_bundle(fixtures.sparkSession, bundle_path)
-    return scoring.score(fixtures, bundle, _records(history))
+    return scoring.score(fixtures, bundle, _records(history, fixtures))
 
 
 def explain_fixtures(
@@ -27,15 +27,15 @@ def explain_fixtures(
 ) -> DataFrame:
     """Show how form, momentum, shots and head-to-head make up each fixture's home chance."""
     bundle = load_bundle(fixtures.sparkSession, bundle_path)
-    return explanations.explain_scores(fixtures, bundle, _records(history))
+    return explanations.explain_scores(fixtures, bundle, _records(history, fixtures))
 
 
 def publish_pairings(bundle_path: str, history: DataFrame, output_dir: str) -> DataFrame:
     """Score each division's possible fixtures in advance, into the Parquet table ``pairings``."""
     bundle = load_bundle(history.sparkSession, bundle_path)
-    scored = scoring.score_all_pairings(history, bundle, _records(history))
+    scored = scoring.score_all_pairings(history, bundle, recent_records(history))
     return write_table(scored, filesystem.join(output_dir, PAIRINGS))
 
 
-def _records(history: DataFrame | None) -> DataFrame | None:
-    return None if history is None else recent_records(history)
+def _records(history: DataFrame | None, fixtures: DataFrame) -> DataFrame | None:
+    return None if history is None else recent_records(requested_meetings(history, fixtures))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.operators import connections, elo, head_to_head, ratings, teams
+from matchframe.operators import connections, elo, head_to_head, ratings, streaks, teams
 from matchframe.queries.reports import HOME_ADV_SQL, TEAM_RESULTS_SQL
 from matchframe.sources.tables import read_history
 
@@ -55,7 +55,7 @@ FROM ({MEETINGS_SQL}) GROUP BY ALL
 
 def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's longest winning, unbeaten and losing runs, and its current winning run."""
-    return teams.team_streaks(read_history(spark, data_dir))
+    return streaks.team_streaks(read_history(spark, data_dir))
 
 
 TEAM_STREAKS_SQL = f"""

@@ -12,6 +12,7 @@ from matchframe.operators.head_to_head import (
     H2H_COLUMNS,
     h2h_history,
     recent_records,
+    requested_meetings,
     with_recent_record,
 )
 from matchframe.sources.tables import small_table
@@ -84,6 +85,14 @@ def test_swapping_a_fixtures_teams_swaps_the_win_shares(spark):
     assert_same_rows(with_recent_record(fixtures, recent_records(history)), expected)
 
 
+def test_few_fixtures_narrow_the_history_and_many_leave_it_whole(spark, monkeypatch):
+    history = samples.history(spark, RIVALRY)
+    fixtures = small_table(spark, "home_team string, away_team string", [("CEDAR", "ash")] * 2)
+    assert_same_rows(requested_meetings(history, fixtures).select("match_id"), [(4,)])
+    monkeypatch.setattr("matchframe.operators.head_to_head.MAX_FILTERING_FIXTURES", 1)
+    assert requested_meetings(history, fixtures) is history
+
+
 def test_a_result_never_reaches_its_own_or_earlier_features(spark):
     rows = samples.plain_matches(300)
     upset = {"fthg": 0, "ftag": 9, "ftr": "A", "hst": 0, "ast": 20}
