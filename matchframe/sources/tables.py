@@ -43,7 +43,7 @@ def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder, under its declared schema."""
+    """A table of the data folder, under its declared schema; a column that it lacks is null."""
     path = table_path(data_dir, name)
     filesystem.require(spark, path, f"Table {name}")
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)

@@ -2,11 +2,14 @@
 
 import re
 
+import pytest
+
 from matchframe.cli import main
 from matchframe.plans.corrections import CorrectedMatches
 from matchframe.queries.streams import STREAM_H2H_SQL
 from matchframe.queries.updates import MERGE_RESULT_FEED_SQL
 from matchframe.schema import FEED_COLUMNS
+from matchframe.streaming.ingest import read_ingested
 from matchframe.streaming.summaries import read_head_to_head
 from tests import samples
 from tests.comparison import assert_matches_sql, csv_rows
@@ -37,6 +40,14 @@ def test_the_documented_sequence(spark, tmp_path, capsys, caplog):
     assert run(f"predict --bundle {tmp_path}/model/bundle Oak Nobody") == 1
     assert "no_away_history" in caplog.text
 
+    request = {"fixture_id": 1, "home_team": "Oak", "away_team": "Ash"}
+    fixtures = f"--fixtures {samples.write_tables(tmp_path, fixtures=[request])}/fixtures.parquet"
+    for command, table in (("score", "scores"), ("stream-scores", "table")):
+        inputs = f"--bundle {tmp_path}/model/bundle {fixtures} {matches}"
+        assert run(f"{command} {inputs} --output {tmp_path}/{command}") == 0
+        (answer,) = spark.read.parquet(str(tmp_path / command / table)).collect()
+        assert 100 * answer["p_home"] == pytest.approx(strongest, abs=0.005)
+
 
 def test_a_stored_table_is_started_and_corrected(spark, tmp_path, awkward_data):
     merge = f"merge-feed --table {tmp_path} --feed {awkward_data}/result_feed.parquet"
@@ -47,6 +58,31 @@ def test_a_stored_table_is_started_and_corrected(spark, tmp_path, awkward_data):
     assert_matches_sql(shown, awkward_data, MERGE_RESULT_FEED_SQL)
 
 
+@pytest.mark.parametrize(
+    ("command", "input_option", "table"),
+    [
+        ("replace-files", "--staged {}/staged_rows.parquet", "matches"),
+        ("upsert", "--staged {}/staged_rows.parquet", "matches"),
+        ("refresh-reports", "--feed {}/result_feed.parquet", "report"),
+        ("refresh-features", "--feed {}/result_feed.parquet", "features"),
+    ],
+)
+def test_an_update_commits_the_history_and_then_its_changes(
+    spark, tmp_path, awkward_data, command, input_option, table
+):
+    inputs = f"--matches {awkward_data}/match_history.parquet {input_option.format(awkward_data)}"
+    assert run(f"{command} --table {tmp_path} {inputs}") == 0
+    assert len(list((tmp_path / table / "commits").glob("*.json"))) == 2
+
+
+def test_files_are_taken_from_a_table_in_a_batch_or_as_a_stream(spark, tmp_path, awkward_data):
+    inputs = f"--files {awkward_data}/season_files.parquet --leagues {awkward_data}/leagues.parquet"
+    assert run(f"files-to-reports {inputs} --output {tmp_path}/batch --resume") == 0
+    assert run(f"stream-files {inputs} --output {tmp_path}/stream") == 0
+    reported = [int(row["matches"]) for row in csv_rows(tmp_path / "batch/reports/total_matches")]
+    assert sum(reported) == read_ingested(spark, tmp_path / "stream").count() > 0
+
+
 def test_the_summary_streams_run_side_by_side(spark, tmp_path, awkward_data):
     matches = f"{awkward_data}/match_history.parquet"
     assert run(f"stream-summaries --matches {matches} --output {tmp_path}") == 0
