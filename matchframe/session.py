@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,14 +43,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Lower the session's shuffle partitions within the block, such as while a stream starts."""
-    configured = shuffle_partitions(spark)
-    spark.conf.set(_PARTITIONS_SETTING, min(configured, limit))
+def configured(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Change one setting of the session within the block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_PARTITIONS_SETTING, configured)
+        spark.conf.set(name, earlier)
+
+
+def at_most_partitions(spark: SparkSession, limit: int) -> AbstractContextManager[None]:
+    """Lower the session's shuffle partitions within the block, such as while a stream starts."""
+    return configured(spark, _PARTITIONS_SETTING, min(shuffle_partitions(spark), limit))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

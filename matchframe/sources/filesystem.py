@@ -62,11 +62,16 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def create_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Make a small JSON file appear whole or not at all; fail if it is already there."""
+    create_file(spark, path, json.dumps(content, indent=2).encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small file appear whole or not at all; fail if it is already there."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
