@@ -36,7 +36,11 @@ def map_batches(
 
 
 def map_column(
-    rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence[Any]], results: str
+    rows: DataFrame,
+    column: str,
+    compute: Callable[[pa.Array], Sequence[Any]],
+    results: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace ``column`` by the columns that ``results`` declares and ``compute`` makes from it."""
     added = StructType.fromDDL(results)
@@ -45,7 +49,7 @@ def map_column(
     types = to_arrow_schema(added).types
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column):
+        for batch in slices(batches, column, slice_bytes):
             made = zip(compute(batch[column]), types, strict=True)
             columns = [batch[name] for name in carried_names] + [_typed(*pair) for pair in made]
             yield pa.record_batch(columns, names=carried_names + names)
@@ -53,8 +57,10 @@ def map_column(
     return map_batches(rows, convert, StructType(carried + added.fields))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches in pieces that hold about :data:`SLICE_BYTES` of a text or list column."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces that hold about ``slice_bytes`` of a text or list column."""
     for batch in batches:
         values = batch[column]
         if pa.types.is_list(values.type):
@@ -63,7 +69,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
             sizes = pc.binary_length(values).fill_null(0).to_numpy()
         offsets, start = offsets_of(sizes), 0
         while start < len(batch):
-            fitting = np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right") - 1
+            fitting = np.searchsorted(offsets, offsets[start] + slice_bytes, side="right") - 1
             stop = max(start + 1, int(fitting))
             yield batch.slice(start, stop - start)
             start = stop
@@ -99,6 +105,12 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def binary_array(offsets: np.ndarray, values: np.ndarray) -> pa.LargeBinaryArray:
+    """The runs of ``values`` as an Arrow column of their raw bytes."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def list_parts(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     """The offsets and values of a list column; a null list is empty."""
     return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()), lists.flatten()

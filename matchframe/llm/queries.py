@@ -4,15 +4,21 @@ Each applies one operator to a whole table. Where SQL can state the result, a ``
 beside the query does so in DuckDB's dialect, and the tests hold the query to it.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm import chat
+from matchframe.llm import bpe, chat, html_extraction, language, quality, toxicity
 from matchframe.llm.decontamination import contamination
 from matchframe.llm.exact_dedup import exact_duplicates
+from matchframe.llm.frames import stored
+from matchframe.llm.jaccard_join import near_duplicates
 from matchframe.llm.line_dedup import dedup_lines
 from matchframe.sources.tables import read_parquet, table_path
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
 _LOWER_CASE_SQL = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _LOWER_TEXT_SQL = _LOWER_CASE_SQL.format("coalesce(text, '')")
 
@@ -22,6 +28,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return read_parquet(spark, table_path(data_dir, name), f"Table {name}")
 
 
+def default_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
+    """The tokenizer :data:`TOKENIZER_FILE` in ``folder``, by default ``$TOKENIZER_DIR``."""
+    return bpe.Tokenizer.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
 EXACT_COPIES_SQL = r"""
 WITH normal AS (
     SELECT doc_id, length(coalesce(text, '')) AS n_chars,
@@ -41,6 +52,46 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(corpus_table(spark, data_dir)).drop("n_chunks")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being of good quality; a third are held out of training."""
+    held_out = _in_fold(1, of=3)
+    statistics = stored(quality.document_statistics(corpus_table(spark, data_dir)), "statistics")
+    model = quality.fit_quality_model(statistics, _labels(spark, data_dir, "quality", held_out))
+    return quality.score_quality(statistics, model).select("doc_id", held_out, "score", _predicted())
+
+
+NEAR_COPIES_SQL = rf"""
+WITH RECURSIVE docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, doc_id,
+           regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT row_id,
+           unnest([words[i:i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM docs WHERE len(words) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY row_id) AS size FROM shingles
+), links AS (
+    SELECT a.row_id AS here, b.row_id AS there
+    FROM sized a JOIN sized b USING (shingle) GROUP BY a.row_id, b.row_id, a.size, b.size
+    HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT row_id, doc_id FROM docs
+    UNION
+    SELECT there, doc_id FROM reached JOIN links ON here = row_id
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE row_id = docs.row_id) AS n_shingles,
+       (SELECT min(doc_id) FROM reached WHERE row_id = docs.row_id) AS component_id
+FROM docs
+"""
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 75% Jaccard similarity of five-word shingles."""
+    groups = near_duplicates(corpus_table(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 BENCHMARK_OVERLAP_SQL = rf"""
 WITH docs AS (
     SELECT row_number() OVER () AS row_id, doc_id,
@@ -86,6 +137,41 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as one line of text."""
+    pages = corpus_table(spark, data_dir, "pages")
+    model = html_extraction.fit_content_model(html_extraction.label_by_markup(pages))
+    text = F.array_join("blocks", " ")
+    return html_extraction.extract_main_text(pages, model).select(
+        "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and its nearest example; a fifth are held out."""
+    held_out = _in_fold(0, of=5)
+    labels = _labels(spark, data_dir, "toxic", held_out)
+    model, vectors = toxicity.fit_toxicity_model(corpus_table(spark, data_dir), labels)
+    nearest = F.get("evidence", 0)
+    return toxicity.score_toxicity(vectors, model).select(
+        "doc_id",
+        held_out,
+        "score",
+        _predicted(),
+        nearest["doc_id"].alias("nearest_id"),
+        nearest["cosine"].alias("nearest_cosine"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its number of language spans; a quarter are held out."""
+    docs, held_out = corpus_table(spark, data_dir), _in_fold(2, of=4)
+    model = language.fit_language_model(docs.where(~held_out))
+    return language.identify_languages(docs, model).select(
+        "doc_id", held_out, "lang_pred", "score", F.size("spans").alias("n_spans")
+    )
+
+
 REPEATED_LINES_SQL = rf"""
 WITH docs AS (
     SELECT row_number() OVER () AS row_id, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines
@@ -114,6 +200,16 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(corpus_table(spark, data_dir)).select("doc_id", "n_lines", "n_dropped", kept)
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text decoded from them."""
+    return bpe.round_trip(corpus_table(spark, data_dir), default_tokenizer()).select(
+        "doc_id",
+        "n_tokens",
+        _sha256(F.col("packed_ids")).alias("ids_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and give digests of their turns and masked text.
 
@@ -141,5 +237,20 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the document's id falls in a fold; a null id is in none."""
+    checksum = F.crc32(F.col("doc_id").cast("string"))
+    return (checksum % of).eqNullSafe(fold).alias("held_out")
+
+
+def _labels(spark: SparkSession, data_dir: str, column: str, held_out: Column) -> DataFrame:
+    labels = corpus_table(spark, data_dir, "labels")
+    return labels.where(~held_out).select("doc_id", F.col(column).alias("label"))
+
+
+def _predicted() -> Column:
+    return (F.col("score") >= 0.5).cast("int").alias("predicted")
+
+
 def _sha256(value: Column) -> Column:
     return F.sha2(value, 256)

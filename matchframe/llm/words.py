@@ -4,12 +4,13 @@ import sys
 import unicodedata
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from matchframe.llm.batches import offsets_of, owners_of
+from matchframe.llm.batches import binary_array, offsets_of, owners_of, run_sums
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
@@ -38,7 +39,7 @@ class Words:
         """The vocabulary as strings."""
         offsets, points = self.vocabulary_points()
         joined, bounds = points.tobytes().decode(_ENCODING), offsets.tolist()
-        return [joined[start:end] for start, end in zip(bounds, bounds[1:], strict=False)]
+        return [joined[start:end] for start, end in pairwise(bounds)]
 
     def vocabulary_points(self) -> tuple[np.ndarray, np.ndarray]:
         """The vocabulary as offsets into an array of code points."""
@@ -71,8 +72,7 @@ def split_words(texts: pa.Array, classes: np.ndarray, folding: np.ndarray) -> Wo
     edges = np.flatnonzero(np.diff(kinds, prepend=np.uint8(0)) != 0)
     opening = np.flatnonzero(kinds[edges])
     starts, ends = edges[opening], edges[opening + 1]
-    buffers = [None, pa.py_buffer(4 * np.append(edges, len(points))), pa.py_buffer(folding[points])]
-    runs = pa.Array.from_buffers(pa.large_binary(), len(edges), buffers)
+    runs = binary_array(np.append(edges, len(points)), folding[points])
     encoded = runs.take(opening).dictionary_encode()
     offsets = np.searchsorted(starts, text_offsets)
     codes = encoded.indices.to_numpy()
@@ -84,24 +84,28 @@ def split_at_spaces(texts: pa.Array) -> Words:
     return split_words(texts, _not_ascii_space(), _ascii_lower_case())
 
 
-def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets by text, and a 64-bit hash of every ``width`` consecutive words.
+def shingle_sets(offsets: np.ndarray, hashes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Offsets by text, and the sorted distinct 64-bit hashes of ``width`` consecutive words.
 
     A text of fewer words, but not none, has its whole sequence as one shingle.
     """
-    lengths = np.diff(words.offsets)
-    owners = owners_of(words.offsets)
+    lengths, owners = np.diff(offsets), owners_of(offsets)
     places = np.arange(len(owners)) + owners * (width - 1)
     spaced = np.zeros(len(owners) + (len(lengths) + 1) * (width - 1), np.uint64)
-    spaced[places] = words.hashes()
+    spaced[places] = hashes
     mixed = np.zeros(len(spaced) - width + 1, np.uint64)
     for step in range(width):
         mixed ^= spaced[step : step + len(mixed)]
         mixed *= np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
     counts = np.where(lengths > 0, np.maximum(1, lengths - width + 1), 0)
-    opens_shingle = np.arange(len(owners)) < (words.offsets[:-1] + counts)[owners]
-    return offsets_of(counts), mixed[places[opens_shingle]]
+    opens_shingle = np.arange(len(owners)) < (offsets[:-1] + counts)[owners]
+    shingles, bounds = mixed[places[opens_shingle]], offsets_of(counts)
+    for start, end in pairwise(bounds.tolist()):
+        shingles[start:end].sort()
+    is_new = shingles != np.roll(shingles, 1)
+    is_new[bounds[:-1][counts > 0]] = True
+    return offsets_of(run_sums(is_new, bounds, np.int64)), shingles[is_new]
 
 
 @cache
