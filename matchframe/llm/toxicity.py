@@ -2,7 +2,8 @@
 
 A few offensive words barely move the cosine of two whole documents, which would find neighbours of
 the same topic instead. The vectors therefore span only the terms that the labels show to go with
-toxicity. A term is a lower-cased word, or its stem: its first letters and a ``*``.
+toxicity. A term is a lower-cased word, or its stem: its first letters and a ``*``. One more term
+stands for any word at all, so that a lone doubtful word in a long text finds other such texts.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from matchframe.llm.shingles import with_sets
 from matchframe.llm.words import in_categories, lower_case, split_words
 from matchframe.operators.keyed import first_per_key
 
+ANY_WORD = "*"
 STEM_LETTERS = 5
 MAX_TERM_LETTERS = 64
 
@@ -32,14 +34,14 @@ class NeighbourSettings:
 
     At most ``max_examples`` labelled documents are learned from, and at most ``max_postings`` of
     their terms indexed; with ``max_terms`` this bounds the model. A term is used if its G statistic
-    reaches ``min_significance`` and it multiplies the odds of toxicity by ``min_odds_ratio``. Each
-    of the ``neighbours`` votes with its cosine to the power ``sharpness``.
+    reaches ``min_significance`` (by default p = 0.001) and it multiplies the odds of toxicity by
+    ``min_odds_ratio``. Each of the ``neighbours`` votes with its cosine to the power ``sharpness``.
     """
 
     neighbours: int = 15
-    sharpness: float = 2.0
-    min_significance: float = 20.0
-    min_odds_ratio: float = 5.0
+    sharpness: float = 4.0
+    min_significance: float = 10.83
+    min_odds_ratio: float = 3.0
     max_terms: int = 20_000
     max_examples: int = 200_000
     max_postings: int = 2_000_000
@@ -88,7 +90,7 @@ def fit_toxicity_model(
     """
     labels = broadcast_if_small(binary_labels(labels, settings.max_examples))
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    terms = _telling_terms(texts.join(labels, "doc_id"), settings)
+    terms = (*_telling_terms(texts.join(labels, "doc_id"), settings), ANY_WORD)
     vectors = stored(term_vectors(docs, terms), "term-vectors")
 
     frequencies = np.zeros(len(terms))
@@ -96,6 +98,7 @@ def fit_toxicity_model(
     for term, documents in counted.collect():
         frequencies[term] = documents
     idf = 1 + np.log((1 + vectors.count()) / (1 + frequencies))
+    idf[terms.index(ANY_WORD)] = 1
 
     examples = first_per_key(vectors.join(labels, "doc_id"), ["doc_id"], ["vector"])
     counts = F.array(*[F.count_if(F.col("label") == label) for label in (0, 1)]).alias("counts")
@@ -118,7 +121,10 @@ def fit_toxicity_model(
 
 
 def term_vectors(docs: DataFrame, terms: tuple[str, ...]) -> DataFrame:
-    """``doc_id`` and the ``vector`` of (``term``, ``count``) over the whole text."""
+    """``doc_id`` and the ``vector`` of (``term``, ``count``) over the whole text.
+
+    :data:`ANY_WORD` is counted only beside other terms; a text without those has an empty vector.
+    """
     numbers = {term: number for number, term in enumerate(terms)}
 
     def compute(texts: pa.Array) -> list[pa.Array]:
@@ -167,7 +173,10 @@ def _term_counts(texts: pa.Array, numbers: dict[str, int], learn: bool) -> tuple
         known = [numbers.get(name, -1) for name in names]
     terms = np.array(known, np.int64).reshape(2, -1)[:, words.codes]
     width = max(1, len(numbers))
-    cells = (batches.owners_of(words.offsets) * width + terms)[terms >= 0]
+    owners = batches.owners_of(words.offsets)
+    cells = (owners * width + terms)[terms >= 0]
+    if ANY_WORD in numbers:
+        cells = np.append(cells, owners[np.isin(owners, cells // width)] * width + numbers[ANY_WORD])
     cells, counts = np.unique(cells, return_counts=True)
     return *np.divmod(cells, width), counts
 

@@ -1,5 +1,7 @@
 """The data folders that the corpus tests share."""
 
+import os
+
 import pytest
 
 from tests.llm import corpora
@@ -16,3 +18,9 @@ def awkward_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The same tables without rows."""
     return corpora.write_corpus(tmp_path_factory.mktemp("empty-corpus"), [], [])
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    """10,000 documents, among which even rare labels occur often enough to judge."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

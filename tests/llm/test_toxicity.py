@@ -32,14 +32,14 @@ def test_pruned_search_equals_scoring_every_vector(monkeypatch):
     assert len(visited) < 0.25 * 300 * index.n_blocks
 
 
-def test_held_out_documents_are_judged_well_and_scores_are_calibrated(spark, medium_data):
-    labels = {row["doc_id"]: row["toxic"] for row in read_rows(medium_data, "labels")}
-    scored = queries.toxicity_scores(spark, medium_data).collect()
+def test_held_out_documents_are_judged_well_and_scores_are_calibrated(spark, large_data):
+    labels = {row["doc_id"]: row["toxic"] for row in read_rows(large_data, "labels")}
+    scored = queries.toxicity_scores(spark, large_data).collect()
     judged = [(row.score, labels[row.doc_id]) for row in scored if row.held_out and row.doc_id in labels]
     scores, truth = np.array(judged).T
-    assert np.mean(scores[truth == 1] >= 0.5) > 0.7
-    assert np.mean(scores[truth == 0] >= 0.5) < 0.03
-    assert abs(scores.mean() - truth.mean()) < 0.05
+    assert np.mean(scores[truth == 1] >= 0.5) > 0.85
+    assert np.mean(scores[truth == 0] >= 0.5) < 0.01
+    assert abs(scores.mean() - truth.mean()) < 0.02
     assert not {row.nearest_id for row in scored} & {row.doc_id for row in scored if row.held_out}
 
 
@@ -52,10 +52,14 @@ def test_an_insult_at_the_end_of_a_long_text_is_found_with_evidence(spark, max_p
     settings = toxicity.NeighbourSettings(max_postings=max_postings)
     model, vectors = toxicity.fit_toxicity_model(docs, labels, settings)
     found = {row.doc_id: row for row in toxicity.score_toxicity(vectors, model).collect()}
-    assert set(model.terms) == {"grobnik", "grobn*"}
+    assert set(model.terms) == {"grobnik", "grobn*", toxicity.ANY_WORD}
     assert len(model.index.weights) <= max_postings
     assert found[100].score > 0.8
     assert all(example.doc_id < 15 and not example.clean for example in found[100].evidence)
-    assert found[100].evidence[0].cosine == pytest.approx(model.idf.min() / np.hypot(*model.idf))
+    word, stem = 1 + np.log(63 / 16), 1 + np.log(63 / 17)
+    query = np.array([0, stem, 1 + np.log(20_001)])
+    example = np.array([word, stem, 1 + np.log(31)])
+    cosine = query @ example / np.linalg.norm(query) / np.linalg.norm(example)
+    assert found[100].evidence[0].cosine == pytest.approx(cosine)
     assert found[101].score < 0.01
     assert found[101].evidence == []
