@@ -23,7 +23,7 @@ CLUTTER, CONTENT, WRAPPER = STATES = range(3)
 
 MAX_TRAINING_PAGES = 200
 MAX_TRAINING_PAGE_BYTES = 2**18
-LAYOUT_PAGES = 800
+LAYOUT_PAGES = 1000
 
 _CLUTTER_HINTS = tuple(hint for hint in HINTS if hint not in ("content", "header"))
 
@@ -95,7 +95,9 @@ def node_features(forest: Forest) -> np.ndarray:
     is_paragraph = (blocks == 1) & (forest.depths > 0)
     in_paragraphs = np.bincount(parents, prose * is_paragraph, len(parents))
     density = in_paragraphs / np.maximum(forest.page_maximum(in_paragraphs), 1)
-    is_headline = forest.is_a("headline") & (link_share < 0.5)
+    in_story = forest.within(forest.is_a("article", "main") | forest.suggests("content"))[parents]
+    in_masthead = forest.within((forest.is_a("header") | forest.suggests("header")) & ~in_story)
+    is_headline = forest.is_a("headline") & (link_share < 0.5) & ~in_masthead
     headlines_so_far = np.cumsum(is_headline)
     headlines_so_far -= headlines_so_far[forest.roots][forest.pages]
     is_article = forest.is_a("article") & ~forest.within(is_marked)
@@ -104,6 +106,7 @@ def node_features(forest: Forest) -> np.ndarray:
         *[forest.suggests(hint) for hint in HINTS],
         is_marked,
         is_marked * page_share,
+        in_masthead & is_text,
         chars == 0,
         np.log1p(chars) / 5 * is_text,
         np.log1p(chars) / 5 * ~is_text,
@@ -115,6 +118,7 @@ def node_features(forest: Forest) -> np.ndarray:
         page_share == 1,
         density,
         density == 1,
+        forest.within(density == 1) & is_text,
         forest.sum_below(density == 1) > (density == 1),
         forest.sum_below(is_headline) > 0,
         np.bincount(parents, is_headline, len(parents)) > 0,

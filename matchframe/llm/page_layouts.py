@@ -5,6 +5,7 @@ same parts with class names only, or with no helpful markup at all.
 """
 
 import random
+from collections.abc import Callable
 
 from matchframe.llm.dom import HINT_WORDS
 
@@ -69,7 +70,7 @@ class _Layout:
         return "".join(blocks)
 
     def _header(self) -> str:
-        name = self._chance.choice(["{}", "<p>{}</p>", '<h1><a href="/">{}</a></h1>'])
+        name = self._chance.choice(["{}", "<p>{}</p>", "<h1>{}</h1>", '<h1><a href="/">{}</a></h1>'])
         return self._part("header", name.format(self._text(5)) + self._some(self._menu))
 
     def _menu(self) -> str:
@@ -81,7 +82,8 @@ class _Layout:
         return self._part("side", f"<h3>{self._text(3)}</h3>{teaser}{links}")
 
     def _footer(self) -> str:
-        line = self._chance.choice(["© {}", "<p>© {}</p>", "<p>{}</p>"]).format(self._text(20))
+        line = self._some(lambda: "© ") + self._text(self._chance.choice([5, 20]))
+        line = self._chance.choice([" {}", "<p>{}</p>"]).format(line)
         return self._part("footer", self._some(lambda: self._links(2)) + line)
 
     def _advert(self) -> str:
@@ -118,6 +120,8 @@ class _Layout:
             tag = _SEMANTIC_TAGS[role]
             tag = self._chance.choice([tag, tag, "main"]) if role == "content" else tag
             return f"<{tag}>{inner}</{tag}>"
+        if self._style == "bare" and self._chance.random() < 0.2:
+            return f"<tr><td>{inner}</td></tr>"
         name = "" if self._style == "bare" else self._chance.choice(HINT_WORDS[role].split())
         suffix = self._chance.choice(["", "", "", "-content"]) if name else ""
         return f'<div class="{name}{suffix}">{inner}</div>'
@@ -128,7 +132,7 @@ class _Layout:
             frames += ['<div class="main">{}</div>', "<main>{}</main>"]
         return self._chance.choice(frames).format(inner)
 
-    def _some(self, *parts) -> str:
+    def _some(self, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in parts if self._chance.random() < 0.5)
 
     def _own_text(self, max_words: int = 60) -> str:
