@@ -87,9 +87,9 @@ CHARTS = {
 }
 
 
-def register_matches(spark: SparkSession, matches_path: str) -> DataFrame:
+def register_matches(spark: SparkSession, matches_path: str, ordered: bool = True) -> DataFrame:
     """Load the cleaned table, with all match columns, and offer it to SQL as ``matches``."""
-    loaded = load_matches(spark, matches_path, required=["match_date", "league_name"])
+    loaded = load_matches(spark, matches_path, ["match_date", "league_name"], ordered)
     matches = with_all_columns(loaded)
     matches.createOrReplaceTempView(MATCHES_VIEW)
     return matches
@@ -100,7 +100,7 @@ def publish_reports(spark: SparkSession, matches_path: str, report_dir: str) ->
 
     The matches are scanned twice: once for the teams, and once for the four other reports.
     """
-    matches = register_matches(spark, matches_path)
+    matches = register_matches(spark, matches_path, ordered=False)
 
     def publish(name: str, rows: DataFrame) -> None:
         write_csv(rows, filesystem.join(report_dir, name), REPORTS[name].order())

@@ -32,23 +32,35 @@ class CommitFolder:
     root: str
 
     def latest(self) -> Commit | None:
-        """The state in force, if any was published."""
-        commits = self.path("commits")
-        name = filesystem.last_name(self.spark, commits, "*.json")
-        if name is None:
+        """The state in force, if any was published.
+
+        Records are numbered without gaps, so the last is found by bisection, not by a listing.
+        """
+        found, missing = 0, 1
+        while filesystem.exists(self.spark, self._record_path(missing)):
+            found, missing = missing, 2 * missing
+        while missing - found > 1:
+            middle = (found + missing) // 2
+            if filesystem.exists(self.spark, self._record_path(middle)):
+                found = middle
+            else:
+                missing = middle
+        if not found:
             return None
-        record = filesystem.read_json(self.spark, filesystem.join(commits, name))
-        return Commit(int(name.removesuffix(".json")), record)
+        return Commit(found, filesystem.read_json(self.spark, self._record_path(found)))
 
     def publish(self, record: Record, after: Commit | None) -> None:
         """Put ``record`` in force; fail if another job has published since ``after``."""
         number = after.number + 1 if after else 1
-        filesystem.create_json(self.spark, self.path("commits", f"{number:012d}.json"), record)
+        filesystem.create_json(self.spark, self._record_path(number), record)
 
     def path(self, *names: str) -> str:
         """The full path of something inside the folder."""
         return filesystem.join(self.root, *names)
 
+    def _record_path(self, number: int) -> str:
+        return self.path("commits", f"{number:012d}.json")
+
 
 def new_data_name() -> str:
     """An unused place for data, relative to a commit folder."""

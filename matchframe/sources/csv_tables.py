@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matchframe.session import shuffle_partitions
 from matchframe.sources import filesystem
 from matchframe.sources.tables import claim, small_table
+from matchframe.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -20,8 +21,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The writer quotes a first field that starts with the comment mark, so that is one it quotes anyway.
+_WRITE_OPTIONS = {"comment": ","}
 _READ_OPTIONS = {
-    "multiLine": True,
     "enforceSchema": False,
     "mode": "FAILFAST",
     # A bare empty field always reads as null. Naming an unused marker stops "" from doing so too.
@@ -31,10 +33,15 @@ _READ_OPTIONS = {
 }
 # Part files are numbered with five digits, so more of them would not sort by name.
 _MAX_ORDERED_FILES = 100_000
+# The most file splits whose offsets, at a path and two numbers each, are broadcast.
+_MAX_BROADCAST_SPLITS = 200_000
 
 
 def write_csv(
-    rows: DataFrame, path: str, order: Sequence[Column | str], columns: Sequence[str] = ("*",)
+    rows: DataFrame,
+    path: str,
+    order: Sequence[Column | str],
+    columns: Sequence[Column | str] = ("*",),
 ) -> None:
     """Replace the table at ``path`` with CSV files that, in name order, are sorted by ``order``.
 
@@ -46,7 +53,8 @@ def write_csv(
         ordered = rows.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
     else:
         ordered = rows.orderBy(*order)
-    ordered.select(*columns).write.mode("overwrite").options(**_DIALECT).csv(str(path))
+    writer = ordered.select(*columns).write.options(**_DIALECT, **_WRITE_OPTIONS)
+    writer.csv(str(path), mode="overwrite")
     log.info("Wrote %s", path)
 
 
@@ -57,36 +65,60 @@ def holds_csv(spark: SparkSession, path: str) -> bool:
     return filesystem.last_name(spark, path, "*.csv") is not None
 
 
-def read_csv(spark: SparkSession, path: str, what: str, schema: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, what: str, schema: str | None = None, large: bool = False
+) -> DataFrame:
     """Read a CSV table; without a schema it is read as text, and its lines may end in CRLF.
 
     It is an error if the table is missing, or if a header or a value disagrees with the schema.
+    A ``large`` table is first searched for line breaks inside quotes; without any, its files can be
+    cut at every line, and several tasks read one file.
     """
     if not holds_csv(spark, path):
         raise FileNotFoundError(f"{what} not found at {path}")
-    reader = spark.read.options(**_DIALECT, **_READ_OPTIONS)
+    whole_files = not large or _has_quoted_line_breaks(spark, path)
+    reader = spark.read.options(**_DIALECT, **_READ_OPTIONS, multiLine=whole_files)
     rows = reader.csv(str(path), schema=schema)
     if rows.columns[-1].endswith("\r"):
         return reader.csv(str(path), lineSep="\r\n")
     return rows
 
 
+def records_as_written(text: DataFrame) -> DataFrame:
+    """``is_header`` and ``record_text`` for the header and every row of a table read as text."""
+
+    def field(name: str) -> Column:
+        value = F.coalesce(text[name], F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike('[,"\r\n]'), quoted).otherwise(value)
+
+    header = [(True, ",".join(text.columns))]
+    records = text.select(F.lit(False), F.concat_ws(",", *map(field, text.columns)))
+    schema = "is_header boolean, record_text string"
+    return small_table(text.sparkSession, schema, [] if text.isEmpty() else header).union(records)
+
+
 def with_row_position(rows: DataFrame, name: str = "row_position") -> DataFrame:
     """Number the rows of a table from :func:`read_csv` from 1, as they lie in its files.
 
-    One task reads each file from top to bottom, which gives the order within it. Only one count per
-    file is collected, as many as Spark's own file listing holds.
+    The scan counts the rows of each file split as it parses them, once, into a stored copy. A row's
+    position is that count plus the split's offset, so no row is shuffled.
     """
-    file = F.col("_metadata.file_path").alias("_file")
-    offsets, rows_before = [], 0
-    for path, row_count in sorted(rows.groupBy(file).count().collect()):
-        offsets.append((path, rows_before))
-        rows_before += row_count
-    top_to_bottom = Window.partitionBy("_rows_before").orderBy("_serial")
-    position = F.col("_rows_before") + F.row_number().over(top_to_bottom)
-    return (
-        rows.select("*", file, F.monotonically_increasing_id().alias("_serial"))
-        .join(small_table(rows.sparkSession, "_file string, _rows_before bigint", offsets), "_file")
-        .select(position.alias(name), "*")
-        .drop("_file", "_serial", "_rows_before")
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
+    counted = materialize(
+        rows.select("*", split, F.monotonically_increasing_id().alias("_serial")), "csv-rows"
     )
+    splits = counted.groupBy("_split").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
+    offset = F.sum("rows").over(Window.orderBy("_split")) - F.col("last")
+    offsets = materialize(splits.select("_split", offset.alias("_offset")), "csv-offsets")
+    if offsets.count() <= _MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    position = (F.col("_serial") + F.col("_offset")).alias(name)
+    return counted.join(offsets, "_split").select(position, "*").drop("_split", "_serial", "_offset")
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """A record that goes on in the next line leaves a quote open in its first."""
+    without_quotes = F.replace("value", F.lit('"'))
+    quotes = F.octet_length("value") - F.octet_length(without_quotes)
+    return not spark.read.text(str(path), lineSep="\n").where(quotes % 2 == 1).isEmpty()

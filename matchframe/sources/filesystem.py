@@ -3,10 +3,12 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -16,7 +18,7 @@ def join(folder: str, *names: str) -> str:
 
 def escape_glob(path: str) -> str:
     """A pattern that matches ``path`` and nothing else."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", str(path))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -50,6 +52,28 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().getName() if found else None
 
 
+def file_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the files in ``folder`` that match the glob ``pattern``, hidden ones too."""
+    file_system, location = _locate(spark, join(escape_glob(folder), pattern))
+    found = file_system.globStatus(location) or []
+    return [status.getPath().getName() for status in found if status.isFile()]
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The listing that Spark holds for a file scan, as a table of ``uri`` that stays in the JVM."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toList()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
+def copy_file(spark: SparkSession, source: str, path: str) -> None:
+    """Make a copy of ``source`` appear whole or not at all; fail if ``path`` is already there."""
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    with _drafted(spark, path) as (file_system, draft):
+        copy(*_locate(spark, source), file_system, draft, False, spark._jsc.hadoopConfiguration())
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """The content of a small JSON file."""
     file_system, location = _locate(spark, path)
@@ -67,15 +91,12 @@ def create_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a small file appear whole or not at all; fail if it is already there."""
-    file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another job")
+    with _drafted(spark, path) as (file_system, draft):
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
 
 class TemporaryFolder:
@@ -93,6 +114,16 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+@contextmanager
+def _drafted(spark: SparkSession, path: str) -> Iterator[tuple[JavaObject, JavaObject]]:
+    """A place to write a file, which gets the name ``path`` when the block ends."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    yield file_system, draft
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"{path} was written by another job")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

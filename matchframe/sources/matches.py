@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.schema import COLUMN_TYPES, LINE_KEY, LINEAGE_FIELDS, MATCH_FIELDS
+from matchframe.schema import COLUMN_TYPES, LINE_KEY, LINEAGE_FIELDS, MATCH_FIELDS, MATCH_ORDER
 from matchframe.sources.csv_tables import holds_csv, read_csv, with_row_position, write_csv
 from matchframe.sources.tables import read_parquet
 
 REQUIRED_COLUMNS = ("match_date", "ftr")
 
 _NAMES_BY_HEADER = {field.header: field.name for field in MATCH_FIELDS + LINEAGE_FIELDS}
+_HEADERS_BY_NAME = {name: header for header, name in _NAMES_BY_HEADER.items()} | {"pred": "pred"}
 _PLACE_IN_PARQUET = ("_metadata.file_path", "_metadata.row_index")
 _WHAT = "Cleaned match table"
 
@@ -28,25 +29,34 @@ def export_matches(matches: DataFrame, path: str) -> None:
     write_csv(matches.replace("", None), path, ["match_date", *within_day], columns)
 
 
+def export_under_headers(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Like :func:`export_matches`, for ``columns`` under the headers of a season file."""
+    headed = [F.col(name).alias(_HEADERS_BY_NAME[name]) for name in columns]
+    write_csv(rows.replace("", None), path, MATCH_ORDER, headed)
+
+
 def load_matches(
-    spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_COLUMNS
+    spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_COLUMNS, ordered: bool = True
 ) -> DataFrame:
     """Read a cleaned match table from Parquet or CSV; fail if it or a required column is missing.
 
     A table cleaned from season files has no ``match_id``. It gets one that orders the matches of a
-    day by league, file and line, or by their place in the table if lines were not recorded.
+    day by league, file and line, or by their place in the table if lines were not recorded. A caller
+    that does not need the matches ``ordered`` is spared that.
     """
-    if not holds_csv(spark, path):
-        return _identified(_checked(read_parquet(spark, path, _WHAT), path, required))
-    text = read_csv(spark, path, _WHAT)
-    if not {"match_id", "line_no"} & set(text.columns):
-        text = with_row_position(text, "match_id")
-    return _identified(_checked(_typed(text), path, required))
+    if holds_csv(spark, path):
+        text = read_csv(spark, path, _WHAT, large=True)
+        if ordered and not {"match_id", "line_no"} & set(text.columns):
+            text = with_row_position(text, "match_id")
+        matches = _checked(_typed(text), path, required)
+    else:
+        matches = _checked(read_parquet(spark, path, _WHAT), path, required)
+    return _identified(matches) if ordered else matches
 
 
 def load_export(spark: SparkSession, path: str) -> DataFrame:
     """Read back :func:`export_matches`, with each row's place in the export in ``row_position``."""
-    text = with_row_position(read_csv(spark, path, "Match export"))
+    text = with_row_position(read_csv(spark, path, "Match export", large=True))
     return _checked(_typed(text), path, REQUIRED_COLUMNS)
 
 

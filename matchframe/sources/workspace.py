@@ -4,6 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,10 @@ from matchframe.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
+
+_scoped_copies: ContextVar[list[TemporaryFolder] | None] = ContextVar("copies", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which Spark's own checkpoints use as well.
@@ -40,9 +47,37 @@ def materialize(rows: DataFrame, label: str, partition_by: list[str] | None = No
 
     This cuts the lineage, so a lost executor costs only a reread, and it tells the planner the
     true size of the rows, so it broadcasts them only when they are small. The copy lasts until the
-    application ends.
+    enclosing :func:`scratch_scope` ends, or else the application.
     """
-    return _write(rows, _new_folder(rows, label), partition_by)
+    return _write(rows, _in_scope(_new_folder(rows, label)), partition_by)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the copies that :func:`materialize` makes within the block when it ends."""
+    folders: list[TemporaryFolder] = []
+    token = _scoped_copies.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_copies.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def keeps_only_result(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function write its result, and then remove the copies that it made on the way."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with scratch_scope():
+            rows = job(*args, **kwargs)
+            folder = _new_folder(rows, job.__name__.strip("_"))
+            result = _write(rows, folder)
+        _in_scope(folder)
+        return result
+
+    return run
 
 
 @contextmanager
@@ -69,6 +104,8 @@ def iterate(
         if used is not None:
             used.remove()
         used = folder
+    if used is not None:
+        _in_scope(used)
     return rows
 
 
@@ -82,6 +119,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _in_scope(folder: TemporaryFolder) -> TemporaryFolder:
+    if (folders := _scoped_copies.get()) is not None:
+        folders.append(folder)
+    return folder
+
+
 def _new_folder(rows: DataFrame, label: str) -> TemporaryFolder:
     return TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession), label)
 

@@ -1,6 +1,8 @@
 """Comparing tables, with each other and with DuckDB."""
 
+import contextlib
 import csv
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -18,6 +20,13 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in arrow.columns], strict=True))
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as output:
+        rows.explain(mode)
+    return output.getvalue()
+
+
 def csv_rows(folder: Path) -> list[dict[str, str]]:
     """The rows of a CSV table, read without Spark from its files in name order."""
     rows = []

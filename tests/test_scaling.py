@@ -1,7 +1,5 @@
 """How the work is divided: hot keys are spread out, scans are pruned and shuffles are few."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -13,16 +11,11 @@ from matchframe.operators.blocks import BLOCK, BLOCK_ROWS_SETTING, BLOCKS_PER_PA
 from matchframe.operators.keyed import lookup
 from matchframe.queries.catalog import all_queries
 from tests import samples
+from tests.comparison import plan_of
 
 QUERIES = all_queries()
 
 
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as output:
-        rows.explain(mode)
-    return output.getvalue()
-
-
 @pytest.fixture
 def lopsided(spark) -> DataFrame:
     """90,000 matches of one day, a third of them of one team."""

@@ -7,15 +7,23 @@ from types import SimpleNamespace
 
 import pytest
 
+from matchframe.session import run_together
 from matchframe.sources import stored_table
 from matchframe.sources.commits import CommitFolder
 from matchframe.sources.csv_tables import read_csv, write_csv
 from matchframe.sources.matches import export_matches, load_export, load_matches
 from matchframe.sources.stored_table import StoredTable
 from matchframe.sources.tables import small_table, write_table
-from matchframe.sources.workspace import iterate, materialize, materialized, shared_folder
+from matchframe.sources.workspace import (
+    iterate,
+    keeps_only_result,
+    materialize,
+    materialized,
+    scratch_scope,
+    shared_folder,
+)
 from tests import samples
-from tests.comparison import assert_same_rows, csv_rows
+from tests.comparison import assert_same_rows, csv_rows, plan_of
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
@@ -48,6 +56,20 @@ def test_row_positions_do_not_depend_on_how_the_files_are_split(spark, tmp_path,
     assert_same_rows(numbered.select("row_position", "match_id"), [(n, n) for n in range(1, 201)])
 
 
+def test_one_large_file_is_read_by_several_tasks_and_numbered_without_a_shuffle(
+    spark, tmp_path, configure
+):
+    lines = ["Date,FTHG,FTR,Referee", *[f'2020-01-02,{n},H,"A, ""B"""' for n in range(1, 3001)]]
+    (tmp_path / "all.csv").write_text("\n".join(lines))
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    unordered = load_matches(spark, tmp_path / "all.csv", ordered=False)
+    assert "match_id" not in unordered.columns
+    assert unordered.selectExpr("spark_partition_id()").distinct().count() > 5
+    numbered = load_export(spark, tmp_path / "all.csv").select("row_position", "fthg", "referee")
+    assert " Exchange " not in plan_of(numbered)
+    assert_same_rows(numbered, [(n, n, 'A, "B"') for n in range(1, 3001)])
+
+
 def test_a_loaded_table_can_be_exported_again_under_any_name(spark, tmp_path):
     matches = samples.history(spark, samples.plain_matches(20))
     first, second = tmp_path / "my exports 100%/a", tmp_path / "my exports 100%/b"
@@ -141,6 +163,25 @@ def test_few_changed_rows_are_merged_without_rewriting_a_large_base(table, rows,
     assert_same_rows(table.read(), [("0", -2), *[(str(n), n) for n in range(2, 100)]])
 
 
+def test_a_table_in_buckets_is_changed_and_compacted_alike(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_CHANGE_SETS", 1)
+    StoredTable(spark, tmp_path, ["key"], buckets=4).write(rows(*[(str(n), n) for n in range(8)]))
+    table = StoredTable(spark, tmp_path, ["key"])
+    for value in range(3):
+        table.replace(rows((None, value), ("0", value)), removed=rows(("1", 0)))
+        nearby = dict(table.read(around=rows((None, 0), ("0", 0))).collect())
+        assert nearby[None] == nearby["0"] == value
+        assert len(nearby) < 8
+    assert_same_rows(table.read(), [(None, 2), ("0", 2), *[(str(n), n) for n in range(2, 8)]])
+
+
+def test_the_latest_of_many_commits_is_found(spark, tmp_path):
+    folder = CommitFolder(spark, str(tmp_path))
+    for number in range(1, 12):
+        folder.publish({"n": number}, after=folder.latest())
+        assert (folder.latest().number, folder.latest().record) == (number, {"n": number})
+
+
 def test_a_table_must_exist_and_be_opened_with_its_own_keys(spark, tmp_path, table):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, tmp_path / "other", table.keys).read()
@@ -174,6 +215,20 @@ def test_scoped_and_iterated_copies_are_removed_once_used(spark, rows):
     assert len(list(shared.glob("doubled-*"))) == 1
 
 
+def test_a_job_leaves_only_its_result_and_a_scope_not_even_that(spark, rows):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    @keeps_only_result
+    def tidy_job():
+        (copy,) = run_together(spark, [lambda: materialize(rows(("a", 1)), "on-the-way")])
+        return copy
+
+    with scratch_scope():
+        assert_same_rows(tidy_job(), [("a", 1)])
+        assert not list(shared.glob("on-the-way-*"))
+    assert not list(shared.glob("tidy_job-*"))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
