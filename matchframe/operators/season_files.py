@@ -1,14 +1,16 @@
 """From whole season files to records, each file under its own header and encoding.
 
-``files`` has one row per file, with ``file_path`` and ``file_bytes``. ``leagues`` gives the
-``league_name`` of each ``folder``. Spark's CSV reader is no help here: it applies one header and
-one encoding to all files, and cannot tell a line that is too wide from one that is too short.
+``files`` has a row per file, with ``file_path`` and ``file_bytes``, and may list a file once more
+without bytes. ``leagues`` gives the ``league_name`` of each ``folder``. Spark's CSV reader is no
+help here: it applies one header and one encoding to all files, and cannot tell a line that is too
+wide from one that is too short.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.parsing import evaluated_once, split_fields, text_or_null
+from matchframe.functions.results import named
 from matchframe.operators.cleaning import STUDY_PERIOD, Period, judge, kept
 from matchframe.schema import MATCH_COLUMNS, MATCH_HEADERS, RECORD_COLUMNS
 from matchframe.sources.workspace import materialize
@@ -35,21 +37,24 @@ def season_files(files: DataFrame, leagues: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(files: DataFrame, leagues: DataFrame) -> DataFrame:
+def data_lines(files: DataFrame, leagues: DataFrame, **from_header: Column) -> DataFrame:
     """One row per non-blank line below a header, split into ``fields``.
 
     Each row has :data:`FILE_FACTS`, the file's ``header``, ``line_no`` (counting all lines from 1),
     ``line_text`` and ``line_width``. A file without such a line has one row in which they are null.
+    Further columns ``from_header`` are worked out once for many lines.
     """
     chunks = _chunks(_with_header(_decoded(season_files(files, leagues))))
     return (
         chunks.hint("rebalance")
+        .select("*", *named(from_header))
         .select("*", F.posexplode_outer("chunk").alias("offset", "line_text"))
         .where(F.col("line_text").isNull() | F.col("line_text").rlike(_NOT_BLANK))
         .select(
             *FILE_FACTS,
             "header",
             "places",
+            *from_header,
             (F.col("first_line_no") + F.col("offset")).cast("bigint").alias("line_no"),
             "line_text",
             evaluated_once(split_fields(F.col("line_text"))).alias("fields"),
@@ -93,19 +98,24 @@ def file_status() -> Column:
     return F.when(F.col("rows_read") > 0, "loaded").when(F.col("rows_read") == 0, "skipped")
 
 
-def line_counts() -> list[Column]:
-    """Aggregates of :func:`data_lines`: how many were loaded and how many dropped."""
-    return [
+def line_counts(lines: DataFrame, *more: Column) -> DataFrame:
+    """Each file's :data:`FILE_FACTS`, its lines loaded and dropped, and ``more`` aggregates."""
+    is_utf8 = F.bool_and(F.col("encoding") == "utf-8")
+    return lines.groupBy("file_path", "league_name", "source_file").agg(
+        F.when(is_utf8, "utf-8").otherwise("latin-1").alias("encoding"),
+        F.max("header_width").alias("header_width"),
         F.count_if(is_record()).alias("rows_read"),
         F.count_if(is_too_wide()).alias("rows_too_wide"),
-    ]
+        *more,
+    )
 
 
 def file_row_counts(files: DataFrame, leagues: DataFrame) -> DataFrame:
     """Account for every delivered file: ignored, skipped or loaded, and with how many rows."""
-    counts = data_lines(files, leagues).groupBy(*FILE_FACTS).agg(*line_counts())
+    counts = line_counts(data_lines(files, leagues))
     return (
         files.select("file_path")
+        .distinct()
         .join(counts, "file_path", "left")
         .select(
             "file_path",

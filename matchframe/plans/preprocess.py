@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators import cleaning, season_files
 from matchframe.operators.cleaning import KEPT, REMOVAL_RULES, STUDY_PERIOD, Period
+from matchframe.operators.odds import season_odds
 from matchframe.operators.season_files import FILE_FACTS
 from matchframe.schema import MATCH_COLUMNS
 from matchframe.session import run_together
@@ -22,6 +23,7 @@ from matchframe.sources.workspace import materialized
 log = logging.getLogger(__name__)
 
 MATCHES = "matches"
+QUOTES = "quotes"
 FILE_REPORT = "file_report"
 LEAGUE_REPORT = "league_report"
 RULE_REPORT = "rule_report"
@@ -82,6 +84,13 @@ def preprocess(
     return summary
 
 
+def load_odds(
+    files: DataFrame, leagues: DataFrame, output_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """Write, and return, the Parquet table ``quotes``, which joins to ``matches`` by file line."""
+    return write_table(season_odds(files, leagues, period), filesystem.join(output_dir, QUOTES))
+
+
 def write_without_empty_columns(
     staged: DataFrame, output_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
@@ -107,11 +116,8 @@ def _judged_lines(files: DataFrame, leagues: DataFrame, period: Period) -> DataF
 
 
 def _file_counts(lines: DataFrame) -> DataFrame:
-    return (
-        lines.groupBy(*FILE_FACTS)
-        .agg(*season_files.line_counts(), *cleaning.verdict_counts())
-        .withColumn("status", season_files.file_status())
-    )
+    counts = season_files.line_counts(lines, *cleaning.verdict_counts())
+    return counts.withColumn("status", season_files.file_status())
 
 
 def _league_counts(per_file: DataFrame, leagues: DataFrame) -> DataFrame:

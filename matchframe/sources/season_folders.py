@@ -1,47 +1,93 @@
-"""League folders of season files on a file system, as a table with one row per file."""
+"""League folders of season files on a file system, as ``file_path`` and ``file_bytes``.
 
-from urllib.parse import unquote, urlsplit
+Spark's file sources pass over every name that starts with ``_`` or ``.``. Such files are looked up
+on the file system itself and read from copies under names that Spark accepts.
+"""
+
+import posixpath
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchframe.session import run_together
 from matchframe.sources import filesystem
 from matchframe.sources.tables import STREAM_OPTIONS, small_table
+from matchframe.sources.workspace import shared_folder
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "ignoreCorruptFiles": True}
+# Without the recursive lookup, a subfolder named like a partition would hide the files beside it.
+_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+_COPY_MARK = "copy"
+
 
+@dataclass(frozen=True)
+class SeasonFolders:
+    """The CSV files that lie directly in ``folders`` under ``root``; paths are relative to it."""
 
-def read_season_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The CSV files under ``root``: ``file_path``, relative to it, and ``file_bytes``.
+    spark: SparkSession
+    root: str
+    folders: Sequence[str]
 
-    Spark's scan passes over empty and unreadable files. They are put back from its file listing,
-    without any bytes, so that the cleaning job can report them.
-    """
-    filesystem.require(spark, root, "Season file folder")
-    scan = spark.read.format("binaryFile").options(**_OPTIONS).load(filesystem.escape_glob(root))
-    prefix = _prefix(spark, root)
-    paths = [[unquote(urlsplit(uri).path).removeprefix(prefix)] for uri in scan.inputFiles()]
-    return (
-        small_table(spark, "file_path string", paths)
-        .join(scan.select(*_file_columns(prefix)), "file_path", "left")
-        .withColumn("file_bytes", F.coalesce("file_bytes", F.lit(b"")))
-    )
+    @classmethod
+    def of(cls, leagues: DataFrame, root: str) -> "SeasonFolders":
+        """The folders of the configured leagues; fail if ``root`` is missing."""
+        filesystem.require(leagues.sparkSession, root, "Season file folder")
+        folders = sorted({row["folder"] for row in leagues.select("folder").collect()})
+        return cls(leagues.sparkSession, str(root), folders)
 
+    def read(self) -> DataFrame:
+        """A row with the bytes of each readable file, and a row without any for every file.
 
-def stream_season_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The CSV files under ``root`` as they arrive, however old their modification time."""
-    filesystem.require(spark, root, "Season file folder")
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    scan = reader.options(**_OPTIONS, **STREAM_OPTIONS).load(str(root))
-    return scan.select(*_file_columns(_prefix(spark, root)))
+        Spark's scan gives nothing for an empty or unreadable file. The second row, which comes from
+        the listing, lets the cleaning job report those without joining anything to the contents.
+        """
+        copies = filesystem.TemporaryFolder(self.spark, shared_folder(self.spark), "renamed").path
+        self.copy_hidden_files(copies)
+        parts = [small_table(self.spark, "file_path string, file_bytes binary")]
+        reader = self.spark.read.format("binaryFile").options(**_OPTIONS, ignoreCorruptFiles=True)
+        for root in (self.root, copies):
+            paths = [filesystem.join(root, folder) for folder in self.folders]
+            if present := [path for path in paths if filesystem.exists(self.spark, path)]:
+                scan = reader.load([filesystem.escape_glob(path) for path in present])
+                listing = filesystem.scanned_files(scan)
+                parts.append(self._files(scan, root, "_metadata.file_path", F.col("content")))
+                parts.append(self._files(listing, root, "uri", F.lit(b"")))
+        return reduce(DataFrame.union, parts)
 
+    def stream(self, copies: str) -> DataFrame:
+        """The files as they arrive, however old; a read error fails the batch, to be retried.
 
-def _prefix(spark: SparkSession, root: str) -> str:
-    return filesystem.absolute_path(spark, root).rstrip("/") + "/"
+        Files with hidden names arrive when :meth:`copy_hidden_files` has put them into ``copies``.
+        """
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        reader = reader.options(**_OPTIONS, **STREAM_OPTIONS)
+        any_folder = "{" + ",".join(map(filesystem.escape_glob, self.folders)) + "}"
+        parts = []
+        for root in (self.root, copies):
+            scan = reader.load(filesystem.join(filesystem.escape_glob(root), any_folder, "*.csv"))
+            parts.append(self._files(scan, root, "_metadata.file_path", F.col("content")))
+        return reduce(DataFrame.union, parts)
 
+    def copy_hidden_files(self, copies: str) -> None:
+        """Copy the files that Spark would pass over into ``copies``, unless they are there."""
+        waiting = []
+        for folder in self.folders:
+            source, target = filesystem.join(self.root, folder), filesystem.join(copies, folder)
+            for name in filesystem.file_names(self.spark, source, "[._]*.csv"):
+                paths = filesystem.join(source, name), filesystem.join(target, _COPY_MARK + name)
+                if not filesystem.exists(self.spark, paths[1]):
+                    waiting.append(partial(filesystem.copy_file, self.spark, *paths))
+        run_together(self.spark, waiting)
 
-def _file_columns(prefix: str) -> list[Column]:
-    without_scheme = F.regexp_replace("path", "^[^:/]+:(//[^/]*)?", "")
-    relative = F.substr(without_scheme, F.lit(len(prefix) + 1))
-    return [relative.alias("file_path"), F.col("content").alias("file_bytes")]
+    def _files(self, rows: DataFrame, root: str, uri: str, content: Column) -> DataFrame:
+        """The filter reads file metadata alone, so that Spark opens no file in a subfolder."""
+        prefix = posixpath.join(filesystem.absolute_path(self.spark, root), "")
+        encoded = F.replace(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
+        path = F.substr(F.url_decode(encoded), F.lit(len(prefix) + 1))
+        rows = rows.where(F.regexp_replace(path, r"/[^/]*\z", "").isin(*self.folders))
+        if root != self.root:
+            path = F.regexp_replace(path, rf"/{_COPY_MARK}(?=[^/]*\z)", "/")
+        return rows.select(path.alias("file_path"), content.alias("file_bytes"))

@@ -1,12 +1,19 @@
 """Cleaning season files as they arrive."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from matchframe.operators.season_files import cleaned_records
 from matchframe.schema import CLEANED_RECORD_SCHEMA
+from matchframe.sources import filesystem
+from matchframe.sources.season_folders import SeasonFolders
 from matchframe.streaming import sinks
 
+RENAMED_FILES = "renamed_files"
+HIDDEN_FILE_POLL_SECONDS = 10
+
 
 def start_ingest(
     files: DataFrame, leagues: DataFrame, output_dir: str, interval: str | None = None
@@ -15,6 +22,29 @@ def start_ingest(
     return sinks.append_rows(cleaned_records(files, leagues), output_dir, interval)
 
 
+def follow_folders(
+    root: str,
+    leagues: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    poll_seconds: float = HIDDEN_FILE_POLL_SECONDS,
+) -> Iterator[StreamingQuery]:
+    """Ingest the league folders under ``root``, yielding the stream after each poll until it ends.
+
+    A poll hands the stream the new files whose names Spark would pass over. Closing the iterator
+    stops the stream.
+    """
+    folders, copies = SeasonFolders.of(leagues, root), filesystem.join(output_dir, RENAMED_FILES)
+    folders.copy_hidden_files(copies)
+    stream = start_ingest(folders.stream(copies), leagues, output_dir, interval)
+    try:
+        while not stream.awaitTermination(poll_seconds):
+            folders.copy_hidden_files(copies)
+            yield stream
+    finally:
+        stream.stop()
+
+
 def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
     """The matches ingested so far."""
     return sinks.appended_rows(spark, output_dir, CLEANED_RECORD_SCHEMA)

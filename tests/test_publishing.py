@@ -8,7 +8,7 @@ from matchframe.plans.preprocess import NoSeasonFilesError, preprocess, write_wi
 from matchframe.plans.quarantine import quarantine_inconsistent_matches
 from matchframe.queries import ingest
 from matchframe.queries.reports import PUBLISH_LEAGUE_REPORTS_SQL
-from matchframe.sources.season_folders import read_season_folders
+from matchframe.sources.season_folders import SeasonFolders
 from matchframe.sources.tables import history_path, read_table
 from tests import brute_force, samples
 from tests.comparison import assert_matches_sql, assert_same_rows, csv_rows
@@ -74,7 +74,7 @@ def test_folders_on_disk_are_cleaned_like_a_table_of_files(spark, leagues, tmp_p
     for file in delivered:
         (root / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
         (root / file["file_path"]).write_bytes(file["file_bytes"])
-    summary = preprocess(read_season_folders(spark, str(root)), leagues, tmp_path / "out")
+    summary = preprocess(SeasonFolders.of(leagues, root).read(), leagues, tmp_path / "out")
 
     expected = brute_force.cleaned_matches(delivered, samples.LEAGUES)
     assert_same_rows(
