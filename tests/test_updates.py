@@ -1,16 +1,25 @@
 """Loads and corrections: they write only what changes, and survive stops and repeats."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from matchframe.operators.features import build_features
-from matchframe.operators.feed import affected_with_history, current_messages
-from matchframe.plans.corrections import CorrectedMatches, StoredFeatures, YearlyReports
+from matchframe.operators.feed import affected_with_history
+from matchframe.plans.corrections import (
+    CorrectedMatches,
+    StoredFeatures,
+    YearlyReports,
+    refreshed_figures,
+)
 from matchframe.plans.loads import CurrentMatches, MatchesByFile
+from matchframe.queries.features import FEATURE_TABLE_SQL
+from matchframe.queries.updates import MERGE_RESULT_FEED_SQL, REFRESH_REPORTS_SQL
 from matchframe.sources.matches import export_matches, load_matches
+from matchframe.sources.tables import read_history, read_table
 from tests import samples
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 from tests.samples import match, message
 
 HISTORY = [
@@ -146,8 +155,9 @@ def test_a_refresh_rewrites_only_the_league_years_it_touches(spark, tmp_path, hi
         job.refresh(history, moved)
         figures = job.table.read().select("season_year", "matches", "is_refreshed")
         assert_same_rows(figures, [(2020, 2, False), (2022, 2, True)])
-    written = spark.read.parquet(job.table.folders_in_use()[-1])
+    written, repeated = map(spark.read.parquet, job.table.folders_in_use()[1:])
     assert {row["season_year"] for row in written.collect()} == {2021, 2022}
+    assert repeated.isEmpty()
 
 
 @pytest.fixture
@@ -177,8 +187,58 @@ def test_refreshed_features_equal_a_full_rebuild(spark, tmp_path, feed, two_circ
     assert_same_rows(job.table.read(), rebuilt)
 
 
-def test_teams_that_no_correction_reaches_are_not_recomputed(spark, feed, two_circles):
-    messages = current_messages(feed(message(1, 1, two_circles[120], fthg=9)))
-    recomputed = affected_with_history(samples.history(spark, two_circles), messages).collect()
-    assert max(row["match_id"] for row in recomputed) <= 200
-    assert min(row["match_id"] for row in recomputed if row["is_affected"]) == 121
+def recomputed_for(spark, matches: list[dict], changed: dict) -> dict[int, bool]:
+    rows = affected_with_history(samples.history(spark, matches), samples.history(spark, [changed]))
+    return dict(rows.select("match_id", "is_affected").collect())
+
+
+def test_teams_that_no_correction_reaches_are_not_recomputed(spark, two_circles):
+    recomputed = recomputed_for(spark, two_circles, two_circles[120])
+    assert max(recomputed) <= 200
+    assert min(match_id for match_id, is_affected in recomputed.items() if is_affected) == 121
+
+
+def test_a_longer_old_history_does_not_enlarge_the_recomputed_set(spark):
+    matches = samples.plain_matches(2_000)
+    recomputed = recomputed_for(spark, matches, matches[-10])
+    assert recomputed == recomputed_for(spark, matches[-400:], matches[-10])
+    assert len(recomputed) < 120
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_a_feed_in_two_parts_gives_the_tables_of_one_pass(spark, tmp_path, awkward_data, order):
+    history, feed = read_history(spark, awkward_data), read_table(spark, awkward_data, "result_feed")
+    statements = {
+        YearlyReports(spark, tmp_path): REFRESH_REPORTS_SQL,
+        StoredFeatures(spark, tmp_path): (
+            f"WITH merged AS ({MERGE_RESULT_FEED_SQL}) "
+            f"SELECT * FROM ({FEATURE_TABLE_SQL.replace('match_history', 'merged')})"
+        ),
+    }
+    for job, statement in statements.items():
+        job.store(history)
+        for part in order:
+            job.refresh(history, feed.where(f"message_id % 2 = {part}"))
+        assert_matches_sql(job.table.read(), awkward_data, statement)
+
+
+def test_a_stopped_refresh_leaves_no_trace(spark, tmp_path, history, feed, stop_before_commit):
+    job = YearlyReports(spark, tmp_path)
+    job.store(history)
+    job.refresh(history, feed(message(1, 1, HISTORY[0], fthg=4)))
+    with stop_before_commit("report"):
+        job.refresh(history, feed(message(2, 2, HISTORY[0], is_void=True)))
+    job.refresh(history, feed())
+    job.refresh(history, feed(message(3, 1, HISTORY[1], fthg=6)))
+    figures = job.table.read().where("is_refreshed").select("season_year", "avg_home_goals")
+    assert_same_rows(figures, [(2020, 5.0)])
+
+
+def test_the_touched_league_years_are_filtered_in_the_scan(spark, awkward_data):
+    history, feed = read_history(spark, awkward_data), read_table(spark, awkward_data, "result_feed")
+    plan = plan_of(refreshed_figures(history, feed, [("North", 2021)]), "formatted")
+    history_scans = re.findall(r"match_history.parquet]\nPushedFilters: .*", plan)
+    assert history_scans
+    for pushed in history_scans:
+        assert "EqualTo(league_name,North)" in pushed
+        assert "GreaterThanOrEqual(match_date,2021-01-01)" in pushed
