@@ -96,15 +96,17 @@ class KeyBlocks:
         return located
 
 
-def plan_blocks(rows: DataFrame, match_count: int, *key_sets: Sequence[str]) -> list[KeyBlocks]:
+def plan_blocks(
+    rows: DataFrame, match_count: int, *key_sets: Sequence[str], min_blocks: int = 1
+) -> list[KeyBlocks]:
     """Find the hot keys of ``rows`` and cut their histories, for several choices of key at once.
 
     ``match_count`` is the size of the table that the rows come from, which no key's history
-    exceeds. Parquet knows it without a scan.
+    exceeds. Parquet knows it without a scan. Blocks grow only once the table fills ``min_blocks``.
     """
     spark = rows.sparkSession
     min_block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    most_blocks = BLOCKS_PER_PARTITION * shuffle_partitions(spark)
+    most_blocks = max(min_blocks, BLOCKS_PER_PARTITION * shuffle_partitions(spark))
     block_rows = max(min_block_rows, match_count // most_blocks, 2 * LEAD_IN)
     plans = [KeyBlocks(keys) for keys in key_sets]
     if match_count <= block_rows:

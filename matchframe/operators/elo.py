@@ -2,15 +2,16 @@
 
 Leagues are replayed side by side, but within one every match depends on earlier ones. So a long
 league is replayed in steps, each a stretch of time that starts from the stored ratings of the step
-before. A step is normally one block, which is what one task can take. For a very long league the
-steps are kept few, and each is shared between tasks by the groups of teams that meet during it.
+before. Within so short a time the league falls apart into groups of teams that do not meet each
+other, such as its divisions, and these are replayed by different tasks.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from matchframe.sources.workspace import iterate, materialize
 START_RATING, MAX_GAIN, SCALE = 1500.0, 20.0, 400.0
 # The most steps that run one after another. Over twenty years, each is then about a fortnight.
 MAX_STEPS = 512
+# A league with this share of a large table is cut into that many steps.
+HOT_LEAGUE_SHARE = 0.1
 
 _SCHEMA = "league_name string, team string, played bigint, rating double, peak_rating double"
 
@@ -40,20 +43,22 @@ def elo_ratings(matches: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
         HOME.score().alias("score"),
         F.col("league_name").alias("group"),
     )
-    (blocks,) = plan_blocks(results, matches.count(), ["league_name"])
+    min_blocks = math.ceil(max_steps / HOT_LEAGUE_SHARE)
+    (blocks,) = plan_blocks(results, matches.count(), ["league_name"], min_blocks=min_blocks)
     if blocks.cuts is None:
         return _replay(results)
 
+    short_leagues, long_leagues = blocks.cold_and_hot(results)
     blocks_per_step = math.ceil((blocks.last_block + 1) / max_steps)
-    steps = blocks.numbered(results).withColumn("step", F.floor(F.col(BLOCK) / blocks_per_step))
-    if blocks_per_step > 1:
-        steps = _in_independent_groups(steps)
+    steps = blocks.numbered(long_leagues).withColumn("step", F.floor(F.col(BLOCK) / blocks_per_step))
+    steps = _in_independent_groups(steps).hint("rebalance", "step")
     steps = materialize(steps, "elo-steps", partition_by=["step"])
     first, *later = (
         steps.where(F.col("step") == step)
         for step in range(blocks.last_block // blocks_per_step + 1)
     )
-    return iterate(_replay(first), [partial(_replay, step) for step in later], "elo-ratings")
+    stepped = iterate(_replay(first), [partial(_replay, step) for step in later], "elo-ratings")
+    return _replay(short_leagues).unionByName(stepped)
 
 
 def _in_independent_groups(steps: DataFrame) -> DataFrame:
@@ -89,31 +94,39 @@ def _play(results: DataFrame) -> DataFrame:
     """Stream each group's matches through a task, which holds only the teams in memory."""
 
     def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        teams: dict[tuple[str, str], SimpleNamespace] = {}
-
-        def standing(league: str, name: str, rating: float) -> SimpleNamespace:
-            if (league, name) not in teams:
-                teams[league, name] = SimpleNamespace(
-                    league_name=league, team=name, played=0, rating=rating, peak_rating=-math.inf
-                )
-            return teams[league, name]
+        numbers: dict[tuple[str, str], int] = {}
+        played, ratings, peaks = [], [], []
+
+        def numbered(matches: pd.DataFrame, venue: str) -> list[int]:
+            """Each match's team at the venue as a number; new teams enter with their rating."""
+            key = ["league_name", f"{venue}_team"]
+            teams, found = matches[[*key, f"{venue}_rating"]].drop_duplicates(key), []
+            for league, name, rating in teams.itertuples(index=False):
+                found.append(numbers.setdefault((league, name), len(numbers)))
+                if found[-1] == len(ratings):
+                    played.append(0)
+                    ratings.append(rating)
+                    peaks.append(-math.inf)
+            return np.take(found, matches.groupby(key, sort=False).ngroup()).tolist()
 
         for batch in batches:
-            columns = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
-            for league, home, away, home_rating, away_rating, score in zip(*columns, strict=True):
-                host = standing(league, home, home_rating)
-                visitor = standing(league, away, away_rating)
-                gain = MAX_GAIN * (score - 1 / (1 + 10 ** ((visitor.rating - host.rating) / SCALE)))
+            matches = batch.to_pandas(types_mapper=pd.ArrowDtype)
+            sides = numbered(matches, "home"), numbered(matches, "away")
+            for host, visitor, score in zip(*sides, batch["score"].to_numpy().tolist(), strict=True):
+                lead = ratings[host] - ratings[visitor]
+                gain = MAX_GAIN * (score - 1 / (1 + 10 ** (-lead / SCALE)))
                 for team, change in ((host, gain), (visitor, -gain)):
-                    team.played += 1
-                    team.rating += change
-                    team.peak_rating = max(team.peak_rating, team.rating)
-        if teams:
-            yield pa.RecordBatch.from_pylist([vars(team) for team in teams.values()])
+                    played[team] += 1
+                    ratings[team] += change
+                    peaks[team] = max(peaks[team], ratings[team])
+        if numbers:
+            columns = [*zip(*numbers, strict=True), played, ratings, peaks]
+            yield pa.record_batch(columns, names=[*TEAM_KEY, "played", "rating", "peak_rating"])
 
-    return (
-        results.repartition("group")
-        .sortWithinPartitions(*MATCH_ORDER)
-        .select("league_name", "home_team", "away_team", "home_rating", "away_rating", "score")
-        .mapInArrow(play, _SCHEMA)
-    )
+    columns = ["league_name", "home_team", "away_team", "home_rating", "away_rating", "score"]
+    return _dealt(results).select(*columns).mapInArrow(play, _SCHEMA)
+
+
+def _dealt(results: DataFrame) -> DataFrame:
+    """Each group's matches in one task, in the order of play."""
+    return results.repartition("group").sortWithinPartitions(*MATCH_ORDER)

@@ -46,6 +46,23 @@ def test_a_step_of_several_blocks_is_shared_by_the_groups_that_meet_in_it(spark,
     assert_same_rows(rated, brute_force.elo_ratings(rows + cup_ties))
 
 
+def test_each_step_of_a_long_league_runs_on_several_tasks(spark, configure, monkeypatch):
+    configure({BLOCK_ROWS_SETTING: "250", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    busy_tasks, deal = [], elo._dealt
+
+    def counting(results):
+        busy_tasks.append(deal(results).selectExpr("spark_partition_id()").distinct().count())
+        return deal(results)
+
+    monkeypatch.setattr(elo, "_dealt", counting)
+    rows = [m for number in range(8) for m in samples.closed_circle(120, number)]
+    assert_same_rows(elo.elo_ratings(samples.history(spark, rows)), brute_force.elo_ratings(rows))
+    *steps, other_leagues = busy_tasks
+    assert len(steps) > 2
+    assert min(steps) > 2
+    assert other_leagues == 0
+
+
 def test_large_seasons_are_rated_by_joins_with_the_same_result(spark):
     rows = [*samples.awkward_matches(), match(10**7, "2020-01-01", "Ash", "Elm", fthg=-1)]
     rated = ratings.attack_defence_ratings(samples.history(spark, rows), matches_per_task=80)
