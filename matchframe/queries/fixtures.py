@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.operators import fixtures
 from matchframe.operators.fixtures import Snapshots
 from matchframe.operators.form import FORM_MEASURES, SHORT_FORM
-from matchframe.operators.head_to_head import H2H_COLUMNS, recent_records, with_recent_record
+from matchframe.operators.head_to_head import (
+    H2H_COLUMNS,
+    recent_records,
+    requested_meetings,
+    with_recent_record,
+)
 from matchframe.queries.features import TEAM_SNAPSHOTS_SQL, recent_meetings_sql
 from matchframe.sources.tables import read_history, read_table
 
@@ -58,8 +63,8 @@ FROM ({_RESOLVED_SQL}) WHERE home.team IS NULL OR away.team IS NULL
 
 def h2h_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fixture's record over its teams' five latest meetings, as the requested host sees it."""
-    records = recent_records(read_history(spark, data_dir))
     requests = read_table(spark, data_dir, "fixtures")
+    records = recent_records(requested_meetings(read_history(spark, data_dir), requests))
     return with_recent_record(requests, records).select("fixture_id", *H2H_COLUMNS)
 
 
@@ -69,7 +74,8 @@ H2H_LATEST_SQL = recent_meetings_sql("fixtures", "fixture_id")
 def fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input row for every fixture that can be scored."""
     history, requests = read_history(spark, data_dir), read_table(spark, data_dir, "fixtures")
-    return fixtures.fixture_features(requests, Snapshots.take(history), recent_records(history))
+    records = recent_records(requested_meetings(history, requests))
+    return fixtures.fixture_features(requests, Snapshots.take(history), records)
 
 
 FIXTURE_FEATURES_SQL = f"""

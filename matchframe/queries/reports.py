@@ -1,6 +1,7 @@
 """League reports and the tables behind their charts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchframe.operators import charts, league_profiles, reports
 from matchframe.plans import publish
@@ -216,7 +217,7 @@ _SEASON_LABEL_SQL = "right(season_year::TEXT, 2) || '/' || right((season_year +
 
 def goals_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled points of each league's line of mean total goals."""
-    return charts.avg_goals_trend(avg_goals(spark, data_dir))
+    return _in_drawing_order(charts.avg_goals_trend(avg_goals(spark, data_dir)))
 
 
 GOALS_TREND_SQL = f"""
@@ -228,7 +229,7 @@ FROM ({AVG_GOALS_SQL})
 
 def goals_home_away_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled points of each league's lines of mean home goals and mean away goals."""
-    return charts.avg_goals_home_away(avg_goals(spark, data_dir))
+    return _in_drawing_order(charts.avg_goals_home_away(avg_goals(spark, data_dir)))
 
 
 GOALS_HOME_AWAY_SERIES_SQL = f"""
@@ -327,3 +328,7 @@ UNION ALL SELECT 'avg_goals_home_away', * FROM ({GOALS_HOME_AWAY_SERIES_SQL})
 UNION ALL SELECT 'home_advantage', * FROM ({HOME_ADV_RANKING_SQL})
 UNION ALL SELECT 'top_winrate_top10', * FROM ({TOP10_WINRATE_SQL})
 """
+
+
+def _in_drawing_order(points: DataFrame) -> DataFrame:
+    return points.orderBy("league_name", "series", F.col("item").cast("int"))

@@ -1,5 +1,7 @@
 """Answering fixture requests as they arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,10 +23,11 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append one answer, or one rejection, per request to a table.
 
-    The bundle is loaded and checked, and ``history`` reduced to the pairs' records, once before
-    the stream starts.
+    The bundle is loaded and checked, its snapshots are resolved by name, and ``history`` is
+    reduced to the pairs' records, once before the stream starts.
     """
     bundle = load_bundle(requests.sparkSession, bundle_path)
+    bundle = replace(bundle, snapshots=bundle.snapshots.resolved())
     records = None if history is None else materialize(recent_records(history), "pair-records")
     answers = score(requests, bundle, records).drop("home_team", "away_team")
     return sinks.append_rows(answers, output_dir, interval)

@@ -16,6 +16,10 @@ from matchframe.sources.stored_table import StoredTable
 TABLE = "table"
 CHECKPOINT = "checkpoint"
 
+# Into how many buckets a new stream divides its stored state. A batch reads only those of its keys.
+STATE_BUCKETS_SETTING = "spark.matchframe.stateBuckets"
+DEFAULT_STATE_BUCKETS = 32
+
 
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
     """Start a stream with its checkpoint in ``output_dir``."""
@@ -51,22 +55,32 @@ def current_table(spark: SparkSession, output_dir: str, keys: Sequence[str]) ->
     return StoredTable(spark, filesystem.join(output_dir, TABLE), keys)
 
 
+def state_table(
+    spark: SparkSession, output_dir: str, keys: Sequence[str], name: str = TABLE
+) -> StoredTable:
+    """A table in which every batch looks its own keys up."""
+    buckets = int(spark.conf.get(STATE_BUCKETS_SETTING, str(DEFAULT_STATE_BUCKETS)))
+    return StoredTable(spark, filesystem.join(output_dir, name), keys, buckets)
+
+
 def fold_batches(
     rows: DataFrame,
     updated: Callable[[DataFrame, DataFrame | None], DataFrame],
-    keys: Sequence[str],
+    keys_of: Callable[[DataFrame], DataFrame],
     output_dir: str,
     interval: str | None,
 ) -> StreamingQuery:
     """Keep a table current: ``updated(batch, stored rows)`` gives the rows that a batch changes.
 
+    ``keys_of(batch)`` gives the table's key columns for the rows that the batch may change.
     The table is the stream's only state. So no watermark drops a late row, and a hot key is
     reduced in every task before it is merged. A batch that is replayed after a stop is skipped.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        table = current_table(batch.sparkSession, output_dir, keys)
+        keys = keys_of(batch)
+        table = state_table(batch.sparkSession, output_dir, keys.columns)
         if not table.has_batch(batch_id):
-            table.upsert(updated(batch, table.read() if table.exists() else None), batch_id)
+            table.upsert(updated(batch, table.read(keys) if table.exists() else None), batch_id)
 
     return start(rows.writeStream.foreachBatch(fold), output_dir, interval)

@@ -6,6 +6,7 @@ Each gives the same table for any order and batching of the matches, however lat
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from matchframe.functions.results import named, per_side, team_pair
 from matchframe.operators.form import FORM_KEY, current_form
 from matchframe.operators.head_to_head import PAIR_KEY, current_records
 from matchframe.operators.reports import home_advantage_points, yearly_report
@@ -47,7 +48,7 @@ def start_team_form(
 ) -> StreamingQuery:
     """Keep every team's home and away form current."""
     results = matches.select(*_MEETING_COLUMNS, "fthg", "ftag")
-    return sinks.fold_batches(results, current_form, FORM_KEY, output_dir, interval)
+    return sinks.fold_batches(results, current_form, _teams_and_venues, output_dir, interval)
 
 
 def read_team_form(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -60,9 +61,17 @@ def start_head_to_head(
 ) -> StreamingQuery:
     """Keep every pair's record over its five latest meetings current."""
     meetings = matches.select(*_MEETING_COLUMNS)
-    return sinks.fold_batches(meetings, current_records, PAIR_KEY, output_dir, interval)
+    return sinks.fold_batches(meetings, current_records, _pairs, output_dir, interval)
 
 
 def read_head_to_head(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored record per pair."""
     return sinks.current_table(spark, output_dir, PAIR_KEY).read().drop("recent")
+
+
+def _teams_and_venues(matches: DataFrame) -> DataFrame:
+    return matches.select(per_side()).select(*FORM_KEY)
+
+
+def _pairs(matches: DataFrame) -> DataFrame:
+    return matches.select(*named(team_pair()))

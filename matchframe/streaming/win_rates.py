@@ -8,7 +8,6 @@ from matchframe.operators.feed import current_messages, mentioned, standing
 from matchframe.operators.keyed import lookup
 from matchframe.operators.reports import summed_win_counts, win_counts, with_win_rate
 from matchframe.schema import TEAM_KEY
-from matchframe.sources import filesystem
 from matchframe.sources.stored_table import StoredTable
 from matchframe.sources.workspace import cached
 from matchframe.streaming import sinks
@@ -33,7 +32,7 @@ def read_win_rates(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def message_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """The stored message in force for each match, void ones included."""
-    return StoredTable(spark, filesystem.join(output_dir, MESSAGES), ["match_id"])
+    return sinks.state_table(spark, output_dir, ["match_id"], MESSAGES)
 
 
 def apply_messages(batch: DataFrame, batch_id: int, output_dir: str) -> None:
@@ -43,13 +42,13 @@ def apply_messages(batch: DataFrame, batch_id: int, output_dir: str) -> None:
     stop between the two writes, the replayed batch skips the rates and completes the messages.
     """
     spark = batch.sparkSession
-    rates = sinks.current_table(spark, output_dir, TEAM_KEY)
+    rates = sinks.state_table(spark, output_dir, TEAM_KEY)
     messages = message_table(spark, output_dir)
     if messages.has_batch(batch_id):
         return
     earlier = batch.where(F.lit(False))
     if messages.exists():
-        earlier = mentioned(messages.read(), batch.select("match_id").distinct())
+        earlier = mentioned(messages.read(batch), batch.select("match_id").distinct())
     with cached(current_messages(batch.unionByName(earlier))) as in_force:
         if not rates.has_batch(batch_id):
             given = win_counts(standing(in_force))
@@ -64,6 +63,6 @@ def _adjust(rates: StoredTable, changes: DataFrame, batch_id: int) -> None:
         return
     with cached(changes):
         teams = changes.select(*TEAM_KEY).distinct()
-        stored = lookup(rates.read(), teams, TEAM_KEY, "left_semi").select(*changes.columns)
+        stored = lookup(rates.read(teams), teams, TEAM_KEY, "left_semi").select(*changes.columns)
         totals = summed_win_counts(stored.unionByName(changes))
         rates.replace(with_win_rate(totals, min_games=1), removed=teams, batch_id=batch_id)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from matchframe.queries import streams
-from matchframe.sources.season_folders import stream_season_folders
+from matchframe.sources.season_folders import SeasonFolders
 from matchframe.sources.tables import stream_table
 from matchframe.streaming import ingest, summaries, win_rates
 from tests import brute_force, samples
@@ -75,6 +75,28 @@ def test_shuffled_and_replayed_batches_give_the_whole_tables_result(
     assert_matches_sql(read(spark, output), awkward_data, statement)
 
 
+def test_a_batch_of_one_match_reads_only_its_own_bucket(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    matches = [m for number in range(20) for m in samples.closed_circle(10, number)]
+    (inbox / "match_history.parquet").mkdir(parents=True)
+
+    def deliver(name: str, rows: list[dict]) -> list[Path]:
+        path = inbox / "match_history.parquet" / name
+        pq.write_table(samples.arrow_table("match_history", rows), path)
+        arrivals = stream_table(spark, inbox, "match_history")
+        summaries.start_head_to_head(arrivals, output).awaitTermination()
+        return list((output / "table").rglob("*.parquet"))
+
+    pair = sorted(matches[0][team] for team in ("home_team", "away_team"))
+    stored = deliver("first.parquet", matches)
+    for path in stored:
+        if pair not in [[row["team_a"], row["team_b"]] for row in pq.read_table(path).to_pylist()]:
+            path.write_bytes(b"made unreadable for the test")
+    (added,) = set(deliver("second.parquet", [{**matches[0], "match_id": -1}])) - set(stored)
+    assert len(stored) > 20
+    assert pq.read_table(added)["meetings"][0].as_py() >= 2
+
+
 def test_the_report_stream_keeps_few_state_stores(spark, tmp_path, awkward_data, configure):
     configure({"spark.sql.shuffle.partitions": "2000"})
     matches = stream_table(spark, awkward_data, "match_history")
@@ -117,7 +139,8 @@ def test_a_running_stream_picks_up_files_dropped_into_a_league_folder(spark, tmp
     root, output = tmp_path / "downloads", tmp_path / "output"
     (root / "north").mkdir(parents=True)
     leagues = samples.frame(spark, "leagues", samples.LEAGUES)
-    stream = ingest.start_ingest(stream_season_folders(spark, root), leagues, output, "1 second")
+    files = SeasonFolders.of(leagues, root).stream(str(output / "copies"))
+    stream = ingest.start_ingest(files, leagues, output, "1 second")
     try:
         for count in (2, 3):
             draft = tmp_path / f"{count}.csv"
