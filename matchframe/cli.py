@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators.fixtures import SCORED
 from matchframe.plans import corrections, end_to_end, loads, preprocess, publish, scoring, training
+from matchframe.plans.bundle_refresh import StoredPredictions
+from matchframe.plans.quarantine import repair_matches
+from matchframe.plans.source_layout import publish_source_layout
 from matchframe.queries.catalog import all_queries
 from matchframe.schema import TABLE_SCHEMAS
 from matchframe.session import start_session
 from matchframe.sources import filesystem
 from matchframe.sources.matches import load_matches
-from matchframe.sources.season_folders import read_season_folders, stream_season_folders
+from matchframe.sources.season_folders import SeasonFolders
 from matchframe.sources.tables import read_parquet, small_table, stream_parquet, write_table
 from matchframe.streaming import ingest, summaries, win_rates
 from matchframe.streaming.scoring import start_scoring
@@ -29,6 +32,7 @@ ARGUMENTS = {
     "--files": "the folder that holds the league folders, or a .parquet table of whole files",
     "--leagues": "LEAGUE=FOLDER pairs or plain folder names, comma-separated, or a .parquet table",
     "--matches": "the cleaned match table, as CSV or Parquet",
+    "--predictions": "the held-out predictions that training wrote",
     "--reports": "the folder of the published reports",
     "--bundle": "the saved model bundle",
     "--fixtures": "the Parquet table of requested fixtures",
@@ -65,6 +69,24 @@ def clean(spark: SparkSession, args: Namespace) -> None:
     preprocess.preprocess(_files(spark, args), _leagues(spark, args), args.output)
 
 
+@command("--files", "--leagues", "--output")
+def odds(spark: SparkSession, args: Namespace) -> None:
+    """Load the bookmakers' odds from the season files into the Parquet table 'quotes'."""
+    preprocess.load_odds(_files(spark, args), _leagues(spark, args), args.output)
+
+
+@command("--matches", "--output")
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Unify team names, and set repeated and unsound matches aside."""
+    repair_matches(_history(spark, args), args.output)
+
+
+@command("--matches", "--output", optional=["--predictions"])
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write matches and predictions as CSV under the season files' own headers."""
+    publish_source_layout(spark, args.matches, args.output, args.predictions)
+
+
 @command("--matches", "--output")
 def reports(spark: SparkSession, args: Namespace) -> None:
     """Publish the five league reports."""
@@ -154,14 +176,26 @@ def refresh_features(spark: SparkSession, args: Namespace) -> None:
     table.refresh(_history(spark, args), read_parquet(spark, args.feed, "Result feed"))
 
 
+@command("--bundle", "--table", "--matches", "--feed", "--fixtures")
+def refresh_bundle(spark: SparkSession, args: Namespace) -> None:
+    """Update a bundle's snapshots and the stored predictions that the feed's corrections change."""
+    history, fixtures = _history(spark, args), read_parquet(spark, args.fixtures, "Fixtures")
+    job = StoredPredictions(spark, args.table, args.bundle)
+    if not job.table.exists():
+        job.store(history, fixtures)
+    job.refresh(history, read_parquet(spark, args.feed, "Result feed"), fixtures)
+
+
 @command("--files", "--leagues", "--output", optional=["--interval"])
 def stream_files(spark: SparkSession, args: Namespace) -> None:
     """Clean season files as they arrive."""
+    leagues = _leagues(spark, args)
     if _is_parquet(args.files):
         files = stream_parquet(spark, args.files, "season_files")
+        ingest.start_ingest(files, leagues, args.output, args.interval).awaitTermination()
     else:
-        files = stream_season_folders(spark, args.files)
-    ingest.start_ingest(files, _leagues(spark, args), args.output, args.interval).awaitTermination()
+        for stream in ingest.follow_folders(args.files, leagues, args.output, args.interval):
+            log.debug("%s", stream.status["message"])
 
 
 @command("--matches", "--output", optional=["--interval"])
@@ -244,7 +278,7 @@ def _is_parquet(path: str) -> bool:
 def _files(spark: SparkSession, args: Namespace) -> DataFrame:
     if _is_parquet(args.files):
         return read_parquet(spark, args.files, "Season files")
-    return read_season_folders(spark, args.files)
+    return SeasonFolders.of(_leagues(spark, args), args.files).read()
 
 
 def _leagues(spark: SparkSession, args: Namespace) -> DataFrame:

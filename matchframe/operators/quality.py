@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.results import (
     RESULTS,
+    SIDES,
     has_both_teams,
     has_result,
     implied_result,
@@ -18,6 +19,8 @@ from matchframe.operators.keyed import lookup
 from matchframe.schema import MATCH_KEY
 from matchframe.sources.workspace import materialize
 
+KEPT = "kept"
+
 
 def duplicate_matches(matches: DataFrame) -> DataFrame:
     """The matches that are listed more than once, and whether their listings disagree."""
@@ -56,10 +59,8 @@ def consistency_rules() -> dict[str, Column]:
 
 def inconsistent_matches(matches: DataFrame) -> DataFrame:
     """The matches that break any of :func:`consistency_rules`, with those in ``broken_rules``."""
-    rules = consistency_rules()
-    names = F.array(*[F.when(broken, name) for name, broken in rules.items()])
-    offending = matches.where(reduce(or_, rules.values()))
-    return offending.withColumn("broken_rules", F.array_compact(names))
+    offending = matches.where(reduce(or_, consistency_rules().values()))
+    return offending.withColumn("broken_rules", _broken_rules())
 
 
 def team_name_variants(matches: DataFrame) -> DataFrame:
@@ -87,5 +88,34 @@ def team_name_variants(matches: DataFrame) -> DataFrame:
     return lookup(spellings, shared_keys, ["name_key"], "inner")
 
 
+def repaired(matches: DataFrame) -> DataFrame:
+    """Every row under the usual team names, with its ``status``, ``kept_match_id`` and ``reasons``.
+
+    A row that breaks a consistency rule is ``quarantined``. Of the other listings of a match, the
+    one with the largest id is ``kept`` and the rest are each a ``duplicate``.
+    """
+    usual = materialize(team_name_variants(matches).select("team", "usual_team"), "usual-names")
+    for side in SIDES:
+        named = lookup(matches, usual.toDF(side.team, "_usual"), [side.team])
+        matches = named.withColumn(side.team, F.coalesce("_usual", side.team)).drop("_usual")
+    judged = matches.withColumn("reasons", _broken_rules())
+    is_sound = F.size("reasons") == 0
+    last = judged.where(is_sound).groupBy(*MATCH_KEY).agg(F.max("match_id").alias("kept_match_id"))
+    is_duplicate = is_sound & (F.col("match_id") != F.col("kept_match_id"))
+    status = F.when(~is_sound, "quarantined").when(is_duplicate, "duplicate").otherwise(KEPT)
+    return lookup(judged, last, MATCH_KEY).withColumns(
+        {
+            "status": status,
+            "kept_match_id": F.when(is_sound, F.col("kept_match_id")),
+            "reasons": F.when(is_duplicate, F.array(status)).otherwise(F.col("reasons")),
+        }
+    )
+
+
+def _broken_rules() -> Column:
+    names = [F.when(broken, name) for name, broken in consistency_rules().items()]
+    return F.array_compact(F.array(*names))
+
+
 def _contradicts(result: Column, home_goals: Column, away_goals: Column) -> Column:
     return result.isin(*RESULTS) & (result != implied_result(home_goals, away_goals))

@@ -1,14 +1,18 @@
 """Jobs that set faulty input aside in Parquet tables, where it can be inspected and repaired."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchframe.operators.quality import inconsistent_matches
+from matchframe.operators.quality import KEPT, inconsistent_matches, repaired
 from matchframe.operators.season_files import malformed_lines
 from matchframe.sources import filesystem
 from matchframe.sources.tables import write_table
+from matchframe.sources.workspace import materialize, scratch_scope
 
 MALFORMED_LINES = "malformed_lines"
 INCONSISTENT_MATCHES = "inconsistent_matches"
+REPAIRED_MATCHES = "matches"
+SET_ASIDE = "quarantine"
 
 
 def quarantine_malformed_lines(files: DataFrame, leagues: DataFrame, output_dir: str) -> DataFrame:
@@ -21,3 +25,18 @@ def quarantine_inconsistent_matches(matches: DataFrame, output_dir: str) -> Data
     """Write, and return, each match that contradicts itself once, with its ``broken_rules``."""
     path = filesystem.join(output_dir, INCONSISTENT_MATCHES)
     return write_table(inconsistent_matches(matches), path)
+
+
+@scratch_scope()
+def repair_matches(matches: DataFrame, output_dir: str) -> DataFrame:
+    """Write ``matches`` with one spelling per team and one sound row per match.
+
+    Every other row goes to ``quarantine`` with its ``reasons``. Returns the rows of both tables,
+    each with its ``status`` and the ``kept_match_id`` that stands for it.
+    """
+    rows, is_kept = materialize(repaired(matches), "repaired"), F.col("status") == KEPT
+    paths = [filesystem.join(output_dir, name) for name in (REPAIRED_MATCHES, SET_ASIDE)]
+    kept = write_table(rows.where(is_kept).select(*matches.columns), paths[0])
+    set_aside = write_table(rows.where(~is_kept), paths[1])
+    marked = kept.withColumns({"status": F.lit(KEPT), "kept_match_id": F.col("match_id")})
+    return marked.unionByName(set_aside.drop("reasons"))

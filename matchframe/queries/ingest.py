@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import cleaning, season_files
-from matchframe.plans import end_to_end, publish
-from matchframe.plans.preprocess import NoSeasonFilesError, preprocess, write_without_empty_columns
+from matchframe.plans import end_to_end, publish, source_layout
+from matchframe.plans.preprocess import (
+    MATCHES,
+    NoSeasonFilesError,
+    load_odds,
+    preprocess,
+    write_without_empty_columns,
+)
 from matchframe.plans.quarantine import quarantine_malformed_lines
 from matchframe.schema import (
     CLEANED_RECORD_SCHEMA,
@@ -15,8 +21,9 @@ from matchframe.schema import (
     declare,
 )
 from matchframe.sources import filesystem
+from matchframe.sources.csv_tables import read_csv, records_as_written
 from matchframe.sources.matches import export_matches, load_export, load_matches, with_all_columns
-from matchframe.sources.tables import read_history, read_table, small_table
+from matchframe.sources.tables import history_path, read_history, read_table, small_table
 from matchframe.sources.workspace import new_output_folder
 
 
@@ -178,5 +185,18 @@ FROM match_history
 """
 
 
+def publish_source_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the matches as CSV under the season files' headers, and return the written records."""
+    folder = new_output_folder(spark, "source-layout")
+    source_layout.publish_source_layout(spark, history_path(data_dir), folder)
+    written = read_csv(spark, filesystem.join(folder, MATCHES), "Published matches", large=True)
+    return records_as_written(written)
+
+
+def load_season_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write, and return, every bookmaker's result odds for the matches of the season files."""
+    return load_odds(*_deliveries(spark, data_dir), new_output_folder(spark, "odds"))
+
+
 def _deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "season_files"), read_table(spark, data_dir, "leagues")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.operators import quality
-from matchframe.plans.quarantine import quarantine_inconsistent_matches
+from matchframe.plans.quarantine import quarantine_inconsistent_matches, repair_matches
+from matchframe.schema import MATCH_KEY
 from matchframe.sources.tables import read_history
 from matchframe.sources.workspace import new_output_folder
 
@@ -64,3 +65,26 @@ FROM (
 )
 QUALIFY count(*) OVER (PARTITION BY name_key) > 1
 """
+
+
+def repair_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a table fit for reports and training, and return what became of every row."""
+    rows = repair_matches(read_history(spark, data_dir), new_output_folder(spark, "repaired"))
+    return rows.select("match_id", "status", "kept_match_id", *MATCH_KEY, "fthg", "ftag", "ftr")
+
+
+REPAIR_MATCH_HISTORY_SQL = f"""
+WITH variants AS ({TEAM_NAME_VARIANTS_SQL}), renamed AS (
+    SELECT m.* REPLACE (coalesce(h.usual_team, home_team) AS home_team,
+                        coalesce(a.usual_team, away_team) AS away_team)
+    FROM match_history m
+    LEFT JOIN variants h ON h.team = home_team LEFT JOIN variants a ON a.team = away_team
+), faults AS ({RESULT_CONSISTENCY_SQL.replace("match_history", "renamed")}), sound AS (
+    SELECT match_id, max(match_id) OVER (PARTITION BY {", ".join(MATCH_KEY)}) AS kept_match_id
+    FROM renamed ANTI JOIN faults USING (match_id)
+)
+SELECT match_id, CASE WHEN kept_match_id IS NULL THEN 'quarantined'
+                      WHEN kept_match_id = match_id THEN 'kept' ELSE 'duplicate' END AS status,
+       kept_match_id, {", ".join(MATCH_KEY)}, fthg, ftag, ftr
+FROM renamed LEFT JOIN sound USING (match_id)
+"""

@@ -1,12 +1,15 @@
 """Training, saving and applying the home-or-away classifier."""
 
 import math
+import multiprocessing
 import shutil
 from collections import defaultdict
+from concurrent.futures import ProcessPoolExecutor
 from itertools import permutations
 from statistics import correlation, mean
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.models import explanations, market, scoring, validation
@@ -15,9 +18,12 @@ from matchframe.models.classifier import BoostingSettings, fit_classifier
 from matchframe.models.dataset import TEST_START, split_at
 from matchframe.operators.features import ALL_FEATURES, BASE_FEATURES, build_features
 from matchframe.plans import end_to_end, training
+from matchframe.plans.bundle_refresh import StoredPredictions
 from matchframe.plans.scoring import explain_fixtures, publish_pairings, score_fixtures
 from matchframe.queries.features import FEATURE_TABLE_SQL, TEAM_SNAPSHOTS_SQL
 from matchframe.queries.fixtures import FIXTURE_FEATURES_SQL, UNSCORABLE_FIXTURES_SQL
+from matchframe.queries.updates import MERGE_RESULT_FEED_SQL
+from matchframe.session import start_session
 from matchframe.sources.commits import CommitFolder
 from matchframe.sources.tables import (
     history_path,
@@ -29,7 +35,7 @@ from matchframe.sources.tables import (
 from matchframe.streaming.scoring import read_answers, start_scoring
 from tests import samples
 from tests.brute_force import mean_recall
-from tests.comparison import assert_matches_sql, assert_same_rows, csv_rows, run_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, csv_rows, rows_of, run_sql
 
 # Enough trees for tests of the plumbing around the learner.
 FEW_TREES = BoostingSettings(max_trees=3)
@@ -133,6 +139,24 @@ def test_a_fit_without_the_held_out_years_predicts_like_the_reloaded_bundle(
     assert_same_rows(predictions.select(*columns), trained.predictions.select(*columns))
 
 
+def predictions_from_many_rows(master: str | None = None) -> list[tuple]:
+    """Fit on 60,000 made-up rows, in the running session or in a new one under ``master``."""
+    spark = start_session(master) if master else SparkSession.active()
+    noise = {name: F.xxhash64("id", F.lit(name)) / 2.0**63 for name in ("first", "second", "luck")}
+    rows = spark.range(60_000).withColumns(noise).selectExpr(
+        "id AS match_id", "'North' AS league_name", "if(first + second > luck, 'H', 'A') AS ftr", "*"
+    )
+    classifier = fit_classifier(rows, ["first", "second"], FEW_TREES)
+    return rows_of(classifier.predict(rows).select("match_id", "p_home"))
+
+
+def test_a_fit_does_not_depend_on_the_number_of_cores(spark):
+    other_cores = 1 if spark.sparkContext.defaultParallelism > 1 else 4
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as pool:
+        elsewhere = pool.submit(predictions_from_many_rows, f"local[{other_cores}]")
+        assert_same_rows(predictions_from_many_rows(), elsewhere.result())
+
+
 @pytest.mark.parametrize("part", ["model", "home_snapshots", "away_snapshots"])
 def test_a_bundle_without_one_of_its_parts_is_refused(spark, trained, tmp_path, part):
     shutil.copytree(trained.bundle_path, tmp_path / "copy", ignore=shutil.ignore_patterns(part))
@@ -228,12 +252,43 @@ def test_all_current_pairings_of_a_division_are_scored(medium_data, trained, his
     pairings = publish_pairings(trained.bundle_path, history, tmp_path)
     assert_same_rows(pairings.select(pairings.columns[:4]), expected)
 
+    assert pairings.corr("p_home", "diff_avg_pts") > 0.3
     asked = pairings.select(F.lit(0).alias("fixture_id"), "home_team", "away_team")
     columns = ["home_team", "away_team", "p_home", "p_away"]
     answered = score_fixtures(trained.bundle_path, asked, history)
     assert_same_rows(pairings.select(*columns), answered.select(*columns))
 
 
+def test_the_model_beside_the_market_follows_the_difference_in_form(
+    spark, medium_data, trained, held_out
+):
+    odds = read_table(spark, medium_data, "match_odds")
+    rows = market.versus_market(trained.predictions, odds).collect()
+    leads = [held_out[row["match_id"]]["diff_avg_pts"] for row in rows]
+    assert correlation([row["p_home"] for row in rows], leads) > 0.3
+
+
+def test_a_bundle_refreshed_in_parts_scores_like_one_of_the_corrected_table(
+    spark, medium_data, trained, history, requests, answers, tmp_path
+):
+    path, feed = tmp_path / "bundle", read_table(spark, medium_data, "result_feed")
+    shutil.copytree(trained.bundle_path, path)
+    job = StoredPredictions(spark, tmp_path, path)
+    job.store(history, requests)
+    first = job.refresh(history, feed.where("message_id % 2 = 0"), requests).collect()
+    assert [row["old_p_home"] for row in first] == [answers[row[0]]["p_home"] for row in first]
+    job.refresh(history, feed.where("message_id % 2 = 1"), requests)
+    assert job.refresh(history, feed, requests).where("is_changed").isEmpty()
+
+    merged = run_sql(medium_data, MERGE_RESULT_FEED_SQL).to_pylist()
+    corrected = samples.write_tables(tmp_path / "corrected", match_history=merged)
+    snapshots = load_bundle(spark, path).snapshots
+    assert_matches_sql(snapshots.home.unionByName(snapshots.away), corrected, TEAM_SNAPSHOTS_SQL)
+    columns = ["fixture_id", "status", "p_home"]
+    expected = score_fixtures(path, requests, read_history(spark, corrected))
+    assert_same_rows(job.table.read().select(*columns), expected.select(*columns))
+
+
 def test_a_large_division_is_paired_in_tiles_without_loss(spark):
     names = [f"Team {number}" for number in range(30)]
     schema = "league_name string, division string, team string"

@@ -7,6 +7,8 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from matchframe.models import validation
+from matchframe.models.classifier import fit_classifier
 from matchframe.models.dataset import TEST_START
 from matchframe.models.per_league import per_league_predictions
 from matchframe.operators.features import FeatureTable, build_features
@@ -41,7 +43,17 @@ def test_each_year_is_predicted_from_all_earlier_ones(spark, medium_data, medium
         assert row["train_size"] == sum(n for year, n in years.items() if year < row["test_year"])
 
 
-def test_tuning_marks_the_setting_with_the_lowest_loss(spark, medium_data, medium_features):
+def test_tuning_grows_each_depth_and_marks_the_lowest_loss(
+    spark, medium_data, medium_features, monkeypatch
+):
+    shapes = {}
+
+    def recording(rows, names, settings):
+        classifier = fit_classifier(rows, names, settings)
+        shapes[settings] = [(tree.depth, tree.numNodes // 2 + 1) for tree in classifier.trees.trees]
+        return classifier
+
+    monkeypatch.setattr(validation, "fit_classifier", recording)
     training, _ = split(medium_features, "HA")
     fit_size = sum(row["match_date"].year < 2020 for row in training)
     trials = models.tune_match_model(spark, medium_data).orderBy("setting").collect()
@@ -50,6 +62,11 @@ def test_tuning_marks_the_setting_with_the_lowest_loss(spark, medium_data, mediu
     (best,) = [row for row in trials if row["is_best"]]
     assert best["log_loss"] == min(row["log_loss"] for row in trials) < 0.69
     assert best["accuracy"] > 0.55
+    assert len(shapes) == 4
+    for settings, trees in shapes.items():
+        depths, leaves = zip(*trees, strict=True)
+        assert max(depths) == 3 if settings.max_depth == 3 else 5 < max(depths) <= 10
+        assert max(leaves) <= settings.max_leaves
 
 
 def test_leagues_with_enough_history_get_their_own_model(spark, medium_data, medium_features):
@@ -147,6 +164,46 @@ def test_faulty_rows_and_an_unseen_league_still_get_finite_predictions(
     assert all(0 <= row[name] < math.inf for row in rows for name in predicted)
 
 
+@pytest.fixture(scope="module")
+def learnable(tmp_path_factory, spark) -> str:
+    """A small data folder in which the stronger team mostly wins, and Oak then loses its form."""
+    matches = samples.plain_matches(900)
+    pairs = enumerate([("Oak", "Ash"), ("Ash", "oak"), ("Oak", "Nobody")])
+    last_wins = [m for m in matches if m["home_team"] == "Oak"][-6:]
+    return samples.write_tables(
+        tmp_path_factory.mktemp("learnable"),
+        match_history=matches,
+        fixtures=[{"fixture_id": n, "home_team": a, "away_team": b} for n, (a, b) in pairs],
+        result_feed=[samples.message(n, 1, m, fthg=0, ftr="A") for n, m in enumerate(last_wins)],
+    )
+
+
+def test_the_evaluation_and_the_ranking_of_a_fitted_model(spark, learnable):
+    report = {row["label"]: row for row in models.evaluate_match_model(spark, learnable).collect()}
+    training, test = split(run_sql(learnable, FEATURE_TABLE_SQL).to_pylist(), "HA")
+    assert (report["H"]["train_size"], report["macro avg"]["support"]) == (len(training), len(test))
+    assert report["macro avg"]["f1"] > 0.6
+    ranking = models.feature_importance(spark, learnable).orderBy("ranking").collect()
+    assert [row["ranking"] for row in ranking] == list(range(1, 28))
+    assert ranking[0]["log_loss_increase"] > 0
+
+
+def test_pairings_follow_the_difference_in_form(spark, learnable):
+    pairings = models.score_all_pairings(spark, learnable)
+    assert pairings.count() == 30
+    assert pairings.corr("p_home", "diff_avg_pts") > 0.3
+
+
+def test_streamed_and_refreshed_predictions_start_from_the_same_scores(spark, learnable):
+    streamed = sorted(streams.stream_score_fixtures(spark, learnable).collect())
+    assert streamed[0]["p_home"] > 0.5 > streamed[1]["p_home"]
+    refreshed = sorted(models.refresh_model_bundle(spark, learnable).collect())
+    assert [row["old_p_home"] for row in refreshed] == pytest.approx([r["p_home"] for r in streamed])
+    assert refreshed[0]["is_changed"]
+    assert refreshed[0]["p_home"] < refreshed[0]["old_p_home"]
+    assert refreshed[2] == (2, "no_away_history", "no_away_history", False, *[None] * 4)
+
+
 @pytest.fixture(scope="module")
 def home_wins_only(tmp_path_factory, spark) -> str:
     """A data folder whose training years have no away win."""
