@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.llm.bpe import encode_documents
 from matchframe.llm.decontamination import drop_contaminated
-from matchframe.llm.frames import stored
 from matchframe.llm.jaccard_join import drop_near_duplicates
 from matchframe.llm.language import drop_unidentified, fit_language_model
 from matchframe.llm.line_dedup import drop_repeated_lines
 from matchframe.llm.queries import corpus_table, default_tokenizer
+from matchframe.sources.workspace import keeps_only_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +55,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``; each result is written as Parquet and reread."""
     docs = corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    for _, stage in STAGES:
+        docs = keeps_only_result(stage)(spark, docs, sf_dir)
     return docs
