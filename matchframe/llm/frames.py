@@ -50,13 +50,14 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 
 
 def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """All rows, or at most ``max_rows`` of them, drawn by the hash of column ``key``."""
+    """All rows, or at most ``max_rows`` with different values of ``key``, drawn by its hash."""
     total = rows.count()
     if total <= max_rows:
         return rows
     draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS))
     ample_share = min(1.0, (1.1 * max_rows + 100) / total)
-    return rows.where(draw < ample_share * _DRAWS).orderBy(draw, key).limit(max_rows)
+    drawn = rows.where(draw < ample_share * _DRAWS).dropDuplicates([key])
+    return drawn.orderBy(draw, key).limit(max_rows)
 
 
 def binary_labels(labels: DataFrame, max_rows: int) -> DataFrame:

@@ -123,8 +123,3 @@ def write_corpus(folder: Path, rows: list[tuple], benchmark: list[tuple]) -> str
 def read_rows(data_dir: str, name: str) -> list[dict]:
     """A table of a data folder, read without Spark."""
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
-
-
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text."""
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from matchframe.llm import chat
 from matchframe.sources.tables import small_table
-from tests.comparison import assert_same_rows
-from tests.llm.corpora import plan_of, with_clashes
+from tests.comparison import assert_same_rows, plan_of
+from tests.llm.corpora import with_clashes
 
 
 def turns_table(spark, rows):
