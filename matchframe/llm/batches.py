@@ -30,7 +30,7 @@ def map_batches(
     convert: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
     schema: str | StructType,
 ) -> DataFrame:
-    """``mapInArrow`` for a function of this library, which the executors need not have installed."""
+    """``mapInArrow`` for a function of this library, which executors need not have installed."""
     _supply_library(rows.sparkSession)
     return rows.mapInArrow(convert, schema)
 

@@ -1,4 +1,4 @@
-"""Exact top-k search by dot product in an inverted index that knows each block's largest weights."""
+"""Exact top-k search by dot product in an inverted index that knows each block's maxima."""
 
 from dataclasses import dataclass
 

@@ -19,7 +19,7 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete binary trees, one per row of each array. Node ``i`` leads to ``2i + 1`` or ``2i + 2``.
+    """Complete binary trees, one per row of each array. Node i leads to 2i + 1 or 2i + 2.
 
     A row goes right when its feature exceeds the threshold; a node that does not split has an
     infinite one.
@@ -75,7 +75,7 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: TreeSettings) ->
 
 
 def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """The upper edges of equally full bins, each midway between two values; the last is infinite."""
+    """The upper edges of equally full bins, midway between two values; the last is infinite."""
     ordered = np.append(np.sort(values).astype(np.float64), np.inf)
     tops = ordered[np.arange(1, bins + 1) * (len(values) - 1) // bins]
     return (tops + ordered[np.searchsorted(ordered, tops, side="right")]) / 2

@@ -26,7 +26,7 @@ def document_key() -> Column:
 
 
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Each row of ``docs``, packed as the struct ``row``, beside the result for its ``document``."""
+    """Each row of ``docs``, packed as the struct ``row``, beside its ``document``'s result."""
     packed = docs.select(document_key(), F.struct("*").alias("row"))
     return packed.join(results, "document", "left")
 

@@ -52,8 +52,8 @@ def fit_content_model(
 ) -> TreeModel:
     """Learn from (``html``, ``content``), the latter being the text blocks of the article.
 
-    At most ``max_pages`` pages of at most :data:`MAX_TRAINING_PAGE_BYTES` are drawn, by a hash, from
-    the rows without nulls. They are joined by ``layouts`` built-in pages, which suffice on their own.
+    At most ``max_pages`` pages of at most :data:`MAX_TRAINING_PAGE_BYTES` are drawn, by a hash,
+    from the rows without nulls. They are joined by ``layouts`` built-in pages, which suffice alone.
     """
     sample = _training_sample(labelled.select("html", "content").dropna(), max_pages).collect()
     examples = sorted(map(tuple, sample)) + layout_pages(layouts)
@@ -61,13 +61,13 @@ def fit_content_model(
         raise ValueError("There are no labelled pages to learn from")
     forest = parse_pages(html for html, _ in examples)
     wanted = [{" ".join(block.split()) for block in blocks if block} for _, blocks in examples]
-    is_wanted = [text in wanted[page] for page, text in zip(forest.pages, forest.texts, strict=True)]
+    is_wanted = [text in wanted[forest.pages[node]] for node, text in enumerate(forest.texts)]
     states = _states(forest, np.array(is_wanted) & forest.is_a("text"))
     return fit_tree_model(forest, node_features(forest), states, len(STATES))
 
 
 def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5) -> DataFrame:
-    """For each row of (``page_id``, ``url``, ``html``): the article's text ``blocks`` in page order.
+    """For each row of (``page_id``, ``url``, ``html``): the article's ``blocks`` in page order.
 
     Character references are decoded, and white space in a block becomes single spaces. A page that
     is null, empty or without content has no blocks. Broken markup is read as far as it goes.
@@ -133,7 +133,7 @@ def node_features(forest: Forest) -> np.ndarray:
 
 
 def _states(forest: Forest, is_wanted: np.ndarray) -> np.ndarray:
-    """The content starts at the lowest element that holds all wanted blocks; above it are wrappers."""
+    """The content starts at the lowest element that holds all wanted blocks; above it, all wrap."""
     held = forest.sum_below(is_wanted)
     holds_all = (held > 0) & (held == forest.page_maximum(held)) & ~forest.is_a("text")
     wraps = forest.sum_below(holds_all) > holds_all

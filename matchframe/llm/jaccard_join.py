@@ -89,7 +89,7 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row of each group of :func:`near_duplicates`, that of the smallest id, with all columns."""
+    """One whole row of each group of :func:`near_duplicates`, that of the smallest id."""
     found = near_duplicates(docs, settings).where(F.col("n_shingles") > 0)
     counted = found.groupBy("document", "representative").count()
     surplus = stored(counted.where(~F.col("representative") | (F.col("count") > 1)), "surplus")
@@ -106,9 +106,9 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different sets, and which documents have each set.
 
-    Returns (``a``, ``b``, ``jaccard``) between set numbers, and (``doc_id``, ``set_id``) for at least
-    all documents with a link or copy. The links of a group grow with the square of its size; use
-    :func:`near_duplicates` where the groups are enough.
+    Returns (``a``, ``b``, ``jaccard``) between set numbers, and (``doc_id``, ``set_id``) for at
+    least all documents with a link or copy. The links of a group grow with the square of its size;
+    use :func:`near_duplicates` where the groups are enough.
     """
     _, members, sets = _distinct_sets(docs, settings)
     entries = stored(_unsettled(_prefix_entries(sets), 0, settings), "prefix-entries")
@@ -181,8 +181,8 @@ def _with_prefixes(sets: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _prefix_entries(sets: DataFrame) -> DataFrame:
-    """One row per set and ``token`` of its first prefix, with the shingles ``remaining`` from it."""
-    tokens = sets.select("set_id", "size", "n_shared", F.posexplode("prefix_0").alias("at", "token"))
+    """A row per set and ``token`` of its first prefix, with the shingles ``remaining`` from it."""
+    tokens = sets.select("*", F.posexplode("prefix_0").alias("at", "token"))
     remaining = (F.col("n_shared") - F.col("at")).alias("remaining")
     return tokens.select("token", "set_id", "size", remaining, F.col("set_id").alias("component"))
 
@@ -205,9 +205,10 @@ def _connect(sets: DataFrame, settings: JoinSettings) -> DataFrame:
             break
         is_cheap = pending <= COMPARISONS_PER_ENTRY * n_entries
         is_last = attempt > 0 and (is_cheap or pending > STALLED_SHARE * pending_before)
-        pairs = (
-            _remaining_pairs(entries, settings) if is_last else _pivot_pairs(entries, attempt, settings)
-        )
+        if is_last:
+            pairs = _remaining_pairs(entries, settings)
+        else:
+            pairs = _pivot_pairs(entries, attempt, settings)
         links = links.union(stored(_verified(pairs, sets, settings).select("a", "b"), "links"))
         roots = connected_components(links)
         if is_last:
@@ -224,7 +225,7 @@ def _unsettled(entries: DataFrame, attempt: int, settings: JoinSettings) -> Data
 
     A bucket's centre is the set with the fewest rarer shingles, which is the most like the others.
     It is the first pivot; later pivots are drawn by a hash. An ``outsider`` is not yet connected to
-    the centre. An entry too late in its set to link even with the bucket's smallest set is left out.
+    the centre. An entry too late in its set to link even with the bucket's smallest is left out.
     """
     member = ["set_id", "size", "remaining", "component"]
     centrality = F.col("remaining") / F.col("size")

@@ -81,8 +81,8 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
         raise ValueError(f"Column lang has more than {MAX_LANGUAGES} values")
     partial = batches.map_batches(labelled, _count_features, "lang string, slot long, count double")
     totals = stored(partial.groupBy("lang", "slot").agg(F.sum("count").alias("count")), "n-grams")
-    by_size = totals.groupBy("lang").agg(F.sum("count").alias("size")).orderBy(F.desc("size"), "lang")
-    languages = tuple(row.lang for row in by_size.collect())
+    sizes = totals.groupBy("lang").agg(F.sum("count").alias("size"))
+    languages = tuple(row.lang for row in sizes.orderBy(F.desc("size"), "lang").collect())
     counts = np.zeros((_NGRAM_SLOTS + _N_SCRIPTS, len(languages)), np.float32)
     for column, language in enumerate(languages):
         table = totals.where(F.col("lang") == language).drop("lang").toArrow()
@@ -100,8 +100,8 @@ def identify_languages(
     """For each row of (``doc_id``, ``text``): ``lang_pred``, ``score`` and the language ``spans``.
 
     The prediction is the language whose spans hold the most letters, on a tie the one with more
-    training text. Its score is that share of all letters times the confidence in those spans. A span
-    has ``start`` and ``end`` in code points. ``document`` is the join key.
+    training text. Its score is that share of all letters times the confidence in those spans. A
+    span has ``start`` and ``end`` in code points. ``document`` is the join key.
 
     A text without letters, or null, is ``und`` with score 0 and no spans, as is every text under a
     model without languages. Letters of a script that no language uses support none.

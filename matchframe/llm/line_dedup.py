@@ -82,8 +82,8 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", length)
-    untouched = F.col("n_dropped") == 0
-    remaining = F.when(untouched, F.array("row")).when(F.col("text").rlike(r"\S"), F.array(shortened))
+    is_untouched, has_text = F.col("n_dropped") == 0, F.col("text").rlike(r"\S")
+    remaining = F.when(is_untouched, F.array("row")).when(has_text, F.array(shortened))
     return dedup_lines(docs, rule).select(F.inline(remaining))
 
 

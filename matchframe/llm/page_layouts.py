@@ -70,8 +70,9 @@ class _Layout:
         return "".join(blocks)
 
     def _header(self) -> str:
-        name = self._chance.choice(["{}", "<p>{}</p>", "<h1>{}</h1>", '<h1><a href="/">{}</a></h1>'])
-        return self._part("header", name.format(self._text(5)) + self._some(self._menu))
+        frames = ["{}", "<p>{}</p>", "<h1>{}</h1>", '<h1><a href="/">{}</a></h1>']
+        name = self._chance.choice(frames).format(self._text(5))
+        return self._part("header", name + self._some(self._menu))
 
     def _menu(self) -> str:
         return self._part("menu", self._links(2))

@@ -107,9 +107,8 @@ class PositionalIndex:
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
         """Each phrase's words with their ``rarity`` rank, if the corpus has all of them."""
-        terms = phrases.select(
-            "phrase_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "term")
-        )
+        words = F.posexplode("words").alias("offset", "term")
+        terms = phrases.select("phrase_id", F.size("words").alias("length"), words)
         vocabulary = self._term_table(terms.select("term").distinct())
         counts = self.postings.join(vocabulary, "term", "left_semi").groupBy("term").count()
         phrase = Window.partitionBy("phrase_id")

@@ -57,7 +57,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _in_fold(1, of=3)
     statistics = stored(quality.document_statistics(corpus_table(spark, data_dir)), "statistics")
     model = quality.fit_quality_model(statistics, _labels(spark, data_dir, "quality", held_out))
-    return quality.score_quality(statistics, model).select("doc_id", held_out, "score", _predicted())
+    scores = quality.score_quality(statistics, model)
+    return scores.select("doc_id", held_out, "score", _predicted())
 
 
 NEAR_COPIES_SQL = rf"""
@@ -102,7 +103,8 @@ WITH docs AS (
            regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM benchmark
 ), windows AS (
-    SELECT item_id, unnest([words[i:i + 12] FOR i IN range(1, greatest(len(words) - 11, 2))]) AS phrase
+    SELECT item_id,
+           unnest([words[i:i + 12] FOR i IN range(1, greatest(len(words) - 11, 2))]) AS phrase
     FROM items WHERE len(words) > 0
 ), places AS (
     SELECT row_id, unnest(range(1, len(words) + 1)) AS start,
@@ -174,7 +176,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPEATED_LINES_SQL = rf"""
 WITH docs AS (
-    SELECT row_number() OVER () AS row_id, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines
+    SELECT row_number() OVER () AS row_id, doc_id,
+           string_split(coalesce(text, ''), chr(10)) AS lines
     FROM documents
 ), lines AS (
     SELECT row_id, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS number FROM docs
@@ -201,7 +204,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, with digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
     return bpe.round_trip(corpus_table(spark, data_dir), default_tokenizer()).select(
         "doc_id",
         "n_tokens",

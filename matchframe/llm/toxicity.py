@@ -49,7 +49,7 @@ class NeighbourSettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples. Equal vectors are one entry, which knows its ``clean`` and ``toxic``."""
+    """The indexed examples. Equal vectors are one entry, which counts both labels."""
 
     settings: NeighbourSettings
     terms: tuple[str, ...]
@@ -102,7 +102,8 @@ def fit_toxicity_model(
 
     examples = first_per_key(vectors.join(labels, "doc_id"), ["doc_id"], ["vector"])
     counts = F.array(*[F.count_if(F.col("label") == label) for label in (0, 1)]).alias("counts")
-    entries = stored(examples.groupBy("vector").agg(F.min("doc_id").alias("id"), counts), "examples")
+    first_id = F.min("doc_id").cast("long").alias("id")
+    entries = stored(examples.groupBy("vector").agg(first_id, counts), "examples")
     blank = entries.where(F.size("vector") == 0).first()
     clean, toxic = blank["counts"] if blank else (0, 0)
     entries = _within_budget(entries.where(F.size("vector") > 0), settings.max_postings)
@@ -158,12 +159,12 @@ def score_toxicity(vectors: DataFrame, model: ToxicityModel, evidence: int = 3)
         scores = sigmoid(_vote_features(tallies) @ fitted.calibration)
         return [np.where(tallies.any(axis=1), scores, fitted.background), cited]
 
-    results = "score double, evidence array<struct<doc_id:long,cosine:double,clean:long,toxic:long>>"
-    return batches.map_column(vectors, "vector", compute, results)
+    cited = "evidence array<struct<doc_id:long,cosine:double,clean:long,toxic:long>>"
+    return batches.map_column(vectors, "vector", compute, f"score double, {cited}")
 
 
 def _term_counts(texts: pa.Array, numbers: dict[str, int], learn: bool) -> tuple[np.ndarray, ...]:
-    """(row, term number, count), in that order. With ``learn``, new terms are added to ``numbers``."""
+    """(row, term number, count), in that order. With ``learn``, new terms get a number."""
     words = split_words(texts, in_categories("L", "M", "N"), lower_case())
     spellings = words.spellings()
     names = spellings + [f"{word[:STEM_LETTERS]}*" for word in spellings]
@@ -176,7 +177,8 @@ def _term_counts(texts: pa.Array, numbers: dict[str, int], learn: bool) -> tuple
     owners = batches.owners_of(words.offsets)
     cells = (owners * width + terms)[terms >= 0]
     if ANY_WORD in numbers:
-        cells = np.append(cells, owners[np.isin(owners, cells // width)] * width + numbers[ANY_WORD])
+        beside_terms = owners[np.isin(owners, cells // width)]
+        cells = np.append(cells, beside_terms * width + numbers[ANY_WORD])
     cells, counts = np.unique(cells, return_counts=True)
     return *np.divmod(cells, width), counts
 
@@ -188,7 +190,8 @@ def _telling_terms(labelled: DataFrame, settings: NeighbourSettings) -> tuple[st
     much-copied toxic document would look telling.
     """
     families = with_sets(labelled, 5).groupBy("label", F.get("shingles", 0))
-    witnesses = stored(families.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label"), "ids")
+    witnesses = families.agg(F.min("doc_id").alias("doc_id"))
+    witnesses = stored(witnesses.select("doc_id", "label"), "witnesses")
     sizes = dict(witnesses.groupBy("label").count().collect())
     if len(sizes) < 2:
         return ()
@@ -218,7 +221,8 @@ def _telling_terms(labelled: DataFrame, settings: NeighbourSettings) -> tuple[st
     odds_ratio = (toxic + 0.5) / (sizes[1] - toxic + 0.5) * (sizes[0] - clean + 0.5) / (clean + 0.5)
     chosen = (
         counts.where(F.length("term") <= MAX_TERM_LETTERS)
-        .where((significance >= settings.min_significance) & (odds_ratio >= settings.min_odds_ratio))
+        .where(significance >= settings.min_significance)
+        .where(odds_ratio >= settings.min_odds_ratio)
         .orderBy(significance.desc(), "term")
         .limit(settings.max_terms)
     )
@@ -231,7 +235,9 @@ def _within_budget(entries: DataFrame, max_postings: int) -> DataFrame:
     sizes = entries.select(draw.alias("draw"), F.size("vector").alias("size")).toArrow()
     sizes = sizes.sort_by("draw")
     fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_postings, side="right")
-    return entries if fitting == len(sizes) else entries.where(draw < sizes["draw"][fitting].as_py())
+    if fitting == len(sizes):
+        return entries
+    return entries.where(draw < sizes["draw"][fitting].as_py())
 
 
 def _tf_idf(vectors: pa.ListArray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -69,10 +69,12 @@ def awkward_rows() -> list[tuple[int | None, str | None]]:
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 30_000), edited(prose(0, 30_000), 0, 40)]
     texts += [prose(1, 80), prose(1, 80), f" {prose(1, 80)}\n", prose(1, 80).replace(" ", "\t")]
     texts += [edited(prose(2, 100), seed, seed % 7) for seed in range(40)]
-    texts += [f"{prose(10 + n, 40)}\n{' ' * n}{notice.upper() if n % 2 else notice}\r" for n in range(7)]
+    spellings = [f"{' ' * n}{notice.upper() if n % 2 else notice}\r" for n in range(7)]
+    texts += [f"{prose(10 + n, 40)}\n{line}" for n, line in enumerate(spellings)]
     texts += [f"{notice}\nshort\n{notice}", *[f"É{notice}\n{n}" for n in range(4)], f"é{notice}"]
     texts += [f"{prose(20 + n, 200 * n)} {prose(900, 30)}" for n in range(5)]
-    texts += [prose(901, 12), prose(901, 13), prose(902, 14), "echo " * 40, edited(prose(900, 30), 1, 1)]
+    texts += [prose(901, 12), prose(901, 13), prose(902, 14), "echo " * 40]
+    texts += [edited(prose(900, 30), 1, 1)]
     repeats = [(3, texts[3]), (28, texts[28]), (28, prose(2, 100)), (72, texts[72])]
     return [*enumerate(texts), *repeats, (None, prose(1, 80)), (None, notice), (None, None)]
 

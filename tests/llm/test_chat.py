@@ -12,7 +12,8 @@ from tests.llm.corpora import with_clashes
 
 
 def turns_table(spark, rows):
-    return with_clashes(small_table(spark, "conv_id long, turn long, role string, text string", rows))
+    schema = "conv_id long, turn long, role string, text string"
+    return with_clashes(small_table(spark, schema, rows))
 
 
 def test_adjacent_turns_of_a_role_merge_and_only_answers_are_masked(spark):
@@ -28,7 +29,8 @@ def test_adjacent_turns_of_a_role_merge_and_only_answers_are_masked(spark):
 @pytest.mark.parametrize("turns_per_segment", [256, 3])
 def test_hostile_turns_are_read_back_in_segments_of_any_size(spark, turns_per_segment):
     chance = random.Random(0)
-    fragments = ["<turn>", "</turn>\n", "<say>", "<\\say>", "<", "\\", "say>", "/turn>", "\n", "$1", "é"]
+    fragments = ["<turn>", "</turn>\n", "<say>", "<\\say>"]
+    fragments += ["<", "\\", "say>", "/turn>", "\n", "$1", "é"]
     rows = [
         (
             chance.choice([None, *range(12)]),
@@ -39,7 +41,7 @@ def test_hostile_turns_are_read_back_in_segments_of_any_size(spark, turns_per_se
         for _ in range(300)
     ]
     rows += [*rows[:20], (50, 0, "assistant", "long " * 200_000)]
-    said = [(conv, turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows]
+    said = [(conv, n is None, n or 0, role or "", text or "") for conv, n, role, text in rows]
     expected = []
     for conv in {row[0] for row in rows}:
         turns = [turn[3:] for turn in sorted(turn for turn in said if turn[0] == conv)]

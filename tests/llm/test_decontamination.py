@@ -44,5 +44,6 @@ def test_a_document_goes_from_a_twentieth_of_its_words(spark):
 
 
 def test_nothing_is_hit_by_an_empty_benchmark(spark):
-    found = contamination(documents(spark, TEXTS[:1]), small_table(spark, "item_id long, text string"))
+    benchmark = small_table(spark, "item_id long, text string")
+    found = contamination(documents(spark, TEXTS[:1]), benchmark)
     assert_same_rows(found.drop("document"), [(1, 8, 0, [], False)])

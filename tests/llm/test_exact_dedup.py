@@ -14,9 +14,10 @@ def chunks_of(spark, text: str) -> list[str]:
 
 def test_the_longest_original_stays_and_then_the_smallest_id(spark):
     rows = [(5, "a b"), (4, "ab"), (6, "a\tb"), (5, "a b"), (7, "AB"), (None, " "), (9, None)]
-    result = exact_duplicates(documents(spark, rows)).select("doc_id", "keep_id", "group_size", "kept")
+    result = exact_duplicates(documents(spark, rows)).drop("text_sha256", "n_chunks")
     expected = [(5, 5, 4, True), (5, 5, 4, False), (4, 5, 4, False), (6, 5, 4, False)]
-    assert_same_rows(result, [*expected, (7, 7, 1, True), (None, None, 2, True), (9, None, 2, False)])
+    expected += [(7, 7, 1, True), (None, None, 2, True), (9, None, 2, False)]
+    assert_same_rows(result, expected)
 
 
 def test_colliding_fingerprints_do_not_merge_different_texts(spark):

@@ -25,7 +25,8 @@ PAGES = [
     f'<div class="ad-slot">{OTHER}</div></div><div class="commentList">{COMMENTS}</div></div>',
     f'<div class="x1">{LINKS}</div><div class="x2">{ARTICLE}</div><div class="x3">© Site</div>',
     f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>All rights reserved. {LINKS}</table>",
-    f'<form><div class="has-sidebar"><div class="menu">{LINKS}</div><div>{ARTICLE}</div></div></form>',
+    f'<form><div class="has-sidebar"><div class="menu">{LINKS}</div>'
+    f"<div>{ARTICLE}</div></div></form>",
     f"<article>{ARTICLE}<form><p>Get our letter</p><input><button>Join</button></form></article>",
     ARTICLE,
 ]
@@ -48,7 +49,8 @@ def test_marginals_equal_those_from_all_labellings():
     chance, n_nodes = np.random.default_rng(0), len(forest.parents)
     features = chance.normal(size=(n_nodes, 2))
     model = TreeModel(chance.normal(size=(2, 3)), chance.normal(size=(3, 3)))
-    states, children = np.array(list(product(range(3), repeat=n_nodes))), np.flatnonzero(forest.depths)
+    states = np.array(list(product(range(3), repeat=n_nodes)))
+    children = np.flatnonzero(forest.depths)
     logs = (features @ model.node_weights)[np.arange(n_nodes), states].sum(axis=1)
     logs += model.edge_weights[states[:, forest.parents[children]], states[:, children]].sum(axis=1)
     expected = np.tensordot(np.exp(logs) / np.exp(logs).sum(), np.eye(3)[states], 1)
@@ -90,4 +92,5 @@ def test_the_sample_pages_give_the_text_of_their_articles(spark, medium_data):
     found = {row.page_id: row.text for row in queries.main_texts(spark, medium_data).collect()}
     for page in read_rows(medium_data, "pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        assert found[page["page_id"]] == " ".join(html.unescape(re.sub("<.*?>", " ", article)).split())
+        words = html.unescape(re.sub("<.*?>", " ", article)).split()
+        assert found[page["page_id"]] == " ".join(words)

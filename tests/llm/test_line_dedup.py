@@ -18,7 +18,8 @@ def test_the_filters_pass_all_repeats_and_few_others(spark):
 
 
 def test_the_first_document_in_the_order_keeps_a_line(spark):
-    docs = documents(spark, [(1, "menu\na"), (2, " MENU\nb\nmenu"), (3, "menu"), (4, None), (5, "a")])
+    rows = [(1, "menu\na"), (2, " MENU\nb\nmenu"), (3, "menu"), (4, None), (5, "a")]
+    docs = documents(spark, rows)
     rule = LineRule(min_chars=2, min_documents=2, order="ascending")
     kept = drop_repeated_lines(docs.withColumn("n_chars", F.lit(99)), rule)
     assert kept.columns == [*docs.columns, "n_chars"]

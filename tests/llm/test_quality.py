@@ -62,7 +62,8 @@ def test_statistics_worked_by_hand(spark):
 
 def test_labels_are_settled_and_sampled_alike_in_any_layout(spark):
     rows = [(1, 1), (1, 0), (2, 0), (2, 0), (2, 1), (3, None), (None, 1), (4, 2)]
-    assert_same_rows(binary_labels(small_table(spark, "doc_id long, label int", rows), 9), [(1, 1), (2, 0)])
+    labels = small_table(spark, "doc_id long, label int", rows)
+    assert_same_rows(binary_labels(labels, 9), [(1, 1), (2, 0)])
     many = spark.range(5000).selectExpr("id AS doc_id", "id % 2 AS label")
     assert binary_labels(many, 200).count() == 200
     assert_same_rows(binary_labels(many, 200), binary_labels(many.repartition(3), 200))

@@ -35,8 +35,8 @@ def test_pruned_search_equals_scoring_every_vector(monkeypatch):
 def test_held_out_documents_are_judged_well_and_scores_are_calibrated(spark, large_data):
     labels = {row["doc_id"]: row["toxic"] for row in read_rows(large_data, "labels")}
     scored = queries.toxicity_scores(spark, large_data).collect()
-    judged = [(row.score, labels[row.doc_id]) for row in scored if row.held_out and row.doc_id in labels]
-    scores, truth = np.array(judged).T
+    judged = [row for row in scored if row.held_out and row.doc_id in labels]
+    scores, truth = np.array([(row.score, labels[row.doc_id]) for row in judged]).T
     assert np.mean(scores[truth == 1] >= 0.5) > 0.85
     assert np.mean(scores[truth == 0] >= 0.5) < 0.01
     assert abs(scores.mean() - truth.mean()) < 0.02
@@ -58,7 +58,8 @@ def test_an_insult_at_the_end_of_a_long_text_is_found_with_evidence(spark, max_p
     assert all(example.doc_id < 15 and not example.clean for example in found[100].evidence)
     word, stem = 1 + np.log(63 / 16), 1 + np.log(63 / 17)
     query = np.array([0, stem, 1 + np.log(20_001)])
-    example = np.array([word, stem, 1 + np.log(31)])
+    insults = found[100].evidence[0].doc_id % 3 + 1
+    example = np.array([word, stem, 1]) * (1 + np.log([insults, insults, 30 + insults]))
     cosine = query @ example / np.linalg.norm(query) / np.linalg.norm(example)
     assert found[100].evidence[0].cosine == pytest.approx(cosine)
     assert found[101].score < 0.01
