@@ -50,7 +50,8 @@ def elo_ratings(matches: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
 
     short_leagues, long_leagues = blocks.cold_and_hot(results)
     blocks_per_step = math.ceil((blocks.last_block + 1) / max_steps)
-    steps = blocks.numbered(long_leagues).withColumn("step", F.floor(F.col(BLOCK) / blocks_per_step))
+    step = F.floor(F.col(BLOCK) / blocks_per_step)
+    steps = blocks.numbered(long_leagues).withColumn("step", step)
     steps = _in_independent_groups(steps).hint("rebalance", "step")
     steps = materialize(steps, "elo-steps", partition_by=["step"])
     first, *later = (
@@ -111,8 +112,9 @@ def _play(results: DataFrame) -> DataFrame:
 
         for batch in batches:
             matches = batch.to_pandas(types_mapper=pd.ArrowDtype)
-            sides = numbered(matches, "home"), numbered(matches, "away")
-            for host, visitor, score in zip(*sides, batch["score"].to_numpy().tolist(), strict=True):
+            hosts, visitors = numbered(matches, "home"), numbered(matches, "away")
+            scores = batch["score"].to_numpy().tolist()
+            for host, visitor, score in zip(hosts, visitors, scores, strict=True):
                 lead = ratings[host] - ratings[visitor]
                 gain = MAX_GAIN * (score - 1 / (1 + 10 ** (-lead / SCALE)))
                 for team, change in ((host, gain), (visitor, -gain)):

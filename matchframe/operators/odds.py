@@ -26,7 +26,8 @@ def season_odds(files: DataFrame, leagues: DataFrame, period: Period = STUDY_PER
 
     def quote(price_set: Column) -> Column:
         odds = [_odds(F.get("fields", price_set[name])).alias(name) for name in ODDS_ENDINGS]
-        return F.struct(*[price_set[name].alias(name) for name in ("bookmaker", "is_closing")], *odds)
+        source = [price_set[name].alias(name) for name in ("bookmaker", "is_closing")]
+        return F.struct(*source, *odds)
 
     facts = ["match_date", "home_team", "away_team"]
     return (

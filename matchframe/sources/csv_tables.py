@@ -21,7 +21,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# The writer quotes a first field that starts with the comment mark, so that is one it quotes anyway.
+# A first field that starts with the comment mark is quoted. With a comma it would be anyway.
 _WRITE_OPTIONS = {"comment": ","}
 _READ_OPTIONS = {
     "enforceSchema": False,
@@ -108,13 +108,16 @@ def with_row_position(rows: DataFrame, name: str = "row_position") -> DataFrame:
     counted = materialize(
         rows.select("*", split, F.monotonically_increasing_id().alias("_serial")), "csv-rows"
     )
-    splits = counted.groupBy("_split").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
+    splits = counted.groupBy("_split").agg(
+        F.count("*").alias("rows"), F.max("_serial").alias("last")
+    )
     offset = F.sum("rows").over(Window.orderBy("_split")) - F.col("last")
     offsets = materialize(splits.select("_split", offset.alias("_offset")), "csv-offsets")
     if offsets.count() <= _MAX_BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
     position = (F.col("_serial") + F.col("_offset")).alias(name)
-    return counted.join(offsets, "_split").select(position, "*").drop("_split", "_serial", "_offset")
+    numbered = counted.join(offsets, "_split").select(position, "*")
+    return numbered.drop("_split", "_serial", "_offset")
 
 
 def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:

@@ -41,8 +41,8 @@ def load_matches(
     """Read a cleaned match table from Parquet or CSV; fail if it or a required column is missing.
 
     A table cleaned from season files has no ``match_id``. It gets one that orders the matches of a
-    day by league, file and line, or by their place in the table if lines were not recorded. A caller
-    that does not need the matches ``ordered`` is spared that.
+    day by league, file and line, or by their place in the table if lines were not recorded. A
+    caller that does not need the matches ``ordered`` is spared that.
     """
     if holds_csv(spark, path):
         text = read_csv(spark, path, _WHAT, large=True)

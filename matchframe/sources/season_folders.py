@@ -85,7 +85,8 @@ class SeasonFolders:
     def _files(self, rows: DataFrame, root: str, uri: str, content: Column) -> DataFrame:
         """The filter reads file metadata alone, so that Spark opens no file in a subfolder."""
         prefix = posixpath.join(filesystem.absolute_path(self.spark, root), "")
-        encoded = F.replace(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
+        without_scheme = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
+        encoded = F.replace(without_scheme, F.lit("+"), F.lit("%2B"))
         path = F.substr(F.url_decode(encoded), F.lit(len(prefix) + 1))
         rows = rows.where(F.regexp_replace(path, r"/[^/]*\z", "").isin(*self.folders))
         if root != self.root:

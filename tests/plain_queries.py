@@ -79,7 +79,8 @@ def season_standings(match_history: list[dict]) -> Iterator[tuple]:
     played = having(appearances(match_history), "home_team", "away_team", "goals", "points")
     for season, season_rows in grouped(played, "league_name", "source_file"):
         teams = dict(grouped(season_rows, "team"))
-        sums = {t: [total(r, n) for n in ("scored", "conceded", "points")] for t, r in teams.items()}
+        summed = ("scored", "conceded", "points")
+        sums = {team: [total(rows, name) for name in summed] for team, rows in teams.items()}
         merit = {team: (points, gf - ga, gf) for team, (gf, ga, points) in sums.items()}
         for team, rows in teams.items():
             outcomes = [count(rows, "points", points) for points in (3, 1, 0)]
@@ -203,7 +204,7 @@ def snapshot_lookup(
         found.setdefault((row["venue"], row["team"].lower()), form)
     for fixture in fixtures:
         typed = {venue: fixture[f"{venue}_team"] for venue in POINTS}
-        home, away = (found.get((v, name and name.lower()), [None] * 6) for v, name in typed.items())
+        home, away = (found.get((v, t and t.lower()), [None] * 6) for v, t in typed.items())
         yield fixture["fixture_id"], *home, *away
 
 

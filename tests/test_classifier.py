@@ -143,9 +143,8 @@ def predictions_from_many_rows(master: str | None = None) -> list[tuple]:
     """Fit on 60,000 made-up rows, in the running session or in a new one under ``master``."""
     spark = start_session(master) if master else SparkSession.active()
     noise = {name: F.xxhash64("id", F.lit(name)) / 2.0**63 for name in ("first", "second", "luck")}
-    rows = spark.range(60_000).withColumns(noise).selectExpr(
-        "id AS match_id", "'North' AS league_name", "if(first + second > luck, 'H', 'A') AS ftr", "*"
-    )
+    facts = ["id AS match_id", "'North' AS league_name", "if(first > luck, 'H', 'A') AS ftr"]
+    rows = spark.range(60_000).withColumns(noise).selectExpr(*facts, "first", "second")
     classifier = fit_classifier(rows, ["first", "second"], FEW_TREES)
     return rows_of(classifier.predict(rows).select("match_id", "p_home"))
 

@@ -198,7 +198,7 @@ def test_streamed_and_refreshed_predictions_start_from_the_same_scores(spark, le
     streamed = sorted(streams.stream_score_fixtures(spark, learnable).collect())
     assert streamed[0]["p_home"] > 0.5 > streamed[1]["p_home"]
     refreshed = sorted(models.refresh_model_bundle(spark, learnable).collect())
-    assert [row["old_p_home"] for row in refreshed] == pytest.approx([r["p_home"] for r in streamed])
+    assert [r["old_p_home"] for r in refreshed] == pytest.approx([r["p_home"] for r in streamed])
     assert refreshed[0]["is_changed"]
     assert refreshed[0]["p_home"] < refreshed[0]["old_p_home"]
     assert refreshed[2] == (2, "no_away_history", "no_away_history", False, *[None] * 4)

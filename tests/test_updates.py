@@ -207,7 +207,8 @@ def test_a_longer_old_history_does_not_enlarge_the_recomputed_set(spark):
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])
 def test_a_feed_in_two_parts_gives_the_tables_of_one_pass(spark, tmp_path, awkward_data, order):
-    history, feed = read_history(spark, awkward_data), read_table(spark, awkward_data, "result_feed")
+    history = read_history(spark, awkward_data)
+    feed = read_table(spark, awkward_data, "result_feed")
     statements = {
         YearlyReports(spark, tmp_path): REFRESH_REPORTS_SQL,
         StoredFeatures(spark, tmp_path): (
@@ -235,7 +236,8 @@ def test_a_stopped_refresh_leaves_no_trace(spark, tmp_path, history, feed, stop_
 
 
 def test_the_touched_league_years_are_filtered_in_the_scan(spark, awkward_data):
-    history, feed = read_history(spark, awkward_data), read_table(spark, awkward_data, "result_feed")
+    history = read_history(spark, awkward_data)
+    feed = read_table(spark, awkward_data, "result_feed")
     plan = plan_of(refreshed_figures(history, feed, [("North", 2021)]), "formatted")
     history_scans = re.findall(r"match_history.parquet]\nPushedFilters: .*", plan)
     assert history_scans
