@@ -6,13 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchframe.llm.frames import (
-    MAX_BROADCAST_ROWS,
-    broadcast_if_small,
-    document_key,
-    stored,
-    text_or_empty,
-)
+from matchframe.llm.frames import MAX_BROADCAST_ROWS, document_key, stored, text_or_empty
 from matchframe.sources.tables import read_parquet, write_table
 
 # Digits, a-z and everything outside ASCII make up words.
@@ -88,12 +82,9 @@ class PositionalIndex:
             "phrase-candidates",
         )
 
-        version = F.col("document.version")
-        versions = stored(candidates.select(version.alias("wanted")).distinct(), "candidate-texts")
-        versions = broadcast_if_small(versions, self.max_broadcast_rows)
-        nearby = self.postings.join(
+        nearby = _around(self.postings, candidates, max(1, self.max_broadcast_rows)).join(
             self._term_table(terms.select("term").distinct()), "term", "left_semi"
-        ).join(versions, version == F.col("wanted"), "left_semi")
+        )
         return (
             candidates.join(self._term_table(terms.drop("length", "rarity")), "phrase_id")
             .select("*", shift)
@@ -125,3 +116,15 @@ class PositionalIndex:
         rows, size = terms.agg(F.count("*"), F.sum(F.octet_length("term"))).first()
         is_small = max(rows, (size or 0) / MAX_MEAN_TERM_BYTES) <= self.max_broadcast_rows
         return F.broadcast(terms) if is_small else terms
+
+
+def _around(postings: DataFrame, candidates: DataFrame, n_words: int) -> DataFrame:
+    """The postings of the candidates' documents and of few others, without a shuffle.
+
+    The documents are sent as a Bloom filter of ``n_words`` words, however many there are.
+    """
+    word = F.pmod("document.version", F.lit(n_words)).alias("filter_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(document.version >>> {n}))" for n in (46, 52, 58)))
+    bloom = F.broadcast(candidates.groupBy(word).agg(F.bit_or(bits).alias("filter_bits")))
+    is_set = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return postings.join(bloom, is_set, "left_semi")
