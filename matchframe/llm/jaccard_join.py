@@ -69,7 +69,7 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     Repeated rows link with each other like any copies.
 
     A link is verified only between sets that are not yet known to be connected, so a group of
-    thousands of near copies costs about one comparison for each.
+    thousands of near copies costs a few comparisons for each.
     """
     sizes, members, sets = _distinct_sets(docs, settings)
     roots = _connect(sets, settings).toDF("set_id", "root")

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,11 @@ from matchframe.llm.words import shingle_sets, split_at_spaces
 
 SHINGLES_PER_SHARD = 2_500_000
 MIN_SHARDS = 64
+# A slice is dealt into at most this many parcels, so that each holds many shingles.
+FAN_OUT = 4096
+
+_CONTENTS = {"shards": np.uint32, "marks": np.uint32, "holders": np.int64}
+_PARCEL_SCHEMA = "address long, shards binary, marks binary, holders binary"
 
 
 def with_set_sizes(texts: DataFrame, width: int) -> DataFrame:
@@ -41,35 +47,58 @@ def with_sets(texts: DataFrame, width: int) -> DataFrame:
 def private_shingles(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
     """Rows of (``holder``, ``private``) that sum to the shingles which no other row has.
 
-    Only a four-byte fingerprint of each shingle is shuffled, packed by shard, and a slice sends at
-    most two of a kind, so a common shingle does not swell its shard. Fingerprints that collide look
-    shared. The sum is therefore never too high, and it does not depend on how rows are batched.
+    Only a four-byte mark of each shingle is shuffled, in parcels by shard; where there are more
+    shards than :data:`FAN_OUT`, parcels travel in several hops. A slice sends at most two of a
+    kind, so a common shingle does not swell its shard. Marks that collide look shared. The sum is
+    therefore never too high, and it does not depend on how rows are batched.
     """
     n_shards = max(MIN_SHARDS, math.ceil(total_shingles / SHINGLES_PER_SHARD))
+    reaches = [1]
+    while reaches[0] * FAN_OUT < n_shards:
+        reaches.insert(0, reaches[0] * FAN_OUT)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             offsets, shingles = _sets(batch["text"], width)
             holders = np.repeat(batch["holder"].to_numpy(), np.diff(offsets))
             shards, marks = (shingles >> 32) % n_shards, shingles.astype(np.uint32)
-            sent = np.flatnonzero(~_is_third_or_later(shards << 32 | marks))
-            shards = shards[sent].astype(np.min_scalar_type(n_shards))
-            sent = sent[np.argsort(shards, kind="stable")]
-            used, sizes = np.unique(shards, return_counts=True)
-            packed = [binary_array(offsets_of(sizes), values[sent]) for values in (marks, holders)]
-            columns = [used.astype(np.int64), *[column.cast(pa.binary()) for column in packed]]
-            yield pa.record_batch(columns, names=["shard", "marks", "holders"])
+            sent = ~_is_third_or_later(shards << 32 | marks)
+            yield _parcels(reaches[0], shards[sent], marks[sent], holders[sent])
+
+    def deal_on(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "marks"):
+            yield _parcels(reach, *[_contents(batch, name) for name in _CONTENTS])
 
     def count(shard: pa.Table) -> pa.Table:
-        marks = np.frombuffer(b"".join(shard["marks"].to_pylist()), np.uint32)
-        holders = np.frombuffer(b"".join(shard["holders"].to_pylist()), np.int64)
+        marks, holders = _contents(shard, "marks"), _contents(shard, "holders")
         order = np.argsort(marks)
         differs = np.concatenate([[True], np.diff(marks[order]) != 0, [True]])
         found, private = np.unique(holders[order[differs[:-1] & differs[1:]]], return_counts=True)
         return pa.table({"holder": found, "private": private})
 
-    dealt = map_batches(texts, deal, "shard long, marks binary, holders binary")
-    return dealt.groupBy("shard").applyInArrow(count, "holder long, private long")
+    parcels = map_batches(texts, deal, _PARCEL_SCHEMA)
+    for reach in reaches[1:]:
+        gathered = parcels.hint("rebalance", "address").sortWithinPartitions("address")
+        parcels = map_batches(gathered, partial(deal_on, reach), _PARCEL_SCHEMA)
+    by_shard = parcels.drop("shards").groupBy("address")
+    return by_shard.applyInArrow(count, "holder long, private long")
+
+
+def _parcels(reach: int, *contents: np.ndarray) -> pa.RecordBatch:
+    """Pack shards, marks and holders into one row for each ``reach`` consecutive shards."""
+    addresses = contents[0] // reach
+    addresses = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
+    order = np.argsort(addresses, kind="stable")
+    used, sizes = np.unique(addresses, return_counts=True)
+    packed = [
+        binary_array(offsets_of(sizes), values[order].astype(kind)).cast(pa.binary())
+        for values, kind in zip(contents, _CONTENTS.values(), strict=True)
+    ]
+    return pa.record_batch([used.astype(np.int64), *packed], names=["address", *_CONTENTS])
+
+
+def _contents(parcels: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    return np.frombuffer(b"".join(parcels[name].to_pylist()), _CONTENTS[name])
 
 
 def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,12 @@
 """The filtered join finds the links and groups of a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from matchframe.llm import jaccard_join
+from matchframe.llm import jaccard_join, shingles
 from matchframe.llm.components import connected_components
 from matchframe.llm.jaccard_join import JoinSettings
 from matchframe.sources.tables import small_table
@@ -57,7 +58,20 @@ def test_pairs_equal_those_of_all_pairs(spark, percent, orders):
     assert_same_rows(found, [(*pair, value) for pair, value in all_links(texts, settings).items()])
 
 
-def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [4096, 5])
+def test_private_shingles_are_counted_over_any_number_of_hops(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(shingles, "FAN_OUT", fan_out)
+    texts = [f"{prose(n, 50)} {prose(n % 7 + 100, 20)}".split() for n in range(60)]
+    holders = Counter(word for words in texts for word in set(words))
+    rows = small_table(spark, "holder long, text string", enumerate(map(" ".join, texts)))
+    private = shingles.private_shingles(rows, 1, len(holders)).groupBy("holder").sum("private")
+    assert_same_rows(private, enumerate(sum(holders[w] == 1 for w in set(t)) for t in texts))
+
+
+@pytest.mark.parametrize(
+    ("most_edits", "comparisons_each"), [(4, 3), (7, 10)], ids=["near copies", "and near misses"]
+)
+def test_a_large_group_takes_few_comparisons(spark, monkeypatch, most_edits, comparisons_each):
     compared, verify = [], jaccard_join._verified
 
     def counting(pairs, *rest):
@@ -65,11 +79,11 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
         return verify(pairs, *rest)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
-    texts = [edited(prose(1, 150), seed, seed % 8) for seed in range(600)]
+    texts = [edited(prose(1, 150), seed, seed % (most_edits + 1)) for seed in range(600)]
     groups = jaccard_join.near_duplicates(documents(spark, list(enumerate(texts))))
     expected = smallest_reachable(len(texts), all_links(texts, JoinSettings()))
     assert_same_rows(groups.select("doc_id", "component_id"), enumerate(expected))
-    assert sum(compared) < 3 * len(texts)
+    assert sum(compared) < comparisons_each * len(texts)
 
 
 def test_one_row_of_each_group_stays_even_if_it_repeats(spark):
