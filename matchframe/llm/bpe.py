@@ -148,7 +148,7 @@ class _BacktrackingEncoder(dict):
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         special = tokenizer.special_tokens
-        self._special = {name: np.array(number, ID_TYPE).tobytes() for name, number in special.items()}
+        self._special = {name: _packed([number]) for name, number in special.items()}
         longest_first = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
         self._split_special = regex.compile(f"({longest_first or '(?!)'})").split
         self._find_pieces = regex.compile(PIECE_PATTERN).findall
@@ -182,7 +182,7 @@ class _BacktrackingEncoder(dict):
         return b"".join(parts)
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self._backtrack(piece.encode()), ID_TYPE).tobytes()
+        packed = _packed(self._backtrack(piece.encode()))
         if len(piece) <= CACHED_PIECE_CHARS:
             if len(self) >= CACHED_PIECES:
                 self.clear()
@@ -236,6 +236,10 @@ class _BacktrackingEncoder(dict):
         return False
 
 
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, ID_TYPE).tobytes()
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text_or_empty().alias("text"))
 

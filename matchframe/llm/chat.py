@@ -40,10 +40,10 @@ def format_conversations(
 ) -> DataFrame:
     """Format (``conv_id``, ``turn``, ``role``, ``text``) as segments of training text.
 
-    Returns ``conv_id``, ``segment`` (from 0), ``formatted`` and ``loss_spans``: the ``start`` (from
-    0) and ``length`` in code points of each text of ``loss_roles`` in the segment. A segment covers
-    ``turns_per_segment`` turn numbers, so most conversations have one and no task gathers a very
-    long one. In order and end to end, the segments are the conversation's text.
+    Returns ``conv_id``, ``segment`` (from 0), ``is_last``, ``formatted`` and ``loss_spans``: the
+    ``start`` (from 0) and ``length`` in code points of each text of ``loss_roles`` in the segment.
+    A segment covers ``turns_per_segment`` turn numbers, so most conversations have one and no task
+    gathers a very long one. In order and end to end, the segments are the conversation's text.
 
     Turns are ordered by number, a null number last, and ties by role and text. A null role or text
     is empty, a repeated row is said twice, and rows without ``conv_id`` form one conversation.
@@ -64,6 +64,7 @@ def format_conversations(
         .select(
             "key.conv_id",
             "segment",
+            F.isnull("role_after").alias("is_last"),
             F.array_join("pieces.text", "").alias("formatted"),
             _loss_spans(F.col("pieces")).alias("loss_spans"),
         )
@@ -77,17 +78,20 @@ def in_segment_order(text: Column) -> Column:
 
 
 def read_turns(formatted: Column) -> Column:
-    """The (``role``, ``text``) of every original turn of a whole formatted conversation."""
+    """The (``role``, ``text``) of every original turn of a formatted conversation or segment.
+
+    The role is null in turns that go on with a block of the segment before.
+    """
     blocks = F.filter(F.split(formatted, CLOSE), lambda block: block != "")
-    fields = F.transform(blocks, lambda block: F.split(F.substr(block, F.lit(len(OPEN) + 1)), SAY))
 
-    def turns_of(block: Column) -> Column:
+    def turns_of(fields: Column) -> Column:
+        role = F.when(fields[0] != "", unescape(F.substr(fields[0], F.lit(len(OPEN) + 1))))
         return F.transform(
-            F.slice(block, 2, F.size(block) - 1),
-            lambda text: F.struct(unescape(block[0]).alias("role"), unescape(text).alias("text")),
+            F.slice(fields, 2, F.size(fields) - 1),
+            lambda text: F.struct(role.alias("role"), unescape(text).alias("text")),
         )
 
-    return F.flatten(F.transform(fields, turns_of))
+    return F.flatten(F.transform(F.transform(blocks, lambda block: F.split(block, SAY)), turns_of))
 
 
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:

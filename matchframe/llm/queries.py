@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm import bpe, chat, html_extraction, language, quality, toxicity
+from matchframe.llm import bpe, html_extraction, language, quality, toxicity
 from matchframe.llm.decontamination import contamination
 from matchframe.llm.exact_dedup import exact_duplicates
 from matchframe.llm.frames import stored
@@ -66,10 +66,13 @@ WITH RECURSIVE docs AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, doc_id,
            regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), places AS (
+    SELECT row_id, len(words) AS size, generate_subscripts(words, 1) AS start, unnest(words) AS word
+    FROM docs
 ), shingles AS (
-    SELECT DISTINCT row_id,
-           unnest([words[i:i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM docs WHERE len(words) > 0
+    SELECT DISTINCT row_id, list(word) OVER (
+        PARTITION BY row_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM places QUALIFY start <= greatest(size - 4, 1)
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY row_id) AS size FROM shingles
 ), links AS (
@@ -107,9 +110,9 @@ WITH docs AS (
            unnest([words[i:i + 12] FOR i IN range(1, greatest(len(words) - 11, 2))]) AS phrase
     FROM items WHERE len(words) > 0
 ), places AS (
-    SELECT row_id, unnest(range(1, len(words) + 1)) AS start,
-           unnest([words[i:i + 12] FOR i IN range(1, len(words) + 1)]) AS ahead
-    FROM docs
+    SELECT row_id, start, list(word) OVER (
+        PARTITION BY row_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM (SELECT row_id, generate_subscripts(words, 1) AS start, unnest(words) AS word FROM docs)
 ), hits AS (
     SELECT row_id, item_id, unnest(range(start, start + len(phrase))) AS place
     FROM places JOIN windows ON ahead[1] = phrase[1] AND ahead[1:len(phrase)] = phrase
@@ -213,33 +216,6 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, read them back, and give digests of their turns and masked text.
-
-    A digest covers a whole conversation, so unlike the formatting this audit joins its segments.
-    """
-    formatted = F.col("formatted")
-    whole = (
-        chat.format_conversations(turns)
-        .withColumn("masked", chat.text_under_loss(formatted, F.col("loss_spans")))
-        .groupBy("conv_id")
-        .agg(
-            chat.in_segment_order(formatted).alias("formatted"),
-            chat.in_segment_order(F.col("masked")).alias("loss"),
-        )
-    )
-    end = F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
-    return whole.withColumn("turns", chat.read_turns(formatted)).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        _sha256(F.col("loss")).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
-    )
-
-
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the document's id falls in a fold; a null id is in none."""
     checksum = F.crc32(F.col("doc_id").cast("string"))

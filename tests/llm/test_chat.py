@@ -1,16 +1,22 @@
 """Formatted conversations can be read back exactly. All turns are made up for the test."""
 
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from matchframe.llm import chat
+from matchframe.llm.chat_audit import conversation_digests
 from matchframe.sources.tables import small_table
 from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpora import with_clashes
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def turns_table(spark, rows):
     schema = "conv_id long, turn long, role string, text string"
     return with_clashes(small_table(spark, schema, rows))
@@ -59,6 +65,14 @@ def test_hostile_turns_are_read_back_in_segments_of_any_size(spark, turns_per_se
     found = whole.select("conv_id", chat.read_turns(F.col("whole")), n_blocks, "answers")
     assert_same_rows(found.collect(), expected)
 
+    lengths = dict(whole.select("conv_id", F.length("whole")).collect())
+    digests = [
+        (conv, len(turns), sha256("".join(f"{role}\n{text}\n" for role, text in turns)))
+        + (len(answers), sha256(answers), lengths[conv])
+        for conv, turns, _, answers in expected
+    ]
+    assert_same_rows(conversation_digests(segments), digests)
+
 
 def test_no_turns_give_no_rows(spark):
-    assert chat.format_conversations(turns_table(spark, [])).collect() == []
+    assert conversation_digests(chat.format_conversations(turns_table(spark, []))).collect() == []
