@@ -62,6 +62,8 @@ _CLOSES = {
 _KIND_OF = {tag: KINDS.index(kind) for kind, tags in KIND_TAGS.items() for tag in tags.split()}
 _HINT_OF = {word: HINTS.index(hint) for hint, words in HINT_WORDS.items() for word in words.split()}
 _PAGE, _TEXT, _DIVISION = range(3)
+# Inline elements that count as blocks when they are marked as adverts.
+_ADVERT, _ADVERT_CARRIERS = 1 << HINTS.index("advert"), ("a", "ins", "span")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -161,11 +163,12 @@ class _TreeBuilder(HTMLParser):
                 self.handle_endtag(last)
         if tag in _UNSEEN or (hidden and tag not in ("html", "body")) or self._open[-1][1] is None:
             self._enter(tag, None)
-        elif tag == "a":
+            return
+        if tag == "a":
             self._in_link = "href" in named
-        elif tag not in _INLINE:
+        hints = _hints(" ".join(named.get(name, "") for name in ("class", "id", "role")))
+        if tag not in _INLINE or (hints & _ADVERT and tag in _ADVERT_CARRIERS):
             self.end_text()
-            hints = _hints(" ".join(named.get(name, "") for name in ("class", "id", "role")))
             self._enter(tag, self._add(_KIND_OF.get(tag, _DIVISION), hints))
 
     def handle_endtag(self, tag: str) -> None:

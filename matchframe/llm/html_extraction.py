@@ -23,7 +23,7 @@ CLUTTER, CONTENT, WRAPPER = STATES = range(3)
 
 MAX_TRAINING_PAGES = 200
 MAX_TRAINING_PAGE_BYTES = 2**18
-LAYOUT_PAGES = 1000
+LAYOUT_PAGES = 1200
 
 _CLUTTER_HINTS = tuple(hint for hint in HINTS if hint not in ("content", "header"))
 
@@ -101,6 +101,8 @@ def node_features(forest: Forest) -> np.ndarray:
     headlines_so_far = np.cumsum(is_headline)
     headlines_so_far -= headlines_so_far[forest.roots][forest.pages]
     is_article = forest.is_a("article") & ~forest.within(is_marked)
+    is_titled_article = is_article & (forest.sum_below(is_headline) > 0)
+    is_plain_text = is_text & ~forest.within(is_marked)
     columns = [
         *[forest.is_a(kind) for kind in KINDS],
         *[forest.suggests(hint) for hint in HINTS],
@@ -124,7 +126,12 @@ def node_features(forest: Forest) -> np.ndarray:
         np.bincount(parents, is_headline, len(parents)) > 0,
         (headlines_so_far == 0) & (forest.page_maximum(headlines_so_far) > 0) & is_text,
         forest.sum_below(is_article) > is_article,
+        forest.within(is_article) & is_plain_text,
+        in_story & is_plain_text & ~forest.page_maximum(is_article),
         forest.page_maximum(is_article) & ~forest.within(is_article) & is_text,
+        forest.page_maximum(is_titled_article) & ~forest.within(is_titled_article) & is_text,
+        is_text & ~in_story & ~forest.within((density == 1) | forest.is_a("headline", "heading")),
+        is_text & forest.within(is_headline),
         forest.sum_below(forest.is_a("form")) > 0,
         is_text & (blocks[parents] == 1),
         ["©" in text for text in forest.texts],

@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from matchframe.llm.dom import HINT_WORDS
 
+_STYLES = ("semantic", "named", "bare")
 _SEMANTIC_TAGS = {
     "content": "article",
     "header": "header",
@@ -26,7 +27,9 @@ def layout_pages(count: int, seed: int = 0) -> list[tuple[str, list[str]]]:
 class _Layout:
     def __init__(self, chance: random.Random) -> None:
         self._chance = chance
-        self._style = chance.choice(["semantic", "named", "bare"])
+        self._style = chance.choice(_STYLES)
+        self._is_mixed = chance.random() < 0.5
+        self._has_article_element = False
         self._content: list[str] = []
 
     def page(self) -> tuple[str, list[str]]:
@@ -44,16 +47,32 @@ class _Layout:
         return f"<html><body>{frame.format(body)}</body></html>", self._content
 
     def _article(self) -> str:
-        headline = ""
-        if self._chance.random() < 0.85:
-            frame = self._chance.choice(["<h1>{}</h1>"] * 4 + ["<header><h1>{}</h1></header>"])
-            headline = frame.format(self._own_text(10))
-        body = self._prose()
-        if self._style != "bare" and self._chance.random() < 0.5:
-            inserts = [self._advert, self._sidebar, self._form, self._notice, self._menu]
-            body += self._chance.choice(inserts)() + self._prose()
-            body += self._some(self._comments, self._footer)
-        return self._part("content", headline + self._wrapped(body))
+        """The article, which on a mixed page has its own style of markup."""
+        page_style = self._style
+        if self._is_mixed:
+            self._style = self._chance.choice(_STYLES)
+        if self._chance.random() < 0.1:
+            article = self._headline() + self._prose()
+        elif self._style == "bare":
+            article = self._part("content", self._headline() + self._wrapped(self._prose()))
+        else:
+            article = self._part("content", self._interrupted_prose())
+        self._style, self._has_article_element = page_style, article.startswith("<article>")
+        return article
+
+    def _headline(self) -> str:
+        tag = self._chance.choice(["h1", "h1", "h1", "h1", "h2", None])
+        return f"<{tag}>{self._own_text(10)}</{tag}>" if tag else ""
+
+    def _interrupted_prose(self) -> str:
+        choose = self._chance.choice
+        section = choose(["{}", "{}", "<div>{}</div>"])
+        opening = choose(["{}" + section, section.format("{}{}"), "<header>{}</header>" + section])
+        body = opening.format(self._headline(), self._prose())
+        inserts = [self._advert, self._sidebar, self._form, self._notice, self._menu]
+        for _ in range(choose([0, 0, 1, 1, 3])):
+            body += choose(inserts)() + self._some(lambda: section.format(self._prose()))
+        return self._wrapped(body) + self._some(lambda: self._some(self._comments, self._footer))
 
     def _prose(self) -> str:
         frames = ["<h2>{}</h2>", "<ul><li>{}</li><li>{}</li></ul>", "<blockquote>{}</blockquote>"]
@@ -85,6 +104,8 @@ class _Layout:
     def _footer(self) -> str:
         line = self._some(lambda: "© ") + self._text(self._chance.choice([5, 20]))
         line = self._chance.choice([" {}", "<p>{}</p>"]).format(line)
+        if "©" in line and self._chance.random() < 0.3:
+            return f"<p>{line}</p>"
         return self._part("footer", self._some(lambda: self._links(2)) + line)
 
     def _advert(self) -> str:
@@ -102,7 +123,7 @@ class _Layout:
     def _comments(self) -> str:
         frame = self._chance.choice(["<div>{}</div>", "<li>{}</li>", "<article>{}</article>"])
         author = self._chance.choice(["<b>{}</b>", '<a href="/">{}</a>', "<h4>{}</h4>"])
-        if self._style != "bare":
+        if self._style != "bare" or self._has_article_element:
             frame = self._chance.choice([frame, "{}", self._part("comment", "{}")])
             author = self._chance.choice([author, ""])
         remarks = [
@@ -125,7 +146,8 @@ class _Layout:
             return f"<tr><td>{inner}</td></tr>"
         name = "" if self._style == "bare" else self._chance.choice(HINT_WORDS[role].split())
         suffix = self._chance.choice(["", "", "", "-content"]) if name else ""
-        return f'<div class="{name}{suffix}">{inner}</div>'
+        tag = "div" if "<" in inner or not name else self._chance.choice(["div", "p"])
+        return f'<{tag} class="{name}{suffix}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
         frames = ["{}", "{}", "{}", "<div>{}</div>"]

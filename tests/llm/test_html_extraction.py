@@ -28,6 +28,9 @@ PAGES = [
     f'<form><div class="has-sidebar"><div class="menu">{LINKS}</div>'
     f"<div>{ARTICLE}</div></div></form>",
     f"<article>{ARTICLE}<form><p>Get our letter</p><input><button>Join</button></form></article>",
+    f'<article>{ARTICLE}<span class="ad">Buy now</span><p class="promo">{OTHER}</p></article>'
+    f'<div class="x1"><p>{OTHER}</p><p>{OTHER}</p></div>',
+    f"<div>{LINKS}</div>{ARTICLE}<hr><p>&copy; Site</p>",
     ARTICLE,
 ]
 
