@@ -1,7 +1,7 @@
 """Removing lines that many documents share, such as notices and navigation.
 
-Two Bloom filters find the lines that may repeat. Only those are shuffled with their text, to
-confirm them exactly and to choose the one document that keeps each.
+Two Bloom filters find the lines that may repeat. Only those are shuffled, to confirm them exactly
+and to choose the one document that keeps each.
 """
 
 import string
@@ -11,8 +11,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchframe.functions.parsing import evaluated_once
 from matchframe.llm.frames import (
     MAX_BROADCAST_ROWS,
+    broadcast_if_small,
     document_key,
     stored,
     text_or_empty,
@@ -53,7 +55,7 @@ def dedup_lines(
     """
     texts = docs.select(document_key(), text_or_empty().alias("text"))
     suspects = stored(_suspected_lines(texts, rule, max_broadcast_rows), "suspected-lines")
-    drops = stored(_confirmed_drops(suspects, rule), "dropped-lines")
+    drops = stored(_confirmed_drops(suspects, rule, max_broadcast_rows), "dropped-lines")
     if (drops.agg(F.sum(F.size("dropped"))).first()[0] or 0) <= max_broadcast_rows:
         drops = F.broadcast(drops)
 
@@ -88,35 +90,40 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
 
 
 def _suspected_lines(texts: DataFrame, rule: LineRule, max_broadcast_rows: int) -> DataFrame:
-    """(``document``, ``number``, ``key``) of the long lines that the filters saw twice."""
+    """(``document``, ``number``, ``line``, ``hash``) of the long lines that the filters saw twice."""
     all_lines = F.split("text", "\n")
     lines = (
         texts.select("document", F.posexplode(all_lines).alias("number", "line"))
         .withColumn("line", _strip(F.col("line")))
         .where(F.length("line") >= rule.min_chars)
-        # Folding every capital is faster than folding A-Z alone, and can only add suspects.
-        .withColumn("hash", F.xxhash64(F.lower("line")))
+        .withColumn("hash", evaluated_once(_hash(F.col("line"))))
     )
     expected = texts.agg(F.sum(F.size(all_lines))).first()[0] or 0
     repeats = build_repeat_filter(lines.select("hash"), expected, max_broadcast_rows)
     if repeats.is_broadcast:
-        suspects = repeats.suspects(lines)
-    else:
-        # The filter stays spread out. Hashes travel to it, and the suspects' text is then fetched.
-        found = repeats.suspects(lines.drop("line"))
-        numbers = found.groupBy("document").agg(F.collect_set("number").alias("numbers"))
-        suspects = (
-            texts.join(numbers, "document")
-            .select("document", all_lines.alias("lines"), "numbers")
-            .withColumn("line", F.transform("numbers", lambda at: _strip(F.col("lines")[at])))
-            .select("document", F.inline(F.arrays_zip("numbers", "line")).alias("number", "line"))
-        )
-    key = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
-    return suspects.select("document", "number", key.alias("key"))
+        return repeats.suspects(lines)
+
+    # The filter stays spread out. Hashes travel to it, and the suspects' text is then fetched.
+    found = repeats.suspects(lines.drop("line"))
+    places = F.collect_set(F.struct("number", "hash")).alias("places")
+    by_document = found.groupBy("document").agg(places)
+
+    def with_line(place: Column) -> Column:
+        return place.withField("line", _strip(F.col("lines")[place["number"]]))
+
+    holding = texts.join(by_document, "document").withColumn("lines", all_lines)
+    return holding.select("document", F.inline(F.transform("places", with_line)))
 
 
-def _confirmed_drops(suspects: DataFrame, rule: LineRule) -> DataFrame:
-    """The line numbers ``dropped`` from each ``document`` that loses any."""
+def _confirmed_drops(suspects: DataFrame, rule: LineRule, max_broadcast_rows: int) -> DataFrame:
+    """The line numbers ``dropped`` from each ``document`` that loses any.
+
+    Most suspects repeat too seldom, which their hashes show. Only the others' text is compared.
+    """
+    frequent = suspects.groupBy("hash").count().where(F.col("count") >= rule.min_documents)
+    frequent = broadcast_if_small(stored(frequent, "frequent-hashes"), max_broadcast_rows)
+    key = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
+    suspects = suspects.join(frequent, "hash", "left_semi").withColumn("key", evaluated_once(key))
     doc_id = F.col("document.doc_id")
     first = F.max if rule.order == "descending" else F.min
     counted = suspects.groupBy("key").agg(
@@ -131,5 +138,10 @@ def _confirmed_drops(suspects: DataFrame, rule: LineRule) -> DataFrame:
     )
 
 
+def _hash(line: Column) -> Column:
+    """Folding every capital is faster than folding A-Z alone, and can only add suspects."""
+    return F.xxhash64(F.lower(line))
+
+
 def _strip(line: Column) -> Column:
     return F.btrim(line, F.lit(ASCII_SPACE))
