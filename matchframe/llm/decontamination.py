@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from matchframe.llm.frames import document_key, stored, text_or_empty, without
 from matchframe.llm.positional_index import PositionalIndex, words_of
+from matchframe.sources.workspace import keeps_only_result
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
 
+@keeps_only_result
 def contamination(
     docs: DataFrame,
     benchmark: DataFrame,

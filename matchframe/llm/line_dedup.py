@@ -22,6 +22,7 @@ from matchframe.llm.frames import (
 )
 from matchframe.llm.repeat_filter import build_repeat_filter
 from matchframe.llm.words import ASCII_SPACE
+from matchframe.sources.workspace import keeps_only_result
 
 
 @dataclass(frozen=True)
@@ -53,9 +54,7 @@ def dedup_lines(
     The whole input row is carried along as the struct ``row``. A null or empty text is one empty
     line. Repeated rows count as one document and lose the same lines.
     """
-    texts = docs.select(document_key(), text_or_empty().alias("text"))
-    suspects = stored(_suspected_lines(texts, rule, max_broadcast_rows), "suspected-lines")
-    drops = stored(_confirmed_drops(suspects, rule, max_broadcast_rows), "dropped-lines")
+    drops = _dropped_lines(docs, rule, max_broadcast_rows)
     if (drops.agg(F.sum(F.size("dropped"))).first()[0] or 0) <= max_broadcast_rows:
         drops = F.broadcast(drops)
 
@@ -89,6 +88,13 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     return dedup_lines(docs, rule).select(F.inline(remaining))
 
 
+@keeps_only_result
+def _dropped_lines(docs: DataFrame, rule: LineRule, max_broadcast_rows: int) -> DataFrame:
+    texts = docs.select(document_key(), text_or_empty().alias("text"))
+    suspects = stored(_suspected_lines(texts, rule, max_broadcast_rows), "suspected-lines")
+    return _confirmed_drops(suspects, rule, max_broadcast_rows)
+
+
 def _suspected_lines(texts: DataFrame, rule: LineRule, max_broadcast_rows: int) -> DataFrame:
     """(``document``, ``number``, ``line``, ``hash``) of the long lines that the filters saw twice."""
     all_lines = F.split("text", "\n")
@@ -126,9 +132,8 @@ def _confirmed_drops(suspects: DataFrame, rule: LineRule, max_broadcast_rows: in
     suspects = suspects.join(frequent, "hash", "left_semi").withColumn("key", evaluated_once(key))
     doc_id = F.col("document.doc_id")
     first = F.max if rule.order == "descending" else F.min
-    counted = suspects.groupBy("key").agg(
-        F.count_distinct(F.struct(doc_id)).alias("documents"), first(doc_id).alias("keeper")
-    )
+    holders = suspects.select("key", doc_id).distinct().groupBy("key")
+    counted = holders.agg(F.count("*").alias("documents"), first("doc_id").alias("keeper"))
     repeated = stored(counted.where(F.col("documents") >= rule.min_documents), "repeated-lines")
     return (
         suspects.join(repeated, "key")
