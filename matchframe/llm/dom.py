@@ -174,6 +174,8 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
+        elif tag in ("p", "br"):
+            self.handle_data(" ")
         closed = None
         while closed != tag and self._open_tags[tag]:
             self.end_text()

@@ -66,6 +66,7 @@ def test_marginals_equal_those_from_all_labellings():
         ("<p>a<b>b</b>\n c<br>d &amp;lt; &#233;<p>e", ["ab c d &lt; é", "e"]),
         ('<title>t</title><p>a<script>x="</p>"</script>b<!-- c --><style>p{}</style>', ["ab"]),
         ('<p>a<span hidden>b</span>c<div style="display: none"><p>d</div>e', ["ac", "e"]),
+        ("<p>a<div>b</div>c</p>d", ["a", "b", "c d"]),
         ("<ul><li>a<li>b</ul></div>c < d<![x]>", ["a", "b", "c < d"]),
     ],
 )
