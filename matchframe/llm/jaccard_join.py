@@ -10,7 +10,6 @@ hashes of their own.
 Shingles are compared by 64-bit hashes. Equal sets are joined once, as one.
 """
 
-import math
 from dataclasses import dataclass
 from itertools import count
 
@@ -29,11 +28,12 @@ from matchframe.llm.frames import (
 )
 from matchframe.operators.keyed import first_per_key, lookup
 from matchframe.sources.tables import small_table
+from matchframe.sources.workspace import keeps_only_result
 
-# Sets are linked through pivots until this few comparisons per prefix entry remain, or until a
-# pass leaves more than this share of them.
-COMPARISONS_PER_ENTRY = 2
-STALLED_SHARE = 0.8
+# A pass through pivots costs about as much as this many comparisons per prefix entry. Passes go on
+# until they have cost what comparing the rest would, or until this few of their pairs link.
+COMPARISONS_PER_PASS = 2
+STALLED_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -58,9 +58,15 @@ class JoinSettings:
 
     def suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether two sets with so many shingles in common link."""
-        return 100 * overlap.cast("long") >= self.min_percent * (size + other_size - overlap)
+        weighted = (100 + self.min_percent) * overlap.cast("long")
+        return weighted >= self.min_percent * (size + other_size)
 
+    def least_overlap(self, size: Column) -> Column:
+        """How many shingles a set shares with any set that it links with."""
+        return F.call_function("div", size * self.min_percent + 99, F.lit(100))
 
+
+@keeps_only_result
 def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Group the rows of (integer ``doc_id``, ``text``) that chains of links connect.
 
@@ -112,7 +118,7 @@ def similar_pairs(
     """
     _, members, sets = _distinct_sets(docs, settings)
     entries = stored(_unsettled(_prefix_entries(sets), 0, settings), "prefix-entries")
-    links = _verified(_remaining_pairs(entries, settings), sets, settings)
+    links = _verified(stored(_remaining_pairs(entries, settings), "candidates"), sets, settings)
     return links, members.select("document.doc_id", "set_id")
 
 
@@ -155,7 +161,7 @@ def _with_prefixes(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         "set_id", "size", F.explode("shingles").alias("shingle")
     )
     frequencies = entries.groupBy("shingle").count().where(F.col("count") > 1)
-    length = F.size("found") - F.expr(f"(size * {settings.min_percent} + 99) div 100") + 1
+    length = F.size("found") - settings.least_overlap(F.col("size")) + 1
 
     def prefix(order: int) -> Column:
         def rank(entry: Column) -> Column:
@@ -193,7 +199,7 @@ def _connect(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     In each pass every set is compared with one pivot. What these passes leave unconnected is then
     compared in full, so no link that would join two groups is missed.
     """
-    entries, pending_before = _prefix_entries(sets), math.inf
+    entries, has_stalled = _prefix_entries(sets), False
     links = small_table(sets.sparkSession, "a long, b long")
     roots = small_table(sets.sparkSession, "node long, root long")
     for attempt in count():
@@ -203,44 +209,49 @@ def _connect(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         ).first()
         if not pending:
             break
-        is_cheap = pending <= COMPARISONS_PER_ENTRY * n_entries
-        is_last = attempt > 0 and (is_cheap or pending > STALLED_SHARE * pending_before)
+        is_last = has_stalled or pending <= attempt * COMPARISONS_PER_PASS * n_entries
         if is_last:
-            pairs = _remaining_pairs(entries, settings)
+            pairs = stored(_remaining_pairs(entries, settings), "candidates")
         else:
-            pairs = _pivot_pairs(entries, attempt, settings)
-        links = links.union(stored(_verified(pairs, sets, settings).select("a", "b"), "links"))
+            pairs = stored(_pivot_pairs(entries, attempt, settings), "candidates")
+        found = stored(_verified(pairs, sets, settings).select("a", "b"), "links")
+        has_stalled = attempt > 0 and found.count() <= STALLED_SHARE * pairs.count()
+        links = links.union(found)
         roots = connected_components(links)
         if is_last:
             break
         entries = lookup(entries, roots.toDF("set_id", "root"), ["set_id"]).select(
             "token", "set_id", "size", "remaining", F.coalesce("root", "set_id").alias("component")
         )
-        pending_before = pending
     return roots
 
 
 def _unsettled(entries: DataFrame, attempt: int, settings: JoinSettings) -> DataFrame:
     """The entries that may still yield a new link, each with facts about its token's bucket.
 
-    A bucket's centre is the set with the fewest rarer shingles, which is the most like the others.
-    It is the first pivot; later pivots are drawn by a hash. An ``outsider`` is not yet connected to
-    the centre. An entry too late in its set to link even with the bucket's smallest is left out.
+    A bucket's first pivot is the set with the fewest rarer shingles, which is the most like the
+    others; later pivots are drawn by a hash. An ``outsider`` is not in the bucket's largest group.
+    An entry too late in its set to link even with the bucket's smallest set is left out.
     """
     member = ["set_id", "size", "remaining", "component"]
     centrality = F.col("remaining") / F.col("size")
-    merit = F.xxhash64("set_id", F.lit(attempt)) if attempt else centrality
-    buckets = entries.groupBy("token").agg(
-        F.count("*").alias("bucket_size"),
+    merit = F.xxhash64("set_id", "token", F.lit(attempt)) if attempt else centrality
+    groups = entries.groupBy("token", "component").agg(
+        F.count("*").alias("sets"),
+        F.min("size").alias("size"),
+        F.max(F.struct(merit.alias("merit"), *member)).alias("best"),
+    )
+    buckets = groups.groupBy("token").agg(
+        F.sum("sets").alias("bucket_size"),
         F.min("size").alias("smallest"),
-        (F.min("component") != F.max("component")).alias("is_divided"),
-        F.max(F.struct(centrality.alias("merit"), *member))["component"].alias("centre"),
-        F.max(F.struct(merit.alias("merit"), *member)).alias("pivot"),
+        (F.count("*") > 1).alias("is_divided"),
+        F.max(F.struct("sets", "component"))["component"].alias("largest"),
+        F.max("best").alias("pivot"),
     )
     return (
         lookup(entries, buckets.where("is_divided"), ["token"], "inner")
         .where(settings.suffices(F.col("remaining"), F.col("size"), F.col("smallest")))
-        .withColumn("outsider", F.col("component") != F.col("centre"))
+        .withColumn("outsider", F.col("component") != F.col("largest"))
         .select("token", *member, "bucket_size", "pivot", "outsider")
     )
 
@@ -281,8 +292,7 @@ def _may_join(other: Column, settings: JoinSettings) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The pairs whose prefixes meet under all other orders too, and whose whole sets then link."""
-    pairs = stored(pairs, "candidates")
+    """The stored pairs whose prefixes share enough under the other orders and whose sets link."""
     named = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "named")
     sets = sets.join(broadcast_if_small(named), "set_id", "left_semi")
 
@@ -293,12 +303,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, settings: JoinSettings) -> Data
             rows = rows.join(side, end)
         return rows
 
+    size_a, size_b = F.col("of_a.size"), F.col("of_b.size")
     prefixes = [f"prefix_{order}" for order in range(1, settings.orders)]
-    candidates = beside(pairs, prefixes) if prefixes else pairs
+    # Beyond what their prefixes share, two sets can share only what follows one of the prefixes.
+    beyond = settings.least_overlap(F.greatest(size_a, size_b)) - 1
+    candidates = beside(pairs, ["size", *prefixes])
     for prefix in prefixes:
-        candidates = candidates.where(F.arrays_overlap(f"of_a.{prefix}", f"of_b.{prefix}"))
+        in_both = F.size(F.array_intersect(f"of_a.{prefix}", f"of_b.{prefix}"))
+        candidates = candidates.where(settings.suffices(in_both + beyond, size_a, size_b))
     overlap = F.size(F.array_intersect("of_a.shared", "of_b.shared"))
-    size_a, size_b = F.col("of_a.size"), F.col("of_b.size")
     return (
         beside(candidates.select("a", "b"), ["size", "shared"])
         .where(settings.suffices(overlap, size_a, size_b))

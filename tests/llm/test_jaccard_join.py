@@ -69,9 +69,13 @@ def test_private_shingles_are_counted_over_any_number_of_hops(spark, monkeypatch
 
 
 @pytest.mark.parametrize(
-    ("most_edits", "comparisons_each"), [(4, 3), (7, 10)], ids=["near copies", "and near misses"]
+    ("most_edits", "excerpts", "comparisons_each"),
+    [(4, 12, 3), (7, 0, 10)],
+    ids=["near copies and excerpts", "near copies and near misses"],
 )
-def test_a_large_group_takes_few_comparisons(spark, monkeypatch, most_edits, comparisons_each):
+def test_a_large_group_takes_few_comparisons(
+    spark, monkeypatch, most_edits, excerpts, comparisons_each
+):
     compared, verify = [], jaccard_join._verified
 
     def counting(pairs, *rest):
@@ -80,6 +84,8 @@ def test_a_large_group_takes_few_comparisons(spark, monkeypatch, most_edits, com
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
     texts = [edited(prose(1, 150), seed, seed % (most_edits + 1)) for seed in range(600)]
+    # Excerpts look central in every bucket, but are too short to link with the others.
+    texts += [" ".join(prose(1, 150).split()[10 * n : 10 * n + 40]) for n in range(excerpts)]
     groups = jaccard_join.near_duplicates(documents(spark, list(enumerate(texts))))
     expected = smallest_reachable(len(texts), all_links(texts, JoinSettings()))
     assert_same_rows(groups.select("doc_id", "component_id"), enumerate(expected))
