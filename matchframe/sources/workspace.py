@@ -4,8 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
-from functools import wraps
+from contextvars import ContextVar, copy_context
+from functools import partial, wraps
 from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,12 +53,15 @@ def materialize(rows: DataFrame, label: str, partition_by: list[str] | None = No
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the copies that :func:`materialize` makes within the block when it ends."""
+def scratch_scope() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the copies that :func:`materialize` makes within the block when it ends.
+
+    The block gets a function like :func:`materialize` for the results that must outlast it.
+    """
     folders: list[TemporaryFolder] = []
-    token = _scoped_copies.set(folders)
+    outside, token = copy_context(), _scoped_copies.set(folders)
     try:
-        yield
+        yield partial(outside.run, materialize)
     finally:
         _scoped_copies.reset(token)
         for folder in folders:
@@ -70,12 +73,8 @@ def keeps_only_result(job: Callable[Arguments, DataFrame]) -> Callable[Arguments
 
     @wraps(job)
     def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
-        with scratch_scope():
-            rows = job(*args, **kwargs)
-            folder = _new_folder(rows, job.__name__.strip("_"))
-            result = _write(rows, folder)
-        _in_scope(folder)
-        return result
+        with scratch_scope() as keep:
+            return keep(job(*args, **kwargs), job.__name__.strip("_"))
 
     return run
 
