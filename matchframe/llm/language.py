@@ -120,7 +120,12 @@ def identify_languages(
 def drop_unidentified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows of ``docs`` that are in a known language by at least ``min_score``."""
+    """The rows of ``docs`` that are in a known language by at least ``min_score``.
+
+    A model without languages can judge no text, so only those without letters go.
+    """
+    if not model.languages:
+        return docs.where(text_or_empty().rlike(r"\p{L}"))
     is_rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
     return without(docs, identify_languages(docs, model).where(is_rejected))
 
