@@ -22,6 +22,7 @@ from matchframe.llm.frames import binary_labels, broadcast_if_small, stored, tex
 from matchframe.llm.shingles import with_sets
 from matchframe.llm.words import in_categories, lower_case, split_words
 from matchframe.operators.keyed import first_per_key
+from matchframe.session import shuffle_partitions
 
 ANY_WORD = "*"
 STEM_LETTERS = 5
@@ -76,7 +77,7 @@ class ToxicityModel:
             found, cosines = self.index.nearest(terms[start:end], weights[start:end], k)
             voters = self.label_counts[found]
             if own_labels is not None:
-                voters[np.argmax(voters[:, own_labels[row]] > 0), own_labels[row]] -= 1
+                voters[np.flatnonzero(voters[:, own_labels[row]])[:1], own_labels[row]] -= 1
             yield found, cosines, cosines**self.settings.sharpness @ voters
 
 
@@ -159,8 +160,9 @@ def score_toxicity(vectors: DataFrame, model: ToxicityModel, evidence: int = 3)
         scores = sigmoid(_vote_features(tallies) @ fitted.calibration)
         return [np.where(tallies.any(axis=1), scores, fitted.background), cited]
 
-    cited = "evidence array<struct<doc_id:long,cosine:double,clean:long,toxic:long>>"
-    return batches.map_column(vectors, "vector", compute, f"score double, {cited}")
+    example = "struct<doc_id:long,cosine:double,clean:long,toxic:long>"
+    results = f"score double, evidence array<{example}>"
+    return batches.map_column(_spread(vectors, "doc_id"), "vector", compute, results)
 
 
 def _term_counts(texts: pa.Array, numbers: dict[str, int], learn: bool) -> tuple[np.ndarray, ...]:
@@ -240,6 +242,11 @@ def _within_budget(entries: DataFrame, max_postings: int) -> DataFrame:
     return entries.where(draw < sizes["draw"][fitting].as_py())
 
 
+def _spread(vectors: DataFrame, key: str) -> DataFrame:
+    """Vectors are small but slow to search for, so their size must not decide the tasks."""
+    return vectors.repartition(shuffle_partitions(vectors.sparkSession), key)
+
+
 def _tf_idf(vectors: pa.ListArray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Offsets, terms and weights of the vectors, with logarithmic counts and unit length."""
     offsets, entries = batches.list_parts(vectors)
@@ -267,7 +274,7 @@ def _calibrate(model: ToxicityModel, entries: DataFrame) -> np.ndarray:
             yield batch.drop_columns("vector").append_column("tally", tallies)
 
     cases = entries.select("id", "vector", F.posexplode("counts").alias("label", "examples"))
-    spread = cases.where(F.col("examples") > 0).repartition("id")
+    spread = _spread(cases.where(F.col("examples") > 0), "id")
     voted = batches.map_batches(
         spread, leave_out, "id long, label int, examples long, tally array<double>"
     )
