@@ -96,7 +96,7 @@ def _dropped_lines(docs: DataFrame, rule: LineRule, max_broadcast_rows: int) ->
 
 
 def _suspected_lines(texts: DataFrame, rule: LineRule, max_broadcast_rows: int) -> DataFrame:
-    """(``document``, ``number``, ``line``, ``hash``) of the long lines that the filters saw twice."""
+    """(``document``, ``number``, ``line``, ``hash``) of the long lines that were seen twice."""
     all_lines = F.split("text", "\n")
     lines = (
         texts.select("document", F.posexplode(all_lines).alias("number", "line"))

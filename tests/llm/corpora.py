@@ -27,8 +27,8 @@ ODD_TEXTS = [
     "ONE",
     "Äpfel und Birnen",
     "äpfel und birnen",
-    "nul\x00byte and separators\x85",
-    "😀 🇩🇪 é 漢字かな",
+    "nul\x00byte\xa0and\u2028separators\x85",
+    "😀 🇩🇪 e\u0301 漢字かな",
     "x" * 5000,
 ]
 
