@@ -1,5 +1,6 @@
 """Running numpy code over Arrow batches of bounded size on the executors."""
 
+import gc
 import io
 import uuid
 import zipfile
@@ -30,9 +31,20 @@ def map_batches(
     convert: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
     schema: str | StructType,
 ) -> DataFrame:
-    """``mapInArrow`` for a function of this library, which executors need not have installed."""
+    """``mapInArrow`` for a function of this library, which executors need not have installed.
+
+    Python workers wait for their next task beside a JVM that may need all its memory meanwhile, so
+    each task gives back what it has freed.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from convert(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     _supply_library(rows.sparkSession)
-    return rows.mapInArrow(convert, schema)
+    return rows.mapInArrow(task, schema)
 
 
 def map_column(
@@ -41,8 +53,12 @@ def map_column(
     compute: Callable[[pa.Array], Sequence[Any]],
     results: str,
     slice_bytes: int = SLICE_BYTES,
+    finish: Callable[[], None] = lambda: None,
 ) -> DataFrame:
-    """Replace ``column`` by the columns that ``results`` declares and ``compute`` makes from it."""
+    """Replace ``column`` by the columns that ``results`` declares and ``compute`` makes from it.
+
+    Each task calls ``finish`` after its last slice.
+    """
     added = StructType.fromDDL(results)
     carried = [field for field in rows.schema if field.name != column]
     carried_names, names = [field.name for field in carried], added.names
@@ -53,6 +69,7 @@ def map_column(
             made = zip(compute(batch[column]), types, strict=True)
             columns = [batch[name] for name in carried_names] + [_typed(*pair) for pair in made]
             yield pa.record_batch(columns, names=carried_names + names)
+        finish()
 
     return map_batches(rows, convert, StructType(carried + added.fields))
 

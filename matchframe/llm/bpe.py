@@ -9,7 +9,7 @@ until the neighbours fit. A place that led nowhere is never entered again, so th
 import json
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import accumulate, pairwise
@@ -90,6 +90,11 @@ class Tokenizer:
         texts = batches.binary_array(batches.offsets_of(lengths)[offsets], joined)
         return [text.decode(errors="replace") for text in texts.to_pylist()]
 
+    def forget(self) -> None:
+        """Free the pieces and pairs that encoding has remembered."""
+        if "_encoder" in vars(self):
+            self._encoder.forget()
+
     def __reduce__(self) -> tuple:
         """Only the vocabulary travels; each worker builds its own automaton and tables."""
         return type(self), (self.tokens, self.merges, self.special_tokens)
@@ -106,14 +111,11 @@ class Tokenizer:
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """For each row of (``doc_id``, ``text``): ``n_tokens`` and the ``ids``, none for null."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def compute(texts: pa.Array) -> list:
-        offsets, ids = shared.value.encode(texts.to_pylist())
-        return [np.diff(offsets), batches.list_array(offsets, ids)]
+    def columns(_: Tokenizer, offsets: np.ndarray, ids: np.ndarray) -> list:
+        return [batches.list_array(offsets, ids)]
 
-    results = "n_tokens long, ids array<int>"
-    return batches.map_column(_texts(docs), "text", compute, results, _SLICE_BYTES)
+    return _encoded(docs, tokenizer, columns, "ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -132,15 +134,11 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     The ids are packed as in training shards, as little-endian unsigned 32-bit integers.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def compute(texts: pa.Array) -> list:
-        offsets, ids = shared.value.encode(texts.to_pylist())
-        decoded = shared.value.decode(offsets, ids)
-        return [np.diff(offsets), batches.binary_array(offsets, ids), decoded]
+    def columns(local: Tokenizer, offsets: np.ndarray, ids: np.ndarray) -> list:
+        return [batches.binary_array(offsets, ids), local.decode(offsets, ids)]
 
-    results = "n_tokens long, packed_ids binary, decoded string"
-    return batches.map_column(_texts(docs), "text", compute, results, _SLICE_BYTES)
+    return _encoded(docs, tokenizer, columns, "packed_ids binary, decoded string")
 
 
 class _BacktrackingEncoder(dict):
@@ -181,6 +179,11 @@ class _BacktrackingEncoder(dict):
         parts[::2] = [b"".join(map(self.__getitem__, self._pieces(part))) for part in parts[::2]]
         return b"".join(parts)
 
+    def forget(self) -> None:
+        """Empty both caches."""
+        self.clear()
+        self._compatible.cache_clear()
+
     def __missing__(self, piece: str) -> bytes:
         packed = _packed(self._backtrack(piece.encode()))
         if len(piece) <= CACHED_PIECE_CHARS:
@@ -240,8 +243,24 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, ID_TYPE).tobytes()
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", text_or_empty().alias("text"))
+def _encoded(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    columns: Callable[[Tokenizer, np.ndarray, np.ndarray], list],
+    declared: str,
+) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and the ``declared`` columns that are made from offsets and ids."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def compute(texts: pa.Array) -> list:
+        offsets, ids = shared.value.encode(texts.to_pylist())
+        return [np.diff(offsets), *columns(shared.value, offsets, ids)]
+
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    results = f"n_tokens long, {declared}"
+    return batches.map_column(
+        texts, "text", compute, results, _SLICE_BYTES, finish=lambda: shared.value.forget()
+    )
 
 
 def _printable_to_byte() -> dict[str, int]:
