@@ -35,11 +35,17 @@ class PositionalIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None) -> "PositionalIndex":
-        """Index (``doc_id``, ``text``), at ``path`` or else for the life of the application."""
+        """Index (``doc_id``, ``text``), at ``path`` or else as a scratch table.
+
+        A saved index has each term's postings side by side, which makes it smaller. A scratch index
+        is searched once, so its postings are streamed out without the memory and spill of a sort.
+        """
         words = F.posexplode(words_of(F.col("text"))).alias("position", "term")
         texts = docs.select(document_key(), text_or_empty().alias("text"))
-        postings = texts.select("document", words).sortWithinPartitions(F.hash("term"))
-        return cls(stored(postings, "postings") if path is None else write_table(postings, path))
+        postings = texts.select("document", words)
+        if path is None:
+            return cls(stored(postings, "postings"))
+        return cls(write_table(postings.sortWithinPartitions(F.hash("term")), path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PositionalIndex":
