@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchframe.llm.frames import text_or_empty
+from matchframe.llm.frames import broadcast_if_small, stored, text_or_empty, with_group_ranks
 
 OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>\n"
 TURNS_PER_SEGMENT = 256
@@ -42,27 +42,33 @@ def format_conversations(
 
     Returns ``conv_id``, ``segment`` (from 0), ``is_last``, ``formatted`` and ``loss_spans``: the
     ``start`` (from 0) and ``length`` in code points of each text of ``loss_roles`` in the segment.
-    A segment covers ``turns_per_segment`` turn numbers, so most conversations have one and no task
-    gathers a very long one. In order and end to end, the segments are the conversation's text.
+    A segment holds ``turns_per_segment`` turns, however they are numbered, so most conversations
+    have one and no task gathers a very long one. End to end, they are the conversation's text.
 
     Turns are ordered by number, a null number last, and ties by role and text. A null role or text
     is empty, a repeated row is said twice, and rows without ``conv_id`` form one conversation.
     """
+    if turns_per_segment < 1:
+        raise ValueError("turns_per_segment must be at least 1")
     turn = F.struct(
         F.isnull("turn").alias("unnumbered"),
         F.col("turn"),
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
-    part = F.call_function("div", F.col("turn"), F.lit(turns_per_segment)).alias("part")
-    rows = turns.select(F.struct("conv_id", part).alias("key"), turn.alias("turn"))
-    collected = rows.groupBy("key").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
     return (
-        collected.join(_neighbouring_roles(rows), "key")
+        _dealt_to_segments(rows, turns_per_segment)
+        .groupBy("conversation.conv_id", "segment")
+        .agg(
+            F.sort_array(F.collect_list("turn")).alias("turns"),
+            *[F.max(name).alias(name) for name in ("role_before", "role_after")],
+        )
+        .where(F.size("turns") > 0)
         .withColumn("blocks", _merge_adjacent(F.col("turns")))
         .withColumn("pieces", _pieces(F.col("blocks"), loss_roles))
         .select(
-            "key.conv_id",
+            "conv_id",
             "segment",
             F.isnull("role_after").alias("is_last"),
             F.array_join("pieces.text", "").alias("formatted"),
@@ -102,17 +108,26 @@ def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(texts, "")
 
 
-def _neighbouring_roles(rows: DataFrame) -> DataFrame:
-    """Each segment's number, and the roles that speak just before and after it. No text moves."""
-    speaker = F.col("turn").dropFields("text")
-    edges = rows.groupBy("key").agg(F.min(speaker).alias("first"), F.max(speaker).alias("last"))
-    in_order = Window.partitionBy("key.conv_id").orderBy(F.asc_nulls_last("key.part"))
-    return edges.select(
-        "key",
-        (F.row_number().over(in_order) - 1).alias("segment"),
-        F.lag("last.role").over(in_order).alias("role_before"),
-        F.lead("first.role").over(in_order).alias("role_after"),
-    )
+def _dealt_to_segments(rows: DataFrame, size: int) -> DataFrame:
+    """Each turn with its ``segment``, and rows that tell a segment who speaks before and after it.
+
+    Only the turns of conversations that need several segments are ranked.
+    """
+    long = rows.groupBy("conversation").count().where(F.col("count") > size)
+    long = broadcast_if_small(stored(long, "long-conversations"))
+    ranked = with_group_ranks(rows.join(long, "conversation", "left_semi"), "conversation", "turn")
+    rank, role = F.col("rank"), F.col("turn.role")
+
+    def segment(step: int) -> Column:
+        return F.call_function("div", rank + step, F.lit(size))
+
+    dealt = rows.join(long, "conversation", "left_anti").withColumn("segment", F.lit(0))
+    dealt = dealt.unionByName(ranked.withColumn("segment", segment(0)).drop("rank"))
+    for step, name in ((1, "role_before"), (-1, "role_after")):
+        edges = ranked.where((rank + step >= 0) & (segment(step) != segment(0)))
+        told = edges.select("conversation", segment(step).alias("segment"), role.alias(name))
+        dealt = dealt.unionByName(told, allowMissingColumns=True)
+    return dealt
 
 
 def _merge_adjacent(turns: Column) -> Column:

@@ -93,3 +93,19 @@ def with_group_totals(
         {name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()}
     )
     return salted.join(whole, [key, "salt"]).drop("salt")
+
+
+def with_group_ranks(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Add each row's ``rank`` from 0 by column ``order``, among the rows with its non-null ``key``.
+
+    A window would sort a whole group in one task. Here a range sort spreads a group, even one of
+    equal rows, and only the lengths of its runs meet.
+    """
+    in_order = rows.withColumn("origin", F.spark_partition_id()).orderBy(key, order, "origin")
+    places = {"run": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = stored(in_order.withColumns(places).drop("origin"), "sorted-groups")
+    runs = placed.groupBy(key, "run").agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    so_far = F.sum("size").over(Window.partitionBy(key).orderBy("run"))
+    shifts = stored(runs.select(key, "run", (so_far - 1 - F.col("last")).alias("shift")), "runs")
+    ranked = placed.join(broadcast_if_small(shifts), [key, "run"])
+    return ranked.select(*rows.columns, (F.col("place") + F.col("shift")).alias("rank"))

@@ -32,7 +32,7 @@ def test_adjacent_turns_of_a_role_merge_and_only_answers_are_masked(spark):
     assert "Python" not in plan_of(formatted)
 
 
-@pytest.mark.parametrize("turns_per_segment", [256, 3])
+@pytest.mark.parametrize("turns_per_segment", [256, 3, 1])
 def test_hostile_turns_are_read_back_in_segments_of_any_size(spark, turns_per_segment):
     chance = random.Random(0)
     fragments = ["<turn>", "</turn>\n", "<say>", "<\\say>"]
@@ -74,5 +74,19 @@ def test_hostile_turns_are_read_back_in_segments_of_any_size(spark, turns_per_se
     assert_same_rows(conversation_digests(segments), digests)
 
 
+@pytest.mark.parametrize("numbers", [[None], [7], range(0, 10**9, 10**6)])
+def test_segments_are_full_and_bounded_however_turns_are_numbered(spark, configure, numbers):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(1, numbers[n % len(numbers)], "user", f"{n % 3}") for n in range(1000)]
+    rows += [(2, numbers[n % len(numbers)], "user", "short") for n in range(50)]
+    table = turns_table(spark, rows).repartition(6)
+    segments = chat.format_conversations(table, turns_per_segment=50)
+    texts = chat.read_turns(F.col("formatted"))["text"]
+    said = [text for *_, text in sorted(rows, key=lambda row: (row[0], row[1] or 0, row[3]))]
+    expected = [(1, n, n == 19, said[50 * n : 50 * n + 50]) for n in range(20)]
+    found = segments.select("conv_id", "segment", "is_last", texts).collect()
+    assert sorted(found) == [*expected, (2, 0, True, ["short"] * 50)]
+
+
 def test_no_turns_give_no_rows(spark):
     assert conversation_digests(chat.format_conversations(turns_table(spark, []))).collect() == []
