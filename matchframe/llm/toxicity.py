@@ -2,8 +2,8 @@
 
 A few offensive words barely move the cosine of two whole documents, which would find neighbours of
 the same topic instead. The vectors therefore span only the terms that the labels show to go with
-toxicity. A term is a lower-cased word, or its stem: its first letters and a ``*``. One more term
-stands for any word at all, so that a lone doubtful word in a long text finds other such texts.
+toxicity. A term is a lower-cased word, or a stem: its first 3, 5 or 7 letters and a ``*``. One more
+term stands for any word at all, so that a lone doubtful word in a long text finds other such texts.
 """
 
 from collections.abc import Iterator
@@ -12,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +21,17 @@ from matchframe.llm.block_max import BlockMaxIndex
 from matchframe.llm.boosting import sigmoid
 from matchframe.llm.frames import binary_labels, broadcast_if_small, stored, text_or_empty
 from matchframe.llm.shingles import with_sets
-from matchframe.llm.words import in_categories, lower_case, split_words
+from matchframe.llm.words import Words, in_categories, lower_case, split_words
 from matchframe.operators.keyed import first_per_key
 from matchframe.session import shuffle_partitions
 
 ANY_WORD = "*"
-STEM_LETTERS = 5
+STEM_LETTERS = (3, 5, 7)
 MAX_TERM_LETTERS = 64
+# An example speaks for a stem once for each different word that has it, up to this many times.
+MAX_FORMS = 3
+
+_TERM_COUNTS = ("clean", "toxic", "clean_forms", "toxic_forms")
 
 
 @dataclass(frozen=True)
@@ -35,13 +40,13 @@ class NeighbourSettings:
 
     At most ``max_examples`` labelled documents are learned from, and at most ``max_postings`` of
     their terms indexed; with ``max_terms`` this bounds the model. A term is used if its G statistic
-    reaches ``min_significance`` (by default p = 0.001) and it multiplies the odds of toxicity by
+    reaches ``min_significance`` (by default p = 0.0001) and it multiplies the odds of toxicity by
     ``min_odds_ratio``. Each of the ``neighbours`` votes with its cosine to the power ``sharpness``.
     """
 
     neighbours: int = 15
     sharpness: float = 4.0
-    min_significance: float = 10.83
+    min_significance: float = 15.14
     min_odds_ratio: float = 3.0
     max_terms: int = 20_000
     max_examples: int = 200_000
@@ -127,10 +132,17 @@ def term_vectors(docs: DataFrame, terms: tuple[str, ...]) -> DataFrame:
 
     :data:`ANY_WORD` is counted only beside other terms; a text without those has an empty vector.
     """
-    numbers = {term: number for number, term in enumerate(terms)}
+    known, any_word = pa.array(terms, pa.string()), terms.index(ANY_WORD)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        rows, found, counts = _term_counts(texts, numbers, learn=False)
+        words, names = _words_and_terms(texts)
+        numbers = pc.index_in(names, known)
+        rows, found, counts = _occurrences(words, numbers)
+        with_terms = np.unique(rows)
+        cells = np.append(rows * len(terms) + found, with_terms * len(terms) + any_word)
+        cells, places = np.unique(cells, return_inverse=True)
+        counts = np.bincount(places, np.append(counts, np.diff(words.offsets)[with_terms]))
+        rows, found = np.divmod(cells, len(terms))
         entries = pa.StructArray.from_arrays([found, counts], ["term", "count"])
         return [batches.list_array(np.searchsorted(rows, np.arange(len(texts) + 1)), entries)]
 
@@ -165,24 +177,38 @@ def score_toxicity(vectors: DataFrame, model: ToxicityModel, evidence: int = 3)
     return batches.map_column(_spread(vectors, "doc_id"), "vector", compute, results)
 
 
-def _term_counts(texts: pa.Array, numbers: dict[str, int], learn: bool) -> tuple[np.ndarray, ...]:
-    """(row, term number, count), in that order. With ``learn``, new terms get a number."""
+def _words_and_terms(texts: pa.Array) -> tuple[Words, pa.Array]:
+    """The words, and their vocabulary followed by its stems of each length, null if not new."""
     words = split_words(texts, in_categories("L", "M", "N"), lower_case())
-    spellings = words.spellings()
-    names = spellings + [f"{word[:STEM_LETTERS]}*" for word in spellings]
-    if learn:
-        known = [numbers.setdefault(name, len(numbers)) for name in names]
-    else:
-        known = [numbers.get(name, -1) for name in names]
-    terms = np.array(known, np.int64).reshape(2, -1)[:, words.codes]
-    width = max(1, len(numbers))
-    owners = batches.owners_of(words.offsets)
-    cells = (owners * width + terms)[terms >= 0]
-    if ANY_WORD in numbers:
-        beside_terms = owners[np.isin(owners, cells // width)]
-        cells = np.append(cells, beside_terms * width + numbers[ANY_WORD])
-    cells, counts = np.unique(cells, return_counts=True)
-    return *np.divmod(cells, width), counts
+    spellings = pa.array(words.spellings(), pa.string())
+    names, letters = [spellings], pc.utf8_length(spellings)
+    for shorter, length in pairwise((0, *STEM_LETTERS)):
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, length), "*", "")
+        names.append(pc.if_else(pc.greater(letters, shorter), stems, None))
+    return words, pa.concat_arrays(names)
+
+
+def _occurrences(words: Words, numbers: pa.Array) -> tuple[np.ndarray, ...]:
+    """(row, term number, count) for each row's different words, under all their numbered terms."""
+    rows, codes, counts = words.counts()
+    terms = numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_LETTERS), -1)[:, codes]
+    kinds, entries = np.nonzero(terms >= 0)
+    return rows[entries], terms[kinds, entries], counts[entries]
+
+
+def _count_terms(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice and term, the clean and toxic examples that have it, and in how many forms."""
+    for batch in batches.slices(rows, "text"):
+        words, names = _words_and_terms(batch["text"])
+        numbered = names.dictionary_encode()
+        owners, terms, _ = _occurrences(words, numbered.indices)
+        n_terms = len(numbered.dictionary)
+        pairs, forms = np.unique(terms * np.int64(len(batch)) + owners, return_counts=True)
+        terms, owners = np.divmod(pairs, len(batch))
+        cells = batch["label"].to_numpy()[owners] * n_terms + terms
+        sums = [np.bincount(cells, np.minimum(forms, most), 2 * n_terms) for most in (1, MAX_FORMS)]
+        columns = np.array(sums, np.int64).reshape(len(_TERM_COUNTS), n_terms)
+        yield pa.record_batch([numbered.dictionary, *columns], names=["term", *_TERM_COUNTS])
 
 
 def _telling_terms(labelled: DataFrame, settings: NeighbourSettings) -> tuple[str, ...]:
@@ -198,28 +224,19 @@ def _telling_terms(labelled: DataFrame, settings: NeighbourSettings) -> tuple[st
     if len(sizes) < 2:
         return ()
 
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.slices(rows, "text"):
-            numbers: dict[str, int] = {}
-            owners, terms, _ = _term_counts(batch["text"], numbers, learn=True)
-            cells = 2 * terms + batch["label"].to_numpy()[owners]
-            clean, toxic = np.bincount(cells, minlength=2 * len(numbers)).reshape(-1, 2).T
-            names = pa.array(list(numbers), pa.string())
-            yield pa.record_batch({"term": names, "clean": clean, "toxic": toxic})
-
     texts = labelled.join(broadcast_if_small(witnesses), "doc_id", "left_semi")
-    counts = (
-        batches.map_batches(texts, count, "term string, clean long, toxic long")
-        .groupBy("term")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    )
-    clean, toxic = F.least("clean", F.lit(sizes[0])), F.least("toxic", F.lit(sizes[1]))
-    share = (clean + toxic) / (sizes[0] + sizes[1])
+    schema = ", ".join(["term string", *[f"{name} long" for name in _TERM_COUNTS]])
+    by_term = batches.map_batches(texts, _count_terms, schema).groupBy("term")
+    counts = by_term.agg(*[F.sum(name).alias(name) for name in _TERM_COUNTS])
+    trials = [MAX_FORMS * sizes[label] for label in (0, 1)]
+    forms = [F.least("clean_forms", F.lit(trials[0])), F.least("toxic_forms", F.lit(trials[1]))]
+    share = sum(forms) / sum(trials)
     significance = 2 * sum(
         F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
-        for size, having in ((sizes[0], clean), (sizes[1], toxic))
+        for size, having in zip(trials, forms, strict=True)
         for seen, expected in ((having, size * share), (size - having, size * (1 - share)))
     )
+    clean, toxic = F.least("clean", F.lit(sizes[0])), F.least("toxic", F.lit(sizes[1]))
     odds_ratio = (toxic + 0.5) / (sizes[1] - toxic + 0.5) * (sizes[0] - clean + 0.5) / (clean + 0.5)
     chosen = (
         counts.where(F.length("term") <= MAX_TERM_LETTERS)

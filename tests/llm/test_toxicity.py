@@ -52,15 +52,27 @@ def test_an_insult_at_the_end_of_a_long_text_is_found_with_evidence(spark, max_p
     settings = toxicity.NeighbourSettings(max_postings=max_postings)
     model, vectors = toxicity.fit_toxicity_model(docs, labels, settings)
     found = {row.doc_id: row for row in toxicity.score_toxicity(vectors, model).collect()}
-    assert set(model.terms) == {"grobnik", "grobn*", toxicity.ANY_WORD}
+    assert set(model.terms) == {"grobnik", "gro*", "grobn*", "grobnik*", toxicity.ANY_WORD}
     assert len(model.index.weights) <= max_postings
     assert found[100].score > 0.8
     assert all(example.doc_id < 15 and not example.clean for example in found[100].evidence)
     word, stem = 1 + np.log(63 / 16), 1 + np.log(63 / 17)
-    query = np.array([0, stem, 1 + np.log(20_001)])
+    query = np.array([0, stem, stem, stem, 1 + np.log(20_001)])
     insults = found[100].evidence[0].doc_id % 3 + 1
-    example = np.array([word, stem, 1]) * (1 + np.log([insults, insults, 30 + insults]))
+    example = np.array([word, stem, stem, stem, 1]) * (1 + np.log([insults] * 4 + [30 + insults]))
     cosine = query @ example / np.linalg.norm(query) / np.linalg.norm(example)
     assert found[100].evidence[0].cosine == pytest.approx(cosine)
     assert found[101].score < 0.01
     assert found[101].evidence == []
+
+
+def test_a_stem_is_learned_from_few_examples_that_use_it_in_several_forms(spark):
+    # The words that start with "zmorf" are made-up insults.
+    insults = [" zmorfa zmorfe zmorfi", " zmorfo zmorfu zmorfy"]
+    rows = [(n, prose(n, 30) + (insults[n] if n < 2 else "")) for n in range(40)]
+    labels = small_table(spark, "doc_id long, label int", [(n, int(n < 2)) for n in range(40)])
+    docs = documents(spark, [*rows, (100, f"{prose(100, 30)} zmorfen zmorfs"), (101, prose(7, 9))])
+    model, vectors = toxicity.fit_toxicity_model(docs, labels)
+    scores = dict(toxicity.score_toxicity(vectors, model).select("doc_id", "score").collect())
+    assert set(model.terms) == {"zmo*", "zmorf*", toxicity.ANY_WORD}
+    assert {doc_id for doc_id, score in scores.items() if score >= 0.5} == {0, 1, 100}
