@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.frames import broadcast_if_small, stored, text_or_empty, with_group_totals
+from matchframe.operators.keyed import first_per_key
 
 # A piece runs to the end of a sentence, or for 256 code points where there is none.
 PIECE_PATTERN = r"[^.!?。]{1,256}[.!?。]?|[.!?。]"
@@ -52,6 +53,22 @@ def exact_duplicates(
     )
 
 
+def drop_exact_duplicates(
+    docs: DataFrame, normalize: Callable[[Column], Column] = without_spaces
+) -> DataFrame:
+    """The whole rows that :func:`exact_duplicates` keeps, one for each group of equal texts."""
+    found = exact_duplicates(docs, normalize).where(F.col("group_size") > 1)
+    by_copy = found.groupBy(F.struct("doc_id", "text_sha256").alias("copy"))
+    copies = broadcast_if_small(stored(by_copy.agg(F.max("kept").alias("kept")), "copies"))
+    digest = F.sha2(normalize(text_or_empty()), 256).alias("text_sha256")
+    rows = docs.select(F.struct("doc_id", digest).alias("copy"), F.struct("*").alias("row"))
+    # Several rows may have the id and text of the one that stays.
+    precedence = F.struct(-F.length(text_or_empty("row.text")), F.col("row").cast("string"))
+    keepers = rows.join(copies, "copy").where("kept").withColumn("precedence", precedence)
+    chosen = first_per_key(keepers, ["copy"], ["precedence"])
+    return rows.join(copies, "copy", "left_anti").select("row.*").union(chosen.select("row.*"))
+
+
 def split_into_chunks(
     docs: DataFrame,
     normalize: Callable[[Column], Column] = without_spaces,

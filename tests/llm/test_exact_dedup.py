@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from matchframe.llm.exact_dedup import exact_duplicates, split_into_chunks
+from matchframe.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, split_into_chunks
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import awkward_rows, documents, prose
 
@@ -20,6 +20,17 @@ def test_the_longest_original_stays_and_then_the_smallest_id(spark):
     assert_same_rows(result, expected)
 
 
+def test_one_whole_row_of_each_text_stays(spark):
+    rows = [*awkward_rows(), (500, "same id"), (500, "same  id"), (500, "same  id")]
+    by_precedence = sorted(rows, key=lambda row: (-len(row[1] or ""), row[0] is None, row[0] or 0))
+    staying = {b"".join((row[1] or "").encode().split()): row for row in reversed(by_precedence)}
+    docs = documents(spark, rows)
+    kept = drop_exact_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select("doc_id", "text"), staying.values())
+    assert drop_exact_duplicates(documents(spark, [])).isEmpty()
+
+
 def test_colliding_fingerprints_do_not_merge_different_texts(spark):
     docs = documents(spark, awkward_rows())
     colliding = exact_duplicates(docs, fingerprint=lambda chunk: F.length(chunk) % 2)
