@@ -25,25 +25,30 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     ``formatted_chars`` count. Spark's own hash needs a text whole, so a conversation of several
     segments is streamed through a running hash instead, a segment at a time.
     """
-    segments, formatted = stored(segments, "chat-segments"), F.col("formatted")
-    is_whole = (F.col("segment") == 0) & F.col("is_last")
+    formatted, end = F.col("formatted"), F.lit("\n")
     read_back = segments.withColumns(
         {
             "turns": chat.read_turns(formatted),
             "loss": chat.text_under_loss(formatted, F.col("loss_spans")),
+            "formatted_chars": F.length(formatted).cast("long"),
         }
     )
-    end = F.lit("\n")
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
-    digests = read_back.where(is_whole).select(
-        "conv_id",
+    digest = F.struct(
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
+        "formatted_chars",
     )
-    if segments.where(~is_whole).isEmpty():
+    # Text is stored only for the conversations that need a second pass.
+    is_whole = (F.col("segment") == 0) & F.col("is_last")
+    part = F.when(~is_whole, F.struct("segment", "formatted", "loss")).alias("part")
+    whole = F.when(is_whole, digest).alias("whole")
+    read = stored(read_back.select("conv_id", whole, part), "chat-digests")
+    digests = read.where(F.isnotnull("whole")).select("conv_id", "whole.*")
+    long = read.where(F.isnotnull("part")).select("conv_id", "part.*")
+    if long.isEmpty():
         return digests
 
     schema = to_arrow_schema(digests.schema)
@@ -54,9 +59,9 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
         while some := list(islice(done, _DIGESTS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
 
-    long = read_back.where(~is_whole).repartition("conv_id")
-    in_order = long.sortWithinPartitions("conv_id", "segment")
-    return digests.union(map_batches(in_order, stream, digests.schema))
+    in_order = long.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    with_turns = in_order.withColumn("turns", chat.read_turns(formatted))
+    return digests.union(map_batches(with_turns, stream, digests.schema))
 
 
 def _digest(segments: Iterator[dict]) -> tuple[int, str, int, str, int]:
