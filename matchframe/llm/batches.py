@@ -1,30 +1,21 @@
 """Running numpy code over Arrow batches of bounded size on the executors."""
 
 import gc
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from importlib.resources import files
 from typing import Any
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matchframe.sources import filesystem
-from matchframe.sources.workspace import shared_folder
+from matchframe.sources.library import supply_library
 
 # How much text a task turns into arrays at a time. A longer text is a slice of its own.
 SLICE_BYTES = 3 * 2**20
 
-_PACKAGE = __name__.partition(".")[0]
-_supplied_contexts: WeakSet = WeakSet()
-
 
 def map_batches(
     rows: DataFrame,
@@ -43,7 +34,7 @@ def map_batches(
         pa.default_memory_pool().release_unused()
         pa.system_memory_pool().release_unused()
 
-    _supply_library(rows.sparkSession)
+    supply_library(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 
@@ -135,24 +126,3 @@ def list_parts(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
 
 def _typed(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
-
-
-def _supply_library(spark: SparkSession) -> None:
-    """Put this library's source on the executors' import path, once per application."""
-    context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        waiting = [(files(_PACKAGE), _PACKAGE)]
-        while waiting:
-            entry, name = waiting.pop()
-            if entry.is_dir():
-                waiting += [(child, f"{name}/{child.name}") for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    folder = filesystem.TemporaryFolder(spark, shared_folder(spark), "library")
-    path = filesystem.join(folder.path, f"{_PACKAGE}-{uuid.uuid4().hex}.zip")
-    filesystem.create_file(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _supplied_contexts.add(context)

@@ -45,9 +45,8 @@ def feature_importance(classifier: MatchClassifier, held_out: DataFrame) -> Data
     spark = held_out.sparkSession
     if classifier.trees is None:
         return small_table(spark, _IMPORTANCE_SCHEMA)
-    features = classifier.encoding.features
-    shares = classifier.trees.featureImportances.toArray().tolist()
-    gain = dict(zip(features, shares, strict=False), league_name=sum(shares[len(features) :]))
+    inputs = [*classifier.encoding.features, "league_name"]
+    gain = dict(zip(inputs, classifier.trees.gain_shares(), strict=True))
     increase = _loss_increases(classifier, held_out)
     ranked = sorted(gain, key=lambda name: (-increase.get(name, 0.0), -gain[name], name))
     rows = [
