@@ -96,6 +96,13 @@ def test_shuffles_are_few_and_nothing_leaves_the_jvm(spark, small_data, name, sh
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+def test_features_are_shuffled_without_columns_that_can_be_derived_again(spark, small_data):
+    plan = plan_of(QUERIES["feature_table"](spark, small_data), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert len(shuffled) == 3
+    assert not re.search(r"team_a|a_won|_w\d", "".join(shuffled))
+
+
 def test_a_report_reads_only_its_columns(spark, small_data):
     plan = plan_of(QUERIES["total_matches"](spark, small_data), "formatted")
     assert "ReadSchema: struct<match_date:date,league_name:string>" in plan

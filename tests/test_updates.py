@@ -205,6 +205,15 @@ def test_a_longer_old_history_does_not_enlarge_the_recomputed_set(spark):
     assert len(recomputed) < 120
 
 
+def test_changes_all_over_the_table_are_not_traced_through_its_histories(spark):
+    matches = samples.plain_matches(400)
+    changed = samples.history(spark, matches[5::10])
+    rows = affected_with_history(samples.history(spark, matches), changed)
+    assert not re.search("Exchange|Join", plan_of(rows))
+    expected = [(m["match_id"], True) for m in matches]
+    assert_same_rows(rows.select("match_id", "is_affected"), expected)
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])
 def test_a_feed_in_two_parts_gives_the_tables_of_one_pass(spark, tmp_path, awkward_data, order):
     history = read_history(spark, awkward_data)
