@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from matchframe.functions.results import AWAY_WIN, DRAW, HOME_WIN, RESULTS, SIDES, has_result
 from matchframe.models.dataset import TEST_START, Encoding, split_at, stored
 from matchframe.operators.features import FeatureTable
-from matchframe.session import run_together
+from matchframe.session import configured, run_together
 from matchframe.sources.tables import small_table
 
 # The ridge penalty on standardised coefficients. Some is needed, as features are collinear.
 RIDGE = 0.05
 # The optimiser stops when the loss falls by less than this share.
 LOSS_TOLERANCE = 1e-4
+# Cached vectors are many times the size of their Parquet rows, so tasks are sized by their rows.
+MAX_TASK_ROWS = 200_000
 
 _THREE_WAY_SCHEMA = (
     "match_id bigint, ftr string, pred string, p_home double, p_draw double, p_away double"
@@ -30,13 +32,18 @@ _GOALS_SCHEMA = (
 
 def three_way_predictions(table: FeatureTable, test_start: dt.date = TEST_START) -> DataFrame:
     """Home win, draw and away win chances for the held-out years, by multinomial regression."""
-    training, test = split_at(stored(table, has_result()).rows, test_start)
+    spark = table.rows.sparkSession
+    with configured(spark, "spark.sql.files.maxRecordsPerFile", MAX_TASK_ROWS):
+        training, test = split_at(stored(table, has_result()).rows, test_start)
     if training.select("ftr").distinct().count() < len(RESULTS):
-        return small_table(training.sparkSession, _THREE_WAY_SCHEMA)
+        return small_table(spark, _THREE_WAY_SCHEMA)
     vector = Encoding.learn(training, table.names).vector()
     label = (F.array_position(F.lit(list(RESULTS)), F.col("ftr")) - 1).alias("label")
     learner = LogisticRegression(family="multinomial", regParam=RIDGE, tol=LOSS_TOLERANCE)
-    model = learner.fit(training.select(vector, label))
+    # A file that costs a whole partition to open is never read together with another.
+    whole_partition = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with configured(spark, "spark.sql.files.openCostInBytes", whole_partition):
+        model = learner.fit(training.select(vector, label))
 
     p_home, p_draw, p_away = (vector_to_array("probability")[index] for index in range(3))
     likeliest = (

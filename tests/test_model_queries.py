@@ -7,7 +7,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from matchframe.models import validation
+from matchframe.models import linear, validation
 from matchframe.models.classifier import fit_classifier
 from matchframe.models.dataset import TEST_START
 from matchframe.models.per_league import per_league_predictions
@@ -103,6 +103,21 @@ def test_three_way_chances_beat_the_usual_shares(spark, medium_data, medium_feat
     assert mean(gains) > 0
 
 
+def test_a_three_way_fit_gives_each_task_a_bounded_number_of_rows(spark, learnable, monkeypatch):
+    sizes, fit = [], linear.LogisticRegression.fit
+
+    def measuring(learner, examples):
+        sizes.extend(n for _, n in examples.groupBy(F.spark_partition_id()).count().collect())
+        return fit(learner, examples)
+
+    monkeypatch.setattr(linear.LogisticRegression, "fit", measuring)
+    monkeypatch.setattr(linear, "MAX_TASK_ROWS", 20)
+    models.three_way_model(spark, learnable)
+    training, _ = split(run_sql(learnable, FEATURE_TABLE_SQL).to_pylist(), "HDA")
+    assert sum(sizes) == len(training)
+    assert max(sizes) <= 20
+
+
 def test_expected_goals_beat_the_usual_mean(spark, medium_data, medium_features):
     history = {row["match_id"]: row for row in samples.read_rows(medium_data, "match_history")}
     featured = [history[row["match_id"]] for row in medium_features]
