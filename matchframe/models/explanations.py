@@ -114,18 +114,18 @@ def _loss_increases(classifier: MatchClassifier, held_out: DataFrame) -> dict[st
     if groups == 0:
         return {}
     draw = F.xxhash64("match_id")
-    shuffled, values = Window.partitionBy("group").orderBy(draw), F.struct(*inputs)
-    neighbour = F.coalesce(F.lead(values).over(shuffled), F.first(values).over(shuffled))
-    swaps = {name: F.expr(f"if(swapped = '{name}', other.{name}, {name})") for name in inputs}
+    shuffled = Window.partitionBy("group").orderBy(draw)
+    neighbour = F.coalesce(F.lead("bins").over(shuffled), F.first("bins").over(shuffled))
+    chances = classifier.blended_chances(F.col("other"), [[], *[[name] for name in inputs]])
     variants = (
-        held_out.withColumn("group", F.pmod(draw, F.lit(groups)))
+        classifier.with_bins(held_out)
+        .withColumn("group", F.pmod(draw, F.lit(groups)))
         .repartition(min(groups, shuffle_partitions(held_out.sparkSession)), "group")
         .withColumn("other", neighbour)
-        .withColumn("swapped", F.explode(F.lit(["nothing", *inputs])))
-        .withColumns(swaps)
+        .select("ftr", F.posexplode_outer(chances).alias("variant", "p_home"))
     )
-    losses = dict(classifier.predict(variants).groupBy("swapped").agg(log_loss()).collect())
-    return {name: losses[name] - losses["nothing"] for name in inputs}
+    losses = dict(variants.groupBy("variant").agg(log_loss()).collect())
+    return {name: losses[variant] - losses[0] for variant, name in enumerate(inputs, start=1)}
 
 
 def _average_fixture(snapshots: Snapshots) -> dict[str, float]:
