@@ -79,10 +79,11 @@ def explain_scores(
 def _shapley_parts(pairings: DataFrame, bundle: ModelBundle) -> DataFrame:
     """A subset of the groups is a number with one bit for each."""
     baseline, subsets = _average_fixture(bundle.snapshots), range(2 ** len(FEATURE_GROUPS))
+    classifier = bundle.classifier
 
-    def blended(name: str) -> Column:
-        is_own = F.getbit("subset", F.lit(FEATURE_GROUPS.index(GROUP_OF[name]))) == 1
-        return F.when(is_own, F.col(name)).otherwise(baseline[name])
+    def left_out(subset: int) -> list[str]:
+        groups = [name for bit, name in enumerate(FEATURE_GROUPS) if not subset >> bit & 1]
+        return [name for name in classifier.encoding.features if GROUP_OF[name] in groups]
 
     def chance_with(subset: int) -> Column:
         return F.max(F.when(F.col("subset") == subset, F.col("p_home")))
@@ -91,13 +92,14 @@ def _shapley_parts(pairings: DataFrame, bundle: ModelBundle) -> DataFrame:
         weights = F.lit([_shapley_weight(group, subset) for subset in subsets])
         return F.sum(weights[F.col("subset")] * F.col("p_home"))
 
-    variants = (
-        pairings.repartition(shuffle_partitions(pairings.sparkSession), "home_team", "away_team")
-        .withColumn("subset", F.explode(F.lit(list(subsets))))
-        .withColumns({name: blended(name) for name in bundle.classifier.encoding.features})
-    )
+    rows = pairings.repartition(shuffle_partitions(pairings.sparkSession), "home_team", "away_team")
+    if classifier.trees is None:
+        chances = F.array_repeat(F.lit(None).cast("double"), len(subsets))
+    else:
+        rows = classifier.with_bins(rows)
+        chances = classifier.blended_chances(classifier.bins_of(baseline), map(left_out, subsets))
     return (
-        bundle.classifier.with_probabilities(variants)
+        rows.select("home_team", "away_team", F.posexplode_outer(chances).alias("subset", "p_home"))
         .groupBy("home_team", "away_team")
         .agg(
             chance_with(subsets[-1]).alias("p_home"),
