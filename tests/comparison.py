@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 TOLERANCE = 1e-9
@@ -27,6 +28,18 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return output.getvalue()
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that rises whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), reads
+
+
 def csv_rows(folder: Path) -> list[dict[str, str]]:
     """The rows of a CSV table, read without Spark from its files in name order."""
     rows = []
