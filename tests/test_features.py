@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from matchframe.operators import features
 from matchframe.operators.features import ALL_FEATURES, BASE_FEATURES, build_features
 from matchframe.operators.fixtures import Snapshots, fixture_features
 from matchframe.operators.form import with_form
@@ -129,3 +130,12 @@ def test_gaps_in_a_stored_snapshot_are_filled(spark):
     assert (row["home_avg_gf_long"], row["away_avg_pts_long"]) == (1.5, 2.0)
     assert (row["home_momentum"], row["away_momentum"]) == pytest.approx((0.75, 0.0))
     assert [row[name] for name in H2H_COLUMNS] == [0, 0, 0, 0]
+
+
+def test_the_last_days_of_the_teams_are_enough_for_their_snapshots(spark, monkeypatch):
+    rows = build_features(samples.history(spark, samples.awkward_matches())).rows
+    last = features.last_matches(rows)
+    assert 0 < last.count() < rows.count() / 4
+    assert_same_rows(features.team_snapshots(last), features.team_snapshots(rows))
+    monkeypatch.setattr(features, "MAX_FILTERING_DAYS", 1)
+    assert features.last_matches(rows) is rows
