@@ -73,9 +73,17 @@ def is_too_wide() -> Column:
     return F.col("line_width") > F.col("header_width")
 
 
-def with_match_fields(lines: DataFrame) -> DataFrame:
-    """Add the match columns to :func:`data_lines` as text, each found by its header name."""
-    values = F.transform("places", lambda place: text_or_null(F.try_element_at("fields", place)))
+def with_match_fields(lines: DataFrame, as_written: bool = False) -> DataFrame:
+    """Add the match columns to :func:`data_lines` as text, each found by its header name.
+
+    Spellings of a missing value are null, unless they are left ``as_written`` for typing to remove.
+    """
+
+    def value(place: Column) -> Column:
+        field = F.try_element_at("fields", place)
+        return field if as_written else text_or_null(field)
+
+    values = F.transform("places", value)
     columns = {name: F.expr(f"_values[{index}]") for index, name in enumerate(MATCH_COLUMNS)}
     return lines.withColumn("_values", values).withColumns(columns).drop("_values")
 
