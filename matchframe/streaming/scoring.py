@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matchframe.models.bundle import load_bundle
 from matchframe.models.scoring import score
 from matchframe.operators.head_to_head import recent_records
+from matchframe.session import ending_stalled_workers
 from matchframe.sources.workspace import materialize
 from matchframe.streaming import sinks
 
@@ -30,7 +31,8 @@ def start_scoring(
     bundle = replace(bundle, snapshots=bundle.snapshots.resolved())
     records = None if history is None else materialize(recent_records(history), "pair-records")
     answers = score(requests, bundle, records).drop("home_team", "away_team")
-    return sinks.append_rows(answers, output_dir, interval)
+    with ending_stalled_workers(requests.sparkSession):
+        return sinks.append_rows(answers, output_dir, interval)
 
 
 def read_answers(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from matchframe.operators.head_to_head import (
 )
 from matchframe.sources.tables import small_table
 from tests import samples
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.samples import match
 
 RIVALRY = [
@@ -139,3 +139,12 @@ def test_the_last_days_of_the_teams_are_enough_for_their_snapshots(spark, monkey
     assert_same_rows(features.team_snapshots(last), features.team_snapshots(rows))
     monkeypatch.setattr(features, "MAX_FILTERING_DAYS", 1)
     assert features.last_matches(rows) is rows
+
+
+def test_meetings_are_sorted_by_a_hash_and_colliding_pairs_stay_apart(spark, monkeypatch):
+    history = samples.history(spark, RIVALRY)
+    plan = plan_of(recent_records(history))
+    assert 0 < plan.count("Sort [") == plan.count("Sort [_pair_hash")
+    monkeypatch.setattr(F, "xxhash64", lambda first, *others: F.length(first))
+    expected = [("Ash", "Birch", 5, 2, 1), ("Ash", "Cedar", 1, 1, 0)]
+    assert_same_rows(recent_records(history), expected)
